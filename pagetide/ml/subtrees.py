@@ -1,0 +1,129 @@
+"""The work inside one task: growing and following a tree over a bounded number of rows."""
+
+import itertools
+
+import numpy as np
+
+# A point goes to node `next` if its feature is at most the threshold, else to `next + 1`.
+# In a leaf, `next` is the answer.
+NODE = np.dtype([("feature", "<i4"), ("threshold", "<i4"), ("next", "<i4")])
+LEAF = -1
+
+# Of equally good cuts the most even one wins, which keeps trees shallow.
+EVENNESS_BONUS = 1e-9
+
+
+def descend(nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The answer of the leaf that each point ends in."""
+    answers = np.empty(len(points), np.int32)
+    moving, at = np.arange(len(points)), np.zeros(len(points), np.int32)
+    features, thresholds, following = (np.ascontiguousarray(nodes[name]) for name in NODE.names)
+    while len(moving):
+        arrived = features[at] == LEAF
+        answers[moving[arrived]] = following[at[arrived]]
+        moving, at = moving[~arrived], at[~arrived]
+        at = following[at] + (points[moving, features[at]] > thresholds[at])
+    return answers
+
+
+def grow(
+    points: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    max_depth: int | None,
+    features_per_split: int | None,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a tree by Gini impurity, all nodes of a depth at once. Rows must be sorted by label.
+
+    Returns the nodes, and the impurity that the splits on each feature removed.
+    """
+    node = np.zeros(len(labels), np.int64)
+    gains = np.zeros(points.shape[1])
+    levels = []
+    for depth in itertools.count():
+        level = _Level(node, labels, weights)
+        nodes = np.zeros(len(level.starts), NODE)
+        nodes["feature"], nodes["next"] = LEAF, level.majorities(random)
+        levels.append(nodes)
+
+        varies = np.maximum.reduceat(points, level.starts) > np.minimum.reduceat(points, level.starts)
+        splits = level.is_mixed & varies.any(axis=1)
+        if depth == max_depth or not splits.any():
+            return np.concatenate(levels), gains
+
+        # Each node tries its own random choice of the features that vary in it.
+        choices = np.argsort(random.random(varies.shape) - varies)[:, :features_per_split].T
+        rows = np.arange(len(node))
+        cuts = np.array([level.best_cuts(points[rows, choice[node]]) for choice in choices])
+        best, splitting = cuts[:, 0, splits].argmax(axis=0), np.flatnonzero(splits)
+        gain, threshold = cuts[best, :, splitting].T
+        nodes["feature"][splits], nodes["threshold"][splits] = choices[best, splitting], threshold
+        nodes["next"][splits] = sum(map(len, levels)) + 2 * np.arange(len(splitting))
+        gains += np.bincount(nodes["feature"][splits], np.maximum(gain, 0), len(gains))
+
+        rows, node = rows[splits[node]], node[splits[node]]
+        goes_right = points[rows, nodes["feature"][node]] > nodes["threshold"][node]
+        child = 2 * (np.cumsum(splits) - 1)[node] + goes_right
+        order = np.argsort(child, kind="stable")
+        node, rows = child[order], rows[order]
+        points, labels, weights = points.take(rows, axis=0), labels[rows], weights[rows]
+
+
+class _Level:
+    """The rows at one depth, sorted by node. A node's rows of one label form a *run*."""
+
+    def __init__(self, node: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+        opens_node = np.diff(node, prepend=-1) != 0
+        opens_run = opens_node | (np.diff(labels, prepend=-1) != 0)
+        self.node, self.run = node, np.cumsum(opens_run) - 1
+        self.starts, self.run_starts = np.flatnonzero(opens_node), np.flatnonzero(opens_run)
+        self.run_node, self.run_label = node[self.run_starts], labels[self.run_starts]
+        self.node_weight = np.bincount(node, weights)
+        self.share = weights / self.node_weight[node]
+        self.run_share = np.bincount(self.run, self.share)
+        self.purity = np.bincount(self.run_node, self.run_share**2)
+        self.is_mixed = np.bincount(self.run_node) > 1
+
+    def majorities(self, random: np.random.Generator) -> np.ndarray:
+        """Each node's heaviest label. Ties are drawn, so that a forest favours no label."""
+        shares = self.run_share + 1e-12 * random.random(len(self.run_share))
+        return self.run_label[_argmax_by(shares, self.run_node)]
+
+    def best_cuts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node: the impurity that the best cut of ``values`` removes, and its threshold.
+
+        Purity is a sum of squared label shares. Each row changes one square as the cut passes
+        it, so running sums score all cuts at a cost that the number of labels doesn't affect.
+        """
+        values = values.astype(np.int64)
+        in_run = np.argsort((self.run << 32) + values)
+        passed = np.empty(len(values))
+        passed[in_run] = _cumsum_by(self.share[in_run], self.run, self.run_starts)
+
+        order = np.argsort((self.node << 32) + values)
+        left, left_squares, overlap = (
+            _cumsum_by((self.share * factor)[order], self.node, self.starts)
+            for factor in (1, 2 * passed - self.share, self.run_share[self.run])
+        )
+        right, purity = np.maximum(1 - left, 1e-15), self.purity[self.node]
+        right_squares = purity - 2 * overlap + left_squares
+        gain = left_squares / np.maximum(left, 1e-15) + right_squares / right - purity
+
+        values = values[order]
+        following = np.roll(values, -1)
+        gain[(following == values) | (np.diff(self.node, append=-1) != 0)] = -np.inf
+        best = _argmax_by(gain + EVENNESS_BONUS * left * right, self.node)
+        return gain[best] * self.node_weight, (values[best] + following[best]) // 2
+
+
+def _cumsum_by(values: np.ndarray, group: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    totals = np.cumsum(values)
+    return totals - (totals[starts] - values[starts])[group]
+
+
+def _argmax_by(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The position of each group's first greatest value; groups are sorted and count from 0."""
+    greatest = np.maximum.reduceat(values, np.flatnonzero(np.diff(group, prepend=-1)))
+    tied = np.flatnonzero(values == greatest[group])
+    return tied[np.diff(group[tied], prepend=-1) != 0]

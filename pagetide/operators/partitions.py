@@ -1,0 +1,12 @@
+"""Keeping all cores busy on inputs that Spark reads as only a few splits."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out over all cores by a unique key, if it would leave most of them idle.
+
+    Meant for costly work on each row. A large table has enough splits and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -1,0 +1,83 @@
+"""Folders on any file system that Spark can write to."""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system, reached with the session's own settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def count(self, pattern: str) -> int:
+        """The number of entries whose names match a glob pattern."""
+        return len(self._matches(pattern))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the entries that match a glob pattern."""
+        entries = self._matches(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def publish(self, name: str, write: Callable[["Folder"], object]) -> bool:
+        """Create the entry ``name`` whole or not at all, unless it exists. Says if it was created.
+
+        ``write`` fills a draft that Spark's readers pass over, which is then renamed. Like a
+        streaming checkpoint, this needs a file system that renames atomically, and one writer.
+        """
+        target = self / name
+        if target.exists():
+            return False
+        draft = self / f"_drafts/{uuid.uuid4().hex}"
+        write(draft)
+        if target.exists() or not self._files.rename(draft._location, target._location):
+            raise OSError(f"could not publish {target.path}; is another job writing there?")
+        return True
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Publish a small UTF-8 file."""
+        return self.publish(name, lambda draft: draft.write_text(text))
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file at this path. Fails if one is there."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of the small UTF-8 file at this path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _matches(self, pattern: str):
+        """Hadoop's list of the matching entries, which it sorts by name."""
+        return self._files.globStatus((self / pattern)._location) or []
+
+
+class TemporaryFolder(Folder):
+    """A new folder of unique name inside ``parent``, removed at the latest when Spark exits."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

@@ -1,0 +1,55 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
+
+import re
+import tempfile
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from pagetide.sources.folders import Folder, TemporaryFolder
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return TemporaryFolder(Folder(spark, _shared_root(spark)))
+
+
+class Snapshot:
+    """A DataFrame computed once and written to scratch space, which cuts its lineage.
+
+    ``rows`` reads it back. ``count`` and the aggregates in ``metrics`` are gathered while it is
+    written, at no extra pass. Unlike ``DataFrame.checkpoint``, Parquet lets readers prune columns
+    and gives the optimizer a true size. As a context manager, it is discarded on exit.
+    """
+
+    def __init__(self, rows: DataFrame, **metrics: Column):
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark)
+        observation = Observation()
+        aggregates = [column.alias(name) for name, column in metrics.items()]
+        observed = rows.observe(observation, F.count("*").alias("count"), *aggregates)
+        observed.write.mode("append").parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.metrics = observation.get
+        self.count: int = self.metrics.pop("count")
+
+    def discard(self) -> None:
+        """Free the space now. ``rows`` cannot be read afterwards."""
+        self._folder.remove()
+
+    def __enter__(self) -> "Snapshot":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetide-"))
+    return context.getCheckpointDir()
