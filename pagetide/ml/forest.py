@@ -14,7 +14,6 @@ import json
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -89,9 +88,9 @@ class Forest:
                 raise NoTrainingRows("there are no rows to train on")
             trunk = _Trunk(features)
             branches = trunk.grow(cells, settings.max_depth)
-            tasks = _in_tasks(branches, bundles, trunk.branch_count())
+            tasks, depths = _in_tasks(branches, bundles, trunk.branch_count()), trunk.depths()
             trees = tasks.groupBy("task").applyInArrow(
-                partial(_grow_bundle, features, settings, bundles, trunk.depths()), _TREES
+                lambda share: _grow_bundle(features, settings, bundles, depths, share), _TREES
             )
             totals = Observation()
             sums = [F.sum(F.col("gains")[at]).alias(name) for at, name in enumerate(features)]
@@ -119,9 +118,9 @@ class Forest:
             routed, trees, shards = _in_shards(routed, trees, points.rows.columns)
         ballots = _in_tasks(routed, self._bundles, shards).groupBy("task")
         voters = _in_tasks(trees, self._bundles, shards).groupBy("task")
-        columns = points.rows.columns
+        features, columns = self.features, points.rows.columns
         votes = ballots.cogroup(voters).applyInArrow(
-            partial(_vote, self.features, columns),
+            lambda share, bundle: _vote(features, columns, share, bundle),
             f"{points.rows.schema.toDDL()}, predicted string, votes long",
         )
         tally = votes.groupBy(*columns, "predicted").agg(F.sum("votes").alias("votes"))
