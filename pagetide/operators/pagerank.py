@@ -112,8 +112,9 @@ def _advance(
 ) -> Snapshot:
     """Run several iterations as one job, keeping each page's score after every one of them.
 
-    An iteration is one shuffle, of sums that are already combined per target. The matrix stays
-    where it is, and a page's edge to itself carries its earlier scores along.
+    An iteration is one shuffle, of sums that are already combined per target. They come out
+    partitioned like the matrix, which stays where it is, so a merge join moves nothing more. A
+    page's edge to itself carries its earlier scores along.
     """
     history = scores.withColumnRenamed("score", "score_0")
     is_loop = F.col("page") == F.col("target")
@@ -123,7 +124,7 @@ def _advance(
         carried.append(F.max(F.when(is_loop, F.col(old))).alias(old))
         received = F.sum(F.col(old) * F.col("link_share"))
         history = (
-            matrix.join(history, "page")
+            matrix.join(history.hint("merge"), "page")
             .groupBy("target")
             .agg(*carried, (floor + damping * received).alias(new))
             .withColumnRenamed("target", "page")

@@ -82,7 +82,8 @@ def frequent_bigrams(pages: DataFrame, share: float = 0.001, error: float = 0.00
             F.count("*").alias("bigrams"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key, Spark would also make a sketch of no input, which it cannot store.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("bigrams").alias("total_bigrams"),
     )

@@ -44,7 +44,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
