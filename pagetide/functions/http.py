@@ -4,13 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def header(headers: Column, name: str, absent: Column | None = None) -> Column:
-    """The value of the first header called ``name``, in any case.
+def header_names(headers: Column) -> Column:
+    """The names of a request's headers, as text that compares without regard to case."""
+    # A collation keeps the search in generated code, which a lambda over the array would leave.
+    return headers["header_name"].cast("array<string collate UTF8_LCASE>")
+
+
+def header(headers: Column, names: Column, name: str, absent: Column | None = None) -> Column:
+    """The value of the first header called ``name``, given the :func:`header_names`.
 
     A null value gives ''. So does a missing header, unless ``absent`` supplies another value.
     """
-    # A collation keeps the search in generated code, which a lambda over the array would leave.
-    names = headers["header_name"].cast("array<string collate UTF8_LCASE>")
     position = F.array_position(names, name).cast("int")
     value = F.coalesce(F.get(headers, position - 1)["header_value"], F.lit(""))
     return value if absent is None else F.when(position > 0, value).otherwise(absent)

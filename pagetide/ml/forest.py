@@ -274,7 +274,7 @@ def _in_shards(
     """Cut crowded branches into shards that each get a copy of the trees and count as a branch."""
     sizes = routed.groupBy("branch").agg(F.ceil(F.count("*") / TASK_CELLS).alias("shards"))
     # There is one row for each leaf of the trunk, whose size is capped.
-    before = F.sum("shards").over(Window.partitionBy(F.lit(0)).orderBy("branch")) - F.col("shards")
+    before = F.sum("shards").over(Window.orderBy("branch")) - F.col("shards")
     plan = Snapshot(sizes.withColumn("first", before), shards=F.sum("shards"))
     own = F.col("first") + F.pmod(F.xxhash64(*columns), "shards")
     every = F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1))

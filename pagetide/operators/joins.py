@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from pagetide.sizes import broadcast_limit, estimated_bytes, measured_bytes
 from pagetide.sources.scratch import Snapshot
 
 # A key with more rows than this is split over several tasks.
@@ -26,10 +26,10 @@ def join_lookup(
     :func:`salted_join`. Either side may be read twice, so both should be cheap scans.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(lookup) <= limit:
+    limit = broadcast_limit(facts.sparkSession)
+    if estimated_bytes(lookup) <= limit:
         return facts.join(lookup, keys, how)
-    if limit > 0 and _measured_bytes(lookup) <= limit:
+    if limit > 0 and measured_bytes(lookup) <= limit:
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 
@@ -61,16 +61,3 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     salted = with_parts(facts).withColumn("_salt", F.spark_partition_id() % parts)
     copied = with_parts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of a table of scalar columns."""
-    size = F.lit(8 + 16 * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0

@@ -1,4 +1,4 @@
-"""Where the time of GET requests goes."""
+"""Where the time of GET requests goes. A duration that wasn't measured is left out, not 0."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,13 @@ PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 def latency_by_zone(raw: DataFrame, backends: DataFrame) -> DataFrame:
     """Count, mean, maximum and exact percentiles of each stage's duration in each zone."""
     timed = Snapshot(_timed(with_backend(raw, backends), F.col("zone").alias("server_zone")))
+    durations = (
+        timed.rows.unpivot("server_zone", list(STAGES), "stage", "nanos")
+        .where("nanos IS NOT NULL")
+        .withColumn("millis", F.col("nanos") / NANOS_PER_MILLI)
+    )
     groups = ["server_zone", "stage"]
-    return summarize(_by_stage(timed.rows, "server_zone"), groups, "millis", PERCENTILES).select(
+    return summarize(durations, groups, "millis", PERCENTILES).select(
         *groups,
         F.col("count").alias("sample_count"),
         F.col("mean").alias("mean_ms"),
@@ -27,24 +32,25 @@ def latency_by_zone(raw: DataFrame, backends: DataFrame) -> DataFrame:
 
 def approx_hourly_latency(raw: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of each stage's duration per UTC hour, from sketches of bounded size."""
-    timed = _timed(raw, floor_time(F.col("received_at"), HOUR).alias("hour_start"))
-    estimates = F.percentile_approx("millis", list(PERCENTILES.values()), int(1 / rank_error))
-    return (
-        _by_stage(timed, "hour_start")
-        .groupBy("hour_start", "stage")
-        .agg(
-            F.count("*").alias("sample_count"),
+
+    def figures(stage: str) -> Column:
+        millis = F.col(stage) / NANOS_PER_MILLI
+        estimates = F.percentile_approx(millis, list(PERCENTILES.values()), int(1 / rank_error))
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.count(stage).alias("sample_count"),
             *[estimates[index].alias(name) for index, name in enumerate(PERCENTILES)],
         )
+
+    return (
+        _timed(raw, floor_time(F.col("received_at"), HOUR).alias("hour_start"))
+        .groupBy("hour_start")
+        .agg(F.array(*map(figures, STAGES)).alias("stages"))
+        .select("hour_start", F.inline("stages"))
+        .where("sample_count > 0")
     )
 
 
 def _timed(raw: DataFrame, group: Column) -> DataFrame:
     durations = [F.col(f"{stage}_ns").alias(stage) for stage in STAGES]
     return once(raw.where(is_get()), group, *durations).drop("request_id")
-
-
-def _by_stage(timed: DataFrame, group: str) -> DataFrame:
-    """One row per measured duration; one that wasn't measured is not taken for 0."""
-    measured = timed.unpivot(group, list(STAGES), "stage", "nanos").where("nanos IS NOT NULL")
-    return measured.withColumn("millis", F.col("nanos") / NANOS_PER_MILLI)

@@ -41,28 +41,29 @@ def edges(graph: DataFrame) -> DataFrame:
     )
 
 
-def resolved_edges(graph: DataFrame) -> DataFrame:
-    """``page`` and ``target`` of each link that leads to a page of the graph, with repeats."""
-    stored = graph.select(F.col("page").alias("target"))
-    return join_lookup(edges(graph), stored, "target", "left_semi").select("page", "target")
-
-
-def weighted_edges(graph: DataFrame, *, with_loops: bool = False) -> DataFrame:
-    """Per page and stored target: ``link_count``, and its ``link_share`` of the page's such links.
-
-    ``with_loops`` gives every page an edge to itself, of no weight unless it has that link. The
-    result is partitioned and sorted by page.
-    """
-    links = resolved_edges(graph).withColumn("weight", F.lit(1))
-    if with_loops:
-        loops = graph.select("page", F.col("page").alias("target"), F.lit(0).alias("weight"))
-        links = links.unionByName(loops)
+def weighted_edges(graph: DataFrame) -> DataFrame:
+    """Per page and stored target: ``link_count``, and its ``link_share`` of the page's such links."""
+    pages = Snapshot(graph).rows
+    stored = pages.select(F.col("page").alias("target"))
+    resolved = join_lookup(edges(pages), stored, "target", "left_semi")
     # One shuffle serves both steps. A page's links came from one row, so they fit one task.
     counts = (
-        links.repartition("page").groupBy("page", "target").agg(F.sum("weight").alias("link_count"))
+        resolved.repartition("page").groupBy("page", "target").agg(F.count("*").alias("link_count"))
     )
     total = F.sum("link_count").over(Window.partitionBy("page"))
-    return counts.withColumn("link_share", F.col("link_count") / F.greatest(total, F.lit(1)))
+    return counts.withColumn("link_share", F.col("link_count") / total)
+
+
+def with_nodes(graph: DataFrame) -> Snapshot:
+    """The graph with a unique number, ``node``, for each page; iterating on those is cheaper."""
+    return Snapshot(graph.withColumn("node", F.monotonically_increasing_id()))
+
+
+def node_edges(pages: DataFrame) -> DataFrame:
+    """``node`` and ``other`` end of each link between the pages of :func:`with_nodes`."""
+    links = pages.select("node", F.explode("links").alias("page"))
+    numbers = pages.select("page", F.col("node").alias("other"))
+    return join_lookup(links, numbers, "page", "inner").drop("page")
 
 
 def out_degrees(graph: DataFrame) -> DataFrame:

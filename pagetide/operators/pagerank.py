@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.links import weighted_edges
+from pagetide.operators.links import node_edges, with_nodes
 from pagetide.operators.ranking import top
 from pagetide.schemas import DOUBLE, INT, schema_of
 from pagetide.session import run_together
@@ -33,15 +33,21 @@ class Iteration(NamedTuple):
 
 @dataclass(frozen=True)
 class PageRank:
-    """The ``page`` and ``score`` of every page, and the iterations that led there."""
+    """The ``page`` and ``score`` of every page, and the iterations that led there.
 
-    scores: DataFrame
+    ``graph`` is a stored copy of the input, which can be used further without reading any HTML.
+    """
+
+    graph: DataFrame
     page_count: int
+    scores: DataFrame
     iterations: list[Iteration]
 
     def best(self, k: int = 5) -> DataFrame:
         """The ``k`` highest scores with their place; ties go to the smaller name."""
-        return top(self.scores, k, [F.desc("score"), "page"])
+        # Equal scores can differ in their last bits, by the order in which tasks added them up.
+        comparable = F.rint(F.col("score") * (self.page_count * 1e10))
+        return top(self.scores, k, [comparable.desc(), "page"])
 
     def with_iteration_count(self) -> DataFrame:
         """The scores, each with the number of iterations that were run."""
@@ -54,7 +60,7 @@ class PageRank:
 
 
 def rank_pages(
-    graph: DataFrame | Snapshot, damping: float = DAMPING, threshold: float = THRESHOLD
+    graph: DataFrame, damping: float = DAMPING, threshold: float = THRESHOLD
 ) -> PageRank:
     """Iterate until the scores move by less than ``threshold`` of their sum.
 
@@ -64,33 +70,51 @@ def rank_pages(
     """
     if not (0 <= damping < 1 and threshold > 0):
         raise ValueError("the scores only settle with 0 <= damping < 1 and a positive threshold")
-    pages = graph if isinstance(graph, Snapshot) else Snapshot(graph)
+    pages = with_nodes(graph)
+    stored = pages.rows.drop("node")
     if not pages.count:
-        return PageRank(pages.rows.select("page", F.lit(0.0).alias("score")), 0, [])
-    matrix = weighted_edges(pages.rows, with_loops=True).drop("link_count").persist()
+        return PageRank(stored, 0, stored.select("page", F.lit(0.0).alias("score")), [])
+    adjacency = _adjacency(pages.rows).persist()
     try:
-        # Filling the cache first tells the planner the matrix's true size and partitioning.
-        matrix.count()
-        return _iterate(pages, matrix, damping, threshold)
+        # Filling the cache first tells the planner how it is partitioned.
+        adjacency.count()
+        scores, iterations = _iterate(adjacency, pages.count, damping, threshold)
     finally:
-        matrix.unpersist()
+        adjacency.unpersist()
+    named = pages.rows.join(scores, "node").select("page", "score")
+    return PageRank(stored, pages.count, named, iterations)
 
 
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``old_score`` and ``new_score`` of each page of the graph ``after``; a new page has no old."""
-    old, new = run_together(before.sparkSession, lambda: rank_pages(before), lambda: rank_pages(after))
-    both = new.scores.toDF("page", "new_score").join(old.scores.toDF("page", "old_score"), "page", "left")
-    return both.select("page", "old_score", "new_score")
+    """Each page of the graph ``after`` with its ``old_score``, if it had one, and ``new_score``."""
+    old, new = run_together(
+        before.sparkSession,
+        lambda: rank_pages(before).scores.withColumnRenamed("score", "old_score"),
+        lambda: rank_pages(after).scores.withColumnRenamed("score", "new_score"),
+    )
+    return old.join(new, "page", "right")
+
+
+def _adjacency(pages: DataFrame) -> DataFrame:
+    """Per ``node``, its ``receivers``: first itself, then the other end of each of its links.
+
+    A page's links came from one row, so they fit one row again.
+    """
+    links = node_edges(pages).unionByName(pages.select("node"), allowMissingColumns=True)
+    receivers = F.concat(F.array("node"), F.collect_list("other")).alias("receivers")
+    return links.repartition("node").groupBy("node").agg(receivers).sortWithinPartitions("node")
 
 
-def _iterate(pages: Snapshot, matrix: DataFrame, damping: float, threshold: float) -> PageRank:
-    scores = pages.rows.select("page", F.lit(1 / pages.count).alias("score"))
+def _iterate(
+    adjacency: DataFrame, page_count: int, damping: float, threshold: float
+) -> tuple[DataFrame, list[Iteration]]:
+    scores = adjacency.select("node", F.lit(1 / page_count).alias("score"))
     iterations: list[Iteration] = []
     total = 1.0
     previous = None
     while True:
         steps = _steps_ahead(iterations, threshold)
-        history = _advance(scores, matrix, steps, damping, (1 - damping) / pages.count)
+        history = _advance(scores, adjacency, steps, damping, (1 - damping) / page_count)
         if previous:
             previous.discard()
         previous = history
@@ -99,35 +123,36 @@ def _iterate(pages: Snapshot, matrix: DataFrame, damping: float, threshold: floa
             total = history.metrics[f"total_{step}"]
             iterations.append(Iteration(len(iterations) + 1, total, change))
             log.info("iteration %d: total score %.8f, change %.6f", *iterations[-1])
-            scores = history.rows.select("page", F.col(f"score_{step}").alias("score"))
+            scores = history.rows.select("node", F.col(f"score_{step}").alias("score"))
             if change < threshold:
-                return PageRank(scores, pages.count, iterations)
+                return scores, iterations
         # In exact arithmetic, the change cannot exceed this bound.
         if 2 * damping ** len(iterations) / (1 - damping) < threshold:
             raise ArithmeticError(f"threshold {threshold} is finer than rounding errors allow")
 
 
 def _advance(
-    scores: DataFrame, matrix: DataFrame, steps: int, damping: float, floor: float
+    scores: DataFrame, adjacency: DataFrame, steps: int, damping: float, floor: float
 ) -> Snapshot:
-    """Run several iterations as one job, keeping each page's score after every one of them.
+    """Run several iterations as one job, keeping each node's score after every one of them.
 
-    An iteration is one shuffle, of sums that are already combined per target. They come out
-    partitioned like the matrix, which stays where it is, so a merge join moves nothing more. A
-    page's edge to itself carries its earlier scores along.
+    An iteration is one shuffle, of sums that are already combined per receiver. They come out
+    partitioned like the links, which stay where they are, so a merge join moves nothing more.
+    What a node sends to itself first is no share, but its earlier scores.
     """
     history = scores.withColumnRenamed("score", "score_0")
-    is_loop = F.col("page") == F.col("target")
+    is_self = F.col("at") == 0
+    sending = [F.size("receivers").alias("size"), F.posexplode("receivers").alias("at", "receiver")]
     carried, metrics = [], {}
     for step in range(1, steps + 1):
         old, new = f"score_{step - 1}", f"score_{step}"
-        carried.append(F.max(F.when(is_loop, F.col(old))).alias(old))
-        received = F.sum(F.col(old) * F.col("link_share"))
+        carried.append(F.max(F.when(is_self, F.col(old))).alias(old))
+        received = F.sum(F.when(is_self, 0.0).otherwise(F.col(old) / (F.col("size") - 1)))
         history = (
-            matrix.join(history.hint("merge"), "page")
-            .groupBy("target")
+            adjacency.join(history.hint("merge"), "node")
+            .select("*", *sending)
+            .groupBy(F.col("receiver").alias("node"))
             .agg(*carried, (floor + damping * received).alias(new))
-            .withColumnRenamed("target", "page")
         )
         metrics[f"total_{step}"] = F.sum(new)
         metrics[f"moved_{step}"] = F.sum(F.abs(F.col(new) - F.col(old)))

@@ -14,10 +14,9 @@ TASK_ROWS = 100_000
 
 
 def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
-    """The first ``k`` rows by ``order``, with their ``place`` from 1."""
-    # Partitioning by a constant says that one task is meant to number the k rows.
-    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    return rows.orderBy(*order).limit(k).withColumn("place", place)
+    """The first ``k`` rows by ``order``, with their ``place`` from 1. Only they meet in one task."""
+    leaders = rows.orderBy(*order).limit(k)
+    return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(rows: DataFrame, k: int, groups: Sequence[str], order: Order) -> DataFrame:

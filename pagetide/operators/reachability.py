@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import join_lookup
+from pagetide.operators.links import node_edges, with_nodes
 from pagetide.sources.scratch import Snapshot
 
 HOME_PAGE = "0.html"
@@ -21,7 +22,7 @@ def clicks_to(graph: DataFrame, home: str = HOME_PAGE) -> DataFrame:
 
     Both are null for a page with no path there. Of equally good next pages the smallest wins.
     """
-    pages = _simple_graph(graph)
+    pages = Snapshot(_simplified(graph), links=F.sum(F.size("links")))
     links = pages.rows.select("page", F.explode("links").alias("target"))
     start = pages.rows.where(F.col("page") == home).select("page", F.lit(0).alias("clicks"))
     hops = links.where(F.col("page") != home)
@@ -45,10 +46,8 @@ def components(graph: DataFrame) -> DataFrame:
     has the smallest hash, which removes a constant share of the nodes even on long chains
     (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
     """
-    pages = _simple_graph(graph.withColumn("node", F.monotonically_increasing_id())).rows
-    links = pages.select("node", F.explode("links").alias("page"))
-    numbers = pages.select("page", F.col("node").alias("other"))
-    pairs = Snapshot(join_lookup(links, numbers, "page", "inner").drop("page"))
+    pages = with_nodes(_simplified(graph)).rows
+    pairs = Snapshot(node_edges(pages))
     merges = []
     while pairs.count:
         with pairs as uncontracted:
@@ -68,10 +67,9 @@ def components(graph: DataFrame) -> DataFrame:
     return named.select("page", "component", "component_size")
 
 
-def _simple_graph(graph: DataFrame) -> Snapshot:
+def _simplified(graph: DataFrame) -> DataFrame:
     """The graph without repeated links and self-links, which never shorten a path."""
-    simple = graph.withColumn("links", F.array_except("links", F.array("page")))
-    return Snapshot(simple, links=F.sum(F.size("links")))
+    return graph.withColumn("links", F.array_except("links", F.array("page")))
 
 
 def _distances(start: DataFrame, hops: DataFrame, budget: int) -> DataFrame:

@@ -7,7 +7,7 @@ row and keep the copies; :func:`once` drops them after the rows have become narr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.http import decoded_file_name, header, last_segment, path_file_name
+from pagetide.functions import http
 from pagetide.functions.timestamps import utc_date
 from pagetide.operators.joins import join_lookup
 from pagetide.operators.pages import SITE_PREFIX, site_files
@@ -35,18 +35,21 @@ def is_get() -> Column:
 
 
 def parse(raw: DataFrame, server: Server = STANDARD) -> DataFrame:
-    """Add the client's fields, ``file_name`` and ``is_banned``, none of them ever null.
+    """Replace the headers with the client's fields, ``file_name`` and ``is_banned``, never null.
 
     ``client_ip`` falls back on the peer's address only if its header is absent.
     """
     fallbacks = {"client_ip": F.col("peer_addr")}
     fields = {
-        column: header(F.col("headers"), name, fallbacks.get(column))
+        column: http.header(F.col("headers"), F.col("_names"), name, fallbacks.get(column))
         for column, name in CLIENT_HEADERS.items()
     }
-    file_name = decoded_file_name if server.serverless else path_file_name
-    return raw.withColumns({**fields, "file_name": file_name(F.col("url_path"))}).withColumn(
-        "is_banned", F.col("country").isin(*server.banned_countries).cast("int")
+    file_name = http.decoded_file_name if server.serverless else http.path_file_name
+    return (
+        raw.withColumn("_names", http.header_names(F.col("headers")))
+        .withColumns({**fields, "file_name": file_name(F.col("url_path"))})
+        .withColumn("is_banned", F.col("country").isin(*server.banned_countries).cast("int"))
+        .drop("headers", "_names")
     )
 
 
@@ -78,15 +81,14 @@ def classify(parsed: DataFrame, objects: DataFrame, server: Server = STANDARD) -
 
 def with_backend(requests: DataFrame, backends: DataFrame) -> DataFrame:
     """Add the ``zone`` and ``pod`` of each request's backend, or 'unknown'."""
-    places = backends.select(
-        "backend_id", last_segment(F.col("zone_path")).alias("zone"), F.col("pod_name").alias("pod")
-    )
+    zone = http.last_segment(F.col("zone_path"))
+    places = backends.select("backend_id", zone.alias("zone"), F.col("pod_name").alias("pod"))
     return join_lookup(requests, places, "backend_id").fillna("unknown", ["zone", "pod"])
 
 
 def requested_objects(raw: DataFrame, objects: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
     """Per file name that GET requests ask for: how often, whether it is stored, and its size."""
-    names = once(raw.where(is_get()), path_file_name(F.col("url_path")).alias("file_name"))
+    names = once(raw.where(is_get()), http.path_file_name(F.col("url_path")).alias("file_name"))
     demand = names.where("file_name != ''").groupBy("file_name").count()
     return demand.join(site_files(objects, prefix), "file_name", "left").select(
         "file_name",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.html import adjacent_pairs, words
 from pagetide.functions.http import url_host
-from pagetide.operators.partitions import spread
 from pagetide.operators.ranking import top, top_per_group
 
 # The frequent-items sketch is off by at most this many total counts per tracked item.
@@ -18,9 +17,7 @@ _MERGE_GROUPS = 256
 
 def tokens(crawl: DataFrame) -> DataFrame:
     """Each crawled page's words, joined by spaces, and their number."""
-    found = spread(crawl.select("page_id", "html"), "page_id").select(
-        "page_id", words(F.col("html")).alias("words")
-    )
+    found = crawl.select("page_id", words(F.col("html")).alias("words"))
     return found.select(
         "page_id",
         F.size("words").cast("long").alias("word_count"),
@@ -41,7 +38,7 @@ def bigrams(pages: DataFrame, *keep: str, html: str = "body") -> DataFrame:
 
 def bigram_counts(pages: DataFrame) -> DataFrame:
     """The ``occurrences`` of every bigram in all pages."""
-    return bigrams(spread(pages, "page")).groupBy("bigram").agg(F.count("*").alias("occurrences"))
+    return bigrams(pages).groupBy("bigram").agg(F.count("*").alias("occurrences"))
 
 
 def top_bigrams(pages: DataFrame, k: int = 5) -> DataFrame:
@@ -52,7 +49,7 @@ def top_bigrams(pages: DataFrame, k: int = 5) -> DataFrame:
 
 def top_bigrams_by_host(crawl: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent bigrams of each host in a crawl."""
-    hosted = spread(crawl, "page_id").withColumn("host", url_host(F.col("url")))
+    hosted = crawl.withColumn("host", url_host(F.col("url")))
     counts = (
         bigrams(hosted, "host", html="html")
         .groupBy("host", "bigram")
@@ -74,7 +71,7 @@ def frequent_bigrams(pages: DataFrame, share: float = 0.001, error: float = 0.00
     tracked = math.ceil(_SKETCH_ERROR / error)
     most = min(math.ceil(1 / (share - 2 * error)), tracked)
     sketches = (
-        bigrams(spread(pages, "page"))
+        bigrams(pages)
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(

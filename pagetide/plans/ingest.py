@@ -81,7 +81,7 @@ class Ingester:
         return self._write(self._classify(parsed), tag)
 
     def _classify(self, parsed: DataFrame) -> DataFrame:
-        return classify(parsed, self.objects, self.server).drop("headers", "served_bytes")
+        return classify(parsed, self.objects, self.server).drop("backend_id", "served_bytes")
 
     def _write(self, decisions: DataFrame, tag: str | None) -> dict[str, int]:
         day = utc_date(F.col("received_at"))

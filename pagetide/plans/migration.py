@@ -26,9 +26,9 @@ def migrate(store: LogStore) -> bool:
         log.info("the request log is already migrated")
         return False
     requests = store.original_requests.read()
-    addresses = merge_addresses(store, requests)
+    merge_addresses(store, requests)
     rows = store.normalized_requests.append(requests)
-    log.info("migrated %d requests and added %d addresses to the lookup", rows, addresses)
+    log.info("migrated: %d requests, %d addresses", rows, store.ip_country.read().count())
     return True
 
 

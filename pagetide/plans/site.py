@@ -11,7 +11,6 @@ from pagetide.operators.corpus import generate_pages
 from pagetide.operators.pagerank import DAMPING, THRESHOLD, PageRank, rank_pages
 from pagetide.operators.pages import SITE_PREFIX, numbered_pages, staged_objects
 from pagetide.sources.files import read_html_files, read_numbered_files
-from pagetide.sources.scratch import Snapshot
 from pagetide.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -70,10 +69,10 @@ def analyze_links(
     spark: SparkSession, site: Site, damping: float = DAMPING, threshold: float = THRESHOLD
 ) -> LinkAnalysis:
     """Extract the site's links once, and work out their statistics and PageRank."""
-    graph = Snapshot(links.strict_graph(site.html_objects(spark), site.prefix))
+    graph = links.strict_graph(site.html_objects(spark), site.prefix)
     pagerank = rank_pages(graph, damping, threshold)
     log.info("ranked %d pages in %d iterations", pagerank.page_count, len(pagerank.iterations))
-    return LinkAnalysis(links.degree_summary(graph.rows), pagerank)
+    return LinkAnalysis(links.degree_summary(pagerank.graph), pagerank)
 
 
 def most_linked_pages(

@@ -16,7 +16,6 @@ from pagetide.queries.shared_sql import (
     UPLOADS,
 )
 from pagetide.sources.inputs import read_table
-from pagetide.sources.scratch import Snapshot
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ LINKS_LENIENT_SQL = f"WITH {LENIENT_GRAPH} SELECT * FROM links"
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that lead to stored pages, with each one's share of its page's links."""
-    return links.weighted_edges(Snapshot(_strict_graph(spark, data_dir)).rows)
+    return links.weighted_edges(_strict_graph(spark, data_dir))
 
 
 RESOLVE_LINKS_SQL = f"""

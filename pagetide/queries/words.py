@@ -9,13 +9,17 @@ from pagetide.queries.shared_sql import NUMBERED_PAGES, WORDS_OF
 from pagetide.sources.inputs import read_table
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_pages(read_table(spark, data_dir, "site_objects"))
+def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "site_objects", spread=True)
+
+
+def _crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "pages", spread=True)
 
 
 def page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawled page as its sequence of lower-case words."""
-    return words.tokens(read_table(spark, data_dir, "pages"))
+    return words.tokens(_crawl(spark, data_dir))
 
 
 PAGE_TOKENS_SQL = f"""
@@ -23,22 +27,32 @@ SELECT page_id, len(w) AS word_count, coalesce(array_to_string(w, ' '), '') AS w
 FROM (SELECT page_id, html AS body, {WORDS_OF} AS w FROM pages)"""
 
 
+def page_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of adjacent words in the site, with its page and its place there."""
+    return words.bigrams(numbered_pages(_objects(spark, data_dir)), "page")
+
+
+PAGE_BIGRAMS_SQL = f"""
+WITH {NUMBERED_PAGES},
+pairs AS (
+    SELECT page, generate_subscripts(w, 1)::INT AS pair_no,
+           unnest(w) || ' ' || unnest(w[2:]) AS bigram
+    FROM (SELECT page, {WORDS_OF} AS w FROM numbered))
+SELECT * FROM pairs WHERE bigram IS NOT NULL"""
+
+
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of adjacent words occurs in the site."""
-    return words.bigram_counts(_pages(spark, data_dir))
+    return words.bigram_counts(numbered_pages(_objects(spark, data_dir)))
 
 
 BIGRAM_COUNTS_SQL = f"""
-WITH {NUMBERED_PAGES},
-pairs AS (
-    SELECT unnest(w) || ' ' || unnest(w[2:]) AS bigram
-    FROM (SELECT {WORDS_OF} AS w FROM numbered))
-SELECT bigram, count(*) AS occurrences FROM pairs WHERE bigram IS NOT NULL GROUP BY bigram"""
+SELECT bigram, count(*) AS occurrences FROM ({PAGE_BIGRAMS_SQL}) GROUP BY bigram"""
 
 
 def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's five most frequent pairs of adjacent words."""
-    return most_frequent_bigrams(spark, Site(table=read_table(spark, data_dir, "site_objects")))
+    return most_frequent_bigrams(spark, Site(table=_objects(spark, data_dir)))
 
 
 TOP_BIGRAMS_SQL = f"""
@@ -48,12 +62,12 @@ FROM ({BIGRAM_COUNTS_SQL}) QUALIFY place <= 5"""
 
 def approx_frequent_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word pairs that make up a thousandth of the site's text, without counting all pairs."""
-    return words.frequent_bigrams(_pages(spark, data_dir))
+    return words.frequent_bigrams(numbered_pages(_objects(spark, data_dir)))
 
 
 def host_top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent word pairs of each crawled host."""
-    return words.top_bigrams_by_host(read_table(spark, data_dir, "pages"))
+    return words.top_bigrams_by_host(_crawl(spark, data_dir))
 
 
 HOST_TOP_BIGRAMS_SQL = f"""

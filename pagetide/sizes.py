@@ -1,0 +1,24 @@
+"""How large a DataFrame is, for the steps that choose their method by size."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which costs nothing. For a scan it is the size of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size in memory of a table of scalar columns, found by reading it."""
+    size = F.lit(8 + 16 * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0

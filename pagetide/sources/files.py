@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.pages import PAGE_SUFFIX, as_folder, is_numbered, site_files
-from pagetide.operators.partitions import spread
 from pagetide.sources.scratch import Snapshot
 
 # The task functions travel with their tasks, so executors need not have this package installed.
@@ -69,7 +68,7 @@ def write_files(objects: DataFrame, root: str) -> int:
     same bytes to the same names.
     """
     content = F.coalesce(F.col("body").cast("binary"), F.lit(b"")).alias("content")
-    files = spread(objects.select("object_name", content), "object_name")
+    files = objects.select("object_name", content)
     written = files.mapInArrow(partial(_write_batches, root), "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
@@ -88,7 +87,8 @@ def _list_files(
         found = levels[-1].metrics["folders"]
         if not (recursive and found):
             break
-        folders = levels[-1].rows.where("is_folder").repartition(found // FOLDERS_PER_TASK + 1)
+        tasks = found // FOLDERS_PER_TASK + 1
+        folders = levels[-1].rows.where("is_folder").repartition(tasks, "object_name")
     listing = reduce(DataFrame.union, [level.rows for level in levels])
     count = sum(level.count - level.metrics["folders"] for level in levels)
     return listing.where("NOT is_folder").select("object_name"), count

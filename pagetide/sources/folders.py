@@ -40,9 +40,12 @@ class Folder:
         if target.exists():
             return False
         draft = self / f"_drafts/{uuid.uuid4().hex}"
-        write(draft)
-        if target.exists() or not self._files.rename(draft._location, target._location):
-            raise OSError(f"could not publish {target.path}; is another job writing there?")
+        try:
+            write(draft)
+            if target.exists() or not self._files.rename(draft._location, target._location):
+                raise OSError(f"could not publish {target.path}; is another job writing there?")
+        finally:
+            self._files.delete(draft._location, True)
         return True
 
     def publish_text(self, name: str, text: str) -> bool:

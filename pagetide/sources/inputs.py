@@ -4,14 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pagetide.schemas import TABLES
+from pagetide.sizes import estimated_bytes
 
+# By default, Spark cuts files no finer than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
 # A backlog is worked off in micro-batches of about this many input bytes for each core.
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    For costly work on each row, ``spread`` deals a table out over all cores if it is so small
+    that most would get no split. A larger table is never shuffled for this.
+    """
+    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if spread and estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES // 2:
+        return rows.repartition(cores, TABLES[name].names[0])
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

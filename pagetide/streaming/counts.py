@@ -8,7 +8,7 @@ from pagetide.functions.html import LENIENT_LINK, link_targets
 from pagetide.operators.links import edges, lenient_graph, target_counts
 from pagetide.operators.pages import SITE_PREFIX, is_numbered
 from pagetide.operators.probes import minute_availability
-from pagetide.operators.traffic import DIMENSIONS, group_counts, merge_group_counts
+from pagetide.operators.traffic import group_counts, merge_group_counts
 from pagetide.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, schema_of
 from pagetide.sources.folders import Folder
 from pagetide.sources.tables import KeyedTable
@@ -36,7 +36,7 @@ def count_traffic(requests: DataFrame, counts: KeyedTable, checkpoint: Checkpoin
         touched = counts.read().join(arrived, counts.key, "left_semi")
         counts.upsert(merge_group_counts(arrived.unionByName(touched)), tag)
 
-    return write_batches(requests.select("is_banned", *DIMENSIONS), add, checkpoint)
+    return write_batches(requests, add, checkpoint, snapshot=False)
 
 
 def availability_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -26,7 +26,7 @@ def ingest_requests(
     server: Server = LOGGING,
 ) -> StreamingQuery:
     """Feed the store's logs, alerts, audit events and timings, with each request once."""
-    fresh = parse(raw, server).drop("headers").dropDuplicates(["request_id"])
+    fresh = parse(raw, server).dropDuplicates(["request_id"])
     return write_batches(fresh, Ingester(store, objects, server).ingest_fresh, checkpoint)
 
 
@@ -55,7 +55,7 @@ def complete_lookup(raw: DataFrame, lookup: KeyedTable, checkpoint: Checkpoint)
         lookup.upsert(offers.where("is_stored IS NULL OR request_id < stored_id"), tag)
 
     sightings = parse(raw).select("request_id", "client_ip", "country")
-    return write_batches(sightings.where(fits_log(sightings)), merge, checkpoint)
+    return write_batches(sightings.where(fits_log(sightings)), merge, checkpoint, snapshot=False)
 
 
 def estimates_table(spark: SparkSession, path: str) -> AppendTable:

@@ -54,19 +54,27 @@ def write_batches(
     write: Callable[[DataFrame, str], object],
     checkpoint: Checkpoint,
     output_mode: str = "append",
+    *,
+    snapshot: bool = True,
 ) -> StreamingQuery:
     """Call ``write(batch, tag)`` for each micro-batch.
 
     A replayed batch has the same tag and no other batch does, even of another stream. Tables skip
     a load whose tag they hold.
+
+    A batch is first computed into a ``snapshot``, so ``write`` may read it often or not at all.
+    Only a stream without state can do without: Spark saves state as the batch is computed.
     """
 
     def write_tagged(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark saves a batch's state only if the batch is computed, even when nothing is written.
+        tag = f"{stream_id}-{batch_id}"
+        if not snapshot:
+            write(batch, tag)
+            return
         with Snapshot(batch) as computed:
             if computed.count:
-                write(computed.rows, f"{stream_id}-{batch_id}")
+                write(computed.rows, tag)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_tagged)
     return _start(rows, writer, checkpoint)
