@@ -63,8 +63,9 @@ def class_report(predictions: DataFrame) -> DataFrame:
     kinds = F.explode(F.lit(["class", "macro", "weighted", "accuracy"]))
 
     def combined(score: str) -> Column:
+        weighted = F.sum(F.col(score) * F.col("support"))
         return (
-            F.when(kind == "weighted", _ratio(F.sum(F.col(score) * F.col("support")), F.sum("support")))
+            F.when(kind == "weighted", _ratio(weighted, F.sum("support")))
             .when(kind == "accuracy", _ratio(F.sum("correct_count"), F.sum("support")))
             .otherwise(F.avg(score))
         )

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.ml import subtrees
@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(subtrees)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most cells that one task is given.
-TASK_CELLS = 100_000
+TASK_CELLS = 50_000
 # The trunk is sent to every task, so its size is capped. It suffices for billions of cells.
 MAX_TRUNK_NODES = 2_000_000
 # A trunk node is cut between two of at most this many equal ranges of a feature.
@@ -246,14 +246,15 @@ def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
     left = whole.orderBy("bin")
     right = whole.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
 
-    def purity(squares: str, side) -> Column:
+    def purity(squares: str, side: WindowSpec) -> Column:
         return F.sum(squares).over(side) / F.sum(weight).over(side)
 
     total = F.sum(weight).over(whole)
+    gain = purity("as_left", left) + purity("as_right", right) - purity("as_left", whole)
     cuts = bins.select(
         *axis,
         F.floor((F.col("high").cast("long") + F.lead("low").over(left)) / 2).alias("threshold"),
-        (purity("as_left", left) + purity("as_right", right) - purity("as_left", whole)).alias("gain"),
+        gain.alias("gain"),
         (F.sum(weight).over(left) * F.sum(weight).over(right) / total).alias("evenness"),
     ).where("threshold IS NOT NULL")
     merit = F.col("gain") + subtrees.EVENNESS_BONUS * F.col("evenness")

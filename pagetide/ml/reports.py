@@ -42,7 +42,7 @@ def render(spec: ModelSpec, summary: Summary, classes: Sequence[Row], sample: Se
         ],
         "Feature importances": [(name, f"{v:.4f}") for name, v in summary.importances.items()],
         "Scores by class": _class_table(classes),
-        f"The first {len(sample)} test predictions": [sample[0].__fields__, *sample] if sample else [],
+        f"The first {len(sample)} test predictions": _with_header(sample),
     }
     return "\n".join(f"{title}\n\n{_aligned(rows)}\n" for title, rows in sections.items() if rows)
 
@@ -57,6 +57,10 @@ def _class_table(classes: Sequence[Row]) -> list[Sequence]:
     return [("", "precision", "recall", "f1", "support"), *lines] if lines else []
 
 
+def _with_header(rows: Sequence[Row]) -> list[Sequence]:
+    return [list(rows[0].asDict()), *rows] if rows else []
+
+
 def _aligned(rows: Iterable[Sequence]) -> str:
     cells = [[str(value) for value in row] for row in rows]
     widths = [max(map(len, column)) for column in zip(*cells, strict=True)]

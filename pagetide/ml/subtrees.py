@@ -47,7 +47,8 @@ def grow(
         nodes["feature"], nodes["next"] = LEAF, level.majorities(random)
         levels.append(nodes)
 
-        varies = np.maximum.reduceat(points, level.starts) > np.minimum.reduceat(points, level.starts)
+        lowest = np.minimum.reduceat(points, level.starts)
+        varies = np.maximum.reduceat(points, level.starts) > lowest
         splits = level.is_mixed & varies.any(axis=1)
         if depth == max_depth or not splits.any():
             return np.concatenate(levels), gains
@@ -65,7 +66,7 @@ def grow(
         rows, node = rows[splits[node]], node[splits[node]]
         goes_right = points[rows, nodes["feature"][node]] > nodes["threshold"][node]
         child = 2 * (np.cumsum(splits) - 1)[node] + goes_right
-        order = np.argsort(child, kind="stable")
+        order = _order_by(node, goes_right.astype(np.int64))
         node, rows = child[order], rows[order]
         points, labels, weights = points.take(rows, axis=0), labels[rows], weights[rows]
 
@@ -97,11 +98,11 @@ class _Level:
         it, so running sums score all cuts at a cost that the number of labels doesn't affect.
         """
         values = values.astype(np.int64)
-        in_run = np.argsort((self.run << 32) + values)
+        in_run = _order_by(self.run, values)
         passed = np.empty(len(values))
         passed[in_run] = _cumsum_by(self.share[in_run], self.run, self.run_starts)
 
-        order = np.argsort((self.node << 32) + values)
+        order = _order_by(self.node, values)
         left, left_squares, overlap = (
             _cumsum_by((self.share * factor)[order], self.node, self.starts)
             for factor in (1, 2 * passed - self.share, self.run_share[self.run])
@@ -117,6 +118,17 @@ class _Level:
         return gain[best] * self.node_weight, (values[best] + following[best]) // 2
 
 
+def _order_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The stable order by group and then value; groups are sorted already."""
+    offsets = values - values.min()
+    keys = (group << int(offsets.max()).bit_length()) | offsets
+    row_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + row_bits > 63:
+        return np.argsort(keys, kind="stable")
+    # Sorting keys that end in their row number is several times faster than an argsort.
+    return np.sort((keys << row_bits) | np.arange(len(keys))) & ((1 << row_bits) - 1)
+
+
 def _cumsum_by(values: np.ndarray, group: np.ndarray, starts: np.ndarray) -> np.ndarray:
     totals = np.cumsum(values)
     return totals - (totals[starts] - values[starts])[group]

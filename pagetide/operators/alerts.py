@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.strict_json import is_json, parse_object
 from pagetide.functions.text import or_placeholder
 from pagetide.functions.timestamps import HOUR, floor_time, utc_text
+from pagetide.operators.repeats import drop_repeats
 from pagetide.operators.requests import is_get
 from pagetide.servers import Server
 
@@ -20,7 +21,8 @@ LOG_DASH = "—"
 
 def raise_alerts(parsed: DataFrame, server: Server) -> DataFrame:
     """A queue message for each request that is refused for its country, under the request's id."""
-    is_refused = is_get() & (F.col("is_banned") == 1) & ~F.col("url_path").isin(*server.health_paths)
+    is_health_check = F.col("url_path").isin(*server.health_paths)
+    is_refused = is_get() & (F.col("is_banned") == 1) & ~is_health_check
     if server.serverless:
         file_requested = or_placeholder(F.col("file_name"), ALERT_DEFAULTS["file_requested"])
     else:
@@ -66,7 +68,7 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
     alerts = valid_alerts(messages).select("message_id", "published_at", "country")
     hour_start = floor_time(F.col("published_at"), HOUR).alias("hour_start")
     return (
-        alerts.dropDuplicates(["message_id"])
+        drop_repeats(alerts, "message_id")
         .groupBy(hour_start, "country")
         .agg(F.count("*").alias("alert_count"), F.max("published_at").alias("last_published_at"))
     )

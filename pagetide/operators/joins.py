@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pagetide.sizes import broadcast_limit, estimated_bytes, measured_bytes
 from pagetide.sources.scratch import Snapshot
 
-# A key with more rows than this is split over several tasks.
-TASK_ROWS = 200_000
-# The share of the rows that is counted to find such keys. The join itself reads every row.
+# The share of the rows that is counted to find hot keys. The join itself reads every row.
 SAMPLED_SHARE = 0.01
-# At most this many keys are split. Each of the others then holds under a 10,000th of the rows.
-MAX_HOT_KEYS = 10_000
+# A hot key is split into parts of which this many make an average shuffle partition...
+PARTS_PER_PARTITION = 4
+# ...but of no fewer counted rows than this, which chance alone could bring together.
+MIN_PART_ROWS = 20
 
 
 def join_lookup(
@@ -39,25 +39,40 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
     Only the lookup rows of hot keys are copied, once for each part of the key.
     """
-    hot = Snapshot(
-        facts.select(F.xxhash64(*keys).alias("_key"))
-        .sample(SAMPLED_SHARE, seed=0)
-        .groupBy("_key")
-        .agg(F.ceil(F.count("*") / (SAMPLED_SHARE * TASK_ROWS)).cast("int").alias("_parts"))
-        .where("_parts > 1")
-        .orderBy(F.desc("_parts"))
-        .limit(MAX_HOT_KEYS)
-    )
-    if not hot.count:
-        hot.discard()
+    hot = _hot_keys(facts, keys)
+    if hot is None:
         return facts.join(lookup, keys, how)
 
     def with_parts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(hot.rows), "_key", "left").drop("_key")
+        return hashed.join(F.broadcast(hot), "_key", "left").drop("_key")
 
+    # One more column tells most rows of a key apart, and the input partition does so even for
+    # equal rows. Unlike a random number, both are the same when a task is retried.
+    other = [name for name in facts.columns if name not in keys][:1]
     parts = F.coalesce("_parts", F.lit(1))
-    # The input partition also tells equal rows apart, and it is the same when a task is retried.
-    salted = with_parts(facts).withColumn("_salt", F.spark_partition_id() % parts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *other), parts)
+    salted = with_parts(facts).withColumn("_salt", salt)
     copied = with_parts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hash of each key that fills several parts, and their number; None if no key does.
+
+    The number of parts, and so of such keys, is set by the number of partitions alone.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_count = partitions * PARTS_PER_PARTITION
+    sample = facts.select(F.xxhash64(*keys).alias("_key")).sample(SAMPLED_SHARE, seed=0)
+    # The rollup adds the total as a row without a key, which sorts first.
+    leaders = Snapshot(
+        sample.rollup("_key").count().orderBy(F.desc("count")).limit(1 + part_count),
+        total=F.max("count"),
+        largest=F.max(F.when(F.col("_key").isNotNull(), F.col("count"))),
+    )
+    part_rows = max((leaders.metrics["total"] or 0) / part_count, MIN_PART_ROWS)
+    if (leaders.metrics["largest"] or 0) <= part_rows:
+        leaders.discard()
+        return None
+    return leaders.rows.select("_key", F.ceil(F.col("count") / part_rows).alias("_parts"))

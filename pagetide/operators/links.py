@@ -42,7 +42,7 @@ def edges(graph: DataFrame) -> DataFrame:
 
 
 def weighted_edges(graph: DataFrame) -> DataFrame:
-    """Per page and stored target: ``link_count``, and its ``link_share`` of the page's such links."""
+    """Per page and stored target: ``link_count``, and its ``link_share`` of the unbroken links."""
     pages = Snapshot(graph).rows
     stored = pages.select(F.col("page").alias("target"))
     resolved = join_lookup(edges(pages), stored, "target", "left_semi")

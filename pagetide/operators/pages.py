@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.http import last_segment
+from pagetide.operators.joins import join_lookup
 
 SITE_PREFIX = "site"
 PAGE_SUFFIX = ".html"
@@ -79,7 +80,7 @@ def staged_objects(staged: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
 
 def after_upload(objects: DataFrame, uploads: DataFrame) -> DataFrame:
     """The store as it will be once ``uploads`` have replaced or joined its objects."""
-    kept = objects.join(uploads.select("object_name"), "object_name", "left_anti")
+    kept = join_lookup(objects, uploads.select("object_name"), "object_name", "left_anti")
     return kept.unionByName(uploads)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.timestamps import MINUTE, SECOND, floor_time
+from pagetide.operators.repeats import drop_repeats
 
 # Failures this close together are one outage, and a zone that is silent for longer is down.
 GAP_SECONDS = 15
@@ -49,9 +50,9 @@ def zone_share(probes: DataFrame) -> DataFrame:
 def minute_availability(probes: DataFrame) -> DataFrame:
     """Per run and UTC minute: probes, successes, lost probes and zones. Works on a stream too."""
     attempts, successes = F.count("*"), F.count_if(_succeeded())
+    results = probes.select("probe_id", "run_id", "started_at", "http_status", "server_zone")
     return (
-        probes.select("probe_id", "run_id", "started_at", "http_status", "server_zone")
-        .dropDuplicates(["probe_id"])
+        drop_repeats(results, "probe_id")
         .groupBy("run_id", floor_time(F.col("started_at"), MINUTE).alias("minute_start"))
         .agg(
             attempts.alias("attempts"),

@@ -14,7 +14,7 @@ TASK_ROWS = 100_000
 
 
 def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
-    """The first ``k`` rows by ``order``, with their ``place`` from 1. Only they meet in one task."""
+    """The first ``k`` rows with their ``place`` from 1. Only they are numbered in one task."""
     leaders = rows.orderBy(*order).limit(k)
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 

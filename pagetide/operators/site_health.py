@@ -70,7 +70,7 @@ def rank_versus_traffic(scores: DataFrame, requests: DataFrame) -> DataFrame:
 def link_changes(objects: DataFrame, uploads: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
     """The links that each uploaded page gains or loses, and whether their targets will exist."""
     stored, staged = site_files(objects, prefix), site_files(uploads, prefix)
-    replaced = stored.join(uploads.select("object_name"), "object_name", "left_semi")
+    replaced = join_lookup(stored, uploads.select("object_name"), "object_name", "left_semi")
 
     def links_of(files: DataFrame, is_new: bool) -> DataFrame:
         return files.select(
@@ -90,8 +90,8 @@ def link_changes(objects: DataFrame, uploads: DataFrame, prefix: str = SITE_PREF
     )
     names = stored.select("file_name").union(staged.select("file_name")).distinct()
     existing = names.select(F.col("file_name").alias("target"), F.lit(True).alias("target_exists"))
-    checked = join_lookup(changes, existing, "target").fillna({"target_exists": False})
-    return checked.select("page", "target", "old_links", "new_links", "target_exists")
+    checked = join_lookup(Snapshot(changes).rows, existing, "target")
+    return checked.select(*changes.columns, "target_exists").fillna({"target_exists": False})
 
 
 def top_failing_files(

@@ -21,8 +21,8 @@ from pagetide.sources.stores import LogStore
 log = logging.getLogger(__name__)
 
 OUTPUTS = ("requests", "errors", "quarantine", "alerts", "audit", "timings")
-# Requests whose ids span less than this keep their spacing as log ids, which needs no sort.
-MAX_ID_SPAN = 1 << 44
+# Request ids that lie this close on average keep their spacing as log ids, which needs no sort.
+MAX_MEAN_ID_GAP = 1 << 16
 
 
 def decide(
@@ -113,7 +113,7 @@ class Ingester:
         """Give each request a log ``id`` above all stored ones, in the order of the request ids."""
         first, start = batch.metrics["first_id"], F.lit(self._last_id).cast("long")
         span = batch.metrics["last_id"] - first + 1
-        if span <= MAX_ID_SPAN:
+        if span <= batch.count * MAX_MEAN_ID_GAP:
             self._last_id += span
             return batch.rows.withColumn("id", start + (F.col("request_id") - first + 1))
         self._last_id += batch.count
@@ -138,7 +138,7 @@ class Ingester:
 
 
 def stored_counts(store: LogStore, *, by_day: bool = False, server: Server = LOGGING) -> DataFrame:
-    """How many rows each output holds for each HTTP status, to check an ingest against its input."""
+    """The rows of each output by HTTP status, to check an ingest against its input."""
     refused, status = F.lit(server.banned_status), F.col("http_status")
 
     def entries(name: str, time: str, http_status: Column) -> DataFrame:

@@ -213,7 +213,7 @@ WHERE page NOT IN (SELECT target FROM links WHERE target <> links.page) GROUP BY
 
 
 def rank_versus_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's PageRank beside its traffic, to find pages that their links under- or oversell."""
+    """Each page's PageRank beside its traffic, to find the pages where the two disagree."""
     scores = rank_pages(_strict_graph(spark, data_dir)).scores
     return site_health.rank_versus_traffic(scores, read_table(spark, data_dir, "request_log"))
 

@@ -179,7 +179,8 @@ def lookup_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_CLASS_REPORT_SQL = f"""
 WITH {_LOOKUP_PREDICTIONS},
 classes AS (
-    SELECT label, count(*) FILTER (is_actual) AS support, count(*) FILTER (is_actual AND hit) AS hits,
+    SELECT label, count(*) FILTER (is_actual) AS support,
+           count(*) FILTER (is_actual AND hit) AS hits,
            coalesce(hits / nullif(count(*) FILTER (NOT is_actual), 0), 0) AS p,
            coalesce(hits / nullif(support, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f

@@ -150,7 +150,8 @@ def append_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_log_store(spark).start_from(errors=read_table(spark, data_dir, "error_log"))
     ingester = Ingester(store, _objects(spark, data_dir), outputs=("errors", "quarantine"))
     ingester.ingest(_raw(spark, data_dir))
-    return store.errors.read().where("request_id IS NOT NULL").select("request_id", *ERROR_LOG.names)
+    added = store.errors.read().where("request_id IS NOT NULL")
+    return added.select("request_id", *ERROR_LOG.names)
 
 
 def oversize_request_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ class LogDatabase:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}{place}")
         for table, schema in LOG_TABLES.items():
             columns = ", ".join(map(_declaration, schema))
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({columns}) USING parquet")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({columns}) USING parquet"
+            )
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.name}.{table}")

@@ -44,10 +44,17 @@ def read_html_files(
 def read_numbered_files(
     spark: SparkSession, root: str, prefix: str = "", num_files: int | None = None
 ) -> DataFrame:
-    """The files ``<root>/<prefix>/N.html`` for N below ``num_files``, less any that won't open."""
-    names, count = _list_files(spark, root, prefix, recursive=False)
-    wanted = site_files(names, prefix).where(is_numbered(F.col("file_name"), num_files))
-    return _read_files(wanted.select("object_name"), count, root, skip_failures=True)
+    """The files ``<root>/<prefix>/N.html``, less any that won't open.
+
+    With ``num_files``, each N below it is tried, and the folder need not be listed.
+    """
+    if num_files is None:
+        listing, count = _list_files(spark, root, prefix, recursive=False)
+        names = site_files(listing, prefix).where(is_numbered(F.col("file_name"))).drop("file_name")
+    else:
+        name = F.format_string(f"%s%d{PAGE_SUFFIX}", F.lit(as_folder(prefix)), "id")
+        names, count = spark.range(num_files).select(name.alias("object_name")), num_files
+    return _read_files(names, count, root, skip_failures=True)
 
 
 def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:

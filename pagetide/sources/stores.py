@@ -76,7 +76,9 @@ class LogStore:
         self.audit = log(root / "audit", AUDIT, dated_by="received_at", file_format="json")
         self.timings = log(root / "timings", TIMINGS, dated_by="received_at")
         self.quarantine = AppendTable(root / "quarantine", QUARANTINE, ["request_id", "table_name"])
-        self.alerts = AppendTable(root / "alerts", schemas.ALERT_MESSAGES, ["message_id"])
+        self.alerts = AppendTable(
+            root / "alerts", schemas.ALERT_MESSAGES, ["message_id"], dated_by="published_at"
+        )
         self.ip_country = AppendTable(root / "ip_country", schemas.IP_COUNTRY, ["client_ip"])
 
     @property

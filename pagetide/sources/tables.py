@@ -7,11 +7,13 @@ appears whole or not at all, and nothing is ever overwritten or deleted. A table
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from pagetide.functions.timestamps import utc_date
+from pagetide.operators.joins import join_lookup
+from pagetide.operators.ranking import top_per_group
 from pagetide.schemas import STRING, with_columns
 from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import stream_folder
@@ -52,7 +54,8 @@ class AppendTable:
 
     def read_stream(self) -> DataFrame:
         """The rows of a Parquet table as a stream, load by load."""
-        return stream_folder(self.folder.spark, f"{self.folder.path}/load=*", self.schema)
+        partitions = "load=*/log_date=*" if self.dated_by else "load=*"
+        return stream_folder(self.folder.spark, f"{self.folder.path}/{partitions}", self.schema)
 
     def load_count(self) -> int:
         return self.folder.count("load=*")
@@ -122,16 +125,16 @@ class KeyedTable(AppendTable):
     COMPACT_AFTER = 64
 
     def read(self) -> DataFrame:
-        base = self._base_number()
+        base, last = self._base_number(), self._last_number("*")
         number = F.substring_index("load", "_", 1).cast("long")
         stored = self._scan()
-        current = stored.where(number == base)
-        if self._last_number("*") > base:
-            changes = stored.where(number > base)
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("load")))
-            latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            kept = current.join(changes.select(self.key), self.key, "left_anti")
-            current = kept.unionByName(latest)
+        current, changes = stored.where(number == base), stored.where(number > base)
+        if last > base:
+            # While the changed keys can be broadcast, the base is read without a shuffle.
+            kept = join_lookup(current, changes.select(self.key), self.key, "left_anti")
+            if last > base + 1:
+                changes = top_per_group(changes, 1, self.key, [F.desc("load")]).drop("place")
+            current = kept.unionByName(changes)
         return current.select(self.schema.names)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> int:

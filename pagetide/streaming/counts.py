@@ -28,7 +28,9 @@ def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(Folder(spark, path), schema, ["dimension", "folded"])
 
 
-def count_traffic(requests: DataFrame, counts: KeyedTable, checkpoint: Checkpoint) -> StreamingQuery:
+def count_traffic(
+    requests: DataFrame, counts: KeyedTable, checkpoint: Checkpoint
+) -> StreamingQuery:
     """Add arriving rows of the request log to the counts behind the standard reports."""
 
     def add(batch: DataFrame, tag: str) -> None:

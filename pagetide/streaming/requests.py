@@ -8,6 +8,7 @@ from pagetide.ml.features import model_rows
 from pagetide.ml.models import COUNTRY, Model
 from pagetide.operators.addresses import first_countries
 from pagetide.operators.records import fits_log
+from pagetide.operators.repeats import drop_repeats
 from pagetide.operators.requests import parse
 from pagetide.plans.ingest import Ingester
 from pagetide.schemas import IP_COUNTRY, LONG, STRING, schema_of, with_columns
@@ -25,8 +26,11 @@ def ingest_requests(
     checkpoint: Checkpoint,
     server: Server = LOGGING,
 ) -> StreamingQuery:
-    """Feed the store's logs, alerts, audit events and timings, with each request once."""
-    fresh = parse(raw, server).dropDuplicates(["request_id"])
+    """Feed the store's logs, alerts, audit events and timings, with each request once.
+
+    Requests are matched against ``objects`` as it was read when the stream started.
+    """
+    fresh = drop_repeats(parse(raw, server), "request_id")
     return write_batches(fresh, Ingester(store, objects, server).ingest_fresh, checkpoint)
 
 
@@ -35,7 +39,8 @@ def live_lookup_table(spark: SparkSession, path: str, known: DataFrame | None =
 
     ``request_id`` is the request that an entry's country was taken from; null for a known entry.
     """
-    table = KeyedTable(Folder(spark, path), with_columns(IP_COUNTRY, request_id=LONG), ["client_ip"])
+    schema = with_columns(IP_COUNTRY, request_id=LONG)
+    table = KeyedTable(Folder(spark, path), schema, ["client_ip"])
     if known is not None:
         table.initialize(known.withColumn("request_id", F.lit(None).cast(LONG)))
     return table
@@ -75,9 +80,9 @@ def estimate_countries(
     raw: DataFrame, model: Model, estimates: AppendTable, checkpoint: Checkpoint
 ) -> StreamingQuery:
     """Predict the country of each arriving request that has an address but names no country."""
-    unplaced = parse(raw).where("country = '' AND client_ip != ''").select("request_id", "client_ip")
+    unplaced = parse(raw).where("country = '' AND client_ip != ''")
     return write_batches(
-        unplaced.dropDuplicates(["request_id"]),
+        drop_repeats(unplaced.select("request_id", "client_ip"), "request_id"),
         lambda batch, tag: estimates.append(model.predict(batch), tag),
         checkpoint,
     )

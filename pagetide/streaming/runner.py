@@ -1,5 +1,6 @@
 """Starting streams, and writing their micro-batches exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: Checkpoint) ->
         writer = writer.trigger(processingTime=checkpoint.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_settings(rows.sparkSession):
+    with _STARTING, _state_settings(rows.sparkSession):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(root / "checkpoints"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         # Half an hour off the hour and with summer time, so that any reliance on the zone shows.

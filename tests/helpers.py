@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -33,8 +34,7 @@ def records_of(data_dir: str, name: str) -> list[dict]:
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    return list(zip(*[column.to_pylist() for column in _as_arrow(table).columns], strict=True))
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -55,13 +55,17 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(ours) == len(theirs)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    ours, theirs = actual.toArrow(), run_sql(data_dir, statement)
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
+    ours, theirs = _as_arrow(actual), run_sql(data_dir, statement)
     assert ours.column_names == theirs.column_names
     assert ours.schema.types == theirs.schema.types
     assert_rows(ours, rows_of(theirs))
 
 
+def hour_of(instant: datetime) -> datetime:
+    return instant.replace(minute=0, second=0, microsecond=0)
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file with its time of writing, to show that a rerun changed nothing."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
@@ -71,6 +75,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _order(row: tuple) -> tuple[str, list[float]]:
     exact = [getattr(v, "isoformat", v.__repr__)() for v in row if not isinstance(v, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]

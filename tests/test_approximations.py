@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.words import bigram_counts, frequent_bigrams
 from pagetide.queries import links, logs, requests, words
-from tests.helpers import records_of, rows_of, run_sql
+from tests.helpers import hour_of, records_of, rows_of, run_sql
 
 
 def assert_frequent_bigrams(reported, counts: dict[str, int]) -> None:
@@ -20,7 +20,7 @@ def assert_frequent_bigrams(reported, counts: dict[str, int]) -> None:
         assert total_bigrams == total
         assert counts[bigram] >= 0.0008 * total
         assert abs(estimate - counts[bigram]) <= 0.0001 * total
-    assert {bigram for bigram, count in counts.items() if count >= 0.001 * total} <= estimates.keys()
+    assert all(bigram in estimates for bigram, count in counts.items() if count >= 0.001 * total)
 
 
 def test_frequent_bigrams(spark, data_dir):
@@ -70,7 +70,7 @@ def test_distinct_clients(spark, data_dir):
 def test_hourly_latency(spark, data_dir):
     durations = defaultdict(list)
     for row in {row["request_id"]: row for row in records_of(data_dir, "raw_requests")}.values():
-        hour = row["received_at"].replace(minute=0, second=0, microsecond=0)
+        hour = hour_of(row["received_at"])
         for stage in ["headers", "read", "send", "insert"]:
             if row["http_method"] == "GET" and row[f"{stage}_ns"] is not None:
                 durations[hour, stage].append(row[f"{stage}_ns"] / 1e6)

@@ -14,7 +14,7 @@ from pagetide.schemas import ALERT_MESSAGES, STRING, TIMESTAMP, schema_of
 from pagetide.sources.literals import literal_rows
 from tests import brute_force
 from tests.awkward import anchors, at
-from tests.helpers import rows_of
+from tests.helpers import hour_of, rows_of
 
 # Each example is a whole column of values and costs one Spark job.
 few_examples = settings(
@@ -119,6 +119,5 @@ def test_calendar_functions_work_in_utc(spark, instants):
         return F.struct(timestamps.utc_text(instant), timestamps.utc_date(instant), hour)
 
     assert [tuple(row.values()) for row in evaluate(spark, parts, instants, TIMESTAMP)] == [
-        (i.isoformat(timespec="microseconds"), i.date(), i.replace(minute=0, second=0, microsecond=0))
-        for i in instants
+        (i.isoformat(timespec="microseconds"), i.date(), hour_of(i)) for i in instants
     ]

@@ -157,7 +157,6 @@ def test_long_chains_are_followed_to_their_end(spark):
 
 
 def test_a_graph_with_a_hub_without_broadcasts(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr("pagetide.operators.joins.TASK_ROWS", 20)
     monkeypatch.setattr("pagetide.operators.joins.SAMPLED_SHARE", 1.0)
     monkeypatch.setattr("pagetide.operators.reachability.MIN_HOP_BUDGET", 0)
     draw = random.Random(3)

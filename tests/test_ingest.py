@@ -203,6 +203,11 @@ def test_a_migration_that_stopped_is_finished_and_loses_nothing(
     assert files_under(tmp_path) == before
 
 
+def test_a_second_merge_inserts_nothing(store, history):
+    assert migration.merge_addresses(store, history) == 2
+    assert migration.merge_addresses(store, history) == 0
+
+
 def test_a_migrated_store_goes_on_taking_requests(raw, objects, store, history):
     migration.migrate(store.start_from(requests=history))
     arrivals = [request(n, country="Brill", client_IP=f"10.0.0.{n}") for n in (1, 2)]

@@ -25,15 +25,13 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(facts, lookup, no_broadcast, monkeypatch, how):
-    monkeypatch.setattr(joins, "TASK_ROWS", 500)
+def test_a_salted_join_equals_a_plain_one(facts, lookup, no_broadcast, how):
     joined = joins.join_lookup(facts, lookup, "key", how)
     assert "_salt" in plan_of(joined)
     assert_rows(joined, rows_of(facts.join(lookup, "key", how)))
 
 
-def test_no_task_gets_the_whole_of_a_hot_key(spark, facts, lookup, no_broadcast, monkeypatch):
-    monkeypatch.setattr(joins, "TASK_ROWS", 500)
+def test_no_task_gets_the_whole_of_a_hot_key(spark, facts, lookup, no_broadcast):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         joined = joins.join_lookup(facts, lookup, "key").withColumn("task", F.spark_partition_id())

@@ -26,7 +26,8 @@ from tests.helpers import Stopped, assert_rows, files_under, records_of, rows_of
 
 
 def usable_rows(data_dir: str) -> list[dict]:
-    return [row for row in records_of(data_dir, "request_log") if row["client_ip"] and row["country"]]
+    log = records_of(data_dir, "request_log")
+    return [row for row in log if row["client_ip"] and row["country"]]
 
 
 def sure_countries(rows: list[dict]) -> dict[str, str]:

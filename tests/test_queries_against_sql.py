@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement returns the same columns, types and rows."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,9 +16,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results that the selected tests need. Tiny jobs mostly wait, so several run at once."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data_dir"])
+        for item in request.session.items
+        if item.function is test_query_equals_its_sql
+    ]
+    runs = [(name, request.getfixturevalue(f"{data}_dir")) for name, data in cases]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {run: pool.submit(lambda n, d: QUERIES[n](spark, d).toArrow(), *run) for run in runs}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_equals_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name, data_dir].result(), data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize(
@@ -36,6 +50,6 @@ def test_query_equals_its_sql(spark, data_dir, name):
 def test_query_is_the_same_by_the_methods_for_large_data(
     spark, sample_dir, no_broadcast, monkeypatch, name
 ):
-    monkeypatch.setattr("pagetide.operators.joins.TASK_ROWS", 100)
+    monkeypatch.setattr("pagetide.operators.joins.SAMPLED_SHARE", 0.5)
     monkeypatch.setattr("pagetide.operators.ranking.TASK_ROWS", 5)
     assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])

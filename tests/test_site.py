@@ -18,6 +18,7 @@ from tests import awkward
 from tests.helpers import assert_rows, records_of, rows_of
 
 BODIES = {name: body for name, _, _, body in awkward.SITE_OBJECTS if not name.endswith("/")}
+ALL_NUMBERS = [0, 1, 2, 5, 6, 10, 11, 12, 10**30 - 1]
 
 
 @pytest.fixture(scope="module")
@@ -51,11 +52,19 @@ def test_a_prefix_is_read_at_any_depth(spark, tree):
 
 @pytest.mark.parametrize(
     ("num_files", "numbers"),
-    [(0, []), (6, [0, 1, 2, 5]), (11, [0, 1, 2, 5, 6, 10]), (10**29, [0, 1, 2, 5, 6, 10, 11, 12])],
+    [(0, []), (6, [0, 1, 2, 5]), (11, [0, 1, 2, 5, 6, 10]), (None, ALL_NUMBERS)],
 )
-def test_numbered_pages_end_below_num_files(spark, tree, num_files, numbers):
+def test_numbered_pages_end_below_num_files(spark, tree, awkward_dir, num_files, numbers):
     found = pages.numbered_pages(files.read_numbered_files(spark, tree, "site", num_files))
     assert_rows(found, [(f"{n}.html", BODIES[f"site/{n}.html"]) for n in numbers])
+    objects = read_table(spark, awkward_dir, "site_objects")
+    assert_rows(pages.numbered_pages(objects, num_files=num_files), rows_of(found))
+
+
+def test_page_numbers_can_exceed_64_bits(spark, awkward_dir):
+    objects = read_table(spark, awkward_dir, "site_objects")
+    assert pages.numbered_pages(objects, num_files=10**30 - 1).count() == len(ALL_NUMBERS) - 1
+    assert pages.numbered_pages(objects, num_files=10**30).count() == len(ALL_NUMBERS)
 
 
 def test_only_the_numbered_reader_passes_over_a_file_that_will_not_open(spark, tmp_path):

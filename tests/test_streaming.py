@@ -19,6 +19,7 @@ from tests import awkward, brute_force
 from tests.helpers import (
     assert_matches_sql,
     assert_rows,
+    hour_of,
     records_of,
     rows_of,
     run_sql,
@@ -28,13 +29,15 @@ from tests.helpers import (
 
 
 def deliveries(data_dir: str, *, valid: bool) -> list[tuple[dict, tuple | str]]:
-    read = [(m, brute_force.read_alert(m["payload"])) for m in records_of(data_dir, "alert_messages")]
+    messages = records_of(data_dir, "alert_messages")
+    read = [(message, brute_force.read_alert(message["payload"])) for message in messages]
     return [(message, alert) for message, alert in read if isinstance(alert, tuple) == valid]
 
 
 def line_of(message: dict, alert: tuple, dash: str) -> str:
     stamp = message["published_at"].isoformat(timespec="microseconds")
-    return "[{}] FORBIDDEN REQUEST {} country={}, file={}, remote_addr={}".format(stamp, dash, *alert)
+    fields = "country={}, file={}, remote_addr={}".format(*alert)
+    return f"[{stamp}] FORBIDDEN REQUEST {dash} {fields}"
 
 
 def logged_lines(data_dir: str) -> list[tuple]:
@@ -44,7 +47,7 @@ def logged_lines(data_dir: str) -> list[tuple]:
 def hourly_counts(data_dir: str) -> list[tuple]:
     groups = defaultdict(dict)
     for message, alert in deliveries(data_dir, valid=True):
-        hour = message["published_at"].replace(minute=0, second=0, microsecond=0)
+        hour = hour_of(message["published_at"])
         groups[hour, alert[0]][message["message_id"]] = message["published_at"]
     return [(*group, len(times), max(times.values())) for group, times in groups.items()]
 
@@ -108,7 +111,8 @@ def deliver(spark, tmp_path):
             for commit in list(progress.rglob("commits/*")):
                 commit.unlink()
             write_table(inbox / f"{part}.parquet", rows[part::2], TABLES[table])
-            started = start(stream_folder(spark, str(inbox), TABLES[table]), Checkpoint(str(progress)))
+            arrivals = stream_folder(spark, str(inbox), TABLES[table])
+            started = start(arrivals, Checkpoint(str(progress)))
             finish(*(started if isinstance(started, list) else [started]))
 
     return run
@@ -131,7 +135,8 @@ def test_ingest_completes_a_batch_that_reached_only_some_outputs(
     spark, out, awkward_dir, tmp_path, monkeypatch
 ):
     store, objects = LogStore(spark, out), read_table(spark, awkward_dir, "site_objects")
-    raw, checkpoint = stream_table(spark, awkward_dir, "raw_requests"), Checkpoint(f"{out}-progress")
+    raw = stream_table(spark, awkward_dir, "raw_requests")
+    checkpoint = Checkpoint(f"{out}-progress")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(store.audit, "append", stop)
         finish(requests.ingest_requests(raw, objects, store, checkpoint))
@@ -140,7 +145,7 @@ def test_ingest_completes_a_batch_that_reached_only_some_outputs(
     assert_matches_sql(counted, awkward_dir, streams.STREAM_INGEST_REQUESTS_SQL)
 
 
-def test_publishing_restarts_and_a_subscriber_can_stream_the_queue(spark, deliver, out, awkward_dir):
+def test_publishing_restarts_and_feeds_a_subscriber(spark, deliver, out, awkward_dir):
     deliver("raw_requests", lambda raw, at: alerts.publish_alerts(raw, out, at))
     queue = stream_folder(spark, out, TABLES["alert_messages"])
     finish(alerts.report_alerts(queue, f"{out}-read", Checkpoint(f"{out}-progress")))
