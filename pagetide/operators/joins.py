@@ -10,10 +10,12 @@ from pagetide.sources.scratch import Snapshot
 
 # The share of the rows that is counted to find hot keys. The join itself reads every row.
 SAMPLED_SHARE = 0.01
-# A hot key is split into parts of which this many make an average shuffle partition...
-PARTS_PER_PARTITION = 4
-# ...but of no fewer counted rows than this, which chance alone could bring together.
-MIN_PART_ROWS = 20
+# A key is hot if it fills this share of an average shuffle partition.
+HOT_SHARE = 0.25
+# Fewer counted rows than this could have come together by chance.
+MIN_HOT_COUNT = 20
+# Parts are hashed to partitions, so they must be small to even out: this many fill one.
+PARTS_PER_PARTITION = 32
 
 
 def join_lookup(
@@ -58,21 +60,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hash of each key that fills several parts, and their number; None if no key does.
+    """The hash of each hot key, and the number of parts to split it into; None if there is none.
 
-    The number of parts, and so of such keys, is set by the number of partitions alone.
+    How many keys can be hot depends on the number of partitions alone, not on the data.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_count = partitions * PARTS_PER_PARTITION
+    most = int(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE)
     sample = facts.select(F.xxhash64(*keys).alias("_key")).sample(SAMPLED_SHARE, seed=0)
-    # The rollup adds the total as a row without a key, which sorts first.
+    # The rollup adds the total, as a row without a key.
     leaders = Snapshot(
-        sample.rollup("_key").count().orderBy(F.desc("count")).limit(1 + part_count),
+        sample.rollup("_key").count().orderBy(F.desc("count")).limit(1 + most),
         total=F.max("count"),
         largest=F.max(F.when(F.col("_key").isNotNull(), F.col("count"))),
     )
-    part_rows = max((leaders.metrics["total"] or 0) / part_count, MIN_PART_ROWS)
-    if (leaders.metrics["largest"] or 0) <= part_rows:
+    hot_count = max((leaders.metrics["total"] or 0) / most, MIN_HOT_COUNT)
+    if (leaders.metrics["largest"] or 0) <= hot_count:
         leaders.discard()
         return None
-    return leaders.rows.select("_key", F.ceil(F.col("count") / part_rows).alias("_parts"))
+    parts = F.ceil(F.col("count") / hot_count * HOT_SHARE * PARTS_PER_PARTITION)
+    return leaders.rows.where(F.col("count") > hot_count).select("_key", parts.alias("_parts"))

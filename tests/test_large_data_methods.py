@@ -1,6 +1,7 @@
 """The building blocks that keep work spread out, made to take their large-data paths."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -44,8 +45,9 @@ def test_no_task_gets_the_whole_of_a_hot_key(spark, facts, lookup, no_broadcast)
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, facts, no_broadcast):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     keys = spark.range(100_000).toDF("key")
-    assert "BroadcastHashJoin" in plan_of(joins.join_lookup(facts, keys.where("key < 99"), "key"))
-    assert "BroadcastHashJoin" not in plan_of(joins.join_lookup(facts, keys, "key"))
+    for lookup, method in [(keys.where("key < 99"), "BroadcastHashJoin"), (keys, "SortMergeJoin")]:
+        plan = plan_of(joins.join_lookup(facts, lookup, "key"))
+        assert re.findall(r"(\w+Join) \[key#", plan) == [method]
 
 
 @pytest.mark.parametrize("groups", [[], ["group"]])
