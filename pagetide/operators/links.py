@@ -128,9 +128,8 @@ def _degrees_of_names(graph: DataFrame) -> DataFrame:
 
     A page is listed ahead of its own targets, so one pass and one aggregation give both.
     """
-    mentions = graph.select(
-        F.size("links").cast("long").alias("size"),
-        F.posexplode(F.concat(F.array("page"), "links")).alias("at", "page"),
+    mentions = graph.withColumn("size", F.size("links").cast("long")).select(
+        "size", F.posexplode(F.concat(F.array("page"), "links")).alias("at", "page")
     )
     return mentions.groupBy("page").agg(
         F.max(F.when(F.col("at") == 0, F.col("size"))).alias("out_links"),

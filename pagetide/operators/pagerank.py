@@ -96,13 +96,18 @@ def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _adjacency(pages: DataFrame) -> DataFrame:
-    """Per ``node``, its ``receivers``: first itself, then the other end of each of its links.
+    """Every ``node`` with the ``others`` that its links lead to, and its ``link_count``.
 
     A page's links came from one row, so they fit one row again.
     """
-    links = node_edges(pages).unionByName(pages.select("node"), allowMissingColumns=True)
-    receivers = F.concat(F.array("node"), F.collect_list("other")).alias("receivers")
-    return links.repartition("node").groupBy("node").agg(receivers).sortWithinPartitions("node")
+    return (
+        node_edges(pages)
+        .unionByName(pages.select("node"), allowMissingColumns=True)
+        .repartition("node")
+        .groupBy("node")
+        .agg(F.collect_list("other").alias("others"), F.count("other").alias("link_count"))
+        .sortWithinPartitions("node")
+    )
 
 
 def _iterate(
@@ -142,15 +147,15 @@ def _advance(
     """
     history = scores.withColumnRenamed("score", "score_0")
     is_self = F.col("at") == 0
-    sending = [F.size("receivers").alias("size"), F.posexplode("receivers").alias("at", "receiver")]
+    receivers = F.posexplode(F.concat(F.array("node"), "others")).alias("at", "receiver")
     carried, metrics = [], {}
     for step in range(1, steps + 1):
         old, new = f"score_{step - 1}", f"score_{step}"
         carried.append(F.max(F.when(is_self, F.col(old))).alias(old))
-        received = F.sum(F.when(is_self, 0.0).otherwise(F.col(old) / (F.col("size") - 1)))
+        received = F.sum(F.when(is_self, 0.0).otherwise(F.col(old) / F.col("link_count")))
         history = (
             adjacency.join(history.hint("merge"), "node")
-            .select("*", *sending)
+            .select("*", receivers)
             .groupBy(F.col("receiver").alias("node"))
             .agg(*carried, (floor + damping * received).alias(new))
         )

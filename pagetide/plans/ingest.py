@@ -1,6 +1,7 @@
 """From raw requests to the logs, alerts, audit events and timings that a server keeps."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,14 +16,17 @@ from pagetide.operators.ranking import numbered
 from pagetide.operators.requests import classify, once, parse, with_backend
 from pagetide.servers import LOGGING, Server
 from pagetide.session import run_together
-from pagetide.sources.scratch import Snapshot
+from pagetide.sources.scratch import Snapshot, scratch_scope
 from pagetide.sources.stores import LogStore
+from pagetide.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
 OUTPUTS = ("requests", "errors", "quarantine", "alerts", "audit", "timings")
 # Request ids that lie this close on average keep their spacing as log ids, which needs no sort.
 MAX_MEAN_ID_GAP = 1 << 16
+# Each task writes a file per output and day, so a small batch is left to few of them.
+MIN_ROWS_PER_WRITER = 50_000
 
 
 def decide(
@@ -71,41 +75,35 @@ class Ingester:
         Each output takes only the requests that it lacks, so deliveries may overlap and a job that
         stopped halfway can be rerun.
         """
-        return self._write(self._classify(parse(raw, self.server)).distinct(), tag=None)
+        with scratch_scope():
+            batch = _snapshot(self._classify(parse(raw, self.server)).distinct())
+            days = batch.metrics["first_day"], batch.metrics["last_day"]
+            return self._write(batch, lambda table, rows: table.append_missing(rows, days))
 
     def ingest_fresh(self, parsed: DataFrame, tag: str) -> dict[str, int]:
         """Ingest parsed requests that are known to be new, as those of a stream are.
 
         The outputs are not searched; one that already holds the batch named ``tag`` skips it.
         """
-        return self._write(self._classify(parsed), tag)
+        with scratch_scope():
+            batch = _snapshot(self._classify(parsed))
+            return self._write(batch, lambda table, rows: table.append(rows, tag))
 
     def _classify(self, parsed: DataFrame) -> DataFrame:
         return classify(parsed, self.objects, self.server).drop("backend_id", "served_bytes")
 
-    def _write(self, decisions: DataFrame, tag: str | None) -> dict[str, int]:
-        day = utc_date(F.col("received_at"))
-        with Snapshot(
-            decisions,
-            first_id=F.min("request_id"),
-            last_id=F.max("request_id"),
-            first_day=F.min(day),
-            last_day=F.max(day),
-        ) as batch:
-            if not batch.count:
-                return {}
-            days = batch.metrics["first_day"], batch.metrics["last_day"]
-            outputs = self._records(self._with_ids(batch))
-            if "requests" in outputs and self.store.is_migrated:
-                # The lookup comes first, so that no logged row is ever without its country.
-                self.store.ip_country.append_missing(first_countries(outputs["requests"]))
-
-            def write(name: str) -> int:
-                table, rows = getattr(self.store, name), outputs[name]
-                return table.append(rows, tag) if tag else table.append_missing(rows, days)
-
-            counts = run_together(self.store.spark, *[partial(write, name) for name in outputs])
-        added = dict(zip(outputs, counts, strict=True))
+    def _write(
+        self, batch: Snapshot, append: Callable[[AppendTable, DataFrame], int]
+    ) -> dict[str, int]:
+        if not batch.count:
+            return dict.fromkeys(self.outputs, 0)
+        decisions = self._with_ids(batch).coalesce(batch.count // MIN_ROWS_PER_WRITER + 1)
+        outputs = self._records(decisions)
+        if "requests" in outputs and self.store.is_migrated:
+            # The lookup comes first, so that no logged row is ever without its country.
+            self.store.ip_country.append_missing(first_countries(outputs["requests"]))
+        writes = [partial(append, getattr(self.store, name), outputs[name]) for name in outputs]
+        added = dict(zip(outputs, run_together(self.store.spark, *writes), strict=True))
         log.info("ingested %d requests; rows added: %s", batch.count, added)
         return added
 
@@ -158,3 +156,15 @@ def stored_counts(store: LogStore, *, by_day: bool = False, server: Server = LOG
     ]
     groups = ["destination", *(["log_date"] if by_day else []), "http_status"]
     return reduce(DataFrame.union, outputs).groupBy(groups).agg(F.count("*").alias("row_count"))
+
+
+def _snapshot(decisions: DataFrame) -> Snapshot:
+    """Compute the decisions once for all outputs, noting their ranges of ids and days."""
+    day = utc_date(F.col("received_at"))
+    return Snapshot(
+        decisions,
+        first_id=F.min("request_id"),
+        last_id=F.max("request_id"),
+        first_day=F.min(day),
+        last_day=F.max(day),
+    )

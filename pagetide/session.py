@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These tune speed only: results are the same in a session with any time zone or join settings.
+# Tuning only: results are the same in a session with any time zone or join settings.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Observed metrics arrive as events, so a burst of task events must not push them out.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -36,5 +39,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     Returns their results in order. All jobs end before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        as_caller = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, as_caller(job)) for job in jobs]
     return [job.result() for job in running]

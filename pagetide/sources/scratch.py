@@ -2,16 +2,38 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.sources.folders import Folder, TemporaryFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return TemporaryFolder(Folder(spark, _shared_root(spark)))
+    """A new empty folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(Folder(spark, _shared_root(spark)))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all scratch space taken inside the block at its end, as a long-lived job must.
+
+    DataFrames that operators return may read from scratch space, so write them before then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 class Snapshot:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.sources.scratch import Snapshot
+from pagetide.sources.scratch import Snapshot, scratch_scope
 
 # Repeats are dropped however late they come, so state outgrows memory and belongs in RocksDB.
 # A session's own choice of these settings is respected.
@@ -71,11 +71,10 @@ def write_batches(
     def write_tagged(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         tag = f"{stream_id}-{batch_id}"
-        if not snapshot:
-            write(batch, tag)
-            return
-        with Snapshot(batch) as computed:
-            if computed.count:
+        with scratch_scope():
+            if not snapshot:
+                write(batch, tag)
+            elif (computed := Snapshot(batch)).count:
                 write(computed.rows, tag)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_tagged)

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from pagetide.queries.registry import all_queries
 from pagetide.schemas import TABLES
 from pagetide.session import build_session
 from tests import awkward
@@ -57,6 +59,36 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+def runs_needed(test: pytest.Item) -> list[tuple[str, str]]:
+    """The queries that a test is marked with, each with the data set that it is to run on."""
+    return [
+        (name, mark.kwargs.get("data") or test.callspec.params["data_dir"])
+        for mark in test.iter_markers("queries")
+        for name in mark.args
+    ]
+
+
+@pytest.fixture(scope="session")
+def finished_runs(request, spark):
+    """Run each query that a selected test needs once. Tiny jobs mostly wait, so they overlap."""
+
+    def run(name: str, data_dir: str):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    needed = dict.fromkeys(run for test in request.session.items for run in runs_needed(test))
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (name, data): pool.submit(run, name, request.getfixturevalue(f"{data}_dir"))
+            for name, data in needed
+        }
+
+
+@pytest.fixture
+def results(request, finished_runs):
+    """The rows of the queries that the test is marked with, as Arrow tables by name."""
+    return {name: finished_runs[name, data].result() for name, data in runs_needed(request.node)}
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as it would be on a cluster."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.operators.words import bigram_counts, frequent_bigrams
-from pagetide.queries import links, logs, requests, words
+from pagetide.queries import links, words
 from tests.helpers import hour_of, records_of, rows_of, run_sql
 
 
@@ -23,9 +23,10 @@ def assert_frequent_bigrams(reported, counts: dict[str, int]) -> None:
     assert all(bigram in estimates for bigram, count in counts.items() if count >= 0.001 * total)
 
 
-def test_frequent_bigrams(spark, data_dir):
+@pytest.mark.queries("approx_frequent_bigrams")
+def test_frequent_bigrams(results, data_dir):
     counts = dict(rows_of(run_sql(data_dir, words.BIGRAM_COUNTS_SQL)))
-    assert_frequent_bigrams(words.approx_frequent_bigrams(spark, data_dir), counts)
+    assert_frequent_bigrams(results["approx_frequent_bigrams"], counts)
 
 
 def test_frequent_bigrams_among_far_more_than_a_sketch_can_track(spark):
@@ -38,10 +39,11 @@ def test_frequent_bigrams_among_far_more_than_a_sketch_can_track(spark):
     assert_frequent_bigrams(frequent_bigrams(pages), dict(rows_of(bigram_counts(pages))))
 
 
-def test_degree_quintiles(spark, data_dir):
+@pytest.mark.queries("approx_degree_quintiles")
+def test_degree_quintiles(results, data_dir):
     exact = run_sql(data_dir, links.PAGE_DEGREES_SQL)
     degrees = {"outgoing": np.array(exact["out_links"]), "incoming": np.array(exact["in_links"])}
-    rows = rows_of(links.approx_degree_quintiles(spark, data_dir))
+    rows = rows_of(results["approx_degree_quintiles"])
     assert len(rows) == (10 if len(exact) else 0)
     for direction, percent, page_count, estimate in rows:
         values = degrees[direction]
@@ -51,14 +53,15 @@ def test_degree_quintiles(spark, data_dir):
         assert percent < 100 or estimate == values.max()
 
 
-def test_distinct_clients(spark, data_dir):
+@pytest.mark.queries("approx_distinct_clients")
+def test_distinct_clients(results, data_dir):
     log, periods = records_of(data_dir, "request_log"), defaultdict(list)
     first_day = min((row["created_at"].date() for row in log), default=None)
     for row in log:
         day = row["created_at"].date()
         for period in [("day", day), ("week", day - timedelta(day.weekday())), ("all", first_day)]:
             periods[period].append(row)
-    estimates = rows_of(logs.approx_distinct_clients(spark, data_dir))
+    estimates = rows_of(results["approx_distinct_clients"])
     assert sorted(row[:2] for row in estimates) == sorted(periods)
     for kind, start, request_count, *counts in estimates:
         rows = periods[kind, start]
@@ -67,14 +70,15 @@ def test_distinct_clients(spark, data_dir):
         assert counts == pytest.approx([len(ips), len(paths)], rel=0.05)
 
 
-def test_hourly_latency(spark, data_dir):
+@pytest.mark.queries("approx_hourly_latency")
+def test_hourly_latency(results, data_dir):
     durations = defaultdict(list)
     for row in {row["request_id"]: row for row in records_of(data_dir, "raw_requests")}.values():
         hour = hour_of(row["received_at"])
         for stage in ["headers", "read", "send", "insert"]:
             if row["http_method"] == "GET" and row[f"{stage}_ns"] is not None:
                 durations[hour, stage].append(row[f"{stage}_ns"] / 1e6)
-    rows = rows_of(requests.approx_hourly_latency(spark, data_dir))
+    rows = rows_of(results["approx_hourly_latency"])
     assert sorted(row[:2] for row in rows) == sorted(durations)
     for hour, stage, count, *estimates in rows:
         values = np.array(durations[hour, stage])

@@ -7,7 +7,6 @@ import pytest
 
 from pagetide.operators import links, reachability
 from pagetide.operators.pagerank import rank_pages
-from pagetide.queries import links as queries
 from pagetide.schemas import STRING, STRINGS, schema_of
 from pagetide.sources.literals import literal_rows
 from tests import brute_force
@@ -92,13 +91,15 @@ def test_a_broken_link_counts_as_a_link_but_gets_no_share(spark):
     assert_rows(links.weighted_edges(graph), [("a", "b", 2, 1.0)])
 
 
-def test_pagerank_and_its_trace(spark, data_dir, graph):
+@pytest.mark.queries("pagerank", "pagerank_trace")
+def test_pagerank_and_its_trace(results, graph):
     scores, trace = brute_force.pagerank(graph)
-    assert_rows(queries.pagerank(spark, data_dir), [(*item, len(trace)) for item in scores.items()])
-    assert_rows(queries.pagerank_trace(spark, data_dir), trace)
+    assert_rows(results["pagerank"], [(*item, len(trace)) for item in scores.items()])
+    assert_rows(results["pagerank_trace"], trace)
 
 
-def test_link_graph_report(spark, data_dir, graph):
+@pytest.mark.queries("link_graph_report")
+def test_link_graph_report(results, graph):
     scores, _ = brute_force.pagerank(graph)
     best = sorted(scores, key=lambda page: (-scores[page], page))[:5]
     expected = [("top", page, scores[page]) for page in best]
@@ -110,7 +111,7 @@ def test_link_graph_report(spark, data_dir, graph):
     for section, values in degrees.items() if graph else []:
         expected.append((section, "mean", np.mean(values)))
         expected += [(section, item, np.percentile(values, p)) for item, p in percents.items()]
-    assert_rows(queries.link_graph_report(spark, data_dir), expected)
+    assert_rows(results["link_graph_report"], expected)
 
 
 def test_tied_scores_are_ordered_by_name_as_text(spark):
@@ -118,16 +119,18 @@ def test_tied_scores_are_ordered_by_name_as_text(spark):
     assert_rows(best, [("10.html", 0.5, 1), ("2.html", 0.5, 2)])
 
 
-def test_pagerank_after_upload(spark, data_dir, graph):
+@pytest.mark.queries("pagerank_after_upload")
+def test_pagerank_after_upload(results, data_dir, graph):
     staged = [row for row in records_of(data_dir, "staged_files") if "/" not in row["file_path"]]
     bodies = stored_bodies(data_dir) | {f"site/{row['file_path']}": row["body"] for row in staged}
     old, _ = brute_force.pagerank(graph)
     new, _ = brute_force.pagerank(brute_force.site_graph(bodies))
     expected = [(page, old.get(page), score) for page, score in new.items()]
-    assert_rows(queries.pagerank_after_upload(spark, data_dir), expected)
+    assert_rows(results["pagerank_after_upload"], expected)
 
 
-def test_rank_versus_traffic(spark, data_dir, graph):
+@pytest.mark.queries("rank_versus_traffic")
+def test_rank_versus_traffic(results, data_dir, graph):
     scores, _ = brute_force.pagerank(graph)
     served = dict.fromkeys(graph, 0)
     for row in records_of(data_dir, "request_log"):
@@ -136,15 +139,17 @@ def test_rank_versus_traffic(spark, data_dir, graph):
             served[name] += 1
     per_score = sum(served.values()) / (sum(scores.values()) or 1)
     expected = [(page, s, served[page], served[page] / s / per_score) for page, s in scores.items()]
-    assert_rows(queries.rank_versus_traffic(spark, data_dir), expected)
+    assert_rows(results["rank_versus_traffic"], expected)
 
 
-def test_clicks_to_home(spark, data_dir, graph):
-    assert_rows(queries.clicks_to_home(spark, data_dir), brute_force.clicks(graph))
+@pytest.mark.queries("clicks_to_home")
+def test_clicks_to_home(results, graph):
+    assert_rows(results["clicks_to_home"], brute_force.clicks(graph))
 
 
-def test_link_components(spark, data_dir, graph):
-    assert_rows(queries.link_components(spark, data_dir), brute_force.components(graph))
+@pytest.mark.queries("link_components")
+def test_link_components(results, graph):
+    assert_rows(results["link_components"], brute_force.components(graph))
 
 
 def test_long_chains_are_followed_to_their_end(spark):

@@ -79,7 +79,8 @@ def test_the_ban_list_and_the_prefix_can_be_changed(raw, objects):
     assert_rows(answers, enumerate(["banned", "ok", "not_found"]))
 
 
-def test_the_serverless_handler(spark, data_dir):
+@pytest.mark.queries("classify_function_requests")
+def test_the_serverless_handler(results, data_dir):
     bodies = {row["object_name"]: row["body"] for row in records_of(data_dir, "site_objects")}
     expected = []
     for row in run_sql(data_dir, f"WITH {PARSED} FROM parsed").to_pylist():
@@ -94,7 +95,7 @@ def test_the_serverless_handler(spark, data_dir):
             (True, 200, "ok"),
         ]
         expected.append((row["request_id"], name, *next(rule[1:] for rule in rules if rule[0])))
-    assert_rows(queries.classify_function_requests(spark, data_dir), expected)
+    assert_rows(results["classify_function_requests"], expected)
 
 
 def test_audit_records_have_only_the_keys_of_their_event(spark, raw, objects, store, tmp_path):
@@ -134,13 +135,14 @@ def test_the_serverless_handler_alerts_with_the_file_name(raw, objects, store):
 @pytest.mark.parametrize(
     ("query", "offered", "history"),
     [
-        (queries.append_request_rows, queries.ROUTE_REQUESTS_SQL, "request_log"),
-        (queries.append_error_rows, queries.ROUTE_ERRORS_SQL, "error_log"),
+        ("append_request_rows", queries.ROUTE_REQUESTS_SQL, "request_log"),
+        ("append_error_rows", queries.ROUTE_ERRORS_SQL, "error_log"),
     ],
     ids=["requests", "errors"],
 )
-def test_rows_that_fit_are_appended_under_new_ids(spark, data_dir, query, offered, history):
-    added = query(spark, data_dir).toArrow().sort_by("request_id")
+@pytest.mark.queries("append_request_rows", "append_error_rows")
+def test_rows_that_fit_are_appended_under_new_ids(results, data_dir, query, offered, history):
+    added = results[query].sort_by("request_id")
     expected = [
         row.values()
         for row in run_sql(data_dir, offered).to_pylist()

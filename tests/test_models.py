@@ -38,15 +38,15 @@ def sure_countries(rows: list[dict]) -> dict[str, str]:
     return {address: min(countries) for address, countries in seen.items() if len(countries) == 1}
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def filled_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+on_filled_tables = pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 
 
-def test_the_country_tree_remembers_every_unambiguous_address(spark, filled_dir):
-    rows = usable_rows(filled_dir)
+@on_filled_tables
+@pytest.mark.queries("predict_country")
+def test_the_country_tree_remembers_every_unambiguous_address(results, data_dir):
+    rows = usable_rows(data_dir)
     known = sure_countries([row for row in rows if not is_held_out(row["id"])])
-    predictions = models.predict_country(spark, filled_dir).toArrow()
+    predictions = results["predict_country"]
     tested = [(r["id"], octets(r["client_ip"]), r["country"]) for r in rows if is_held_out(r["id"])]
     assert_rows(predictions.select(["id", "octets", "actual"]), tested)
     for _, address, actual, predicted, correct in rows_of(predictions):
@@ -54,34 +54,39 @@ def test_the_country_tree_remembers_every_unambiguous_address(spark, filled_dir)
         assert correct == ("YES" if actual == predicted else "NO")
 
 
-def test_the_country_tree_meets_its_target(spark, large_dir):
-    assert models.model_accuracy(spark, large_dir).first().accuracy >= COUNTRY.target_accuracy
+@pytest.mark.queries("model_accuracy", data="large")
+def test_the_country_tree_meets_its_target(results):
+    assert results["model_accuracy"]["accuracy"][0].as_py() >= COUNTRY.target_accuracy
 
 
-def test_the_country_tree_generalises_to_unseen_addresses(spark, large_dir):
+@pytest.mark.queries("predict_country_unseen_ips", data="large")
+def test_the_country_tree_generalises_to_unseen_addresses(results, large_dir):
     countries = defaultdict(Counter)
     for row in usable_rows(large_dir):
         if octets(row["client_ip"]) != "0.0.0.0" and is_held_out(row["client_ip"]):
             countries[row["client_ip"]][row["country"]] += 1
-    predictions = models.predict_country_unseen_ips(spark, large_dir).toArrow()
+    predictions = results["predict_country_unseen_ips"]
     expected = [(ip, c.total(), max(sorted(c), key=c.get)) for ip, c in countries.items()]
     assert_rows(predictions.drop_columns("predicted"), expected)
     assert sum(row[2] == row[3] for row in rows_of(predictions)) >= 0.75 * len(predictions)
 
 
-def test_arriving_requests_without_a_country_are_placed(spark, filled_dir):
-    known = sure_countries(usable_rows(filled_dir))
-    estimates = streams.stream_fill_missing_country(spark, filled_dir).toArrow()
+@on_filled_tables
+@pytest.mark.queries("stream_fill_missing_country")
+def test_arriving_requests_without_a_country_are_placed(results, data_dir):
+    known = sure_countries(usable_rows(data_dir))
+    estimates = results["stream_fill_missing_country"]
     unplaced = "SELECT request_id, client_ip FROM parsed WHERE country = '' AND client_ip <> ''"
-    expected = rows_of(run_sql(filled_dir, f"WITH {PARSED} {unplaced}"))
+    expected = rows_of(run_sql(data_dir, f"WITH {PARSED} {unplaced}"))
     assert_rows(estimates.drop_columns("predicted"), expected)
     assert all(known.get(octets(ip), country) == country for _, ip, country in rows_of(estimates))
 
 
-def test_the_income_forest_beats_its_target_and_the_commonest_answer(spark, sample_dir):
+@pytest.mark.queries("predict_income", "income_class_report", data="sample")
+def test_the_income_forest_beats_its_target_and_the_commonest_answer(results, sample_dir):
     rows = [row for row in usable_rows(sample_dir) if row["income"].strip()]
     tested = [(row["id"], row["income"]) for row in rows if is_held_out(row["id"])]
-    predictions = models.predict_income(spark, sample_dir).toArrow()
+    predictions = results["predict_income"]
     assert_rows(predictions.select(["id", "actual"]), tested)
     hits = Counter(row[1] for row in rows_of(predictions) if row[1] == row[2])
     assert hits.total() >= INCOME.target_accuracy * len(tested)
@@ -89,11 +94,12 @@ def test_the_income_forest_beats_its_target_and_the_commonest_answer(spark, samp
 
     actual, predicted = (Counter(predictions[name].to_pylist()) for name in ("actual", "predicted"))
     expected = [(i, actual[i], predicted[i], hits[i]) for i in {row["income"] for row in rows}]
-    assert_rows(models.income_class_report(spark, sample_dir).drop(*evaluation.SCORES), expected)
+    assert_rows(results["income_class_report"].drop_columns(evaluation.SCORES), expected)
 
 
-def test_income_goes_with_age_and_country(spark, sample_dir):
-    ranked = rows_of(models.income_feature_importances(spark, sample_dir))
+@pytest.mark.queries("income_feature_importances", data="sample")
+def test_income_goes_with_age_and_country(results):
+    ranked = rows_of(results["income_feature_importances"])
     shares = {feature: share for feature, share, _ in ranked}
     assert shares.keys() == {"gender", "age", "time_of_day", "country", "is_banned"}
     assert sum(shares.values()) == pytest.approx(1)
@@ -101,12 +107,13 @@ def test_income_goes_with_age_and_country(spark, sample_dir):
     assert [row[2] for row in sorted(ranked, key=lambda row: -row[1])] == [1, 2, 3, 4, 5]
 
 
-def test_missing_incomes_get_one_that_is_common_among_their_peers(spark, sample_dir):
+@pytest.mark.queries("fill_missing_income", data="sample")
+def test_missing_incomes_get_one_that_is_common_among_their_peers(results, sample_dir):
     rows, peers = usable_rows(sample_dir), defaultdict(Counter)
     for row in rows:
         if row["income"].strip():
             peers[row["age"], row["country"]][row["income"]] += 1
-    estimates = models.fill_missing_income(spark, sample_dir).toArrow()
+    estimates = results["fill_missing_income"]
     blank = [(row["id"], row["age"], row["country"]) for row in rows if not row["income"].strip()]
     assert_rows(estimates.drop_columns("predicted"), blank)
     is_common = [
@@ -117,19 +124,17 @@ def test_missing_incomes_get_one_that_is_common_among_their_peers(spark, sample_
     assert is_common and sum(is_common) >= 0.7 * len(is_common)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        models.predict_income,
-        models.income_class_report,
-        models.income_feature_importances,
-        models.fill_missing_income,
-        models.predict_country_unseen_ips,
-        models.split_train_test,
-    ],
+@pytest.mark.queries(
+    "predict_income",
+    "income_class_report",
+    "income_feature_importances",
+    "fill_missing_income",
+    "predict_country_unseen_ips",
+    "split_train_test",
+    data="empty",
 )
-def test_no_training_rows_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
+def test_no_training_rows_give_no_rows(results):
+    assert [name for name, rows in results.items() if len(rows)] == []
 
 
 @pytest.mark.parametrize(
@@ -140,9 +145,10 @@ def test_jobs_that_need_a_country_model_fail_without_rows(spark, empty_dir, quer
         query(spark, empty_dir)
 
 
-def test_the_exact_split_is_a_fair_fifth_in_any_layout(spark, sample_dir, monkeypatch):
+@pytest.mark.queries("split_train_test", data="sample")
+def test_the_exact_split_is_a_fair_fifth_in_any_layout(spark, results, sample_dir, monkeypatch):
     rows = usable_rows(sample_dir)
-    is_test = dict(rows_of(models.split_train_test(spark, sample_dir)))
+    is_test = dict(rows_of(results["split_train_test"]))
     assert len(is_test) == len(rows) and sum(is_test.values()) == math.ceil(len(rows) / 5)
     groups = defaultdict(list)
     for position, row in enumerate(sorted(rows, key=lambda row: row["id"])):
@@ -183,17 +189,18 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
     )
 
 
-def test_a_text_report_holds_the_figures_and_a_hundred_predictions(spark, sample_dir, tmp_path):
+@pytest.mark.queries("prediction_sample", "class_report", data="sample")
+def test_a_report_has_the_figures_and_a_hundred_rows(spark, results, sample_dir, tmp_path):
     rows = features.model_rows(read_table(spark, sample_dir, "request_log"))
     published = training.publish_model(COUNTRY, rows, Folder(spark, tmp_path))
     summary, report = published.summary(), published.report()
     assert summary.test_rows == sum(is_held_out(row["id"]) for row in usable_rows(sample_dir))
     for figure in [summary.train_rows, f"{summary.accuracy:.2%}", "Training time", "weighted mean"]:
         assert str(figure) in report
-    sample = sorted(rows_of(models.prediction_sample(spark, sample_dir)))
+    sample = sorted(rows_of(results["prediction_sample"]))
     listed = [int(line.split()[0]) for line in report.splitlines()[-100:]]
     assert listed == [row[0] for row in sample]
-    assert_rows(published.class_report(), rows_of(models.class_report(spark, sample_dir)))
+    assert_rows(published.class_report(), rows_of(results["class_report"]))
     again = published.model().predict(rows.where(F.col("id") == sample[0][0]))
     assert again.first().predicted == sample[0][3]
 

@@ -1,7 +1,6 @@
 """Every query that has a DuckDB statement returns the same columns, types and rows."""
 
 import sys
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,22 +15,11 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The results that the selected tests need. Tiny jobs mostly wait, so several run at once."""
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["data_dir"])
-        for item in request.session.items
-        if item.function is test_query_equals_its_sql
-    ]
-    runs = [(name, request.getfixturevalue(f"{data}_dir")) for name, data in cases]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {run: pool.submit(lambda n, d: QUERIES[n](spark, d).toArrow(), *run) for run in runs}
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=pytest.mark.queries(name)) for name in STATEMENTS]
+)
 def test_query_equals_its_sql(results, data_dir, name):
-    assert_matches_sql(results[name, data_dir].result(), data_dir, STATEMENTS[name])
+    assert_matches_sql(results[name], data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize(

@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pagetide.schemas import ERROR_LOG, LONG, REQUEST_LOG, STRING, schema_of
+from pagetide.session import run_together
 from pagetide.sources.database import LogDatabase
 from pagetide.sources.folders import Folder
 from pagetide.sources.jdbc import RelationalLog
 from pagetide.sources.literals import literal_rows
-from pagetide.sources.scratch import Snapshot, scratch_folder
+from pagetide.sources.scratch import Snapshot, scratch_folder, scratch_scope
 from pagetide.sources.tables import AppendTable, KeyedTable
 from tests import awkward
 from tests.helpers import assert_rows, plan_of, rows_of
@@ -77,6 +78,14 @@ def test_a_snapshot_lies_in_the_shared_folder_until_discarded(spark):
     assert not file.exists()
 
 
+def test_a_scope_frees_what_its_jobs_took_and_nothing_else(spark):
+    outer = scratch_folder(spark)
+    with scratch_scope():
+        inner = run_together(spark, lambda: scratch_folder(spark), lambda: scratch_folder(spark))
+        assert all(folder.exists() for folder in inner)
+    assert outer.exists() and not any(folder.exists() for folder in inner)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pagetide.plans.ingest import stored_counts
-from pagetide.queries import logs, streams
+from pagetide.queries import streams
 from pagetide.schemas import STAGED_FILES, TABLES
 from pagetide.sources.inputs import read_table, stream_folder, stream_table
 from pagetide.sources.stores import LogStore
@@ -52,29 +52,34 @@ def hourly_counts(data_dir: str) -> list[tuple]:
     return [(*group, len(times), max(times.values())) for group, times in groups.items()]
 
 
-def test_parsed_alerts(spark, data_dir):
+@pytest.mark.queries("stream_parse_alerts")
+def test_parsed_alerts(results, data_dir):
     expected = [
         (message["message_id"], *alert, line_of(message, alert, "--"))
         for message, alert in deliveries(data_dir, valid=True)
     ]
-    assert_rows(streams.stream_parse_alerts(spark, data_dir), expected)
+    assert_rows(results["stream_parse_alerts"], expected)
 
 
-def test_the_alert_log(spark, data_dir):
-    assert_rows(streams.stream_alert_log(spark, data_dir), logged_lines(data_dir))
+@pytest.mark.queries("stream_alert_log")
+def test_the_alert_log(results, data_dir):
+    assert_rows(results["stream_alert_log"], logged_lines(data_dir))
 
 
-def test_rejected_alerts(spark, data_dir):
+@pytest.mark.queries("stream_rejected_alerts")
+def test_rejected_alerts(results, data_dir):
     rejects = deliveries(data_dir, valid=False)
     expected = [(m["message_id"], reason, len(m["payload"])) for m, reason in rejects]
-    assert_rows(streams.stream_rejected_alerts(spark, data_dir), expected)
+    assert_rows(results["stream_rejected_alerts"], expected)
 
 
-def test_hourly_alert_counts(spark, data_dir):
-    assert_rows(streams.stream_hourly_alert_counts(spark, data_dir), hourly_counts(data_dir))
+@pytest.mark.queries("stream_hourly_alert_counts")
+def test_hourly_alert_counts(results, data_dir):
+    assert_rows(results["stream_hourly_alert_counts"], hourly_counts(data_dir))
 
 
-def test_the_queue_is_reconciled_with_the_logs(spark, data_dir):
+@pytest.mark.queries("reconcile_forbidden_requests")
+def test_the_queue_is_reconciled_with_the_logs(results, data_dir):
     seen = defaultdict(lambda: (set(), set(), set()))
     for source, table in enumerate(["request_log", "error_log"]):
         for row in records_of(data_dir, table):
@@ -85,7 +90,7 @@ def test_the_queue_is_reconciled_with_the_logs(spark, data_dir):
             seen[message["published_at"].date(), path][2].add(message["message_id"])
     counted = [(*key, *map(len, sources)) for key, sources in seen.items()]
     expected = [row for row in counted if len(set(row[2:])) > 1]
-    assert_rows(logs.reconcile_forbidden_requests(spark, data_dir), expected)
+    assert_rows(results["reconcile_forbidden_requests"], expected)
 
 
 def test_lines_are_stamped_with_the_processing_time_by_default(spark, awkward_dir, tmp_path):
@@ -213,7 +218,8 @@ def test_a_page_that_is_uploaded_twice_counts_as_its_last_version(spark, out, tm
     assert_rows(links.read(), [("2.html", 1), ("3.html", 1)])
 
 
-def test_estimates_restart_with_the_saved_model(spark, deliver, out, awkward_dir):
+@pytest.mark.queries("stream_fill_missing_country", data="awkward")
+def test_estimates_restart_with_the_saved_model(spark, results, deliver, out, awkward_dir):
     table = requests.estimates_table(spark, out)
     log = read_table(spark, awkward_dir, "request_log")
     histories = iter([log, log.withColumn("country", F.lit("Retrained"))])
@@ -223,5 +229,5 @@ def test_estimates_restart_with_the_saved_model(spark, deliver, out, awkward_dir
         return requests.estimate_countries(raw, model, table, checkpoint)
 
     deliver("raw_requests", start)
-    assert_rows(table.read(), rows_of(streams.stream_fill_missing_country(spark, awkward_dir)))
+    assert_rows(table.read(), rows_of(results["stream_fill_missing_country"]))
     assert (209, "10.0.0.1", "Arden") in rows_of(table.read())
