@@ -1,10 +1,12 @@
 """The command line: ``python -m pagetide <job> ...``. Each function below is one job."""
 
 import argparse
+import json
 import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from pagetide.sources.database import LogDatabase
 from pagetide.sources.files import read_staged_files, write_files
 from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import read_table, stream_table
+from pagetide.sources.jdbc import RelationalDatabase
 from pagetide.sources.stores import LogStore, object_store
 from pagetide.streaming import alerts, requests
 from pagetide.streaming.runner import Checkpoint, finish
@@ -43,6 +46,8 @@ OPTIONS = {
     "--seed": {"type": int, "default": 0},
     "--server": {"choices": SERVERS, "default": "standard"},
     "--database": {"required": True, "help": "name of the database in Spark's catalog"},
+    "--url": {"required": True, "help": "JDBC URL of the database"},
+    "--properties": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--interval": {"help": "keep running, with this trigger interval, such as '1 minute'"},
 }
@@ -101,6 +106,13 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     LogStore(spark, args.logs).start_from(*[read_table(spark, args.data, name) for name in names])
 
 
+def adopt_database(spark: SparkSession, args: Namespace) -> None:
+    """Start a log store from a relational database of either schema version."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = RelationalDatabase(spark, args.url, properties)
+    LogStore(spark, args.logs).start_from(*database.read_logs())
+
+
 def classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay a server's decisions over raw requests, and record its audit events and alerts."""
     server, store = SERVERS[args.server], LogStore(spark, args.logs)
@@ -175,6 +187,7 @@ OTHER_JOBS: dict[Job, list[str]] = {
     export: ["--objects", "--out"],
     create_tables: ["--data", "--database"],
     adopt: ["--data", "--logs"],
+    adopt_database: ["--url", "--properties", "--logs"],
     classify: ["--data", "--logs", "--server", "--save"],
     ingest_batch: ["--data", "--logs"],
     ingest_stream: ["--data", "--logs", "--checkpoint", "--interval"],

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.text import is_blank
-from pagetide.ml.evaluation import with_verdict
+from pagetide.ml.evaluation import class_scores, with_verdict
 from pagetide.ml.features import OCTETS, is_held_out, is_ipv4
 from pagetide.ml.forest import NoTrainingRows
 from pagetide.ml.models import COUNTRY, INCOME, Model, ModelSpec
@@ -27,7 +27,7 @@ def try_fit(
 class HoldOut:
     """A model that is trained on four fifths of its rows, to be tested on the rest.
 
-    Without training rows ``model`` is None, and there are no predictions or importances.
+    Without training rows ``model`` is None, and there are no predictions, scores or importances.
     """
 
     def __init__(self, spec: ModelSpec, rows: DataFrame, folder: Folder | None = None):
@@ -42,6 +42,11 @@ class HoldOut:
         actual = F.col(self.spec.label).alias("actual")
         return with_verdict(self.spec.derive(scored).select("id", *shown, actual, "predicted"))
 
+    def class_scores(self) -> DataFrame:
+        """The test scores of every label of the rows, also of those that no test row has."""
+        labels = self.rows.select(self.spec.label) if self.model else None
+        return class_scores(self.predictions(), labels).withColumnRenamed("label", self.spec.label)
+
     def importances(self) -> DataFrame:
         """The features by how much the model relies on them."""
         shares = self.model.importances if self.model else {}

@@ -263,10 +263,12 @@ def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _as_leaves(routed: DataFrame, finished: DataFrame, features: list[str]) -> DataFrame:
-    """Shrink large branches that can't be split to one cell per label: all that a leaf needs."""
-    marked = routed.join(F.broadcast(finished.select("branch", "cells")), "branch", "left")
-    blank = {name: F.when(F.col("cells").isNull(), F.col(name)).otherwise(0) for name in features}
-    return _count_cells(marked.withColumns(blank), ["branch", *features])
+    """Shrink each large branch that can't be split to all that a leaf needs: its heaviest label."""
+    branches = F.broadcast(finished.select("branch"))
+    labels = _count_cells(routed.join(branches, "branch", "left_semi"), ["branch"])
+    leaves = top_per_group(labels, 1, ["branch"], [F.desc("weight"), "label"]).drop("place")
+    others = routed.join(branches, "branch", "left_anti")
+    return others.unionByName(leaves.withColumns(dict.fromkeys(features, F.lit(0))))
 
 
 def _in_shards(

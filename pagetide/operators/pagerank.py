@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.links import node_edges, with_nodes
 from pagetide.operators.ranking import top
 from pagetide.schemas import DOUBLE, INT, schema_of
-from pagetide.session import run_together
+from pagetide.session import default_settings, partition_defaults, run_together
 from pagetide.sources.literals import literal_rows
 from pagetide.sources.scratch import Snapshot
 
@@ -74,24 +74,27 @@ def rank_pages(
     stored = pages.rows.drop("node")
     if not pages.count:
         return PageRank(stored, 0, stored.select("page", F.lit(0.0).alias("score")), [])
-    adjacency = _adjacency(pages.rows).persist()
-    try:
-        # Filling the cache first tells the planner how it is partitioned.
-        adjacency.count()
-        scores, iterations = _iterate(adjacency, pages.count, damping, threshold)
-    finally:
-        adjacency.unpersist()
+    with default_settings(graph.sparkSession, partition_defaults(graph.sparkSession)):
+        adjacency = _adjacency(pages.rows).persist()
+        try:
+            # Filling the cache first tells the planner how it is partitioned.
+            adjacency.count()
+            scores, iterations = _iterate(adjacency, pages.count, damping, threshold)
+        finally:
+            adjacency.unpersist()
     named = pages.rows.join(scores, "node").select("page", "score")
     return PageRank(stored, pages.count, named, iterations)
 
 
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each page of the graph ``after`` with its ``old_score``, if it had one, and ``new_score``."""
-    old, new = run_together(
-        before.sparkSession,
-        lambda: rank_pages(before).scores.withColumnRenamed("score", "old_score"),
-        lambda: rank_pages(after).scores.withColumnRenamed("score", "new_score"),
-    )
+    spark = before.sparkSession
+    with default_settings(spark, partition_defaults(spark)):
+        old, new = run_together(
+            spark,
+            lambda: rank_pages(before).scores.withColumnRenamed("score", "old_score"),
+            lambda: rank_pages(after).scores.withColumnRenamed("score", "new_score"),
+        )
     return old.join(new, "page", "right")
 
 

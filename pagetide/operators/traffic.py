@@ -197,8 +197,8 @@ def approx_distinct_clients(requests: DataFrame) -> DataFrame:
     estimates = periods.groupBy("period_kind", "start").agg(
         F.coalesce("start", F.min("day")).alias("period_start"),
         F.sum("requests").alias("request_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("ips")).alias("approx_ips"),
-        F.hll_sketch_estimate(F.hll_union_agg("paths")).alias("approx_paths"),
+        _estimate(F.hll_union_agg("ips")).alias("approx_ips"),
+        _estimate(F.hll_union_agg("paths")).alias("approx_paths"),
     )
     return estimates.drop("start")
 
@@ -221,6 +221,11 @@ def daily_extents(logs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    # Until a sketch has been through a union, its estimate depends on the order of its input.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _ranked(groups: DataFrame, k: int | None) -> DataFrame:
     order = [F.desc("request_count"), "label"]
     counts = groups.select("dimension", "label", "request_count")

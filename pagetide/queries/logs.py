@@ -175,7 +175,7 @@ GROUP BY error_code, file_name QUALIFY place <= 5"""
 
 def reconcile_forbidden_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and paths on which the two logs and the alert queue disagree about bans."""
-    messages = read_table(spark, data_dir, "alert_messages")
+    messages = read_table(spark, data_dir, "alert_messages", spread=True)
     return traffic.forbidden_mismatches(
         _requests(spark, data_dir), _errors(spark, data_dir), messages
     )

@@ -159,9 +159,7 @@ def income_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the income forest for every income group."""
-    trial = HoldOut(INCOME, _rows(spark, data_dir))
-    scores = evaluation.class_scores(trial.predictions(), labels=trial.rows.select("income"))
-    return scores.withColumnRenamed("label", "income")
+    return HoldOut(INCOME, _rows(spark, data_dir)).class_scores()
 
 
 def fill_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from pagetide.functions.timestamps import MILLISECOND, floor_time
+from pagetide.operators.joins import join_lookup
 from pagetide.schemas import ERROR_LOG, REQUEST_LOG, STRING
 
 LOG_TABLES = {"requests": REQUEST_LOG, "errors": ERROR_LOG}
@@ -44,13 +45,13 @@ class LogDatabase:
         for column in LOG_TABLES[table]:
             default = _default(column) or f"raise_error('{table}.{column.name} must not be null')"
             columns.append(F.coalesce(column.name, F.expr(default)).alias(column.name))
-        fresh = (
-            history.select(*columns)
-            .withColumn("created_at", floor_time(F.col("created_at"), MILLISECOND))
-            .dropDuplicates(["id"])
-            .join(self.table(table), "id", "left_anti")
-        )
-        fresh.write.insertInto(f"{self.name}.{table}")
+        rows = history.select(*columns)
+        # Ids seldom repeat, and shuffling them alone to find out is far cheaper than whole rows.
+        if not history.groupBy("id").count().where("count > 1").isEmpty():
+            rows = rows.dropDuplicates(["id"])
+        fresh = join_lookup(rows, self.table(table).select("id"), "id", "left_anti")
+        created_at = floor_time(F.col("created_at"), MILLISECOND)
+        fresh.withColumn("created_at", created_at).write.insertInto(f"{self.name}.{table}")
 
 
 def _default(column: StructField) -> str | None:

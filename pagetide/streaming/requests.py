@@ -56,11 +56,13 @@ def complete_lookup(raw: DataFrame, lookup: KeyedTable, checkpoint: Checkpoint)
         stored = lookup.read().select(
             "client_ip", F.col("request_id").alias("stored_id"), F.lit(True).alias("is_stored")
         )
-        offers = first_countries(batch, "request_id").join(stored, "client_ip", "left")
+        offers = first_countries(batch, "request_id").dropna().join(stored, "client_ip", "left")
         lookup.upsert(offers.where("is_stored IS NULL OR request_id < stored_id"), tag)
 
     sightings = parse(raw).select("request_id", "client_ip", "country")
-    return write_batches(sightings.where(fits_log(sightings)), merge, checkpoint, snapshot=False)
+    # A request without an id is never the first. A filter would search the headers a second time.
+    usable = sightings.withColumn("request_id", F.when(fits_log(sightings), F.col("request_id")))
+    return write_batches(usable, merge, checkpoint, snapshot=False)
 
 
 def estimates_table(spark: SparkSession, path: str) -> AppendTable:

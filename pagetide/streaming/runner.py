@@ -1,17 +1,16 @@
 """Starting streams, and writing their micro-batches exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagetide.session import default_settings, partition_defaults
 from pagetide.sources.scratch import Snapshot, scratch_scope
 
 # Repeats are dropped however late they come, so state outgrows memory and belongs in RocksDB.
-# A session's own choice of these settings is respected.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -97,18 +96,7 @@ def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: Checkpoint) ->
         writer = writer.trigger(processingTime=checkpoint.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _STARTING, _state_settings(rows.sparkSession):
+    # A stream copies the session's settings as it starts, so they are needed only that long.
+    spark = rows.sparkSession
+    with _STARTING, default_settings(spark, STATE_SETTINGS | partition_defaults(spark)):
         return writer.option("checkpointLocation", checkpoint.path).start()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are needed only that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.operators.traffic import approx_distinct_clients
 from pagetide.operators.words import bigram_counts, frequent_bigrams
 from pagetide.queries import links, words
-from tests.helpers import hour_of, records_of, rows_of, run_sql
+from pagetide.sources.inputs import read_table
+from tests.helpers import assert_rows, hour_of, records_of, rows_of, run_sql
 
 
 def assert_frequent_bigrams(reported, counts: dict[str, int]) -> None:
@@ -70,6 +72,13 @@ def test_distinct_clients(results, data_dir):
         assert counts == pytest.approx([len(ips), len(paths)], rel=0.05)
 
 
+def test_distinct_clients_do_not_depend_on_order_or_repeats(spark, large_dir):
+    log = read_table(spark, large_dir, "request_log")
+    repeated = log.union(log.where("id % 3 = 0")).repartition(5).sortWithinPartitions(F.rand(1))
+    before, after = (approx_distinct_clients(r).drop("request_count") for r in (log, repeated))
+    assert_rows(after, rows_of(before))
+
+
 @pytest.mark.queries("approx_hourly_latency")
 def test_hourly_latency(results, data_dir):
     durations = defaultdict(list)

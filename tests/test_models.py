@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.ml import evaluation, features
+from pagetide.ml.estimates import HoldOut
 from pagetide.ml.forest import NoTrainingRows
 from pagetide.ml.models import COUNTRY, INCOME
 from pagetide.plans import chain, training
@@ -205,6 +206,14 @@ def test_a_report_has_the_figures_and_a_hundred_rows(spark, results, sample_dir,
     assert again.first().predicted == sample[0][3]
 
 
+@pytest.mark.parametrize("side", [True, False], ids=["only test rows", "only training rows"])
+def test_rows_on_one_side_of_the_split_give_no_predictions(spark, side):
+    rows = [logged(n) for n in range(20) if is_held_out(n) == side]
+    trial = HoldOut(INCOME, literal_rows(spark, rows, REQUEST_LOG))
+    assert_rows(trial.class_scores(), [] if side else [("low", 0, 0, 0, 0.0, 0.0, 0.0)])
+    assert [row[1] for row in rows_of(trial.importances())] == ([] if side else [0.0] * 5)
+
+
 def test_the_income_model_is_skipped_if_nobody_gave_an_income(spark, tmp_path):
     log = literal_rows(spark, [logged(n, income=" ") for n in range(20)], REQUEST_LOG)
     store = LogStore(spark, tmp_path / "store").start_from(requests=log)

@@ -7,16 +7,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pagetide.operators.addresses import with_country
 from pagetide.schemas import ERROR_LOG, LONG, REQUEST_LOG, STRING, schema_of
 from pagetide.session import run_together
 from pagetide.sources.database import LogDatabase
 from pagetide.sources.folders import Folder
-from pagetide.sources.jdbc import RelationalLog
+from pagetide.sources.jdbc import RelationalDatabase
 from pagetide.sources.literals import literal_rows
 from pagetide.sources.scratch import Snapshot, scratch_folder, scratch_scope
+from pagetide.sources.stores import LogStore
 from pagetide.sources.tables import AppendTable, KeyedTable
 from tests import awkward
 from tests.helpers import assert_rows, plan_of, rows_of
@@ -117,26 +120,47 @@ def test_columns_have_defaults_and_no_null_is_stored(spark, database):
 
 
 @pytest.fixture
-def relational_log(spark):
-    """A table in the embedded database that comes with Spark, which opens no port."""
+def relational(spark):
+    """The embedded database that comes with Spark, which opens no port, with a requests table."""
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:logs_{uuid.uuid4().hex};create=true"
-    table = RelationalLog(url, "requests", REQUEST_LOG, connections=4)
-    table.create(spark, timestamp_type="TIMESTAMP")
-    return table
+    database = RelationalDatabase(spark, url, connections=4)
+    database.create("requests", REQUEST_LOG, timestamp_type="TIMESTAMP")
+    return database
 
 
-def test_a_relational_table_returns_its_rows_unchanged(spark, relational_log):
-    assert_rows(relational_log.read(spark), [])
+def test_a_relational_table_returns_its_rows_unchanged(spark, relational):
+    assert_rows(relational.read("requests", REQUEST_LOG), [])
     rows = [*awkward.REQUEST_LOG, *map(awkward.logged, [awkward.SMALLEST_ID, awkward.GREATEST_ID])]
-    relational_log.append(literal_rows(spark, rows[:9], REQUEST_LOG))
-    relational_log.append(literal_rows(spark, rows, REQUEST_LOG))
-    assert relational_log.read(spark).dtypes == literal_rows(spark, [], REQUEST_LOG).dtypes
-    assert_rows(relational_log.read(spark), rows)
+    relational.append("requests", literal_rows(spark, rows[:9], REQUEST_LOG))
+    relational.append("requests", literal_rows(spark, rows, REQUEST_LOG))
+    stored = relational.read("requests", REQUEST_LOG)
+    assert stored.dtypes == literal_rows(spark, [], REQUEST_LOG).dtypes
+    assert_rows(stored, rows)
+
+
+def test_a_relational_load_that_cannot_succeed_fails(spark, relational):
+    too_wide = literal_rows(spark, [awkward.logged(1, gender="g" * 21)], REQUEST_LOG)
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        relational.append("requests", too_wide)
 
 
-def test_unevenly_spread_ids_are_read_in_even_parts(spark, relational_log):
+def test_unevenly_spread_ids_are_read_in_even_parts(spark, relational):
     rows = map(awkward.logged, [*range(399), 10**15])
-    relational_log.append(literal_rows(spark, rows, REQUEST_LOG))
-    parts = relational_log.read(spark).groupBy(F.spark_partition_id()).count()
+    relational.append("requests", literal_rows(spark, rows, REQUEST_LOG))
+    parts = relational.read("requests", REQUEST_LOG).groupBy(F.spark_partition_id()).count()
     assert [count for _, count in rows_of(parts)] == [100] * 4
+
+
+def test_a_migrated_database_is_taken_over_with_its_lookup(spark, relational, tmp_path):
+    rows = [awkward.logged(n, "Arden", ip) for n, ip in enumerate(["", "10", "25.0.0.1", "::1"])]
+    relational.append("requests", literal_rows(spark, rows, REQUEST_LOG))
+    relational.create("errors", ERROR_LOG, timestamp_type="TIMESTAMP")
+    assert relational.read_logs()[2] is None
+
+    relational.execute("CREATE TABLE ip_country (client_ip VARCHAR(45), country VARCHAR(100))")
+    relational.execute("INSERT INTO ip_country SELECT client_ip, country FROM requests")
+    relational.execute("ALTER TABLE requests DROP country")
+    store = LogStore(spark, tmp_path).start_from(*relational.read_logs())
+    assert store.is_migrated
+    assert_rows(with_country(store.requests.read(), store.ip_country.read()), rows)
