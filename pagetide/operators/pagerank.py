@@ -21,6 +21,8 @@ DAMPING = 0.85
 THRESHOLD = 0.005
 # The most iterations between two snapshots, and so the most that a lost executor can undo.
 ITERATIONS_PER_SNAPSHOT = 5
+# The iterations before the first snapshot, which is all that an evenly linked site needs.
+FIRST_ITERATIONS = 3
 
 
 class Iteration(NamedTuple):
@@ -169,8 +171,8 @@ def _advance(
 
 def _steps_ahead(iterations: list[Iteration], threshold: float) -> int:
     """How many iterations to run next: those still needed if the change keeps shrinking as now."""
-    if len(iterations) < 2:
-        return ITERATIONS_PER_SNAPSHOT
+    if not iterations:
+        return FIRST_ITERATIONS
     before, last = (iteration.relative_change for iteration in iterations[-2:])
     if last >= before:
         return ITERATIONS_PER_SNAPSHOT

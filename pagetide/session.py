@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A row can be a whole page, and Spark's usual 4,096 of those at a time can exhaust a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,7 +34,10 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("pagetide").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in partition_defaults(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -41,7 +46,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def partition_defaults(spark: SparkSession) -> dict[str, str]:
-    """For work whose partitions Spark cannot merge at run time: on one machine, 200 is too many."""
+    """On one machine, a shuffle partition per core; cached data and stream state keep them all."""
     cores = str(spark.sparkContext.defaultParallelism)
     return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
 

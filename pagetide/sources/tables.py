@@ -43,6 +43,8 @@ class AppendTable:
         self.key = list(key)
         self.dated_by = dated_by
         self.file_format = file_format
+        dates = {"log_date": DateType()} if dated_by else {}
+        self._stored_schema = with_columns(schema, load=STRING, **dates)
 
     def read(self) -> DataFrame:
         """The rows stored now; later loads don't show in the returned DataFrame."""
@@ -54,8 +56,8 @@ class AppendTable:
 
     def read_stream(self) -> DataFrame:
         """The rows of a Parquet table as a stream, load by load."""
-        partitions = "load=*/log_date=*" if self.dated_by else "load=*"
-        return stream_folder(self.folder.spark, f"{self.folder.path}/{partitions}", self.schema)
+        loads = stream_folder(self.folder.spark, self.folder.path, self._stored_schema)
+        return loads.select(self.schema.names)
 
     def load_count(self) -> int:
         return self.folder.count("load=*")
@@ -107,11 +109,9 @@ class AppendTable:
         return int(name.removeprefix("load=").partition("_")[0]) if name else 0
 
     def _scan(self) -> DataFrame:
-        dates = {"log_date": DateType()} if self.dated_by else {}
-        schema = with_columns(self.schema, load=STRING, **dates)
         if not self.load_count():
-            return literal_rows(self.folder.spark, [], schema)
-        return self.folder.spark.read.load(self.folder.path, self.file_format, schema)
+            return literal_rows(self.folder.spark, [], self._stored_schema)
+        return self.folder.spark.read.load(self.folder.path, self.file_format, self._stored_schema)
 
 
 class KeyedTable(AppendTable):

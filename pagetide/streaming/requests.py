@@ -28,7 +28,8 @@ def ingest_requests(
 ) -> StreamingQuery:
     """Feed the store's logs, alerts, audit events and timings, with each request once.
 
-    Requests are matched against ``objects`` as it was read when the stream started.
+    Requests are matched against ``objects`` as it was read when the stream started. Only repeats
+    within the stream are dropped, so don't give it input that a batch job has ingested.
     """
     fresh = drop_repeats(parse(raw, server), "request_id")
     return write_batches(fresh, Ingester(store, objects, server).ingest_fresh, checkpoint)

@@ -21,6 +21,7 @@ from pagetide.sources.literals import literal_rows
 from pagetide.sources.scratch import Snapshot, scratch_folder, scratch_scope
 from pagetide.sources.stores import LogStore
 from pagetide.sources.tables import AppendTable, KeyedTable
+from pagetide.streaming.runner import Checkpoint, finish, write_files
 from tests import awkward
 from tests.helpers import assert_rows, plan_of, rows_of
 
@@ -60,6 +61,14 @@ def test_a_dated_table_opens_only_the_days_asked_for(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(log_date" in plan_of(later)
 
 
+def test_a_table_streams_its_loads_even_if_the_first_is_empty(spark, tmp_path):
+    table = AppendTable(Folder(spark, tmp_path / "table"), ERROR_LOG, ["id"], dated_by="created_at")
+    for rows in ([], awkward.ERROR_LOG[:4], awkward.ERROR_LOG[4:]):
+        table.append(literal_rows(spark, rows, ERROR_LOG))
+        finish(write_files(table.read_stream(), f"{tmp_path}/copy", Checkpoint(f"{tmp_path}/at")))
+    assert_rows(spark.read.parquet(f"{tmp_path}/copy"), awkward.ERROR_LOG)
+
+
 def test_a_keyed_table_shows_the_latest_rows_through_compactions(spark, tmp_path, pairs):
     table = KeyedTable(Folder(spark, tmp_path), PAIRS, ["key"])
     table.COMPACT_AFTER = 3
