@@ -62,11 +62,12 @@ def exact_split(rows: DataFrame, seed: int = SEED, percent: int = TEST_PERCENT)
     The test rows are those with the smallest hashes of their ``id``. The hash is one-to-one, so
     finding the cut takes only counting, and no row is shuffled.
     """
-    test_count = -(-rows.count() * percent // 100)
+    count = rows.count()
+    test_count = (count * percent + 99) // 100
     if not test_count:
         return rows.withColumn("is_test", F.lit(False))
     draw = F.xxhash64(F.lit(seed), "id")
-    return rows.withColumn("is_test", draw <= nth_smallest(rows, draw, test_count))
+    return rows.withColumn("is_test", draw <= nth_smallest(rows, draw, test_count, count))
 
 
 def is_ipv4(address: Column) -> Column:

@@ -62,19 +62,20 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hash of each hot key, and the number of parts to split it into; None if there is none.
 
-    How many keys can be hot depends on the number of partitions alone, not on the data.
+    At most ``1 / HOT_SHARE`` keys per shuffle partition can be hot, whatever the size of the data.
     """
-    most = int(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = facts.select(F.xxhash64(*keys).alias("_key")).sample(SAMPLED_SHARE, seed=0)
+    count = F.col("count")
     # The rollup adds the total, as a row without a key.
-    leaders = Snapshot(
-        sample.rollup("_key").count().orderBy(F.desc("count")).limit(1 + most),
-        total=F.max("count"),
-        largest=F.max(F.when(F.col("_key").isNotNull(), F.col("count"))),
+    frequent = Snapshot(
+        sample.rollup("_key").count().where(count > MIN_HOT_COUNT),
+        total=F.max(count),
+        largest=F.max(F.when(F.col("_key").isNotNull(), count)),
     )
-    hot_count = max((leaders.metrics["total"] or 0) / most, MIN_HOT_COUNT)
-    if (leaders.metrics["largest"] or 0) <= hot_count:
-        leaders.discard()
+    hot_count = max((frequent.metrics["total"] or 0) / partitions * HOT_SHARE, MIN_HOT_COUNT)
+    if (frequent.metrics["largest"] or 0) <= hot_count:
+        frequent.discard()
         return None
-    parts = F.ceil(F.col("count") / hot_count * HOT_SHARE * PARTS_PER_PARTITION)
-    return leaders.rows.where(F.col("count") > hot_count).select("_key", parts.alias("_parts"))
+    parts = F.ceil(count / hot_count * HOT_SHARE * PARTS_PER_PARTITION)
+    return frequent.rows.where(count > hot_count).select("_key", parts.alias("_parts"))

@@ -57,6 +57,27 @@ def summarize(
     )
 
 
+def nth_smallest(rows: DataFrame, value: Column, n: int, count: int) -> int:
+    """The ``n``-th smallest, from 1, of the ``count`` values of a 64-bit integer column.
+
+    The value's leading bits are fixed a few at a time, and only bucket counts are ever shuffled.
+    """
+    candidates = rows.select(value.alias("value"))
+    shift = 64
+    while count > TASK_ROWS:
+        shift = max(shift - BITS_PER_PASS, 0)
+        leading_bits = F.shiftright("value", shift)
+        buckets = iter(sorted(candidates.groupBy(leading_bits).count().collect()))
+        prefix, count = next(buckets)
+        while n > count:
+            n -= count
+            prefix, count = next(buckets)
+        if shift == 0:
+            return prefix
+        candidates = candidates.where(leading_bits == prefix)
+    return candidates.orderBy("value").limit(n).agg(F.max("value")).first()[0]
+
+
 def _buckets_around(
     bucketed: DataFrame, groups: Sequence[str], positions: Sequence[Column]
 ) -> DataFrame:
@@ -76,22 +97,3 @@ def _buckets_around(
     start, size = F.col("start"), F.col("size")
     is_near = F.exists(F.array(*positions), lambda at: (at > start - 1) & (at < start + size))
     return histogram.where(is_near).select(*groups, "bucket", "start", "count", "mean")
-
-
-def nth_smallest(rows: DataFrame, value: Column, n: int) -> int:
-    """The ``n``-th smallest value of a 64-bit integer column, counting from 1.
-
-    The value's leading bits are fixed a few at a time, and only bucket counts are ever shuffled.
-    """
-    candidates = rows.select(value.alias("value"))
-    shift = 64
-    while n > TASK_ROWS and shift > 0:
-        shift = max(shift - BITS_PER_PASS, 0)
-        leading_bits = F.shiftright("value", shift)
-        for prefix, size in sorted(candidates.groupBy(leading_bits).count().collect()):
-            if n <= size:
-                break
-            n -= size
-        candidates = candidates.where(leading_bits == prefix)
-    smallest = candidates.orderBy("value").limit(min(n, TASK_ROWS))
-    return smallest.agg(F.max("value")).first()[0]

@@ -1,6 +1,7 @@
 """PageRank, click distances and components against hand-solved graphs and brute force."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,10 +9,26 @@ import pytest
 from pagetide.operators import links, reachability
 from pagetide.operators.pagerank import rank_pages
 from pagetide.schemas import STRING, STRINGS, schema_of
+from pagetide.session import run_together
 from pagetide.sources.literals import literal_rows
+from pagetide.sources.scratch import Snapshot
 from tests import brute_force
 from tests.helpers import assert_rows, records_of, rows_of
 
+# Graphs in the notation of letters(), each with the threshold to run it to.
+SMALL_GRAPHS = {
+    "cycle": ("a>b b>c c>a", 0.005),
+    "lone page": ("a>", 0.005),
+    "self-link": ("a>a", 0.005),
+    "star": ("a>b b>a c>a d>a", 0.005),
+    "unlinked page": ("a>b b>a c>a", 0.005),
+    "shortcut": ("a>bc b>c c>a", 0.005),
+    "mutual links": ("a>bc b>a c>ab", 0.005),
+    "dead end": ("a>bc b>a c>", 1e-10),
+    "four pages": ("a>bcd b>ac c>d d>ab", 1e-10),
+    "ten pages": ("a>bf b>cd c>ae d>eh e>f f>gj g>ha h>i i>jd j>ab", 1e-10),
+}
+
 
 def as_graph(spark, graph: brute_force.Graph):
     return literal_rows(spark, graph.items(), schema_of(page=STRING, links=STRINGS))
@@ -39,37 +56,52 @@ def graph(data_dir) -> brute_force.Graph:
     return brute_force.site_graph(stored_bodies(data_dir))
 
 
-@pytest.mark.parametrize(
-    ("text", "expected"),
-    [
-        ("a>b b>c c>a", {"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}),
-        ("a>", {"a": 0.15}),
-        ("a>a", {"a": 1.0}),
-    ],
-)
-def test_scores_of_symmetric_graphs(spark, text, expected):
-    assert scores_of(spark, text) == pytest.approx(expected)
+@pytest.fixture(scope="module")
+def solved(spark) -> dict[str, dict[str, float]]:
+    """The scores of the small graphs, worked out side by side."""
+    jobs = [partial(scores_of, spark, text, threshold=t) for text, t in SMALL_GRAPHS.values()]
+    return dict(zip(SMALL_GRAPHS, run_together(spark, *jobs), strict=True))
+
+
+def test_scores_of_symmetric_graphs(solved):
+    assert solved["cycle"] == pytest.approx({"a": 1 / 3, "b": 1 / 3, "c": 1 / 3})
+    assert solved["self-link"] == pytest.approx({"a": 1.0})
+
+
+def test_the_score_of_a_page_without_links_is_lost(solved):
+    assert solved["lone page"] == pytest.approx({"a": 0.15})
+    assert solved["dead end"] == pytest.approx({"a": 74 / 511, "b": 57 / 511, "c": 57 / 511})
+
+
+def test_a_hub_leads_and_unlinked_pages_get_the_floor(solved):
+    star = solved["star"]
+    assert max(star, key=star.get) == "a"
+    assert star["c"] == star["d"] == pytest.approx(0.15 / 4)
+    assert solved["unlinked page"]["c"] == pytest.approx(0.05)
 
 
-def test_the_score_of_a_page_without_links_is_lost(spark):
-    expected = {"a": 74 / 511, "b": 57 / 511, "c": 57 / 511}
-    assert scores_of(spark, "a>bc b>a c>", threshold=1e-10) == pytest.approx(expected)
+def test_a_page_gains_by_the_scores_that_link_to_it(solved):
+    assert sorted(solved["shortcut"], key=solved["shortcut"].get) == ["b", "a", "c"]
+    assert min(solved["mutual links"].values()) > 0
 
 
-def test_a_hub_leads_and_unlinked_pages_get_the_floor(spark):
-    scores = scores_of(spark, "a>b b>a c>a d>a")
-    assert max(scores, key=scores.get) == "a"
-    assert scores["c"] == scores["d"] == pytest.approx(0.15 / 4)
+@pytest.mark.parametrize("name", ["four pages", "ten pages"])
+def test_scores_sum_to_one_if_every_page_has_a_link(solved, name):
+    assert sum(solved[name].values()) == pytest.approx(1)
 
 
-def test_a_page_gains_by_the_scores_that_link_to_it(spark):
-    scores = scores_of(spark, "a>bc b>c c>a")
-    assert scores["c"] > scores["a"] > scores["b"] > 0
+def test_pagerank_survives_the_loss_of_all_that_executors_hold(spark, monkeypatch):
+    services = spark._jsc.sc().env()
 
+    def snapshot_after_loss(rows, **metrics):
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            services.blockManager().master().removeRdd(cached, True)
+        return Snapshot(rows, **metrics)
 
-def test_scores_sum_to_one_if_every_page_has_a_link(spark):
-    scores = scores_of(spark, "a>bcd b>ac c>d d>ab", threshold=1e-10)
-    assert sum(scores.values()) == pytest.approx(1)
+    monkeypatch.setattr("pagetide.operators.pagerank.Snapshot", snapshot_after_loss)
+    text = "a>bc b>c c>a"
+    assert scores_of(spark, text) == pytest.approx(brute_force.pagerank(letters(text))[0])
 
 
 def test_damping_and_threshold_apply_without_broadcasts(spark, no_broadcast):

@@ -88,4 +88,4 @@ def test_nth_smallest_equals_sorting(spark, monkeypatch, n):
     draw = random.Random(0)
     values = [draw.randrange(-(2**63), 2**63) for _ in range(700)] + [7] * 300 + list(range(50))
     table = literal_rows(spark, [(value,) for value in values], schema_of(x=LONG))
-    assert quantiles.nth_smallest(table, F.col("x"), n) == sorted(values)[n - 1]
+    assert quantiles.nth_smallest(table, F.col("x"), n, len(values)) == sorted(values)[n - 1]

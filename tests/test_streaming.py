@@ -140,7 +140,8 @@ def test_ingest_completes_a_batch_that_reached_only_some_outputs(
     spark, out, awkward_dir, tmp_path, monkeypatch
 ):
     store, objects = LogStore(spark, out), read_table(spark, awkward_dir, "site_objects")
-    raw = stream_table(spark, awkward_dir, "raw_requests")
+    folder = f"{awkward_dir}/raw_requests.parquet"
+    raw = stream_folder(spark, folder, TABLES["raw_requests"], batch_bytes=1)
     checkpoint = Checkpoint(f"{out}-progress")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(store.audit, "append", stop)
@@ -148,6 +149,23 @@ def test_ingest_completes_a_batch_that_reached_only_some_outputs(
     finish(requests.ingest_requests(raw, objects, store, checkpoint))
     counted = stored_counts(store, by_day=True)
     assert_matches_sql(counted, awkward_dir, streams.STREAM_INGEST_REQUESTS_SQL)
+    assert store.requests.load_count() == 2
+    assert store.requests.read().groupBy("id").count().where("count > 1").isEmpty()
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, out, tmp_path):
+    schema, table, inbox = TABLES["request_log"], counts.traffic_table(spark, out), tmp_path / "in"
+    write_table(inbox / "1.parquet", [awkward.logged(1, "arden")], schema)
+    checkpoint = Checkpoint(f"{out}-progress", interval="100 milliseconds")
+    query = counts.count_traffic(stream_folder(spark, str(inbox), schema), table, checkpoint)
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "2.parquet", [awkward.logged(2, "Arden")], schema)
+        (inbox / "2.parquet").hardlink_to(tmp_path / "2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert ("country", "arden", "Arden", 2, 0, 2) in rows_of(table.read())
 
 
 def test_publishing_restarts_and_feeds_a_subscriber(spark, deliver, out, awkward_dir):
