@@ -36,6 +36,9 @@ TASK_CELLS = 50_000
 MAX_TRUNK_NODES = 2_000_000
 # A trunk node is cut between two of at most this many equal ranges of a feature.
 TRUNK_BINS = 1024
+# Left to itself, Gini shaves slivers off a nearly pure node, and each would cost a pass over the
+# cells. So where it can, a trunk cut leaves at least this share of them on either side.
+MIN_TRUNK_SHARE = 0.25
 # The trees of a branch are shared out over this many tasks.
 BUNDLES = 8
 
@@ -211,7 +214,7 @@ def _large_branches(routed: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
-    """Per branch, the ``feature`` and ``threshold`` that remove the most Gini impurity.
+    """Per branch, the fairly even cut that removes the most Gini impurity.
 
     The cells are counted into a sparse histogram; all windows run over that.
     """
@@ -223,6 +226,7 @@ def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
         .groupBy(*axis, F.floor(offset / F.col("bin_widths")[feature]).alias("bin"), "label")
         .agg(
             F.sum(weight).cast("double").alias("weight"),
+            F.count("*").alias("size"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
@@ -237,7 +241,7 @@ def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
         )
         .groupBy(*axis, "bin")
         .agg(
-            *[F.sum(name).alias(name) for name in ("weight", "as_left", "as_right")],
+            *[F.sum(name).alias(name) for name in ("weight", "size", "as_left", "as_right")],
             F.min("low").alias("low"),
             F.max("high").alias("high"),
         )
@@ -249,17 +253,17 @@ def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
     def purity(squares: str, side: WindowSpec) -> Column:
         return F.sum(squares).over(side) / F.sum(weight).over(side)
 
-    total = F.sum(weight).over(whole)
+    share = F.sum("size").over(left) / F.sum("size").over(whole)
     gain = purity("as_left", left) + purity("as_right", right) - purity("as_left", whole)
     cuts = bins.select(
         *axis,
         F.floor((F.col("high").cast("long") + F.lead("low").over(left)) / 2).alias("threshold"),
         gain.alias("gain"),
-        (F.sum(weight).over(left) * F.sum(weight).over(right) / total).alias("evenness"),
+        F.least(share, 1 - share).alias("evenness"),
     ).where("threshold IS NOT NULL")
-    merit = F.col("gain") + subtrees.EVENNESS_BONUS * F.col("evenness")
-    best = top_per_group(cuts, 1, ["branch"], [merit.desc(), "feature", "threshold"])
-    return best.select(*axis, "threshold", "gain")
+    even_enough = F.least("evenness", F.lit(MIN_TRUNK_SHARE))
+    order = [even_enough.desc(), F.desc("gain"), F.desc("evenness"), "feature", "threshold"]
+    return top_per_group(cuts, 1, ["branch"], order).select(*axis, "threshold", "gain")
 
 
 def _as_leaves(routed: DataFrame, finished: DataFrame, features: list[str]) -> DataFrame:

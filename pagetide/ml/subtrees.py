@@ -10,7 +10,7 @@ NODE = np.dtype([("feature", "<i4"), ("threshold", "<i4"), ("next", "<i4")])
 LEAF = -1
 
 # Of equally good cuts the most even one wins, which keeps trees shallow.
-EVENNESS_BONUS = 1e-9
+_EVENNESS_BONUS = 1e-9
 
 
 def descend(nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -114,7 +114,7 @@ class _Level:
         values = values[order]
         following = np.roll(values, -1)
         gain[(following == values) | (np.diff(self.node, append=-1) != 0)] = -np.inf
-        best = _argmax_by(gain + EVENNESS_BONUS * left * right, self.node)
+        best = _argmax_by(gain + _EVENNESS_BONUS * left * right, self.node)
         return gain[best] * self.node_weight, (values[best] + following[best]) // 2
 
 

@@ -1,5 +1,7 @@
 """Tree growing, in one task and across many, against exhaustive search."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +104,16 @@ def test_far_outliers_and_a_large_pure_region_do_not_stall_the_trunk(spark, monk
     assert [int(answers[tuple(point)]) for point in points] == labels.tolist()
 
 
+def test_noise_at_the_edge_of_a_large_node_does_not_deepen_the_trunk(spark, monkeypatch):
+    monkeypatch.setattr(forest, "TASK_CELLS", 80)
+    xs = np.arange(100)
+    points, weights = np.column_stack([xs, 0 * xs, 0 * xs]), 9 ** (5 - xs).clip(0)
+    cells = as_table(spark, points, xs.clip(0, 5), weights)
+    folder = scratch_folder(spark)
+    Forest.fit(cells, FEATURES, ForestSettings(), folder)
+    assert len(json.loads((folder / "forest.json").read_text())["trunk"]) == 3
+
+
 def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark, monkeypatch):
     monkeypatch.setattr(forest, "TASK_CELLS", 150)
     cells = as_table(spark, *random_cells(1))
