@@ -14,11 +14,11 @@ from pagetide.operators.pagerank import DAMPING, THRESHOLD
 from pagetide.operators.pages import SITE_PREFIX
 from pagetide.plans import chain, ingest, migration, site, training
 from pagetide.queries.registry import all_queries
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.session import build_session
 from pagetide.servers import SERVERS
-from pagetide.session import build_session
 from pagetide.sources.database import LogDatabase
 from pagetide.sources.files import read_staged_files, write_files
-from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import read_table, stream_table
 from pagetide.sources.jdbc import RelationalDatabase
 from pagetide.sources.stores import LogStore, object_store

@@ -8,10 +8,10 @@ from pagetide.ml.evaluation import class_scores, with_verdict
 from pagetide.ml.features import OCTETS, is_held_out, is_ipv4
 from pagetide.ml.forest import NoTrainingRows
 from pagetide.ml.models import COUNTRY, INCOME, Model, ModelSpec
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.scratch import scratch_folder
 from pagetide.schemas import DOUBLE, INT, STRING, schema_of
-from pagetide.sources.folders import Folder
-from pagetide.sources.literals import literal_rows
-from pagetide.sources.scratch import scratch_folder
 
 
 def try_fit(

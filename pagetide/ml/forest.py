@@ -13,32 +13,23 @@ fill a histogram of all labels by all values at every node, which is slow with m
 import json
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pagetide.ml import subtrees
-from pagetide.operators.ranking import top_per_group
-from pagetide.sources.folders import Folder
-from pagetide.sources.scratch import Snapshot
+from pagetide.ml.trunk import Trunk, count_cells
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.scratch import Snapshot
 
 # The task functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(subtrees)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most cells that one task is given.
-TASK_CELLS = 50_000
-# The trunk is sent to every task, so its size is capped. It suffices for billions of cells.
-MAX_TRUNK_NODES = 2_000_000
-# A trunk node is cut between two of at most this many equal ranges of a feature.
-TRUNK_BINS = 1024
-# Left to itself, Gini shaves slivers off a nearly pure node, and each would cost a pass over the
-# cells. So where it can, a trunk cut leaves at least this share of them on either side.
-MIN_TRUNK_SHARE = 0.25
 # The trees of a branch are shared out over this many tasks.
 BUNDLES = 8
 
@@ -59,6 +50,7 @@ class ForestSettings:
         features_per_split: how many features a node tries, drawn at random; None for all.
         bootstrap: whether each tree sees its own resample of the rows.
         seed: fixes all draws, whatever the order and partitioning of the rows.
+        task_cells: the most cells that one task grows trees on, or scores.
     """
 
     trees: int = 1
@@ -66,6 +58,7 @@ class ForestSettings:
     features_per_split: int | None = None
     bootstrap: bool = False
     seed: int = 0
+    task_cells: int = 50_000
 
 
 class Forest:
@@ -76,7 +69,8 @@ class Forest:
         self.features: list[str] = stored["features"]
         self.importances: dict[str, float] = stored["importances"]
         self._bundles: int = stored["bundles"]
-        self._trunk = _Trunk(self.features, [tuple(node) for node in stored["trunk"]])
+        self._task_cells: int = stored["task_cells"]
+        self._trunk = Trunk(self.features, stored["trunk"])
         self._trees = folder.spark.read.schema(_TREES).parquet((folder / "trees").path)
 
     @classmethod
@@ -86,11 +80,11 @@ class Forest:
         """Learn the text column ``label`` from rows that each stand for ``weight`` examples."""
         features = list(features)
         bundles = min(settings.trees, BUNDLES)
-        with Snapshot(_count_cells(rows, features)) as cells:
+        with Snapshot(count_cells(rows, features)) as cells:
             if not cells.count:
                 raise NoTrainingRows("there are no rows to train on")
-            trunk = _Trunk(features)
-            branches = trunk.grow(cells, settings.max_depth)
+            trunk = Trunk(features)
+            branches = trunk.grow(cells, settings.task_cells, settings.max_depth)
             tasks, depths = _in_tasks(branches, bundles, trunk.branch_count()), trunk.depths()
             trees = tasks.groupBy("task").applyInArrow(
                 lambda share: _grow_bundle(features, settings, bundles, depths, share), _TREES
@@ -99,12 +93,13 @@ class Forest:
             sums = [F.sum(F.col("gains")[at]).alias(name) for at, name in enumerate(features)]
             trees.observe(totals, *sums).write.parquet((folder / "trees").path)
 
-        gains = {name: totals.get[name] / settings.trees + trunk.gain(name) for name in features}
+        gains = {name: totals.get[name] / settings.trees + trunk.gains[name] for name in features}
         total = sum(gains.values()) or 1.0
         description = {
             "features": features,
             "importances": {name: gain / total for name, gain in gains.items()},
             "bundles": bundles,
+            "task_cells": settings.task_cells,
             "trunk": trunk.nodes,
         }
         (folder / "forest.json").write_text(json.dumps(description))
@@ -117,8 +112,8 @@ class Forest:
         """
         routed, trees = self._trunk.route(points.rows), self._trees
         shards = self._trunk.branch_count()
-        if points.count > TASK_CELLS:
-            routed, trees, shards = _in_shards(routed, trees, points.rows.columns)
+        if points.count > self._task_cells:
+            routed, trees, shards = _in_shards(routed, trees, self._task_cells)
         ballots = _in_tasks(routed, self._bundles, shards).groupBy("task")
         voters = _in_tasks(trees, self._bundles, shards).groupBy("task")
         features, columns = self.features, points.rows.columns
@@ -131,159 +126,13 @@ class Forest:
         return tally.groupBy(columns).agg(winner.alias("predicted"))
 
 
-@dataclass
-class _Trunk:
-    """The top of all trees. The answer of a leaf is the number of its branch."""
-
-    features: list[str]
-    nodes: list[tuple[int, int, int]] = field(default_factory=lambda: [(subtrees.LEAF, 0, 0)])
-    _gains: dict[str, float] = field(default_factory=dict)
-
-    def branch_count(self) -> int:
-        return (len(self.nodes) + 1) // 2
-
-    def gain(self, feature: str) -> float:
-        return self._gains.get(feature, 0.0)
-
-    def depths(self) -> dict[int, int]:
-        """The depth at which each branch starts."""
-        of_node, of_branch = {0: 0}, {}
-        for index, (feature, _, following) in enumerate(self.nodes):
-            if feature == subtrees.LEAF:
-                of_branch[following] = of_node[index]
-            else:
-                of_node[following] = of_node[following + 1] = of_node[index] + 1
-        return of_branch
-
-    def route(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``branch``."""
-        if len(self.nodes) == 1:
-            return rows.withColumn("branch", F.lit(0))
-        nodes = np.array(self.nodes, subtrees.NODE)
-
-        @F.arrow_udf("int")
-        def branch_of(*columns: pa.Array) -> pa.Array:
-            return pa.array(subtrees.descend(nodes, np.column_stack(columns)))
-
-        return rows.withColumn("branch", branch_of(*self.features))
-
-    def grow(self, cells: Snapshot, max_depth: int | None) -> DataFrame:
-        """Split until every branch fits a task, and return the cells with their ``branch``."""
-        if cells.count <= TASK_CELLS:
-            return self.route(cells.rows)
-        while True:
-            routed = self.route(cells.rows)
-            large = Snapshot(_large_branches(routed, self.features))
-            if not large.count:
-                return routed
-            at_limit = [branch for branch, depth in self.depths().items() if depth == max_depth]
-            splittable = large.rows.where(F.col("is_mixed") & ~F.col("branch").isin(at_limit))
-            cuts = _best_cuts(routed.join(F.broadcast(splittable), "branch"), self.features)
-            if not self._split(cuts.collect()):
-                return _as_leaves(routed, large.rows, self.features)
-            large.discard()
-
-    def _split(self, cuts: list) -> bool:
-        leaves = {node[2]: at for at, node in enumerate(self.nodes) if node[0] == subtrees.LEAF}
-        for branch, feature, threshold, gain in sorted(cuts):
-            self.nodes[leaves[branch]] = (feature, threshold, len(self.nodes))
-            self.nodes += [(subtrees.LEAF, 0, branch), (subtrees.LEAF, 0, self.branch_count())]
-            self._gains[self.features[feature]] = self.gain(self.features[feature]) + max(gain, 0)
-        if len(self.nodes) > MAX_TRUNK_NODES:
-            raise ValueError("the features take too many distinct values to grow trees on")
-        return bool(cuts)
-
-
-def _count_cells(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.groupBy(*columns, "label").agg(F.sum("weight").alias("weight"))
-
-
-def _large_branches(routed: DataFrame, features: list[str]) -> DataFrame:
-    """The branches that don't fit a task, with the bins of their features."""
-    spans = [F.max(name).cast("long") - F.min(name) + 1 for name in features]
-    return (
-        routed.groupBy("branch")
-        .agg(
-            F.count("*").alias("cells"),
-            (F.min(F.xxhash64("label")) != F.max(F.xxhash64("label"))).alias("is_mixed"),
-            F.array(*[F.min(name) for name in features]).alias("origins"),
-            F.array(*[F.ceil(span / TRUNK_BINS) for span in spans]).alias("bin_widths"),
-        )
-        .where(F.col("cells") > TASK_CELLS)
-    )
-
-
-def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
-    """Per branch, the fairly even cut that removes the most Gini impurity.
-
-    The cells are counted into a sparse histogram; all windows run over that.
-    """
-    feature, weight = F.col("feature"), F.col("weight")
-    offset = F.col("value").cast("long") - F.col("origins")[feature]
-    axis = ["branch", "feature"]
-    histogram = (
-        cells.select("*", F.posexplode(F.array(*features)).alias("feature", "value"))
-        .groupBy(*axis, F.floor(offset / F.col("bin_widths")[feature]).alias("bin"), "label")
-        .agg(
-            F.sum(weight).cast("double").alias("weight"),
-            F.count("*").alias("size"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-    )
-    # Purity is a sum of squared label weights. A bin's part in it is how it changes those squares.
-    by_label = Window.partitionBy(*axis, "label")
-    passed = F.sum(weight).over(by_label.orderBy("bin"))
-    ahead = F.sum(weight).over(by_label) - passed
-    bins = (
-        histogram.withColumns(
-            {"as_left": weight * (2 * passed - weight), "as_right": weight * (2 * ahead + weight)}
-        )
-        .groupBy(*axis, "bin")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("weight", "size", "as_left", "as_right")],
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
-    )
-    whole = Window.partitionBy(*axis)
-    left = whole.orderBy("bin")
-    right = whole.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
-
-    def purity(squares: str, side: WindowSpec) -> Column:
-        return F.sum(squares).over(side) / F.sum(weight).over(side)
-
-    share = F.sum("size").over(left) / F.sum("size").over(whole)
-    gain = purity("as_left", left) + purity("as_right", right) - purity("as_left", whole)
-    cuts = bins.select(
-        *axis,
-        F.floor((F.col("high").cast("long") + F.lead("low").over(left)) / 2).alias("threshold"),
-        gain.alias("gain"),
-        F.least(share, 1 - share).alias("evenness"),
-    ).where("threshold IS NOT NULL")
-    even_enough = F.least("evenness", F.lit(MIN_TRUNK_SHARE))
-    order = [even_enough.desc(), F.desc("gain"), F.desc("evenness"), "feature", "threshold"]
-    return top_per_group(cuts, 1, ["branch"], order).select(*axis, "threshold", "gain")
-
-
-def _as_leaves(routed: DataFrame, finished: DataFrame, features: list[str]) -> DataFrame:
-    """Shrink each large branch that can't be split to all that a leaf needs: its heaviest label."""
-    branches = F.broadcast(finished.select("branch"))
-    labels = _count_cells(routed.join(branches, "branch", "left_semi"), ["branch"])
-    leaves = top_per_group(labels, 1, ["branch"], [F.desc("weight"), "label"]).drop("place")
-    others = routed.join(branches, "branch", "left_anti")
-    return others.unionByName(leaves.withColumns(dict.fromkeys(features, F.lit(0))))
-
-
-def _in_shards(
-    routed: DataFrame, trees: DataFrame, columns: list[str]
-) -> tuple[DataFrame, DataFrame, int]:
+def _in_shards(routed: DataFrame, trees: DataFrame, size: int) -> tuple[DataFrame, DataFrame, int]:
     """Cut crowded branches into shards that each get a copy of the trees and count as a branch."""
-    sizes = routed.groupBy("branch").agg(F.ceil(F.count("*") / TASK_CELLS).alias("shards"))
+    sizes = routed.groupBy("branch").agg(F.ceil(F.count("*") / size).alias("shards"))
     # There is one row for each leaf of the trunk, whose size is capped.
     before = F.sum("shards").over(Window.orderBy("branch")) - F.col("shards")
     plan = Snapshot(sizes.withColumn("first", before), shards=F.sum("shards"))
-    own = F.col("first") + F.pmod(F.xxhash64(*columns), "shards")
+    own = F.col("first") + F.pmod(F.xxhash64(*routed.columns), "shards")
     every = F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1))
     points, copies = (
         side.join(F.broadcast(plan.rows), "branch").withColumn("branch", shard).select(side.columns)

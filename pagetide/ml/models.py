@@ -17,8 +17,8 @@ from pagetide.ml.features import (
 )
 from pagetide.ml.forest import Forest, ForestSettings
 from pagetide.operators.joins import join_lookup
-from pagetide.sources.folders import Folder
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.scratch import Snapshot
 
 _CODES = "column_name string, value string, code int"
 

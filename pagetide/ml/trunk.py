@@ -1,0 +1,166 @@
+"""The top of a tree, whose nodes are too large for one task and are split by aggregations."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from pagetide.ml import subtrees
+from pagetide.ml.subtrees import LEAF
+from pagetide.operators.ranking import top_per_group
+from pagetide.runtime.scratch import Snapshot
+
+# The trunk is sent to every task, so its size is capped. This suffices for billions of cells.
+MAX_NODES = 2_000_000
+# A node is cut between two of at most this many equal ranges of a feature.
+BINS = 1024
+# Left to itself, Gini shaves slivers off a nearly pure node, and each would cost a pass over the
+# cells. So where it can, a cut leaves at least this share of them on either side.
+MIN_SHARE = 0.25
+
+
+def count_cells(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Add up the ``weight`` of the rows that agree in their features and ``label``."""
+    return rows.groupBy(*features, "label").agg(F.sum("weight").alias("weight"))
+
+
+class Trunk:
+    """A tree of ``subtrees.NODE`` tuples in which a leaf's answer is the number of its branch."""
+
+    def __init__(self, features: list[str], nodes: Sequence[Sequence[int]] = ((LEAF, 0, 0),)):
+        self.features = features
+        self.nodes = [tuple(node) for node in nodes]
+        self.gains = dict.fromkeys(features, 0.0)
+
+    def branch_count(self) -> int:
+        return (len(self.nodes) + 1) // 2
+
+    def depths(self) -> dict[int, int]:
+        """The depth at which each branch starts."""
+        of_node, of_branch = {0: 0}, {}
+        for index, (feature, _, following) in enumerate(self.nodes):
+            if feature == LEAF:
+                of_branch[following] = of_node[index]
+            else:
+                of_node[following] = of_node[following + 1] = of_node[index] + 1
+        return of_branch
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``branch``."""
+        if len(self.nodes) == 1:
+            return rows.withColumn("branch", F.lit(0))
+        nodes = np.array(self.nodes, subtrees.NODE)
+
+        @F.arrow_udf("int")
+        def branch_of(*columns: pa.Array) -> pa.Array:
+            return pa.array(subtrees.descend(nodes, np.column_stack(columns)))
+
+        return rows.withColumn("branch", branch_of(*self.features))
+
+    def grow(self, cells: Snapshot, task_cells: int, max_depth: int | None) -> DataFrame:
+        """Split until no branch has over ``task_cells``, and return the cells with their branch.
+
+        Whatever is collected or broadcast here has one row per branch.
+        """
+        if cells.count <= task_cells:
+            return self.route(cells.rows)
+        while True:
+            routed = self.route(cells.rows)
+            large = Snapshot(_large_branches(routed, self.features, task_cells))
+            if not large.count:
+                return routed
+            at_limit = [branch for branch, depth in self.depths().items() if depth == max_depth]
+            splittable = large.rows.where(F.col("is_mixed") & ~F.col("branch").isin(at_limit))
+            cuts = _best_cuts(routed.join(F.broadcast(splittable), "branch"), self.features)
+            if not (chosen := cuts.collect()):
+                return _as_leaves(routed, large.rows, self.features)
+            self._split(chosen)
+            large.discard()
+
+    def _split(self, cuts: list[Row]) -> None:
+        leaves = {answer: at for at, (kind, _, answer) in enumerate(self.nodes) if kind == LEAF}
+        for branch, feature, threshold, gain in sorted(cuts):
+            self.nodes[leaves[branch]] = (feature, threshold, len(self.nodes))
+            self.nodes += [(LEAF, 0, branch), (LEAF, 0, self.branch_count())]
+            self.gains[self.features[feature]] += max(gain, 0)
+        if len(self.nodes) > MAX_NODES:
+            raise ValueError("the features take too many distinct values to grow trees on")
+
+
+def _large_branches(routed: DataFrame, features: list[str], task_cells: int) -> DataFrame:
+    """The branches that don't fit a task, with the bins of their features."""
+    spans = [F.max(name).cast("long") - F.min(name) + 1 for name in features]
+    return (
+        routed.groupBy("branch")
+        .agg(
+            F.count("*").alias("cells"),
+            (F.min(F.xxhash64("label")) != F.max(F.xxhash64("label"))).alias("is_mixed"),
+            F.array(*[F.min(name) for name in features]).alias("origins"),
+            F.array(*[F.ceil(span / BINS) for span in spans]).alias("bin_widths"),
+        )
+        .where(F.col("cells") > task_cells)
+    )
+
+
+def _best_cuts(cells: DataFrame, features: list[str]) -> DataFrame:
+    """Per branch, the fairly even cut that removes the most Gini impurity.
+
+    The cells are counted into a sparse histogram; all windows run over that.
+    """
+    feature, weight = F.col("feature"), F.col("weight")
+    offset = F.col("value").cast("long") - F.col("origins")[feature]
+    axis = ["branch", "feature"]
+    histogram = (
+        cells.select("*", F.posexplode(F.array(*features)).alias("feature", "value"))
+        .groupBy(*axis, F.floor(offset / F.col("bin_widths")[feature]).alias("bin"), "label")
+        .agg(
+            F.sum(weight).cast("double").alias("weight"),
+            F.count("*").alias("size"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    )
+    # Purity is a sum of squared label weights. A bin's part in it is how it changes those squares.
+    by_label = Window.partitionBy(*axis, "label")
+    passed = F.sum(weight).over(by_label.orderBy("bin"))
+    ahead = F.sum(weight).over(by_label) - passed
+    bins = (
+        histogram.withColumns(
+            {"as_left": weight * (2 * passed - weight), "as_right": weight * (2 * ahead + weight)}
+        )
+        .groupBy(*axis, "bin")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("weight", "size", "as_left", "as_right")],
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+    )
+    whole = Window.partitionBy(*axis)
+    left = whole.orderBy("bin")
+    right = whole.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def purity(squares: str, side: WindowSpec) -> Column:
+        return F.sum(squares).over(side) / F.sum(weight).over(side)
+
+    share = F.sum("size").over(left) / F.sum("size").over(whole)
+    gain = purity("as_left", left) + purity("as_right", right) - purity("as_left", whole)
+    cuts = bins.select(
+        *axis,
+        F.floor((F.col("high").cast("long") + F.lead("low").over(left)) / 2).alias("threshold"),
+        gain.alias("gain"),
+        F.least(share, 1 - share).alias("evenness"),
+    ).where("threshold IS NOT NULL")
+    even_enough = F.least("evenness", F.lit(MIN_SHARE))
+    order = [even_enough.desc(), F.desc("gain"), F.desc("evenness"), "feature", "threshold"]
+    return top_per_group(cuts, 1, ["branch"], order).select(*axis, "threshold", "gain")
+
+
+def _as_leaves(routed: DataFrame, finished: DataFrame, features: list[str]) -> DataFrame:
+    """Shrink each large branch that can't be split to all that a leaf needs: its heaviest label."""
+    branches = F.broadcast(finished.select("branch"))
+    labels = count_cells(routed.join(branches, "branch", "left_semi"), ["branch"])
+    leaves = top_per_group(labels, 1, ["branch"], [F.desc("weight"), "label"]).drop("place")
+    others = routed.join(branches, "branch", "left_anti")
+    return others.unionByName(leaves.withColumns(dict.fromkeys(features, F.lit(0))))

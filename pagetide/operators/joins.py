@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.sizes import broadcast_limit, estimated_bytes, measured_bytes
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.sizes import broadcast_limit, estimated_bytes, measured_bytes
 
 # The share of the rows that is counted to find hot keys. The join itself reads every row.
 SAMPLED_SHARE = 0.01

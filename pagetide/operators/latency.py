@@ -7,7 +7,7 @@ from pagetide.functions.timestamps import HOUR, floor_time
 from pagetide.operators.quantiles import summarize
 from pagetide.operators.records import NANOS_PER_MILLI, STAGES
 from pagetide.operators.requests import is_get, once, with_backend
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 

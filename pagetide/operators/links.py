@@ -12,7 +12,7 @@ from pagetide.operators.joins import join_lookup
 from pagetide.operators.pages import SITE_PREFIX, html_objects, numbered_pages, one_per_page
 from pagetide.operators.quantiles import summarize
 from pagetide.operators.ranking import top, top_per_group
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 QUINTILES = (20, 40, 60, 80, 100)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.links import node_edges, with_nodes
 from pagetide.operators.ranking import top
+from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.session import default_settings, partition_defaults, run_together
 from pagetide.schemas import DOUBLE, INT, schema_of
-from pagetide.session import default_settings, partition_defaults, run_together
-from pagetide.sources.literals import literal_rows
-from pagetide.sources.scratch import Snapshot
 
 log = logging.getLogger(__name__)
 

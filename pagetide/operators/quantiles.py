@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import join_lookup
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 # Histogram buckets for each doubling of a value, which makes a bucket about 0.5% wide.
 BUCKETS_PER_DOUBLING = 128

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 Order = Sequence[Column | str]
 

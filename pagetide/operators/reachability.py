@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.joins import join_lookup
 from pagetide.operators.links import node_edges, with_nodes
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 HOME_PAGE = "0.html"
 

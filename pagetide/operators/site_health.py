@@ -9,7 +9,7 @@ from pagetide.operators.joins import join_lookup
 from pagetide.operators.links import degrees
 from pagetide.operators.pages import SITE_PREFIX, site_files
 from pagetide.operators.ranking import top_per_group
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 
 def broken_links(graph: DataFrame, errors: DataFrame) -> DataFrame:

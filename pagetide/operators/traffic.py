@@ -14,7 +14,7 @@ from pagetide.functions.text import fold, or_placeholder
 from pagetide.functions.timestamps import utc_date
 from pagetide.operators.alerts import valid_alerts
 from pagetide.operators.ranking import numbered, top
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 DIMENSIONS = ("country", "gender", "age", "income")
 # How many of a dimension's largest groups the standard reports show; None shows them all.

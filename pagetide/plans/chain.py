@@ -9,7 +9,7 @@ from pagetide.operators.addresses import with_country
 from pagetide.operators.traffic import standard_reports
 from pagetide.plans.ingest import Ingester
 from pagetide.plans.training import COMPLETION_MARKER, MODELS, PublishedModel, migrate_and_train
-from pagetide.sources.folders import Folder
+from pagetide.runtime.folders import Folder
 from pagetide.sources.stores import LogStore
 from pagetide.streaming.alerts import log_alerts
 from pagetide.streaming.runner import Checkpoint, finish

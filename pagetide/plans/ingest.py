@@ -14,9 +14,9 @@ from pagetide.operators.addresses import first_countries
 from pagetide.operators.alerts import raise_alerts
 from pagetide.operators.ranking import numbered
 from pagetide.operators.requests import classify, once, parse, with_backend
+from pagetide.runtime.scratch import Snapshot, scratch_scope
+from pagetide.runtime.session import run_together
 from pagetide.servers import LOGGING, Server
-from pagetide.session import run_together
-from pagetide.sources.scratch import Snapshot, scratch_scope
 from pagetide.sources.stores import LogStore
 from pagetide.sources.tables import AppendTable
 

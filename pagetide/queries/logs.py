@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators import site_health, traffic
 from pagetide.queries.shared_sql import LOG_GROUPS, LOGGED_FILE_NAME
+from pagetide.runtime.scratch import scratch_folder
 from pagetide.sources.database import LOG_TABLES, LogDatabase
 from pagetide.sources.inputs import read_table
-from pagetide.sources.scratch import scratch_folder
 
 _RANKED_GROUPS = f"""{LOG_GROUPS},
 ranked AS (

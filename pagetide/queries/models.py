@@ -7,8 +7,8 @@ from pagetide.ml import estimates, evaluation, features
 from pagetide.ml.estimates import HoldOut
 from pagetide.ml.models import COUNTRY, INCOME
 from pagetide.plans import chain, training
+from pagetide.runtime.scratch import Snapshot, scratch_folder
 from pagetide.sources.inputs import read_table
-from pagetide.sources.scratch import Snapshot, scratch_folder
 from pagetide.sources.stores import scratch_log_store
 
 _MODEL_ROWS = r"""

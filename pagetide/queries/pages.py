@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.operators import corpus, pages
 from pagetide.plans.site import generate_site, upload
 from pagetide.queries.shared_sql import UPLOADS
+from pagetide.runtime.scratch import scratch_folder
 from pagetide.sources.files import read_html_files, write_files
 from pagetide.sources.inputs import read_table
-from pagetide.sources.scratch import scratch_folder
 from pagetide.sources.stores import object_store
 
 

@@ -8,8 +8,8 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.session import is_local
-from pagetide.sources.folders import Folder, TemporaryFolder
+from pagetide.runtime.folders import Folder, TemporaryFolder
+from pagetide.runtime.session import is_local
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

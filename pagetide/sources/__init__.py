@@ -1 +1 @@
-"""Reading and writing: Parquet tables, whole files, relational databases and scratch space."""
+"""Reading and writing: input tables, output tables, whole files and relational databases."""

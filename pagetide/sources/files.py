@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.pages import PAGE_SUFFIX, as_folder, is_numbered, site_files
-from pagetide.sources.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot
 
 # The task functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

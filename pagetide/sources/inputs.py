@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pagetide.runtime.sizes import estimated_bytes
 from pagetide.schemas import TABLES
-from pagetide.sizes import estimated_bytes
 
 # By default, Spark cuts files no finer than this.
 SMALLEST_SPLIT_BYTES = 4 << 20

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pagetide import schemas
 from pagetide.functions.timestamps import MILLISECOND, floor_time
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.scratch import scratch_folder
 from pagetide.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
-from pagetide.sources.folders import Folder
-from pagetide.sources.scratch import scratch_folder
 from pagetide.sources.tables import AppendTable, KeyedTable
 
 # A logged row also says which raw request it came from; history from elsewhere has null there.

@@ -14,10 +14,10 @@ from pyspark.sql.types import DateType, StructType
 from pagetide.functions.timestamps import utc_date
 from pagetide.operators.joins import join_lookup
 from pagetide.operators.ranking import top_per_group
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import STRING, with_columns
-from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import stream_folder
-from pagetide.sources.literals import literal_rows
 
 _BASE_TAG = "base"
 
@@ -87,7 +87,7 @@ class AppendTable:
         """
         if self.load_count():
             stored = self.read_days(*days) if days and self.dated_by else self.read()
-            rows = rows.join(stored, self.key, "left_anti")
+            rows = join_lookup(rows, stored.select(self.key), self.key, "left_anti")
         return self.append(rows)
 
     def _write_load(self, rows: DataFrame, tag: str) -> int:

@@ -9,8 +9,8 @@ from pagetide.operators.links import edges, lenient_graph, target_counts
 from pagetide.operators.pages import SITE_PREFIX, is_numbered
 from pagetide.operators.probes import minute_availability
 from pagetide.operators.traffic import group_counts, merge_group_counts
+from pagetide.runtime.folders import Folder
 from pagetide.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, schema_of
-from pagetide.sources.folders import Folder
 from pagetide.sources.tables import KeyedTable
 from pagetide.streaming.runner import Checkpoint, write_batches
 

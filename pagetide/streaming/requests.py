@@ -11,9 +11,9 @@ from pagetide.operators.records import fits_log
 from pagetide.operators.repeats import drop_repeats
 from pagetide.operators.requests import parse
 from pagetide.plans.ingest import Ingester
+from pagetide.runtime.folders import Folder
 from pagetide.schemas import IP_COUNTRY, LONG, STRING, schema_of, with_columns
 from pagetide.servers import LOGGING, Server
-from pagetide.sources.folders import Folder
 from pagetide.sources.stores import LogStore
 from pagetide.sources.tables import AppendTable, KeyedTable
 from pagetide.streaming.runner import Checkpoint, write_batches

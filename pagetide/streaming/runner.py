@@ -7,8 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.session import default_settings, partition_defaults
-from pagetide.sources.scratch import Snapshot, scratch_scope
+from pagetide.runtime.scratch import Snapshot, scratch_scope
+from pagetide.runtime.session import default_settings, partition_defaults
 
 # Repeats are dropped however late they come, so state outgrows memory and belongs in RocksDB.
 STATE_SETTINGS = {

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from pagetide.queries.registry import all_queries
+from pagetide.runtime.session import build_session
 from pagetide.schemas import TABLES
-from pagetide.session import build_session
 from tests import awkward
 from tests.helpers import write_table
 

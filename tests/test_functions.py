@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions import html, http, text, timestamps
 from pagetide.operators.alerts import rejected_alerts, valid_alerts
+from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import ALERT_MESSAGES, STRING, TIMESTAMP, schema_of
-from pagetide.sources.literals import literal_rows
 from tests import brute_force
 from tests.awkward import anchors, at
 from tests.helpers import hour_of, rows_of

@@ -8,10 +8,10 @@ import pytest
 
 from pagetide.operators import links, reachability
 from pagetide.operators.pagerank import rank_pages
+from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.session import run_together
 from pagetide.schemas import STRING, STRINGS, schema_of
-from pagetide.session import run_together
-from pagetide.sources.literals import literal_rows
-from pagetide.sources.scratch import Snapshot
 from tests import brute_force
 from tests.helpers import assert_rows, records_of, rows_of
 

@@ -13,9 +13,9 @@ from pagetide.plans.chain import report_traffic
 from pagetide.plans.ingest import Ingester, decide, stored_counts
 from pagetide.queries import requests as queries
 from pagetide.queries.shared_sql import PARSED
+from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import BACKENDS, LOG_WIDTHS, RAW_REQUESTS, REQUEST_LOG
 from pagetide.sources.inputs import read_table
-from pagetide.sources.literals import literal_rows
 from pagetide.sources.stores import LogStore
 from tests import awkward, brute_force
 from tests.awkward import logged, request

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.operators import joins, quantiles, ranking
+from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import DOUBLE, LONG, STRING, schema_of
-from pagetide.sources.literals import literal_rows
 from tests.helpers import assert_rows, plan_of, rows_of
 
 

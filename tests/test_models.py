@@ -15,10 +15,10 @@ from pagetide.ml.models import COUNTRY, INCOME
 from pagetide.plans import chain, training
 from pagetide.queries import models, streams
 from pagetide.queries.shared_sql import PARSED
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import REQUEST_LOG, STRING, schema_of
-from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import read_table
-from pagetide.sources.literals import literal_rows
 from pagetide.sources.stores import LogStore
 from pagetide.streaming.alerts import read_alert_log
 from tests.awkward import logged

@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pagetide.operators import corpus, pages
 from pagetide.plans import site
 from pagetide.queries.pages import generate_corpus
+from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import SITE_OBJECTS
 from pagetide.sources import files
 from pagetide.sources.inputs import read_table
-from pagetide.sources.literals import literal_rows
 from pagetide.sources.stores import object_store
 from tests import awkward
 from tests.helpers import assert_rows, records_of, rows_of

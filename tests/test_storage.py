@@ -12,13 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pagetide.operators.addresses import with_country
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.scratch import Snapshot, scratch_folder, scratch_scope
+from pagetide.runtime.session import run_together
 from pagetide.schemas import ERROR_LOG, LONG, REQUEST_LOG, STRING, schema_of
-from pagetide.session import run_together
 from pagetide.sources.database import LogDatabase
-from pagetide.sources.folders import Folder
 from pagetide.sources.jdbc import RelationalDatabase
-from pagetide.sources.literals import literal_rows
-from pagetide.sources.scratch import Snapshot, scratch_folder, scratch_scope
 from pagetide.sources.stores import LogStore
 from pagetide.sources.tables import AppendTable, KeyedTable
 from pagetide.streaming.runner import Checkpoint, finish, write_files

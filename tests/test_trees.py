@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.ml import forest, subtrees
+from pagetide.ml import subtrees
 from pagetide.ml.forest import Forest, ForestSettings
+from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.scratch import Snapshot, scratch_folder
 from pagetide.schemas import INT, LONG, STRING, schema_of
-from pagetide.sources.literals import literal_rows
-from pagetide.sources.scratch import Snapshot, scratch_folder
 from tests.helpers import rows_of
 
 FEATURES = ["x", "y", "z"]
@@ -85,41 +85,40 @@ def test_a_leaf_answers_with_its_heaviest_label():
 
 
 @pytest.mark.parametrize("max_depth", [1, 3])
-def test_a_tree_grown_across_tasks_equals_one_grown_in_one(spark, monkeypatch, max_depth):
-    monkeypatch.setattr(forest, "TASK_CELLS", 70)
+def test_a_tree_grown_across_tasks_equals_one_grown_in_one(spark, max_depth):
     points, labels, weights = random_cells(0)
     cells = as_table(spark, points, labels, weights)
-    model, answers = fit_and_predict(spark, cells, ForestSettings(max_depth=max_depth))
+    settings = ForestSettings(max_depth=max_depth, task_cells=70)
+    model, answers = fit_and_predict(spark, cells, settings)
     nodes, gains = grown(points, labels, weights, max_depth)
     assert [int(answers[tuple(p)]) for p in points] == subtrees.descend(nodes, points).tolist()
     assert list(model.importances.values()) == pytest.approx(gains / gains.sum())
 
 
-def test_far_outliers_and_a_large_pure_region_do_not_stall_the_trunk(spark, monkeypatch):
-    monkeypatch.setattr(forest, "TASK_CELLS", 30)
+def test_far_outliers_and_a_large_pure_region_do_not_stall_the_trunk(spark):
     xs = np.array([*range(100), 999_999_999, -999_999_999])
     points, labels = np.column_stack([xs, 0 * xs, 0 * xs]), (xs >= 80) + 1 * (xs >= 95)
     cells = as_table(spark, points, labels, np.ones(len(xs), int))
-    _, answers = fit_and_predict(spark, cells, ForestSettings())
+    _, answers = fit_and_predict(spark, cells, ForestSettings(task_cells=30))
     assert [int(answers[tuple(point)]) for point in points] == labels.tolist()
 
 
-def test_noise_at_the_edge_of_a_large_node_does_not_deepen_the_trunk(spark, monkeypatch):
-    monkeypatch.setattr(forest, "TASK_CELLS", 80)
+def test_noise_at_the_edge_of_a_large_node_does_not_deepen_the_trunk(spark):
     xs = np.arange(100)
     points, weights = np.column_stack([xs, 0 * xs, 0 * xs]), 9 ** (5 - xs).clip(0)
     cells = as_table(spark, points, xs.clip(0, 5), weights)
     folder = scratch_folder(spark)
-    Forest.fit(cells, FEATURES, ForestSettings(), folder)
+    Forest.fit(cells, FEATURES, ForestSettings(task_cells=80), folder)
     assert len(json.loads((folder / "forest.json").read_text())["trunk"]) == 3
 
 
-def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark, monkeypatch):
-    monkeypatch.setattr(forest, "TASK_CELLS", 150)
+def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark):
     cells = as_table(spark, *random_cells(1))
 
     def trained(rows, seed):
-        settings = ForestSettings(10, max_depth=4, features_per_split=1, bootstrap=True, seed=seed)
+        settings = ForestSettings(
+            trees=10, max_depth=4, features_per_split=1, bootstrap=True, seed=seed, task_cells=150
+        )
         model, answers = fit_and_predict(spark, rows, settings)
         return model.importances["x"], answers
 
