@@ -22,7 +22,7 @@ def descend(nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
         arrived = features[at] == LEAF
         answers[moving[arrived]] = following[at[arrived]]
         moving, at = moving[~arrived], at[~arrived]
-        at = following[at] + (points[moving, features[at]] > thresholds[at])
+        at = following[at] + (_pick(points, moving, features[at]) > thresholds[at])
     return answers
 
 
@@ -56,7 +56,7 @@ def grow(
         # Each node tries its own random choice of the features that vary in it.
         choices = np.argsort(random.random(varies.shape) - varies)[:, :features_per_split].T
         rows = np.arange(len(node))
-        cuts = np.array([level.best_cuts(points[rows, choice[node]]) for choice in choices])
+        cuts = np.array([level.best_cuts(_pick(points, rows, choice[node])) for choice in choices])
         best, splitting = cuts[:, 0, splits].argmax(axis=0), np.flatnonzero(splits)
         gain, threshold = cuts[best, :, splitting].T
         nodes["feature"][splits], nodes["threshold"][splits] = choices[best, splitting], threshold
@@ -64,7 +64,7 @@ def grow(
         gains += np.bincount(nodes["feature"][splits], np.maximum(gain, 0), len(gains))
 
         rows, node = rows[splits[node]], node[splits[node]]
-        goes_right = points[rows, nodes["feature"][node]] > nodes["threshold"][node]
+        goes_right = _pick(points, rows, nodes["feature"][node]) > nodes["threshold"][node]
         child = 2 * (np.cumsum(splits) - 1)[node] + goes_right
         order = _order_by(node, goes_right.astype(np.int64))
         node, rows = child[order], rows[order]
@@ -75,14 +75,13 @@ class _Level:
     """The rows at one depth, sorted by node. A node's rows of one label form a *run*."""
 
     def __init__(self, node: np.ndarray, labels: np.ndarray, weights: np.ndarray):
-        opens_node = np.diff(node, prepend=-1) != 0
-        opens_run = opens_node | (np.diff(labels, prepend=-1) != 0)
-        self.node, self.run = node, np.cumsum(opens_run) - 1
-        self.starts, self.run_starts = np.flatnonzero(opens_node), np.flatnonzero(opens_run)
-        self.run_node, self.run_label = node[self.run_starts], labels[self.run_starts]
-        self.node_weight = np.bincount(node, weights)
-        self.share = weights / self.node_weight[node]
-        self.run_share = np.bincount(self.run, self.share)
+        opens_run = _opens(node) | _opens(labels)
+        self.starts, self.run = np.flatnonzero(_opens(node)), np.cumsum(opens_run) - 1
+        self.run_node, self.run_label = node[opens_run], labels[opens_run]
+        self.weights = weights
+        run_weight = np.bincount(self.run, weights)
+        self.node_weight = np.bincount(self.run_node, run_weight)
+        self.run_share = run_weight / self.node_weight[self.run_node]
         self.purity = np.bincount(self.run_node, self.run_share**2)
         self.is_mixed = np.bincount(self.run_node) > 1
 
@@ -94,29 +93,44 @@ class _Level:
     def best_cuts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per node: the impurity that the best cut of ``values`` removes, and its threshold.
 
-        Purity is a sum of squared label shares. Each row changes one square as the cut passes
-        it, so running sums score all cuts at a cost that the number of labels doesn't affect.
+        Purity is a sum of squared label shares. Each bar of the histogram changes one square as
+        the cut passes it, so running sums score all cuts, however many labels there are.
         """
-        values = values.astype(np.int64)
-        in_run = _order_by(self.run, values)
-        passed = np.empty(len(values))
-        passed[in_run] = _cumsum_by(self.share[in_run], self.run, self.run_starts)
-
-        order = _order_by(self.node, values)
+        run, values, share = self._histogram(values.astype(np.int64))
+        node = self.run_node[run]
+        order = _order_by(node, values)
         left, left_squares, overlap = (
-            _cumsum_by((self.share * factor)[order], self.node, self.starts)
-            for factor in (1, 2 * passed - self.share, self.run_share[self.run])
+            _cumsum_by((share * factor)[order], node)
+            for factor in (1, 2 * _cumsum_by(share, run) - share, self.run_share[run])
         )
-        right, purity = np.maximum(1 - left, 1e-15), self.purity[self.node]
+        right, purity = np.maximum(1 - left, 1e-15), self.purity[node]
         right_squares = purity - 2 * overlap + left_squares
         gain = left_squares / np.maximum(left, 1e-15) + right_squares / right - purity
 
         values = values[order]
         following = np.roll(values, -1)
-        gain[(following == values) | (np.diff(self.node, append=-1) != 0)] = -np.inf
-        best = _argmax_by(gain + _EVENNESS_BONUS * left * right, self.node)
+        gain[(following == values) | np.roll(_opens(node), -1)] = -np.inf
+        best = _argmax_by(gain + _EVENNESS_BONUS * left * right, node)
         return gain[best] * self.node_weight, (values[best] + following[best]) // 2
 
+    def _histogram(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of run and value, in order, each with its share of its node."""
+        order = _order_by(self.run, values)
+        values = values[order]
+        bars = np.flatnonzero(_opens(self.run) | _opens(values))
+        run, weight = self.run[bars], np.add.reduceat(self.weights[order], bars)
+        return run, values[bars], weight / self.node_weight[self.run_node[run]]
+
+
+def _pick(points: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """``points[rows, features]``, but faster."""
+    return points.take(rows * points.shape[1] + features)
+
+
+def _opens(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
 
 def _order_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The stable order by group and then value; groups are sorted already."""
@@ -129,13 +143,14 @@ def _order_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.sort((keys << row_bits) | np.arange(len(keys))) & ((1 << row_bits) - 1)
 
 
-def _cumsum_by(values: np.ndarray, group: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _cumsum_by(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Running sums that start anew with each group; groups are sorted and count from 0."""
     totals = np.cumsum(values)
-    return totals - (totals[starts] - values[starts])[group]
+    return totals - (totals - values)[_opens(group)][group]
 
 
 def _argmax_by(values: np.ndarray, group: np.ndarray) -> np.ndarray:
     """The position of each group's first greatest value; groups are sorted and count from 0."""
-    greatest = np.maximum.reduceat(values, np.flatnonzero(np.diff(group, prepend=-1)))
+    greatest = np.maximum.reduceat(values, np.flatnonzero(_opens(group)))
     tied = np.flatnonzero(values == greatest[group])
-    return tied[np.diff(group[tied], prepend=-1) != 0]
+    return tied[_opens(group[tied])]

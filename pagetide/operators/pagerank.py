@@ -70,13 +70,17 @@ def rank_pages(
     what its incoming links bring, where a page shares its score evenly among its links to stored
     pages. The score of a page without such links is lost, so the total can fall below 1.
     """
+    return rank_nodes(with_nodes(graph), damping, threshold)
+
+
+def rank_nodes(pages: Snapshot, damping: float, threshold: float) -> PageRank:
+    """:func:`rank_pages` for a graph that ``with_nodes`` has stored already."""
     if not (0 <= damping < 1 and threshold > 0):
         raise ValueError("the scores only settle with 0 <= damping < 1 and a positive threshold")
-    pages = with_nodes(graph)
-    stored = pages.rows.drop("node")
+    spark, stored = pages.rows.sparkSession, pages.rows.drop("node")
     if not pages.count:
         return PageRank(stored, 0, stored.select("page", F.lit(0.0).alias("score")), [])
-    with default_settings(graph.sparkSession, partition_defaults(graph.sparkSession)):
+    with default_settings(spark, partition_defaults(spark)):
         adjacency = _adjacency(pages.rows).persist()
         try:
             # Filling the cache first tells the planner how it is partitioned.

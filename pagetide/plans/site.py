@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pagetide.operators import links, words
 from pagetide.operators.corpus import generate_pages
-from pagetide.operators.pagerank import DAMPING, THRESHOLD, PageRank, rank_pages
+from pagetide.operators.pagerank import DAMPING, THRESHOLD, PageRank, rank_nodes
 from pagetide.operators.pages import SITE_PREFIX, numbered_pages, staged_objects
+from pagetide.runtime.session import run_together
 from pagetide.sources.files import read_html_files, read_numbered_files
 from pagetide.sources.tables import KeyedTable
 
@@ -69,10 +70,14 @@ def analyze_links(
     spark: SparkSession, site: Site, damping: float = DAMPING, threshold: float = THRESHOLD
 ) -> LinkAnalysis:
     """Extract the site's links once, and work out their statistics and PageRank."""
-    graph = links.strict_graph(site.html_objects(spark), site.prefix)
-    pagerank = rank_pages(graph, damping, threshold)
+    pages = links.with_nodes(links.strict_graph(site.html_objects(spark), site.prefix))
+    summary, pagerank = run_together(
+        spark,
+        lambda: links.degree_summary(pages.rows),
+        lambda: rank_nodes(pages, damping, threshold),
+    )
     log.info("ranked %d pages in %d iterations", pagerank.page_count, len(pagerank.iterations))
-    return LinkAnalysis(links.degree_summary(pagerank.graph), pagerank)
+    return LinkAnalysis(summary, pagerank)
 
 
 def most_linked_pages(
