@@ -50,6 +50,7 @@ OPTIONS = {
     "--properties": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--interval": {"help": "keep running, with this trigger interval, such as '1 minute'"},
+    "--remember": {"help": "forget a request id after this long, such as '7 days'"},
 }
 SITE_SOURCES = {
     "--folder": "folder of HTML files",
@@ -190,7 +191,7 @@ OTHER_JOBS: dict[Job, list[str]] = {
     adopt_database: ["--url", "--properties", "--logs"],
     classify: ["--data", "--logs", "--server", "--save"],
     ingest_batch: ["--data", "--logs"],
-    ingest_stream: ["--data", "--logs", "--checkpoint", "--interval"],
+    ingest_stream: ["--data", "--logs", "--checkpoint", "--interval", "--remember"],
     alert_log: ["--data", "--out", "--checkpoint", "--interval"],
     alert_console: ["--data", "--checkpoint", "--interval"],
     report: ["--logs", "--save"],
@@ -246,4 +247,4 @@ def _traffic(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
 
 
 def _checkpoint(args: Namespace) -> Checkpoint:
-    return Checkpoint(args.checkpoint, args.interval)
+    return Checkpoint(args.checkpoint, args.interval, getattr(args, "remember", None))

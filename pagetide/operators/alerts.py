@@ -63,12 +63,12 @@ def with_line(alerts: DataFrame, dash: str, clock: Column | None = None) -> Data
     return alerts.withColumn("line", line)
 
 
-def hourly_counts(messages: DataFrame) -> DataFrame:
+def hourly_counts(messages: DataFrame, remember: str | None = None) -> DataFrame:
     """Valid alerts per UTC hour and country, counting a redelivered message once."""
     alerts = valid_alerts(messages).select("message_id", "published_at", "country")
     hour_start = floor_time(F.col("published_at"), HOUR).alias("hour_start")
     return (
-        drop_repeats(alerts, "message_id")
+        drop_repeats(alerts, "message_id", remember)
         .groupBy(hour_start, "country")
         .agg(F.count("*").alias("alert_count"), F.max("published_at").alias("last_published_at"))
     )

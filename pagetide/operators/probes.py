@@ -47,12 +47,12 @@ def zone_share(probes: DataFrame) -> DataFrame:
     return _attempts_by(probes, label, "zone_label").withColumn("share_percent", share)
 
 
-def minute_availability(probes: DataFrame) -> DataFrame:
+def minute_availability(probes: DataFrame, remember: str | None = None) -> DataFrame:
     """Per run and UTC minute: probes, successes, lost probes and zones. Works on a stream too."""
     attempts, successes = F.count("*"), F.count_if(_succeeded())
     results = probes.select("probe_id", "run_id", "started_at", "http_status", "server_zone")
     return (
-        drop_repeats(results, "probe_id")
+        drop_repeats(results, "probe_id", remember)
         .groupBy("run_id", floor_time(F.col("started_at"), MINUTE).alias("minute_start"))
         .agg(
             attempts.alias("attempts"),

@@ -5,12 +5,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """One row for each value of ``key``, in a table or a stream whose copies are equal.
+def drop_repeats(rows: DataFrame, key: str, remember: str | None = None) -> DataFrame:
+    """One row for each value of the numeric ``key``, in a table or stream whose copies are equal.
 
-    A stream remembers every key, since a copy may come at any time.
+    A stream remembers every key, since a copy may come at any time. To bound its state, give a
+    time to ``remember`` a key for, such as '7 days'. That counts from a row's arrival, so a late
+    row is still never dropped, but a copy that comes after that time may pass as new.
     """
     if not rows.isStreaming:
         return rows.distinct()
@@ -22,4 +25,8 @@ def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
 
     # On a stream, Spark drops nothing ahead of the shuffle, so a flood of copies of one row would
     # all go to one task. Each task therefore thins out its own rows first.
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    if remember is None:
+        return thinned.dropDuplicates([key])
+    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
+    return timed.dropDuplicatesWithinWatermark([key]).drop("_seen")

@@ -59,7 +59,8 @@ def watch_availability(
     probes: DataFrame, minutes: KeyedTable, checkpoint: Checkpoint
 ) -> StreamingQuery:
     """Keep each run's availability per minute current, counting every probe once."""
-    return write_batches(minute_availability(probes), minutes.upsert, checkpoint, "update")
+    changes = minute_availability(probes, checkpoint.remember)
+    return write_batches(changes, minutes.upsert, checkpoint, "update")
 
 
 class LinkCounts:

@@ -31,7 +31,7 @@ def ingest_requests(
     Requests are matched against ``objects`` as it was read when the stream started. Only repeats
     within the stream are dropped, so don't give it input that a batch job has ingested.
     """
-    fresh = drop_repeats(parse(raw, server), "request_id")
+    fresh = drop_repeats(parse(raw, server), "request_id", checkpoint.remember)
     return write_batches(fresh, Ingester(store, objects, server).ingest_fresh, checkpoint)
 
 
@@ -85,7 +85,7 @@ def estimate_countries(
     """Predict the country of each arriving request that has an address but names no country."""
     unplaced = parse(raw).where("country = '' AND client_ip != ''")
     return write_batches(
-        drop_repeats(unplaced.select("request_id", "client_ip"), "request_id"),
+        drop_repeats(unplaced.select("request_id", "client_ip"), "request_id", checkpoint.remember),
         lambda batch, tag: estimates.append(model.predict(batch), tag),
         checkpoint,
     )

@@ -28,10 +28,13 @@ class Checkpoint:
         path: a shared folder. A stream that is started on it again carries on where it stopped.
         interval: how often to look for new input, such as '1 minute'. Without one, the stream
             works off what has arrived and ends.
+        remember: how long a stream that drops repeats keeps an id, such as '7 days'; by default
+            for ever. Whether there is such a limit cannot change once the stream has run.
     """
 
     path: str
     interval: str | None = None
+    remember: str | None = None
 
     def __truediv__(self, name: str) -> "Checkpoint":
         return replace(self, path=f"{self.path}/{name}")

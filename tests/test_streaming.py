@@ -190,6 +190,17 @@ def test_hourly_counts_restart(spark, deliver, out, awkward_dir):
     assert_rows(table.read(), hourly_counts(awkward_dir))
 
 
+@pytest.mark.parametrize(("remember", "counted"), [("1 day", 2), ("1 millisecond", 3)])
+def test_a_short_memory_forgets_ids_but_drops_no_late_row(spark, out, tmp_path, remember, counted):
+    schema, table = TABLES["alert_messages"], alerts.hourly_counts_table(spark, out)
+    first, years_late = (1, awkward.at(0), b"{}"), (2, awkward.at(-1e8), b"{}")
+    for number, message in enumerate([first, years_late, first]):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", [message], schema)
+        queue = stream_folder(spark, str(tmp_path / "inbox"), schema)
+        finish(alerts.count_alerts_hourly(queue, table, Checkpoint(f"{out}-at", remember=remember)))
+    assert sum(row[2] for row in rows_of(table.read())) == counted
+
+
 def test_traffic_counts_restart(spark, deliver, out, awkward_dir):
     table = counts.traffic_table(spark, out)
     deliver("request_log", lambda log, at: counts.count_traffic(log, table, at))
