@@ -11,21 +11,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Tuning only: results are the same in a session with any time zone or join settings.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Observed metrics arrive as events, so a burst of task events must not push them out.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to the cluster's own settings.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
     # A row can be a whole page, and Spark's usual 4,096 of those at a time can exhaust a task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -33,9 +35,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("pagetide").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("pagetide")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in partition_defaults(spark).items():
+    for name, value in (SQL_DEFAULTS | partition_defaults(spark)).items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
 

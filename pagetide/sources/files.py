@@ -118,7 +118,7 @@ def _read_files(names: DataFrame, count: int, root: str, skip_failures: bool = F
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``root``, and the path there, ending in '/'."""
     if "://" in root and not root.startswith("file:"):
-        files, path = fs.FileSystem.from_uri(root)
+        files, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     else:
         files, path = fs.LocalFileSystem(), os.path.normpath(root.removeprefix("file:"))
     return files, path.rstrip("/") + "/"
