@@ -66,7 +66,7 @@ parsed AS (
            string_split(trim(url_path, '/'), '/')[-1] AS file_name,
            list_contains({BANNED_NAMES}, country)::INT AS is_banned,
            url_path AS requested_file,
-           to_timestamp(0) + to_milliseconds(epoch_us(received_at) // 1000) AS created_at,
+           date_trunc('millisecond', received_at) AS created_at,
            (received_at AT TIME ZONE 'UTC')::DATE AS log_date,
            coalesce(string_split(zone_path, '/')[-1], 'unknown') AS server_zone,
            coalesce(backends.pod_name, 'unknown') AS pod_name

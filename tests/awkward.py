@@ -137,6 +137,7 @@ RAW_REQUESTS = [
     request(209, gender="🙂" * 20, age="a" * 50, income=" ", time="t" * 20, client_IP="10.0.0.1"),
     request(210, gender="🙂" * 21, country="c" * 101, client_IP="10.8.8.8"),
     request(211, country="Iraq", client_IP="1" * 46),
+    request(216, "/404.html", country="Sudan", second=-1_800_000_000.0004),
     _with_headers(request(212), None),
     _with_headers(request(213), [None, (None, "Iran"), ("X-COUNTRY", "Libya")]),
     _with_headers(request(214), [("x-country", None), ("X-country", "Iran")]),
