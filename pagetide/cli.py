@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 import sys
+import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -25,6 +26,8 @@ from pagetide.sources.stores import LogStore, object_store
 from pagetide.streaming import alerts, requests
 from pagetide.streaming.runner import Checkpoint, finish
 
+log = logging.getLogger(__name__)
+
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
 SHOWN_ROWS = 50
@@ -208,11 +211,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(message)s")
     logging.getLogger("pagetide").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
+    started = time.monotonic()
     result = args.job(spark, args)
     if getattr(args, "save", None):
         result.write.parquet(args.save)
     elif result is not None:
         result.show(SHOWN_ROWS, truncate=False)
+    log.info("finished in %.1f s", time.monotonic() - started)
 
 
 def build_parser() -> argparse.ArgumentParser:
