@@ -1,12 +1,13 @@
 """Joining a large table to a lookup when a few keys may hold most of its rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.runtime.scratch import Snapshot
-from pagetide.runtime.sizes import broadcast_limit, estimated_bytes, measured_bytes
+from pagetide.runtime.sizes import broadcast_limit, estimated_bytes, fits_in, shuffle_partitions
 
 # The share of the rows that is counted to find hot keys. The join itself reads every row.
 SAMPLED_SHARE = 0.01
@@ -18,64 +19,116 @@ MIN_HOT_COUNT = 20
 PARTS_PER_PARTITION = 32
 
 
+class KeyCounts(Snapshot):
+    """A stored table with one row per key, whose ``count`` column says how often the key occurs."""
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows, total=F.sum("count"), largest=F.max("count"))
+
+    def hot_keys(self, *keys: str) -> "HotKeys":
+        """The hot ones among the keys, known without another job."""
+        counts = self.rows.select(F.xxhash64(*keys).alias("_key"), "count")
+        return HotKeys.among(counts, **self.metrics)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hash of each hot key and the number of parts to split it into; None if there is none.
+
+    At most ``1 / HOT_SHARE`` keys per shuffle partition can be hot, whatever the size of the data.
+    """
+
+    parts: DataFrame | None
+
+    @classmethod
+    def among(cls, counts: DataFrame, total: int | None, largest: int | None) -> "HotKeys":
+        average = (total or 0) / shuffle_partitions(counts.sparkSession)
+        hot_count = max(average * HOT_SHARE, MIN_HOT_COUNT)
+        if (largest or 0) <= hot_count:
+            return cls(None)
+        parts = F.ceil(F.col("count") / hot_count * HOT_SHARE * PARTS_PER_PARTITION)
+        return cls(counts.where(F.col("count") > hot_count).select("_key", parts.alias("_parts")))
+
+    @classmethod
+    def sampled(cls, facts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        sample = facts.select(F.xxhash64(*keys).alias("_key")).sample(SAMPLED_SHARE, seed=0)
+        count = F.col("count")
+        # The rollup adds the total, as a row without a key.
+        frequent = Snapshot(
+            sample.rollup("_key").count().where(count > MIN_HOT_COUNT),
+            total=F.max(count),
+            largest=F.max(F.when(F.col("_key").isNotNull(), count)),
+        )
+        hot = cls.among(frequent.rows, **frequent.metrics)
+        if hot.parts is None:
+            frequent.discard()
+        return hot
+
+    def salted(self, rows: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+        """The rows with the ``_salt`` of the part that the number ``spread`` sends them to."""
+        salt = F.pmod(spread, "_parts")
+        return self._with_parts(rows, keys).withColumn("_salt", salt).drop("_parts")
+
+    def copied(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows, once with each ``_salt`` of their key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        return self._with_parts(rows, keys).withColumn("_salt", salts).drop("_parts")
+
+    def _with_parts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if self.parts is None:
+            return rows.withColumn("_parts", F.lit(1))
+        hashed = rows.withColumn("_key", F.xxhash64(*keys))
+        joined = hashed.join(F.broadcast(self.parts), "_key", "left").drop("_key")
+        return joined.withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+
+
+NO_HOT_KEYS = HotKeys(None)
+
+
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame | Snapshot,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    hot: HotKeys | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that stays balanced under hot keys in ``facts``.
 
-    The lookup is broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``,
-    by the optimizer's estimate or else by measurement. A larger one goes through
-    :func:`salted_join`. Either side may be read twice, so both should be cheap scans.
+    The lookup is broadcast if it is within ``broadcast_bytes``, by default the session's
+    ``spark.sql.autoBroadcastJoinThreshold``. A snapshot knows its size; for a DataFrame the
+    optimizer's estimate counts, or else a measurement. A larger lookup goes through
+    :func:`salted_join`. Given a snapshot and ``hot``, the join starts no job of its own; otherwise
+    either side may be read twice, so both should be cheap scans.
     """
     keys = [on] if isinstance(on, str) else list(on)
     limit = broadcast_limit(facts.sparkSession)
-    if estimated_bytes(lookup) <= limit:
+    if broadcast_bytes is not None and limit >= 0:
+        limit = broadcast_bytes
+    if isinstance(lookup, Snapshot):
+        lookup, is_small = lookup.rows, lookup.bytes <= limit
+    elif broadcast_bytes is None and estimated_bytes(lookup) <= limit:
         return facts.join(lookup, keys, how)
-    if limit > 0 and measured_bytes(lookup) <= limit:
+    else:
+        is_small = fits_in(lookup, limit)
+    if is_small:
         return facts.join(F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, hot)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: HotKeys | None = None
+) -> DataFrame:
     """A shuffle join that splits each hot key in proportion to its rows.
 
     Only the lookup rows of hot keys are copied, once for each part of the key.
     """
-    hot = _hot_keys(facts, keys)
-    if hot is None:
+    hot = hot or HotKeys.sampled(facts, keys)
+    if hot.parts is None:
         return facts.join(lookup, keys, how)
-
-    def with_parts(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(hot), "_key", "left").drop("_key")
-
     # One more column tells most rows of a key apart, and the input partition does so even for
     # equal rows. Unlike a random number, both are the same when a task is retried.
     other = [name for name in facts.columns if name not in keys][:1]
-    parts = F.coalesce("_parts", F.lit(1))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *other), parts)
-    salted = with_parts(facts).withColumn("_salt", salt)
-    copied = with_parts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hash of each hot key, and the number of parts to split it into; None if there is none.
-
-    At most ``1 / HOT_SHARE`` keys per shuffle partition can be hot, whatever the size of the data.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = facts.select(F.xxhash64(*keys).alias("_key")).sample(SAMPLED_SHARE, seed=0)
-    count = F.col("count")
-    # The rollup adds the total, as a row without a key.
-    frequent = Snapshot(
-        sample.rollup("_key").count().where(count > MIN_HOT_COUNT),
-        total=F.max(count),
-        largest=F.max(F.when(F.col("_key").isNotNull(), count)),
-    )
-    hot_count = max((frequent.metrics["total"] or 0) / partitions * HOT_SHARE, MIN_HOT_COUNT)
-    if (frequent.metrics["largest"] or 0) <= hot_count:
-        frequent.discard()
-        return None
-    parts = F.ceil(count / hot_count * HOT_SHARE * PARTS_PER_PARTITION)
-    return frequent.rows.where(count > hot_count).select("_key", parts.alias("_parts"))
+    salted = hot.salted(facts, keys, F.hash(F.spark_partition_id(), *other))
+    return salted.join(hot.copied(lookup, keys), [*keys, "_salt"], how).drop("_salt")

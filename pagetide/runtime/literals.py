@@ -1,9 +1,11 @@
-"""DataFrames of a few known rows."""
+"""DataFrames of a few known rows, and columns of one known value."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,3 +14,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     """The rows as a local relation, whose size the optimizer knows and which needs no worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_value(value: dict | list, kind: str) -> Column:
+    """A nested value as one constant, where ``F.lit`` would build an expression for each part."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
+import copy
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.runtime.folders import Folder, TemporaryFolder
 from pagetide.runtime.session import is_local
+from pagetide.runtime.sizes import total_bytes
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -39,21 +41,29 @@ def scratch_scope() -> Iterator[None]:
 class Snapshot:
     """A DataFrame computed once and written to scratch space, which cuts its lineage.
 
-    ``rows`` reads it back. ``count`` and the aggregates in ``metrics`` are gathered while it is
-    written, at no extra pass. Unlike ``DataFrame.checkpoint``, Parquet lets readers prune columns
-    and gives the optimizer a true size. As a context manager, it is discarded on exit.
+    ``rows`` reads it back. ``count``, the size in memory in ``bytes`` and the aggregates in
+    ``metrics`` are gathered while it is written, at no extra pass. Unlike ``DataFrame.checkpoint``,
+    Parquet lets readers prune columns and gives the optimizer a true size. As a context manager,
+    it is discarded on exit.
     """
 
     def __init__(self, rows: DataFrame, **metrics: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark)
         observation = Observation()
-        aggregates = [column.alias(name) for name, column in metrics.items()]
-        observed = rows.observe(observation, F.count("*").alias("count"), *aggregates)
+        metrics |= {"count": F.count("*"), "bytes": total_bytes(rows.schema)}
+        observed = rows.observe(observation, *(metrics[name].alias(name) for name in metrics))
         observed.write.mode("append").parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
         self.metrics = observation.get
         self.count: int = self.metrics.pop("count")
+        self.bytes: int = self.metrics.pop("bytes")
+
+    def select(self, *columns: Column | str) -> "Snapshot":
+        """The same stored rows with fewer or renamed columns, so ``bytes`` is an upper bound."""
+        view = copy.copy(self)
+        view.rows = self.rows.select(*columns)
+        return view
 
     def discard(self) -> None:
         """Free the space now. ``rows`` cannot be read afterwards."""

@@ -1,8 +1,11 @@
-"""How large a DataFrame is, for the steps that choose their method by size."""
+"""How large a DataFrame is, for the steps that choose their plan by size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+ROW_BYTES = 8
+FIELD_BYTES = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -10,15 +13,52 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which costs nothing. For a scan it is the size of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of a table of scalar columns, found by reading it."""
-    size = F.lit(8 + 16 * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+def total_bytes(schema: StructType) -> Column:
+    """An aggregate for the size in memory of rows with this schema."""
+    fields = (
+        _value_bytes(F.col(f"`{field.name.replace('`', '``')}`"), field.dataType)
+        for field in schema
+    )
+    return F.coalesce(F.sum(sum(fields, F.lit(ROW_BYTES).cast("long"))), F.lit(0))
+
+
+def fits_in(rows: DataFrame, limit: int) -> bool:
+    """Whether the rows take at most ``limit`` bytes in memory, found by reading them.
+
+    Reading stops as soon as there are too many rows for that, so a huge table costs little.
+    """
+    most_rows = min(limit // (ROW_BYTES + FIELD_BYTES * len(rows.columns)), 1 << 30)
+    if limit < 0 or rows.select(F.lit(0)).offset(most_rows).take(1):
+        return False
+    return rows.agg(total_bytes(rows.schema)).first()[0] <= limit
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """The size of one value, with that of everything nested in it."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[part.name], part.dataType) for part in kind), F.lit(0))
+    elif isinstance(kind, MapType):
+        content = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content += _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    elif not isinstance(kind, ArrayType):
+        return F.lit(FIELD_BYTES)
+    elif isinstance(kind.elementType, StringType | BinaryType | StructType | MapType | ArrayType):
+        content = F.aggregate(
+            value,
+            F.lit(0).cast("long"),
+            lambda total, element: total + _value_bytes(element, kind.elementType),
+        )
+    else:
+        content = F.array_size(value).cast("long") * 8
+    return F.coalesce(content, F.lit(0)) + FIELD_BYTES
