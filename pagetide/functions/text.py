@@ -46,10 +46,17 @@ def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """The lower-case characters that decompose into a base and marks, and their bases."""
+    """The lower-case characters that decompose into a base and nothing but marks, and their bases.
+
+    A Hangul syllable decomposes too, but into letters, so it stays whole.
+    """
     bases = {}
-    for character in filter(unicodedata.decomposition, map(chr, range(0x80, 0x10000))):
-        base, *marks = unicodedata.normalize("NFD", character)
-        if marks and character == character.lower():
+    for character in map(chr, range(0x80, 0x10000)):
+        base, *rest = unicodedata.normalize("NFD", character)
+        if rest and character == character.lower() and all(map(_is_mark, rest)):
             bases[character] = base
     return "".join(bases), "".join(bases.values())
+
+
+def _is_mark(character: str) -> bool:
+    return unicodedata.category(character).startswith("M")

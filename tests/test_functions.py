@@ -98,6 +98,11 @@ def test_folding_drops_case_and_accents_only(spark, names):
     assert evaluate(spark, text.fold, names) == [folded(name) for name in names]
 
 
+def test_folding_merges_spellings_but_not_different_words(spark):
+    folded = evaluate(spark, text.fold, ["Iran", "iran", "Irán", "미국", "몽골"])
+    assert folded == ["iran", "iran", "iran", "미국", "몽골"]
+
+
 @few_examples
 @given(values=texts_of("\\", "x", "0a", "5c", "\\x0d", "\n", "\r", "é"))
 def test_escaped_text_is_one_line_and_comes_back_whole(spark, values):
