@@ -20,15 +20,21 @@ def component_roots(edges: DataFrame) -> Snapshot:
         with pairs as uncontracted:
             merges.append(KeyCounts(_merge_targets(uncontracted.rows, seed=len(merges) // 2)))
             pairs = Snapshot(_contract(uncontracted.rows, merges[-1]))
-    with pairs:
-        roots = merges.pop() if merges else Snapshot(_merge_targets(pairs.rows, seed=0))
+    merges = merges or [Snapshot(_merge_targets(pairs.rows, seed=0))]
+    pairs.discard()
+    if len(merges) == 1:
+        return merges[0].select("node", "root")
 
-    for merge in reversed(merges):
-        with merge, roots as later:
-            onward = later.select(F.col("node").alias("root"), F.col("root").alias("onward"))
-            joined = join_lookup(merge.rows, onward, "root")
-            roots = Snapshot(joined.select("node", F.coalesce("onward", "root").alias("root")))
-    return roots.select("node", "root")
+    # The later passes are the smaller ones, so they are joined first. Spark splits a skewed root.
+    roots = merges[-1].rows
+    for merge in reversed(merges[:-1]):
+        onward = roots.select(F.col("node").alias("root"), F.col("root").alias("onward"))
+        joined = merge.rows.join(onward, "root", "left")
+        roots = joined.select("node", F.coalesce("onward", "root").alias("root"))
+    stored = Snapshot(roots)
+    for merge in merges:
+        merge.discard()
+    return stored
 
 
 def smallest_reachable(edges: DataFrame) -> Snapshot:

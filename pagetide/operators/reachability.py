@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import join_lookup
+from pagetide.operators.components import component_roots
+from pagetide.operators.joins import HotKeys, KeyCounts, join_lookup
 from pagetide.operators.links import node_edges, with_nodes
 from pagetide.runtime.scratch import Snapshot
 
@@ -13,8 +14,8 @@ HOME_PAGE = "0.html"
 
 # The table of hops may grow to the size of the graph, or to this many rows if that is more.
 MIN_HOP_BUDGET = 1_000_000
-# Hops are lengthened only when the search has gone this deep, as most sites are shallow.
-PLAIN_DEPTH = 4
+# The hops are left as they are for this many passes, which is all that most sites need.
+PLAIN_PASSES = 12
 
 
 def clicks_to(graph: DataFrame, home: str = HOME_PAGE) -> DataFrame:
@@ -26,9 +27,10 @@ def clicks_to(graph: DataFrame, home: str = HOME_PAGE) -> DataFrame:
     links = pages.rows.select("page", F.explode("links").alias("target"))
     start = pages.rows.where(F.col("page") == home).select("page", F.lit(0).alias("clicks"))
     hops = links.where(F.col("page") != home)
-    distances = _distances(start, hops, max(pages.metrics["links"] or 0, MIN_HOP_BUDGET))
+    hubs = HotKeys.sampled(hops, ["target"])
+    distances = _distances(start, hops, hubs, max(pages.metrics["links"] or 0, MIN_HOP_BUDGET))
     best = (
-        join_lookup(hops, distances.withColumnRenamed("page", "target"), "target", "inner")
+        join_lookup(hops, _as_targets(distances), "target", "inner", hot=hubs)
         .groupBy("page")
         .agg(F.min(F.struct("clicks", "target")).alias("next"))
     )
@@ -42,29 +44,16 @@ def clicks_to(graph: DataFrame, home: str = HOME_PAGE) -> DataFrame:
 def components(graph: DataFrame) -> DataFrame:
     """Per page: the smallest page name in its ``component``, and the ``component_size``.
 
-    Direction is ignored. Each pass merges every node into whichever of itself and its neighbours
-    has the smallest hash, which removes a constant share of the nodes even on long chains
-    (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
+    Direction is ignored.
     """
     pages = with_nodes(_simplified(graph)).rows
-    pairs = Snapshot(node_edges(pages))
-    merges = []
-    while pairs.count:
-        with pairs as uncontracted:
-            merges.append(Snapshot(_merge_targets(uncontracted.rows)))
-            pairs = Snapshot(_contract(uncontracted.rows, merges[-1].rows))
-
-    # A component is known by the pass in which it became one node, and by that node.
-    labels = None
-    for level, merge in reversed(list(enumerate(merges, start=1))):
-        with merge:
-            labels = Snapshot(_inherit(merge.rows, "merged", labels, level).drop("merged")).rows
-    members = Snapshot(_inherit(pages.select("page", "node"), "node", labels, 0)).rows
-    names = members.groupBy("level", "root").agg(
-        F.min("page").alias("component"), F.count("*").alias("component_size")
-    )
-    named = join_lookup(members, names, ["level", "root"], "inner")
-    return named.select("page", "component", "component_size")
+    with component_roots(node_edges(pages)) as roots:
+        rooted = pages.join(roots.rows, "node", "left")
+        members = Snapshot(rooted.select("page", F.coalesce("root", "node").alias("root"))).rows
+    summary = F.min("page").alias("component"), F.count("*").alias("count")
+    names = KeyCounts(members.groupBy("root").agg(*summary))
+    named = join_lookup(members, names, "root", "inner", hot=names.hot_keys("root"))
+    return named.select("page", "component", F.col("count").alias("component_size"))
 
 
 def _simplified(graph: DataFrame) -> DataFrame:
@@ -72,35 +61,42 @@ def _simplified(graph: DataFrame) -> DataFrame:
     return graph.withColumn("links", F.array_except("links", F.array("page")))
 
 
-def _distances(start: DataFrame, hops: DataFrame, budget: int) -> DataFrame:
+def _distances(start: DataFrame, hops: DataFrame, hubs: HotKeys, budget: int) -> DataFrame:
     """Search backwards from ``start``, breadth first, giving ``page`` and ``clicks``.
 
-    ``hops`` holds the walks of exactly ``stride`` links from pages not yet reached, so a pass
-    settles ``stride`` levels at once. The stride doubles whenever the longer walks fit the
-    budget, which takes a chain of n pages in log n passes.
+    ``hops`` holds walks of exactly ``stride`` links, so a pass settles ``stride`` levels at once.
+    Only a long search rewrites them: it drops those from pages already reached, and doubles the
+    stride if the longer walks fit the budget, which takes a chain of n pages in log n passes.
     """
-    levels, frontier = [start], start
-    stride, depth, stored_hops = 1, 0, None
+    levels, frontier, stride = [start], start, 1
+    stored_hops, rewritten_at, patience = None, len(levels), PLAIN_PASSES
     while True:
-        found = Snapshot(
-            join_lookup(hops, frontier.withColumnRenamed("page", "target"), "target", "inner")
-            .groupBy("page")
-            .agg((F.min("clicks") + stride).alias("clicks"))
-        )
+        arrivals = join_lookup(hops, _as_targets(frontier), "target", "inner", hot=hubs)
+        nearest = arrivals.groupBy("page").agg((F.min("clicks") + stride).alias("clicks"))
+        found = Snapshot(_not_in(nearest, levels[rewritten_at:]))
         if not found.count:
             return reduce(DataFrame.unionByName, levels)
         levels.append(found.rows)
-        depth += stride
-        remaining = hops.join(found.rows, "page", "left_anti")
-        if depth >= PLAIN_DEPTH and _chained_count(remaining, hops) <= budget:
-            remaining = _chain(remaining, hops)
-            frontier, stride = frontier.unionByName(found.rows), 2 * stride
-        else:
-            frontier = found.rows
+        behind, frontier = frontier, found.rows
+        if len(levels) - rewritten_at < patience:
+            continue
+
+        remaining, patience = _not_in(hops, levels[rewritten_at:]), PLAIN_PASSES
+        if _chained_count(remaining, hops) <= budget:
+            remaining, patience = _chain(remaining, hops), 1
+            frontier, stride = behind.unionByName(frontier), 2 * stride
         outdated, stored_hops = stored_hops, Snapshot(remaining)
         if outdated:
             outdated.discard()
-        hops = stored_hops.rows
+        hops, rewritten_at = stored_hops.rows, len(levels)
+
+
+def _as_targets(pages: DataFrame) -> DataFrame:
+    return pages.withColumnRenamed("page", "target")
+
+
+def _not_in(rows: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    return rows.join(reduce(DataFrame.union, levels), "page", "left_anti") if levels else rows
 
 
 def _chained_count(first: DataFrame, second: DataFrame) -> float:
@@ -117,28 +113,3 @@ def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
     leaving = second.withColumnRenamed("page", "via")
     walks = join_lookup(arriving, leaving, "via", "inner").select("page", "target")
     return walks.where("page != target").distinct()
-
-
-def _merge_targets(pairs: DataFrame) -> DataFrame:
-    """Each node's new number. Hashing a 64-bit number is one-to-one, so none can collide."""
-    smaller = F.least(F.xxhash64("node"), F.xxhash64("other")).alias("merged")
-    ends = pairs.select(smaller, F.explode(F.array("node", "other")).alias("node"))
-    return ends.groupBy("node").agg(F.min("merged").alias("merged"))
-
-
-def _contract(pairs: DataFrame, merges: DataFrame) -> DataFrame:
-    """The distinct pairs that are left between merged nodes."""
-    for end in ("node", "other"):
-        pairs = join_lookup(pairs, merges.toDF(end, f"merged_{end}"), end, "inner")
-    ends = ("merged_node", "merged_other")
-    ordered = pairs.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
-    return ordered.where("node != other").distinct()
-
-
-def _inherit(rows: DataFrame, node: str, labels: DataFrame | None, level: int) -> DataFrame:
-    """Give rows the label of their node. A node that has none is a whole component."""
-    own = {"level": F.lit(level), "root": F.col(node)}
-    if labels is None:
-        return rows.withColumns(own)
-    labelled = join_lookup(rows, labels.withColumnRenamed("node", node), node)
-    return labelled.withColumns({name: F.coalesce(name, value) for name, value in own.items()})

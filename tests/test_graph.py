@@ -23,10 +23,10 @@ SMALL_GRAPHS = {
     "star": ("a>b b>a c>a d>a", 0.005),
     "unlinked page": ("a>b b>a c>a", 0.005),
     "shortcut": ("a>bc b>c c>a", 0.005),
-    "mutual links": ("a>bc b>a c>ab", 0.005),
+    "two-way street": ("a>b b>ac c>bd d>c", 0.005),
     "dead end": ("a>bc b>a c>", 1e-10),
-    "four pages": ("a>bcd b>ac c>d d>ab", 1e-10),
-    "ten pages": ("a>bf b>cd c>ae d>eh e>f f>gj g>ha h>i i>jd j>ab", 1e-10),
+    "figure of eight": ("a>bd b>c c>aa d>e e>ae", 1e-6),
+    "menu tree": ("a>bc b>ade c>afg d>ab e>a f>ac g>ag", 1e-6),
 }
 
 
@@ -82,10 +82,11 @@ def test_a_hub_leads_and_unlinked_pages_get_the_floor(solved):
 
 def test_a_page_gains_by_the_scores_that_link_to_it(solved):
     assert sorted(solved["shortcut"], key=solved["shortcut"].get) == ["b", "a", "c"]
-    assert min(solved["mutual links"].values()) > 0
+    street = solved["two-way street"]
+    assert street["b"] > street["a"] == pytest.approx(street["d"])
 
 
-@pytest.mark.parametrize("name", ["four pages", "ten pages"])
+@pytest.mark.parametrize("name", ["figure of eight", "menu tree"])
 def test_scores_sum_to_one_if_every_page_has_a_link(solved, name):
     assert sum(solved[name].values()) == pytest.approx(1)
 
@@ -130,6 +131,13 @@ def test_pagerank_and_its_trace(results, graph):
     assert_rows(results["pagerank_trace"], trace)
 
 
+@pytest.mark.queries("top_pagerank")
+def test_the_five_best_pages(results, graph):
+    scores, _ = brute_force.pagerank(graph)
+    best = sorted(scores.items(), key=lambda item: (-round(item[1], 12), item[0]))[:5]
+    assert_rows(results["top_pagerank"], [(*item, n) for n, item in enumerate(best, start=1)])
+
+
 @pytest.mark.queries("link_graph_report")
 def test_link_graph_report(results, graph):
     scores, _ = brute_force.pagerank(graph)
@@ -196,6 +204,7 @@ def test_long_chains_are_followed_to_their_end(spark):
 def test_a_graph_with_a_hub_without_broadcasts(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr("pagetide.operators.joins.SAMPLED_SHARE", 1.0)
     monkeypatch.setattr("pagetide.operators.reachability.MIN_HOP_BUDGET", 0)
+    monkeypatch.setattr("pagetide.operators.reachability.PLAIN_PASSES", 2)
     draw = random.Random(3)
     graph = numbered({n: [draw.choice([1, draw.randrange(150), n // 2])] for n in range(120)})
     graph["1.html"].append("0.html")
