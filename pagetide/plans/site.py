@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +26,14 @@ class Site:
         folder: a folder of HTML files; its subfolders don't count.
         bucket: the root of a file tree or object store that holds the site under ``prefix``.
         table: a table of store objects that holds the site under ``prefix``.
+        skipped: counts the numbered files that were passed over because they would not open.
     """
 
     folder: str | None = None
     bucket: str | None = None
     table: DataFrame | None = None
     prefix: str = SITE_PREFIX
+    skipped: Accumulator | None = None
 
     def __post_init__(self):
         if sum(source is not None for source in (self.folder, self.bucket, self.table)) != 1:
@@ -49,7 +52,8 @@ class Site:
         """Objects that include the site's readable pages ``N.html`` for N below ``num_files``."""
         if self.table is not None:
             return self.table
-        return read_numbered_files(spark, self.folder or self.bucket, self.prefix, num_files)
+        root = self.folder or self.bucket
+        return read_numbered_files(spark, root, self.prefix, num_files, self.skipped)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,33 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
+    def qualified_path(self) -> str:
+        """The path with the scheme and authority that make it the same place on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
+    def names(self, pattern: str, start: str = "") -> list[str]:
+        """In order, the names from ``start`` on of the entries that match a glob pattern."""
+        entries, names = self._matches(pattern), []
+        for at in reversed(range(len(entries))):
+            if (name := entries[at].getPath().getName()) < start:
+                break
+            names.append(name)
+        return names[::-1]
+
+    def paths(self, pattern: str) -> list[str]:
+        """The paths of the entries that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._matches(pattern)]
+
+    def files(self, recursive: bool) -> Iterator[str]:
+        """The files' paths inside this folder. Hadoop fetches them a page at a time."""
+        inside = self.qualified_path().rstrip("/") + "/"
+        entries = self._files.listFiles(self._location, recursive)
+        while entries.hasNext():
+            yield entries.next().getPath().toString().removeprefix(inside)
+
     def count(self, pattern: str) -> int:
         """The number of entries whose names match a glob pattern."""
         return len(self._matches(pattern))

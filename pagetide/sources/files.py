@@ -1,31 +1,40 @@
 """A site as whole files in a folder tree or an object store.
 
 Spark's file sources pass over empty files and names that start with '_' or '.', and they hold the
-whole listing on one machine. An empty page is still a page, so here the tasks list, read and write
-the files, through Arrow's file systems (local, HDFS, S3 and GCS).
+whole listing on one machine. An empty page is still a page, so here the tasks read and write the
+files through Arrow's file systems (local, HDFS, S3 and GCS), and a listing streams into scratch
+space a page at a time. Paths mean what they mean to Hadoop; a ``file:`` path on a cluster must be
+mounted on every machine.
 """
 
+import logging
 import os
 import sys
+import time
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.pages import PAGE_SUFFIX, as_folder, is_numbered, site_files
-from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.scratch import Snapshot, scratch_folder
+
+log = logging.getLogger(__name__)
 
 # The task functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILES_PER_TASK = 5_000
 FOLDERS_PER_TASK = 64
-_BATCH_NAMES = 10_000
+PAGE_NAMES = 100_000
+# The seconds to wait before each further try at a file, when the store has a passing fault.
+RETRY_PAUSES = (0.2, 1, 5)
 _BATCH_BYTES = 16 << 20
 
 _CONTENTS = pa.schema(
@@ -34,32 +43,47 @@ _CONTENTS = pa.schema(
 
 
 def read_html_files(
-    spark: SparkSession, root: str, prefix: str = "", *, recursive: bool = False
+    spark: SparkSession,
+    root: str,
+    prefix: str = "",
+    *,
+    recursive: bool = False,
+    with_times: bool = False,
 ) -> DataFrame:
-    """The ``*.html`` files in ``<root>/<prefix>`` as store objects. A failed read fails the job."""
+    """The ``*.html`` files in ``<root>/<prefix>`` as store objects. A failed read fails the job.
+
+    So does a missing root, but a prefix with nothing under it is merely empty. ``updated_at``
+    costs a call for each file, and is null unless ``with_times`` is set.
+    """
     names, count = _list_files(spark, root, prefix, recursive)
-    return _read_files(names.where(F.col("object_name").endswith(PAGE_SUFFIX)), count, root)
+    pages = names.where(F.col("object_name").endswith(PAGE_SUFFIX))
+    return _read_files(pages, count, root, with_times=with_times)
 
 
 def read_numbered_files(
-    spark: SparkSession, root: str, prefix: str = "", num_files: int | None = None
+    spark: SparkSession,
+    root: str,
+    prefix: str = "",
+    num_files: int | None = None,
+    skipped: Accumulator | None = None,
 ) -> DataFrame:
-    """The files ``<root>/<prefix>/N.html``, less any that won't open.
+    """The files ``<root>/<prefix>/N.html``, for all N or those below ``num_files``.
 
-    With ``num_files``, each N below it is tried, and the folder need not be listed.
+    The number of absent pages is logged. A listed file that is gone or forbidden is passed over and
+    added to ``skipped`` when the rows are read. Any other fault that lasts fails the job.
     """
-    if num_files is None:
-        listing, count = _list_files(spark, root, prefix, recursive=False)
-        names = site_files(listing, prefix).where(is_numbered(F.col("file_name"))).drop("file_name")
-    else:
-        name = F.format_string(f"%s%d{PAGE_SUFFIX}", F.lit(as_folder(prefix)), "id")
-        names, count = spark.range(num_files).select(name.alias("object_name")), num_files
-    return _read_files(names, count, root, skip_failures=True)
+    listing, _ = _list_files(spark, root, prefix, recursive=False)
+    is_wanted = is_numbered(F.col("file_name"), num_files)
+    names = site_files(listing, prefix).where(is_wanted).drop("file_name")
+    count = names.count()
+    if num_files is not None and count < num_files:
+        log.info("%d of the %d numbered pages are absent", num_files - count, num_files)
+    return _read_files(names, count, root, skipped=skipped or spark.sparkContext.accumulator(0))
 
 
 def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     """The HTML files of a folder that is to be uploaded, shaped like the staged files table."""
-    files = read_html_files(spark, folder)
+    files = read_html_files(spark, folder, with_times=True)
     not_text = F.raise_error(F.concat(F.lit("not UTF-8 text: "), "object_name"))
     return files.select(
         F.col("object_name").alias("file_path"),
@@ -76,6 +100,7 @@ def write_files(objects: DataFrame, root: str) -> int:
     """
     content = F.coalesce(F.col("body").cast("binary"), F.lit(b"")).alias("content")
     files = objects.select("object_name", content)
+    root = Folder(objects.sparkSession, root).qualified_path()
     written = files.mapInArrow(partial(_write_batches, root), "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
@@ -83,7 +108,28 @@ def write_files(objects: DataFrame, root: str) -> int:
 def _list_files(
     spark: SparkSession, root: str, prefix: str, recursive: bool
 ) -> tuple[DataFrame, int]:
-    """The files' names below the root, and their number. Each depth of the tree is one job."""
+    """The files' names below the root, and their number."""
+    top = Folder(spark, root)
+    if not top.exists():
+        raise FileNotFoundError(f"there is no folder {top.qualified_path()}")
+    is_mounted = top.qualified_path().startswith("file:")
+    return (_list_mounted if is_mounted else _list_remote)(top, prefix, recursive)
+
+
+def _list_remote(top: Folder, prefix: str, recursive: bool) -> tuple[DataFrame, int]:
+    """A store hands out each page of names only after the last, so they are saved as they come."""
+    spark, folder = top.spark, top / prefix
+    listing, count = scratch_folder(spark), 0
+    names = folder.files(recursive) if folder.exists() else iter(())
+    while page := [as_folder(prefix) + name for name in islice(names, PAGE_NAMES)]:
+        spark.createDataFrame(pa.table({"object_name": page})).write.parquet(listing.path, "append")
+        count += len(page)
+    return spark.read.schema("object_name string").parquet(listing.path), count
+
+
+def _list_mounted(top: Folder, prefix: str, recursive: bool) -> tuple[DataFrame, int]:
+    """Tasks stream the entries of the folders. Each depth of the tree is one job."""
+    spark, root = top.spark, top.qualified_path()
     folders = spark.range(1, numPartitions=1).select(F.lit(as_folder(prefix)).alias("object_name"))
     levels = []
     while True:
@@ -101,10 +147,18 @@ def _list_files(
     return listing.where("NOT is_folder").select("object_name"), count
 
 
-def _read_files(names: DataFrame, count: int, root: str, skip_failures: bool = False) -> DataFrame:
-    tasks = max(names.sparkSession.sparkContext.defaultParallelism, count // FILES_PER_TASK)
+def _read_files(
+    names: DataFrame,
+    count: int,
+    root: str,
+    *,
+    skipped: Accumulator | None = None,
+    with_times: bool = False,
+) -> DataFrame:
+    spark = names.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
     contents = names.repartition(tasks, "object_name").mapInArrow(
-        partial(_read_batches, root, skip_failures),
+        partial(_read_batches, Folder(spark, root).qualified_path(), skipped, with_times),
         "object_name string, updated_at timestamp, content binary",
     )
     return contents.select(
@@ -116,11 +170,11 @@ def _read_files(names: DataFrame, count: int, root: str, skip_failures: bool = F
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds ``root``, and the path there, ending in '/'."""
-    if "://" in root and not root.startswith("file:"):
-        files, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    else:
+    """The file system that holds a qualified ``root``, and the path there, ending in '/'."""
+    if root.startswith("file:"):
         files, path = fs.LocalFileSystem(), os.path.normpath(root.removeprefix("file:"))
+    else:
+        files, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     return files, path.rstrip("/") + "/"
 
 
@@ -129,43 +183,48 @@ def _names(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
         yield from batch["object_name"].to_pylist()
 
 
-def _entries(files: fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
-    """A folder's names, each with whether it is a folder. A mounted one is listed as a stream."""
-    if isinstance(files, fs.LocalFileSystem):
+def _entries(path: str) -> Iterator[os.DirEntry]:
+    if os.path.lexists(path):
         with os.scandir(path) as entries:
-            yield from ((entry.name, entry.is_dir()) for entry in entries)
-    else:
-        for entry in files.get_file_info(fs.FileSelector(path)):
-            yield entry.base_name, entry.type == fs.FileType.Directory
+            yield from entries
 
 
 def _list_batches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = _open(root)
+    _, base = _open(root)
     found = (
-        {"object_name": folder + name + ("/" if is_folder else ""), "is_folder": is_folder}
+        {"object_name": folder + entry.name + "/" * entry.is_dir(), "is_folder": entry.is_dir()}
         for folder in _names(batches)
-        # The root must exist, but a prefix with nothing under it is merely empty.
-        if not folder or files.get_file_info(base + folder).type != fs.FileType.NotFound
-        for name, is_folder in _entries(files, base + folder)
+        for entry in _entries(base + folder)
     )
-    while rows := list(islice(found, _BATCH_NAMES)):
+    while rows := list(islice(found, PAGE_NAMES)):
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _read_whole(files: fs.FileSystem, path: str) -> bytes:
+    for pause in (*RETRY_PAUSES, None):
+        try:
+            with files.open_input_file(path) as source:
+                return source.read()
+        except OSError as fault:
+            if pause is None or isinstance(fault, FileNotFoundError | PermissionError):
+                raise
+            time.sleep(pause)
+
+
 def _read_batches(
-    root: str, skip_failures: bool, batches: Iterable[pa.RecordBatch]
+    root: str, skipped: Accumulator | None, with_times: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files, base = _open(root)
     rows, size = [], 0
     for name in _names(batches):
         try:
-            with files.open_input_file(base + name) as source:
-                content = source.read()
-            updated_at = files.get_file_info(base + name).mtime
-        except OSError:
-            if skip_failures:
-                continue
-            raise
+            content = _read_whole(files, base + name)
+        except (FileNotFoundError, PermissionError):
+            if skipped is None:
+                raise
+            skipped.add(1)
+            continue
+        updated_at = files.get_file_info(base + name).mtime if with_times else None
         rows.append({"object_name": name, "updated_at": updated_at, "content": content})
         size += len(content)
         if size >= _BATCH_BYTES:

@@ -1,7 +1,10 @@
 """Reading a site from files, uploading to it and generating it."""
 
+import io
 import math
 import os
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +12,7 @@ from pyspark.errors import PySparkException
 from pagetide.operators import corpus, pages
 from pagetide.plans import site
 from pagetide.queries.pages import generate_corpus
+from pagetide.runtime.folders import Folder
 from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import SITE_OBJECTS
 from pagetide.sources import files
@@ -70,11 +74,51 @@ def test_page_numbers_can_exceed_64_bits(spark, awkward_dir):
 def test_only_the_numbered_reader_passes_over_a_file_that_will_not_open(spark, tmp_path):
     (tmp_path / "0.html").write_text("fine")
     (tmp_path / "1.html").symlink_to(tmp_path / "gone")
-    assert bodies_of(files.read_numbered_files(spark, str(tmp_path))) == {"0.html": "fine"}
+    skipped = spark.sparkContext.accumulator(0)
+    found = files.read_numbered_files(spark, str(tmp_path), skipped=skipped)
+    assert bodies_of(found) == {"0.html": "fine"} and skipped.value == 1
     with pytest.raises(PySparkException, match="1.html"):
         files.read_html_files(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("read", [files.read_html_files, files.read_numbered_files])
+def test_a_missing_root_is_an_error(spark, tmp_path, read):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        read(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_passing_fault_is_tried_again_and_a_lasting_one_is_raised(monkeypatch):
+    monkeypatch.setattr(files, "RETRY_PAUSES", (0, 0))
+
+    def store(faults: int):
+        outcomes = [*[OSError("slow down")] * faults, io.BytesIO(b"page")]
+        return SimpleNamespace(open_input_file=Mock(side_effect=outcomes))
+
+    assert files._read_whole(store(faults=2), "0.html") == b"page"
+    with pytest.raises(OSError, match="slow down"):
+        files._read_whole(store(faults=3), "0.html")
+
+
+def test_tasks_get_the_path_as_hadoop_resolves_it(spark, tree):
+    working_folder = Folder(spark, ".").qualified_path().removeprefix("file:")
+    relative = os.path.relpath(tree, working_folder)
+    assert Folder(spark, relative).qualified_path() == f"file:{tree}"
+    assert bodies_of(files.read_html_files(spark, relative)) == {"1.html": BODIES["1.html"]}
+
+
+@pytest.mark.parametrize("lister", [files._list_mounted, files._list_remote])
+def test_a_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch, lister):
+    monkeypatch.setattr(files, "PAGE_NAMES", 2)
+    names = [*(f"site/{n}.html" for n in range(4)), "site/old/_ 1%.html"]
+    (tmp_path / "site" / "old").mkdir(parents=True)
+    for name in names:
+        (tmp_path / name).touch()
+    for prefix, recursive, expected in [("site", True, names), ("site", False, names[:4]), ("no", True, [])]:
+        listing, count = lister(Folder(spark, tmp_path), prefix, recursive)
+        assert_rows(listing, zip(expected))
+        assert count == len(expected)
+
+
 def test_written_files_hold_the_bodies_exactly(spark, awkward_dir, tmp_path):
     objects = read_table(spark, awkward_dir, "site_objects")
     assert files.write_files(objects, f"file:{tmp_path}") == len(BODIES)
