@@ -10,6 +10,7 @@ from pagetide.operators.addresses import with_country
 from pagetide.operators.joins import join_lookup
 from pagetide.operators.quantiles import nth_smallest
 from pagetide.operators.ranking import numbered
+from pagetide.runtime.folders import Folder
 
 SEED = 42
 TEST_PERCENT = 20
@@ -37,8 +38,12 @@ UNSEEN_CODE = -1
 
 def model_rows(requests: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """The rows with an address and a country, from a log of either schema version."""
-    usable = with_country(requests, lookup).where("client_ip != '' AND country != ''")
-    return usable.select(*MODEL_COLUMNS)
+    return with_country(requests, lookup).where(is_usable()).select(*MODEL_COLUMNS)
+
+
+def is_usable() -> Column:
+    """Whether a request has both an address and a country."""
+    return (F.col("client_ip") != "") & (F.col("country") != "")
 
 
 def with_income(rows: DataFrame) -> DataFrame:
@@ -90,6 +95,16 @@ def code_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return places.select("column_name", "value", (F.col("place") - 1).cast("int").alias("code"))
 
 
+def save_codes(rows: DataFrame, columns: Sequence[str], folder: Folder) -> DataFrame:
+    """Write the :func:`code_table` to a new folder, so that codes can be read at any later time."""
+    code_table(rows, columns).write.parquet(folder.path)
+    return saved_codes(folder)
+
+
+def saved_codes(folder: Folder) -> DataFrame:
+    return folder.spark.read.schema("column_name string, value string, code int").parquet(folder.path)
+
+
 def encode(rows: DataFrame, codes: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Add the code of each column in ``names``, under the name given there."""
     for column, name in names.items():

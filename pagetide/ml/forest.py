@@ -1,39 +1,36 @@
 """Decision trees and random forests whose data and model both stay distributed.
 
-Training rows are first counted into *cells*, one per distinct features and label. Nodes with more
-cells than a task may hold are split by Spark aggregations; they form a short *trunk* that all
-trees share. The cells are then shuffled to the trunk's *branches*, where tasks grow the rest of
-each tree. This follows PLANET (Panda et al., VLDB 2009) and the top and bottom trees of Gieseke
-and Igel (KDD 2018).
+Training rows are counted into cells, one for each distinct features and label, and every tree gets
+its own resample of them. All trees then grow together, a level at a time: aggregations choose each
+node's split, and a join sends the cells on to the children. The model is a table of nodes, and
+scoring is a join for each level. It is all DataFrame code, and the same at every size.
 
 MLlib's trees don't fit this work: they stop at depth 30, keep the whole model on one machine, and
 fill a histogram of all labels by all values at every node, which is slow with many labels.
 """
 
 import json
-import sys
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.ml import subtrees
-from pagetide.ml.trunk import Trunk, count_cells
+from pagetide.ml.splits import Splitter
+from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
 from pagetide.runtime.folders import Folder
-from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.scratch import Snapshot, scratch_scope
+from pagetide.runtime.session import default_settings, partition_defaults
+from pagetide.runtime.sizes import shuffle_partitions
 
-# The task functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(subtrees)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Scoring stores its progress after this many levels, which keeps the plan of a deep tree short.
+LEVELS_PER_SNAPSHOT = 32
+MIN_ROWS_PER_TASK = 20_000
 
-# The trees of a branch are shared out over this many tasks.
-BUNDLES = 8
-
-_TREES = "branch int, bundle int, nodes binary, labels array<string>, gains array<double>"
+_NODES = "node long, label long, feature int, threshold long"
+_LABELS = "label long, predicted string"
 
 
 class NoTrainingRows(ValueError):
@@ -50,7 +47,6 @@ class ForestSettings:
         features_per_split: how many features a node tries, drawn at random; None for all.
         bootstrap: whether each tree sees its own resample of the rows.
         seed: fixes all draws, whatever the order and partitioning of the rows.
-        task_cells: the most cells that one task grows trees on, or scores.
     """
 
     trees: int = 1
@@ -58,147 +54,125 @@ class ForestSettings:
     features_per_split: int | None = None
     bootstrap: bool = False
     seed: int = 0
-    task_cells: int = 50_000
 
 
 class Forest:
-    """A trained model over integer features, stored in a folder."""
+    """A trained model over at most 63 integer features, stored in a folder."""
 
     def __init__(self, folder: Folder):
         stored = json.loads((folder / "forest.json").read_text())
         self.features: list[str] = stored["features"]
         self.importances: dict[str, float] = stored["importances"]
-        self._bundles: int = stored["bundles"]
-        self._task_cells: int = stored["task_cells"]
-        self._trunk = Trunk(self.features, stored["trunk"])
-        self._trees = folder.spark.read.schema(_TREES).parquet((folder / "trees").path)
+        self.levels: int = stored["levels"]
+        self._settings = ForestSettings(**stored["settings"])
+        self._folder = folder
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], settings: ForestSettings, folder: Folder
     ) -> "Forest":
         """Learn the text column ``label`` from rows that each stand for ``weight`` examples."""
-        features = list(features)
-        bundles = min(settings.trees, BUNDLES)
-        with Snapshot(count_cells(rows, features)) as cells:
-            if not cells.count:
+        spark, features = rows.sparkSession, list(features)
+        with scratch_scope(), default_settings(spark, partition_defaults(spark)):
+            counted = Snapshot(rows.groupBy(*features, "label").agg(F.sum("weight").alias("weight")))
+            if not counted.count:
                 raise NoTrainingRows("there are no rows to train on")
-            trunk = Trunk(features)
-            branches = trunk.grow(cells, settings.task_cells, settings.max_depth)
-            tasks, depths = _in_tasks(branches, bundles, trunk.branch_count()), trunk.depths()
-            trees = tasks.groupBy("task").applyInArrow(
-                lambda share: _grow_bundle(features, settings, bundles, depths, share), _TREES
+            names = counted.rows.select(_label_number(), F.col("label").alias("predicted"))
+            names.distinct().write.parquet((folder / "labels").path)
+            levels = _grow(_root_cells(counted, features, settings), features, settings)
+            nodes = (
+                level.rows.select("node", "label", "feature", "threshold", F.lit(at).alias("level"))
+                for at, level in enumerate(levels)
             )
-            totals = Observation()
-            sums = [F.sum(F.col("gains")[at]).alias(name) for at, name in enumerate(features)]
-            trees.observe(totals, *sums).write.parquet((folder / "trees").path)
+            reduce(DataFrame.union, nodes).write.partitionBy("level").parquet((folder / "nodes").path)
 
-        gains = {name: totals.get[name] / settings.trees + trunk.gains[name] for name in features}
+        gains = {name: sum(level.metrics[f"gain_{name}"] or 0 for level in levels) for name in features}
         total = sum(gains.values()) or 1.0
         description = {
             "features": features,
             "importances": {name: gain / total for name, gain in gains.items()},
-            "bundles": bundles,
-            "task_cells": settings.task_cells,
-            "trunk": trunk.nodes,
+            "levels": len(levels),
+            "settings": vars(settings),
         }
         (folder / "forest.json").write_text(json.dumps(description))
         return cls(folder)
 
     def predict(self, points: Snapshot) -> DataFrame:
-        """Add ``predicted`` to distinct rows. A tied vote goes to the smallest label.
-
-        Points are shuffled to the trees of their branch, in shards of at most a task's size.
-        """
-        routed, trees = self._trunk.route(points.rows), self._trees
-        shards = self._trunk.branch_count()
-        if points.count > self._task_cells:
-            routed, trees, shards = _in_shards(routed, trees, self._task_cells)
-        ballots = _in_tasks(routed, self._bundles, shards).groupBy("task")
-        voters = _in_tasks(trees, self._bundles, shards).groupBy("task")
-        features, columns = self.features, points.rows.columns
-        votes = ballots.cogroup(voters).applyInArrow(
-            lambda share, bundle: _vote(features, columns, share, bundle),
-            f"{points.rows.schema.toDDL()}, predicted string, votes long",
-        )
-        tally = votes.groupBy(*columns, "predicted").agg(F.sum("votes").alias("votes"))
-        winner = F.min(F.struct(-F.col("votes"), "predicted"))["predicted"]
-        return tally.groupBy(columns).agg(winner.alias("predicted"))
-
-
-def _in_shards(routed: DataFrame, trees: DataFrame, size: int) -> tuple[DataFrame, DataFrame, int]:
-    """Cut crowded branches into shards that each get a copy of the trees and count as a branch."""
-    sizes = routed.groupBy("branch").agg(F.ceil(F.count("*") / size).alias("shards"))
-    # There is one row for each leaf of the trunk, whose size is capped.
-    before = F.sum("shards").over(Window.orderBy("branch")) - F.col("shards")
-    plan = Snapshot(sizes.withColumn("first", before), shards=F.sum("shards"))
-    own = F.col("first") + F.pmod(F.xxhash64(*routed.columns), "shards")
-    every = F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1))
-    points, copies = (
-        side.join(F.broadcast(plan.rows), "branch").withColumn("branch", shard).select(side.columns)
-        for side, shard in [(routed, own), (trees, every)]
+        """Add ``predicted`` to distinct rows. A tied vote goes to the smallest label."""
+        columns, child = points.rows.columns, Splitter(self.features).child
+        # A row that has reached its leaf keeps a node that no deeper level has.
+        step = {
+            "node": F.when(F.col("feature").isNotNull(), child).otherwise(F.xxhash64("node", *columns)),
+            "vote": F.coalesce("label", "vote"),
+        }
+        walks = _at_roots(points, self._settings).withColumn("vote", F.lit(None).cast("long"))
+        for level in range(self.levels):
+            nodes = self._read(f"nodes/level={level}", _NODES)
+            joined = join_lookup(walks, nodes, "node", hot=NO_HOT_KEYS)
+            walks = joined.select(*columns, *(value.alias(name) for name, value in step.items()))
+            if (level + 1) % LEVELS_PER_SNAPSHOT == 0:
+                walks = Snapshot(walks).rows
+
+        tally = walks.groupBy(*columns, F.col("vote").alias("label")).count()
+        named = tally.join(self._read("labels", _LABELS), "label")
+        winner = F.min(F.struct(-F.col("count"), "predicted"))["predicted"]
+        return named.groupBy(columns).agg(winner.alias("predicted"))
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self._folder.spark.read.schema(schema).parquet((self._folder / name).path)
+
+
+def _grow(roots: DataFrame, features: list[str], settings: ForestSettings) -> list[Snapshot]:
+    """The nodes of each level, each with the ``gain_<feature>`` that its splits brought."""
+    splitter = Splitter(features, settings.features_per_split)
+    gains = {
+        f"gain_{name}": F.sum(F.when(F.col("feature") == number, F.col("gain")))
+        for number, name in enumerate(features)
+    }
+    levels, cells = [], Snapshot(roots)
+    while True:
+        nodes = splitter.nodes(cells.rows, may_split=len(levels) != settings.max_depth)
+        levels.append(Snapshot(nodes, splits=F.count("feature"), **gains))
+        if not levels[-1].metrics["splits"]:
+            return levels
+        # While nodes are few and large they are broadcast; later, Spark splits any that is skewed.
+        splits = levels[-1].select("node", "constant", "feature", "threshold")
+        with cells as parents:
+            met = join_lookup(parents.rows.drop("constant"), splits, "node", "inner", hot=NO_HOT_KEYS)
+            moved = met.where(F.col("feature").isNotNull()).withColumn("node", splitter.child)
+            cells = Snapshot(moved.select(roots.columns))
+
+
+def _root_cells(counted: Snapshot, features: list[str], settings: ForestSettings) -> DataFrame:
+    weight = F.col("weight")
+    if settings.bootstrap:
+        # A row is drawn Poisson(1) times, so a cell of n rows is drawn Poisson(n) times. The first
+        # tree keeps all rows, so that even a single row leaves the forest with a tree.
+        drawn = _poisson(weight, F.xxhash64("node", "label", *features))
+        weight = F.when(F.col("tree") == 0, weight).otherwise(drawn)
+    cells = _at_roots(counted, settings).select(
+        "node", F.lit(0).cast("long").alias("constant"), *features, _label_number(), weight.alias("weight")
     )
-    return points, copies, plan.metrics["shards"]
-
-
-def _in_tasks(rows: DataFrame, bundles: int, branches: int) -> DataFrame:
-    """Give each branch and bundle its own task. Rows without a bundle go to all of the branch's."""
-    if "bundle" not in rows.columns:
-        rows = rows.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))))
-    task = (F.col("branch") * bundles + F.col("bundle")).cast("int")
-    return rows.withColumn("task", task).repartitionById(branches * bundles, "task")
-
-
-def _points(table: pa.Table, features: list[str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in features])
-
-
-def _grow_bundle(
-    features: list[str],
-    settings: ForestSettings,
-    bundles: int,
-    depths: dict[int, int],
-    cells: pa.Table,
-) -> pa.Table:
-    """Grow one bundle's trees on one branch. Sorting makes a retry draw the same numbers."""
-    cells = cells.sort_by([(name, "ascending") for name in ["label", *features]])
-    branch, bundle = cells["branch"][0].as_py(), cells["bundle"][0].as_py()
-    points, counts = _points(cells, features), cells["weight"].to_numpy()
-    coded = cells["label"].combine_chunks().dictionary_encode()
-    labels, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    depth = None if settings.max_depth is None else settings.max_depth - depths[branch]
-    grown = []
-    for tree in range(bundle, settings.trees, bundles):
-        random = np.random.default_rng([settings.seed, branch, tree])
-        # A row is drawn Poisson(1) times, so a cell of n rows is drawn Poisson(n) times.
-        weights = random.poisson(counts) if settings.bootstrap else counts
-        weights = weights if weights.any() else counts
-        drawn = weights > 0
-        nodes, gains = subtrees.grow(
-            points[drawn], labels[drawn], weights[drawn], depth, settings.features_per_split, random
-        )
-        grown.append(
-            {
-                "branch": np.int32(branch),
-                "bundle": np.int32(bundle),
-                "nodes": nodes.tobytes(),
-                "labels": names,
-                "gains": gains,
-            }
-        )
-    return pa.Table.from_pylist(grown)
-
-
-def _vote(features: list[str], columns: list[str], rows: pa.Table, trees: pa.Table) -> pa.Table:
-    """Each row once for every label that the bundle's trees give it, with the ``votes``."""
-    points = _points(rows, features)
-    names = trees["labels"][0].values
-    first_ballot = np.arange(len(rows)) * len(names)
-    ballots = [
-        first_ballot + subtrees.descend(np.frombuffer(nodes.as_buffer(), subtrees.NODE), points)
-        for nodes in trees["nodes"]
-    ]
-    cast, votes = np.unique(ballots, return_counts=True)
-    row, label = np.divmod(cast, len(names))
-    voted = rows.select(columns).take(row).append_column("predicted", names.take(label))
-    return voted.append_column("votes", pa.array(votes))
+    return cells.where("weight > 0")
+
+
+def _at_roots(rows: Snapshot, settings: ForestSettings) -> DataFrame:
+    """Each row once for each ``tree``, at its root ``node``, in enough tasks for the copies."""
+    spread = rows.rows
+    if settings.trees > 1:
+        wanted = math.ceil((rows.count * settings.trees + 1) / MIN_ROWS_PER_TASK)
+        tasks = min(wanted, shuffle_partitions(spread.sparkSession))
+        spread = spread.repartition(tasks, *spread.columns)
+    copies = spread.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
+    return copies.withColumn("node", F.xxhash64(F.lit(settings.seed), "tree"))
+
+
+def _poisson(mean: Column, seed: Column) -> Column:
+    """A Poisson draw by the Cornish-Fisher expansion; its probabilities are right to about 0.01."""
+    first, second = ((F.shiftrightunsigned(F.xxhash64(seed, F.lit(n)), 11) + 1) / 2**53 for n in (0, 1))
+    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
+    return F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)
+
+
+def _label_number() -> Column:
+    return F.xxhash64("label").alias("label")

@@ -10,8 +10,9 @@ from pagetide.ml.features import (
     CODED_FEATURES,
     OCTETS,
     SEED,
-    code_table,
     encode,
+    save_codes,
+    saved_codes,
     with_income,
     with_octets,
 )
@@ -20,8 +21,6 @@ from pagetide.operators.joins import join_lookup
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.scratch import Snapshot
 
-_CODES = "column_name string, value string, code int"
-
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -94,11 +93,18 @@ class Model:
         label = F.col(spec.label).alias("label")
         with Snapshot(rows.groupBy(*spec.inputs, label).agg(weight)) as examples:
             if spec.coded:
-                code_table(examples.rows, list(spec.coded)).write.parquet((folder / "codes").path)
+                save_codes(examples.rows, list(spec.coded), folder / "codes")
             training = _with_features(spec, examples.rows.where("weight > 0"), folder)
             Forest.fit(training, spec.features, spec.settings, folder)
         return cls(spec, folder)
 
+    @classmethod
+    def saved(cls, spec: ModelSpec, rows: DataFrame, parent: Folder) -> "Model":
+        """The model saved under ``parent``, trained on all eligible rows if there is none yet."""
+        name = f"{spec.label}_model"
+        parent.publish(name, lambda draft: cls.fit(spec, spec.eligible(rows), draft))
+        return cls(spec, parent / name)
+
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the trees removed, greatest first."""
@@ -112,11 +118,10 @@ class Model:
         distinct = _with_features(self.spec, rows.select(inputs).distinct(), self._folder)
         with Snapshot(distinct) as points:
             answers = Snapshot(self._forest.predict(points).select(*inputs, "predicted"))
-        return join_lookup(rows, answers.rows, inputs).select(*rows.columns, "predicted")
+        return join_lookup(rows, answers, inputs).select(*rows.columns, "predicted")
 
 
 def _with_features(spec: ModelSpec, rows: DataFrame, folder: Folder) -> DataFrame:
     if spec.coded:
-        codes = rows.sparkSession.read.schema(_CODES).parquet((folder / "codes").path)
-        rows = encode(rows, codes, spec.coded)
+        rows = encode(rows, saved_codes(folder / "codes"), spec.coded)
     return spec.derive(rows)

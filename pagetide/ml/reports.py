@@ -3,12 +3,19 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from pagetide.functions.text import escape_line_breaks
 from pagetide.ml.evaluation import SCORES
 from pagetide.ml.models import ModelSpec
+from pagetide.runtime.literals import literal_rows
+from pagetide.schemas import INT, STRING, schema_of
 
-_KINDS = {"class": None, "accuracy": "accuracy", "macro": "macro mean", "weighted": "weighted mean"}
+# The lines that follow the classes in the table of scores.
+_TOTALS = {"accuracy": "accuracy", "macro": "macro mean", "weighted": "weighted mean"}
+_SCORES_HEADER = "  precision  recall    f1       support  class"
+_SCORES_LINE = "  %9.2f  %6.2f  %4.2f  %12d  %s"
 
 
 @dataclass(frozen=True)
@@ -24,8 +31,29 @@ class Summary:
     importances: dict[str, float]
 
 
-def render(spec: ModelSpec, summary: Summary, classes: Sequence[Row], sample: Sequence[Row]) -> str:
-    """The report, from the summary, the rows of the class report and some predictions."""
+def render(
+    spec: ModelSpec, summary: Summary, scores: DataFrame, sample: Sequence[Row]
+) -> DataFrame:
+    """The report's lines in order, from the summary, the whole class report and some predictions."""
+    before, after = _figures(spec, summary), []
+    if sample:
+        before += ["Scores by class", "", _SCORES_HEADER]
+        table = _aligned([list(sample[0].asDict()), *sample])
+        after = ["", f"The first {len(sample)} test predictions", "", *table]
+    fixed = [*enumerate(before, -len(before)), *enumerate(after, len(_TOTALS) + 1)]
+    around = literal_rows(scores.sparkSession, fixed, schema_of(order=INT, line=STRING))
+
+    order = F.array_position(F.lit(list(_TOTALS)), F.col("row_kind")).cast("int")
+    # Labels are quoted, because some differ only in white space.
+    quoted = F.format_string("'%s'", escape_line_breaks(F.col("label")))
+    name = F.coalesce(F.get(F.lit(list(_TOTALS.values())), order - 1), quoted)
+    line = F.format_string(_SCORES_LINE, *SCORES, "support", name)
+    classes = scores.select(order.alias("order"), "label", line.alias("line"))
+    lines = classes.unionByName(around, allowMissingColumns=True)
+    return lines.orderBy("order", "label").select("line")
+
+
+def _figures(spec: ModelSpec, summary: Summary) -> list[str]:
     settings = spec.settings
     kind = f"random forest of {settings.trees} trees" if settings.trees > 1 else "decision tree"
     depth = "unpruned" if settings.max_depth is None else f"depth at most {settings.max_depth}"
@@ -41,27 +69,12 @@ def render(spec: ModelSpec, summary: Summary, classes: Sequence[Row], sample: Se
             ("Training time", f"{summary.training_seconds:.2f} s"),
         ],
         "Feature importances": [(name, f"{v:.4f}") for name, v in summary.importances.items()],
-        "Scores by class": _class_table(classes),
-        f"The first {len(sample)} test predictions": _with_header(sample),
     }
-    return "\n".join(f"{title}\n\n{_aligned(rows)}\n" for title, rows in sections.items() if rows)
-
-
-def _class_table(classes: Sequence[Row]) -> list[Sequence]:
-    ordered = sorted(classes, key=lambda row: (list(_KINDS).index(row.row_kind), row.label))
-    # Labels are quoted, because some differ only in white space.
-    lines = [
-        (_KINDS[row.row_kind] or repr(row.label), *(f"{row[s]:.2f}" for s in SCORES), row.support)
-        for row in ordered
-    ]
-    return [("", "precision", "recall", "f1", "support"), *lines] if lines else []
-
-
-def _with_header(rows: Sequence[Row]) -> list[Sequence]:
-    return [list(rows[0].asDict()), *rows] if rows else []
+    blocks = [[title, "", *_aligned(rows), ""] for title, rows in sections.items() if rows]
+    return [line for block in blocks for line in block]
 
 
-def _aligned(rows: Iterable[Sequence]) -> str:
-    cells = [[str(value) for value in row] for row in rows]
+def _aligned(rows: Iterable[Sequence]) -> list[str]:
+    cells = [[" ".join(str(value).splitlines()) for value in row] for row in rows]
     widths = [max(map(len, column)) for column in zip(*cells, strict=True)]
-    return "\n".join("  " + "  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
+    return ["  " + "  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]

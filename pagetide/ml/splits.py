@@ -1,0 +1,118 @@
+"""One level of growing trees: the best split of every open node, and the way to its children.
+
+A *cell* is a row with integer features, a ``label`` and the ``weight`` of the examples it stands
+for. It lies in one ``node``, whose ``constant`` has a bit for each feature known not to vary there.
+A node's number is a hash of its path from the root, so it also seeds the node's random draws.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+class Splitter:
+    """Finds the exact best split by Gini impurity among the features that each node draws."""
+
+    def __init__(self, features: Sequence[str], features_per_split: int | None = None):
+        values = F.array(*features)
+        goes_right = F.get(values, F.col("feature")) > F.col("threshold")
+        self.child = F.xxhash64("node", goes_right)
+        self._each_value = F.posexplode(values).alias("feature", "value")
+        self._drawn = _drawn(len(features), features_per_split).alias("drawn")
+        self._per_label = _label_sums()
+        self._per_cut = _cut_gains()
+        self._per_node = _node_summary()
+        self._all_constant = (1 << len(features)) - 1
+
+    def nodes(self, cells: DataFrame, *, may_split: bool) -> DataFrame:
+        """Per ``node``: its heaviest ``label`` and its ``feature``, ``threshold`` and ``gain``.
+
+        A leaf has no feature. A node whose drawn features don't vary has no threshold: it hands all
+        its cells to one child, which draws from the others.
+
+        Cells are summed before they are shuffled, so a node's task gets one row for each feature
+        value and label, however many cells the node has.
+        """
+        drawn = cells.select("*", self._drawn).select("*", self._each_value)
+        histogram = (
+            drawn.where("bit_get(drawn, feature) = 1")
+            .groupBy("node", "constant", "feature", "value", "label")
+            .agg(F.sum("weight").cast("double").alias("weight"))
+        )
+        cuts = histogram.repartition("node").withColumns(self._per_label).withColumns(self._per_cut)
+        goes_on = F.col("is_mixed") & (F.col("constant") != self._all_constant) & F.lit(may_split)
+        return cuts.groupBy("node").agg(*self._per_node).select(
+            "node",
+            "label",
+            "constant",
+            F.when(goes_on, F.coalesce("feature", F.lit(0))).alias("feature"),
+            "threshold",
+            F.when(goes_on, F.greatest("gain", F.lit(0.0))).alias("gain"),
+        )
+
+
+def _drawn(features: int, wanted: int | None) -> Column:
+    """A bit for each feature that the node tries: of those that may vary, the first by hash."""
+    if wanted is None or wanted >= features:
+        return F.bitwise_not("constant")
+    ranks = [
+        F.when(F.bit_get("constant", F.lit(feature)) == 0, F.hash("node", F.lit(feature)))
+        for feature in range(features)
+    ]
+    last = F.least(*ranks)
+    for _ in range(wanted - 1):
+        last = F.coalesce(F.least(*(F.when(rank > last, rank) for rank in ranks)), last)
+    return sum(F.when(rank <= last, 1 << feature).otherwise(0) for feature, rank in enumerate(ranks))
+
+
+def _label_sums() -> dict[str, Column]:
+    by_label = Window.partitionBy("node", "feature", "label").orderBy("value")
+    return {
+        "label_left": F.sum("weight").over(_so_far(by_label)),
+        "label_total": F.sum("weight").over(_whole(by_label)),
+    }
+
+
+def _cut_gains() -> dict[str, Column]:
+    """The impurity that a cut after each value removes; null after the last.
+
+    Weighted Gini impurity is ``n - sum(n_label ** 2) / n``. Each row adds its own part to those
+    sums of squares, so no table of all labels by all values is needed.
+    """
+    by_value = Window.partitionBy("node", "feature").orderBy("value", "label")
+    weight, value = F.col("weight"), F.col("value").cast("long")
+    crossed = weight * F.col("label_total")
+    left, left_squares, left_crossed = (
+        F.sum(part).over(_so_far(by_value))
+        for part in (weight, weight * (2 * F.col("label_left") - weight), crossed)
+    )
+    total, squares = (F.sum(part).over(_whole(by_value)) for part in (weight, crossed))
+    right_squares = squares - 2 * left_crossed + left_squares
+    gain = left_squares / left + F.try_divide(right_squares, total - left) - squares / total
+    following = F.lead("value").over(by_value)
+    return {
+        "gain": F.when(following > value, gain),
+        "threshold": F.shiftright(value + following, 1),
+    }
+
+
+def _node_summary() -> list[Column]:
+    bit = F.expr("shiftleft(1L, feature)")
+    varying = F.bit_or(F.when(F.col("gain").isNotNull(), bit).otherwise(0))
+    return [
+        F.max_by("label", "label_total").alias("label"),
+        (F.min("label") != F.max("label")).alias("is_mixed"),
+        F.max("constant").bitwiseOR(F.bit_or(bit).bitwiseXOR(varying)).alias("constant"),
+        F.max_by("feature", "gain").alias("feature"),
+        F.max_by("threshold", "gain").alias("threshold"),
+        F.max("gain").alias("gain"),
+    ]
+
+
+def _so_far(window):
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window):
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -28,22 +28,23 @@ def top_per_group(rows: DataFrame, k: int, groups: Sequence[str], order: Order)
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def numbered(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def numbered(rows: DataFrame | Snapshot, groups: Sequence[str], order: Order) -> DataFrame:
     """All rows with their ``place`` from 1 within their group, however large the group.
 
     Beyond ``TASK_ROWS``, the rows are cut into sorted blocks. Each block is numbered by itself,
     starting from the sizes of the blocks before it.
     """
-    stored = Snapshot(rows)
+    stored = rows if isinstance(rows, Snapshot) else Snapshot(rows)
     if stored.count <= TASK_ROWS:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return stored.rows.withColumn("place", place)
 
-    with stored:
-        ranged = stored.rows.repartitionByRange(stored.count // TASK_ROWS + 1, *groups, *order)
-        blocks = Snapshot(ranged.withColumn("_block", F.spark_partition_id())).rows
+    ranged = stored.rows.repartitionByRange(stored.count // TASK_ROWS + 1, *groups, *order)
+    blocks = Snapshot(ranged.withColumn("_block", F.spark_partition_id())).rows
+    if stored is not rows:
+        stored.discard()
     block = [*groups, "_block"]
     so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy("_block"))
     starts = blocks.groupBy(block).count().select(*block, (so_far - F.col("count")).alias("_start"))
     place = F.col("_start") + F.row_number().over(Window.partitionBy(block).orderBy(*order))
-    return blocks.join(starts, block).select(*rows.columns, place.alias("place"))
+    return blocks.join(starts, block).select(*ranged.columns, place.alias("place"))

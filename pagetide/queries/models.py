@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.ml import estimates, evaluation, features
+from pagetide.ml import drift, estimates, evaluation, features
 from pagetide.ml.estimates import HoldOut
 from pagetide.ml.models import COUNTRY, INCOME
 from pagetide.plans import chain, training
-from pagetide.runtime.scratch import Snapshot, scratch_folder
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.scratch import scratch_folder
 from pagetide.sources.inputs import read_table
 from pagetide.sources.stores import scratch_log_store
 
@@ -97,11 +98,15 @@ FROM (SELECT *, regexp_full_match(client_ip, '([0-9]{{1,9}}\.){{3}}[0-9]{{1,9}}'
       FROM model_rows)"""
 
 
-def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The income model's feature table: ordinal codes of its text features and of its label."""
+def encode_features(spark: SparkSession, data_dir: str, codes_path: str | None = None) -> DataFrame:
+    """The income model's feature table: ordinal codes of its text features and of its label.
+
+    The code table is kept at ``codes_path``, or else in scratch space.
+    """
     rows = features.with_income(_rows(spark, data_dir))
     names = {**features.CODED_FEATURES, "income": "income_code"}
-    codes = Snapshot(features.code_table(rows, list(names))).rows
+    folder = Folder(spark, codes_path) if codes_path else scratch_folder(spark) / "codes"
+    codes = features.save_codes(rows, list(names), folder)
     return features.encode(rows, codes, names).select("id", *INCOME.features, "income_code")
 
 
@@ -220,3 +225,12 @@ def requests_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_requests")
     objects = read_table(spark, data_dir, "site_objects")
     return training.overview(chain.requests_to_models(raw, objects, store, scratch_folder(spark)))
+
+
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both models of the stored log, and score each day of new traffic with them."""
+    out = scratch_folder(spark)
+    models = drift.saved_models(training.MODELS, _rows(spark, data_dir), out)
+    days = drift.daily_accuracy(models, read_table(spark, data_dir, "raw_requests"))
+    days.write.parquet((out / "daily_accuracy").path)
+    return spark.read.parquet((out / "daily_accuracy").path)

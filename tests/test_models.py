@@ -8,16 +8,16 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.ml import evaluation, features
+from pagetide.ml import evaluation, features, reports
 from pagetide.ml.estimates import HoldOut
 from pagetide.ml.forest import NoTrainingRows
 from pagetide.ml.models import COUNTRY, INCOME
 from pagetide.plans import chain, training
 from pagetide.queries import models, streams
-from pagetide.queries.shared_sql import PARSED
+from pagetide.queries.shared_sql import CLASSIFIED, PARSED
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.literals import literal_rows
-from pagetide.schemas import REQUEST_LOG, STRING, schema_of
+from pagetide.schemas import LOG_WIDTHS, REQUEST_LOG, STRING, schema_of
 from pagetide.sources.inputs import read_table
 from pagetide.sources.stores import LogStore
 from pagetide.streaming.alerts import read_alert_log
@@ -132,6 +132,7 @@ def test_missing_incomes_get_one_that_is_common_among_their_peers(results, sampl
     "fill_missing_income",
     "predict_country_unseen_ips",
     "split_train_test",
+    "model_drift",
     data="empty",
 )
 def test_no_training_rows_give_no_rows(results):
@@ -190,20 +191,91 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
     )
 
 
-@pytest.mark.queries("prediction_sample", "class_report", data="sample")
-def test_a_report_has_the_figures_and_a_hundred_rows(spark, results, sample_dir, tmp_path):
-    rows = features.model_rows(read_table(spark, sample_dir, "request_log"))
-    published = training.publish_model(COUNTRY, rows, Folder(spark, tmp_path))
-    summary, report = published.summary(), published.report()
-    assert summary.test_rows == sum(is_held_out(row["id"]) for row in usable_rows(sample_dir))
-    for figure in [summary.train_rows, f"{summary.accuracy:.2%}", "Training time", "weighted mean"]:
-        assert str(figure) in report
-    sample = sorted(rows_of(results["prediction_sample"]))
-    listed = [int(line.split()[0]) for line in report.splitlines()[-100:]]
-    assert listed == [row[0] for row in sample]
-    assert_rows(published.class_report(), rows_of(results["class_report"]))
-    again = published.model().predict(rows.where(F.col("id") == sample[0][0]))
-    assert again.first().predicted == sample[0][3]
+@pytest.mark.queries(
+    "write_model_reports", "predict_country", "prediction_sample", "class_report", data="sample"
+)
+def test_a_report_has_the_figures_every_class_and_a_hundred_rows(results, sample_dir):
+    lines = defaultdict(list)
+    for model, number, line in sorted(rows_of(results["write_model_reports"])):
+        lines[model].append(line)
+        assert number == len(lines[model])
+    predictions, text = sorted(rows_of(results["predict_country"])), "\n".join(lines["country"])
+    accuracy = sum(row[4] == "YES" for row in predictions) / len(predictions)
+    train_rows = len(usable_rows(sample_dir)) - len(predictions)
+    for figure in [train_rows, f"{accuracy:.2%}", "Training time", "weighted mean"]:
+        assert str(figure) in text
+
+    assert_rows(results["prediction_sample"], predictions[:100])
+    listed = [int(line.split()[0]) for line in lines["country"][-100:]]
+    assert listed == [row[0] for row in predictions[:100]]
+    support = Counter(row[2] for row in predictions)
+    classes = [row for row in rows_of(results["class_report"]) if row[0] == "class"]
+    assert +Counter({row[1]: row[5] for row in classes}) == support
+    assert all(f"{row[5]}  '{row[1]}'" in text for row in classes)
+    assert "Feature importances" in lines["income"] and "Scores by class" in lines["income"]
+
+
+def test_a_report_lists_any_number_of_classes(spark):
+    label = F.format_string("class %05d", "id")
+    predictions = spark.range(10_001).withColumns({"actual": label, "predicted": label})
+    summary = reports.Summary("country", 0, 10_001, 10_001, 1.0, 0.0, {})
+    scores = evaluation.class_report(predictions)
+    lines = rows_of(reports.render(COUNTRY, summary, scores, predictions.take(1)))
+    listed = [line.split("'")[1] for (line,) in lines if "'" in line]
+    assert listed == [f"class {number:05d}" for number in range(10_001)]
+
+
+def assert_trained_after_migration(overview, log: list[dict], data_dir: str, *, ids_known: bool):
+    """The overview fits the log, given in order of id, once each address has just one country."""
+    known = records_of(data_dir, "ip_country")
+    lookup = {row["client_ip"]: row["country"] for row in [*reversed(log), *known]}
+    rows = [row | {"country": lookup[row["client_ip"]]} for row in log]
+    rows = [row for row in rows if row["client_ip"] and row["country"]]
+    found = {row["model"]: row for row in overview.to_pylist()}
+    for model, own in [("country", rows), ("income", [r for r in rows if r["income"].strip()])]:
+        assert found[model]["train_rows"] + found[model]["test_rows"] == len(own)
+        assert found[model]["class_count"] == len({row[model] for row in own})
+        assert not ids_known or found[model]["test_rows"] == sum(is_held_out(r["id"]) for r in own)
+    return rows, found
+
+
+@pytest.mark.queries("migrate_and_train", data="sample")
+def test_the_migrated_log_gives_models_that_meet_their_floors(results, sample_dir):
+    log = sorted(records_of(sample_dir, "request_log"), key=lambda row: row["id"])
+    overview = results["migrate_and_train"]
+    rows, found = assert_trained_after_migration(overview, log, sample_dir, ids_known=True)
+    seen = {octets(row["client_ip"]) for row in rows if not is_held_out(row["id"])} - {"0.0.0.0"}
+    tested = [octets(row["client_ip"]) in seen for row in rows if is_held_out(row["id"])]
+    assert found["country"]["accuracy"] >= 0.99 * sum(tested) / len(tested)
+    assert found["income"]["accuracy"] >= 0.40
+
+
+@pytest.mark.queries("requests_to_models", data="awkward")
+def test_new_traffic_joins_the_history_before_training(results, awkward_dir):
+    logged_rows = "FROM classified WHERE http_status IN (200, 403) ORDER BY request_id"
+    offered = run_sql(awkward_dir, f"WITH {CLASSIFIED} {logged_rows}").to_pylist()
+    added = [row for row in offered if all(len(row[k]) <= most for k, most in LOG_WIDTHS.items())]
+    log = sorted(records_of(awkward_dir, "request_log"), key=lambda row: row["id"]) + added
+    assert_trained_after_migration(results["requests_to_models"], log, awkward_dir, ids_known=False)
+
+
+@pytest.mark.queries("model_drift", data="sample")
+def test_each_day_of_new_traffic_is_scored_against_the_targets(results, sample_dir):
+    usable = "FROM parsed WHERE http_method = 'GET' AND client_ip <> '' AND country <> ''"
+    arrived = run_sql(sample_dir, f"WITH {PARSED} {usable}").to_pylist()
+    days = results["model_drift"]
+    sizes = Counter(("country", row["log_date"]) for row in arrived)
+    sizes += Counter(("income", row["log_date"]) for row in arrived if row["income"].strip())
+    assert_rows(days.select(range(3)), [(*day, size) for day, size in sizes.items()])
+
+    correct, total = Counter(), Counter()
+    for model, _, size, accuracy, retrain in rows_of(days):
+        assert retrain == (accuracy < {"country": 0.99, "income": 0.40}[model])
+        correct[model] += round(size * accuracy)
+        total[model] += size
+    known = sure_countries(usable_rows(sample_dir))
+    sure = sum(known.get(octets(row["client_ip"])) == row["country"] for row in arrived)
+    assert correct["country"] >= sure > 0 and correct["income"] >= 0.40 * total["income"]
 
 
 @pytest.mark.parametrize("side", [True, False], ids=["only test rows", "only training rows"])
@@ -240,7 +312,7 @@ def test_the_whole_chain_finishes_after_a_stop_and_then_rests(spark, awkward_dir
     summaries = rows_of(training.overview(run([COUNTRY, INCOME])))
 
     files = files_under(tmp_path)
-    assert files[tmp_path / "out" / "_SUCCESS"] >= files[tmp_path / "out" / "income" / "report.txt"]
+    assert files[tmp_path / "out/_SUCCESS"] >= files[tmp_path / "out/income/report/_SUCCESS"]
     assert_rows(training.overview(run([COUNTRY, INCOME])), summaries)
     assert files_under(tmp_path) == files
 

@@ -1,38 +1,52 @@
-"""Tree growing, in one task and across many, against exhaustive search."""
+"""Tree growing against exhaustive search."""
 
-import json
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.ml import subtrees
-from pagetide.ml.forest import Forest, ForestSettings
+from pagetide.ml.forest import Forest, ForestSettings, _poisson
+from pagetide.ml.splits import Splitter
 from pagetide.runtime.literals import literal_rows
 from pagetide.runtime.scratch import Snapshot, scratch_folder
+from pagetide.runtime.session import run_together
 from pagetide.schemas import INT, LONG, STRING, schema_of
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 
 FEATURES = ["x", "y", "z"]
 CELLS = schema_of(x=INT, y=INT, z=INT, label=STRING, weight=LONG)
 
 
 def random_cells(seed: int, count: int = 200) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct points, sorted by a label that mostly follows x and y; z is constant."""
+    """Distinct points with a label that mostly follows x and y; z is constant."""
     draw = np.random.default_rng(seed)
-    points = np.unique(draw.integers([-20, 0, 7], [20, 30, 8], (count, 3)), axis=0).astype(np.int32)
+    points = np.unique(draw.integers([-20, 0, 7], [20, 30, 8], (count, 3)), axis=0)
     labels = 2 * (points[:, 0] > 0) + (points[:, 1] > 12)
     labels = np.where(draw.random(len(points)) < 0.2, draw.integers(0, 6, len(points)), labels)
-    order = np.argsort(labels)
-    return points[order], labels[order], draw.integers(1, 1000, len(points))
+    return points, labels, draw.integers(1, 1_000_000, len(points))
 
 
 def impurity(labels: np.ndarray, weights: np.ndarray) -> float:
     return weights.sum() - (np.bincount(labels, weights) ** 2).sum() / weights.sum()
 
 
-def grown(points, labels, weights, max_depth=None):
-    return subtrees.grow(points, labels, weights, max_depth, None, np.random.default_rng(0))
+def exhaustive_tree(points, labels, weights, depth: int) -> tuple[np.ndarray, float]:
+    """Each point's answer and the impurity that is removed, by trying every cut at every node."""
+    answers = np.full(len(labels), np.bincount(labels, weights).argmax())
+    sides = [column <= value for column in points.T for value in np.unique(column)[:-1]]
+    if not depth or not sides or len(set(labels)) == 1:
+        return answers, 0.0
+
+    def left_over(left: np.ndarray) -> float:
+        return sum(impurity(labels[side], weights[side]) for side in (left, ~left))
+
+    best = min(sides, key=left_over)
+    gain = impurity(labels, weights) - left_over(best)
+    for side in (best, ~best):
+        answers[side], more = exhaustive_tree(points[side], labels[side], weights[side], depth - 1)
+        gain += more
+    return answers, gain
 
 
 def as_table(spark, points, labels, weights):
@@ -40,89 +54,77 @@ def as_table(spark, points, labels, weights):
     return literal_rows(spark, rows, CELLS)
 
 
-def fit_and_predict(spark, cells, settings) -> tuple[Forest, dict]:
+def fit_and_predict(spark, cells, settings, asked=None) -> tuple[Forest, dict]:
     model = Forest.fit(cells, FEATURES, settings, scratch_folder(spark))
-    answers = rows_of(model.predict(Snapshot(cells.select(FEATURES).distinct())))
-    return model, {row[:3]: row[3] for row in answers}
-
-
-@pytest.mark.parametrize("seed", range(5))
-def test_every_split_is_the_best_that_its_node_has(seed):
-    points, labels, weights = random_cells(seed)
-    weights[0] *= 10**seed
-    nodes, gains = grown(points, labels, weights)
-
-    def left_over(rows: np.ndarray, feature: int, threshold: int) -> float:
-        sides = rows[points[rows, feature] <= threshold], rows[points[rows, feature] > threshold]
-        return sum(impurity(labels[side], weights[side]) for side in sides)
-
-    pending = [(0, np.arange(len(points)))]
-    while pending:
-        at, rows = pending.pop()
-        feature, threshold, following = nodes[at]
-        if feature != subtrees.LEAF:
-            cuts = [(f, value) for f in range(3) for value in np.unique(points[rows, f])[:-1]]
-            best = min(left_over(rows, *cut) for cut in cuts)
-            assert left_over(rows, feature, threshold) == pytest.approx(best, abs=1e-3)
-            is_left = points[rows, feature] <= threshold
-            pending += [(following, rows[is_left]), (following + 1, rows[~is_left])]
-    assert (subtrees.descend(nodes, points) == labels).all()
-    assert gains.sum() == pytest.approx(impurity(labels, weights)) and gains[2] == 0
-
-
-def test_an_unpruned_tree_has_no_depth_limit():
-    points = np.array([[n] for n in [*range(0, 200, 2), *range(1, 200, 2)]], np.int32)
-    nodes, _ = grown(points, points[:, 0] % 2, np.ones(200))
-    assert (subtrees.descend(nodes, points) == points[:, 0] % 2).all()
-
-
-def test_a_leaf_answers_with_its_heaviest_label():
-    points, labels = np.array([[0], [10], [10], [10]]), np.array([0, 1, 1, 2])
-    nodes, _ = grown(points, labels, np.array([4, 1, 1, 3]))
-    assert subtrees.descend(nodes, np.array([[5], [6]])).tolist() == [0, 2]
-    stump, _ = grown(points, labels, np.array([4, 1, 1, 3]), max_depth=0)
-    assert stump.tolist() == [(subtrees.LEAF, 0, 0)]
-
-
-@pytest.mark.parametrize("max_depth", [1, 3])
-def test_a_tree_grown_across_tasks_equals_one_grown_in_one(spark, max_depth):
-    points, labels, weights = random_cells(0)
-    cells = as_table(spark, points, labels, weights)
-    settings = ForestSettings(max_depth=max_depth, task_cells=70)
-    model, answers = fit_and_predict(spark, cells, settings)
-    nodes, gains = grown(points, labels, weights, max_depth)
-    assert [int(answers[tuple(p)]) for p in points] == subtrees.descend(nodes, points).tolist()
-    assert list(model.importances.values()) == pytest.approx(gains / gains.sum())
-
-
-def test_far_outliers_and_a_large_pure_region_do_not_stall_the_trunk(spark):
-    xs = np.array([*range(100), 999_999_999, -999_999_999])
-    points, labels = np.column_stack([xs, 0 * xs, 0 * xs]), (xs >= 80) + 1 * (xs >= 95)
-    cells = as_table(spark, points, labels, np.ones(len(xs), int))
-    _, answers = fit_and_predict(spark, cells, ForestSettings(task_cells=30))
-    assert [int(answers[tuple(point)]) for point in points] == labels.tolist()
-
-
-def test_noise_at_the_edge_of_a_large_node_does_not_deepen_the_trunk(spark):
-    xs = np.arange(100)
-    points, weights = np.column_stack([xs, 0 * xs, 0 * xs]), 9 ** (5 - xs).clip(0)
-    cells = as_table(spark, points, xs.clip(0, 5), weights)
+    points = (cells if asked is None else asked).select(FEATURES).distinct()
+    return model, {row[:3]: row[3] for row in rows_of(model.predict(Snapshot(points)))}
+
+
+def test_every_node_gets_the_best_split_that_it_has_without_python(spark):
+    nodes = [random_cells(seed, count=3 + 10 * seed) for seed in range(20)]
+    rows = [
+        (*point, label, weight, node, 0)
+        for node, cells in enumerate(nodes)
+        for point, label, weight in zip(*(part.tolist() for part in cells), strict=True)
+    ]
+    schema = schema_of(x=INT, y=INT, z=INT, label=LONG, weight=LONG, node=LONG, constant=LONG)
+    found = Splitter(FEATURES).nodes(literal_rows(spark, rows, schema), may_split=True)
+    gains = [gain or 0 for _, gain in sorted(rows_of(found.select("node", "gain")))]
+    assert gains == pytest.approx([exhaustive_tree(*cells, depth=1)[1] for cells in nodes])
+    assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
+
+
+def test_a_tree_equals_that_of_exhaustive_search(spark):
+    cells = random_cells(0)
+    model, answers = fit_and_predict(spark, as_table(spark, *cells), ForestSettings(max_depth=4))
+    expected, _ = exhaustive_tree(*cells, depth=4)
+    assert [int(answers[tuple(point)]) for point in cells[0]] == expected.tolist()
+    assert model.importances["z"] == 0 and sum(model.importances.values()) == pytest.approx(1)
+
+
+def test_an_unpruned_tree_goes_on_past_cuts_that_gain_nothing(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr("pagetide.ml.forest.LEVELS_PER_SNAPSHOT", 2)
+    far = 2_000_000_000
+    corners = [(x, y, 0, str((x > 0) ^ (y > 0)), 1) for x in (-far, far) for y in (0, far)]
+    _, answers = fit_and_predict(spark, literal_rows(spark, corners, CELLS), ForestSettings())
+    assert answers == {row[:3]: row[3] for row in corners}
+
+
+def test_a_leaf_answers_with_its_heaviest_label_up_to_halfway(spark):
+    cells = [(0, 0, 0, "a", 4), (10, 0, 0, "b", 1), (10, 0, 0, "b", 1), (10, 0, 0, "c", 3)]
+    asked = literal_rows(spark, [(x, 0, 0, "", 0) for x in (5, 6)], CELLS)
+    _, answers = fit_and_predict(spark, literal_rows(spark, cells, CELLS), ForestSettings(), asked)
+    assert answers == {(5, 0, 0): "a", (6, 0, 0): "c"}
+
+
+def test_the_trees_of_a_large_forest_choose_their_own_roots(spark):
+    x, y = F.col("id") % 250, F.floor(F.col("id") / 250)
+    label = F.concat((x > 100).cast("string"), (y > 30).cast("string"))
+    cells = spark.range(60_000).select(x, y, x * 0, label, F.lit(1)).toDF(*CELLS.names)
+    settings = ForestSettings(trees=12, max_depth=1, features_per_split=1, bootstrap=True)
     folder = scratch_folder(spark)
-    Forest.fit(cells, FEATURES, ForestSettings(task_cells=80), folder)
-    assert len(json.loads((folder / "forest.json").read_text())["trunk"]) == 3
+    Forest.fit(cells, FEATURES, settings, folder)
+    roots = spark.read.parquet((folder / "nodes/level=0").path).select("feature", "threshold")
+    assert roots.count() == 12 and set(rows_of(roots)) == {(0, 100), (1, 30), (0, None)}
 
 
 def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark):
     cells = as_table(spark, *random_cells(1))
 
     def trained(rows, seed):
-        settings = ForestSettings(
-            trees=10, max_depth=4, features_per_split=1, bootstrap=True, seed=seed, task_cells=150
-        )
+        settings = ForestSettings(10, max_depth=3, features_per_split=1, bootstrap=True, seed=seed)
         model, answers = fit_and_predict(spark, rows, settings)
         return model.importances["x"], answers
 
-    importance, answers = trained(cells, 1)
     shuffled = cells.repartition(5).sortWithinPartitions(F.rand(1))
-    assert trained(shuffled, 1) == (pytest.approx(importance), answers)
-    assert trained(cells, 2)[0] != pytest.approx(importance)
+    runs = [partial(trained, *run) for run in [(cells, 1), (shuffled, 1), (cells, 2)]]
+    (importance, answers), reordered, reseeded = run_together(spark, *runs)
+    assert reordered == (pytest.approx(importance), answers)
+    assert reseeded[0] != pytest.approx(importance)
+
+
+@pytest.mark.parametrize("rows", [1, 7, 1000])
+def test_a_cell_is_resampled_like_the_rows_that_it_stands_for(spark, rows):
+    drawn = F.greatest(_poisson(F.lit(rows), F.col("id")), F.lit(0))
+    mean, variance = spark.range(200_000).agg(F.avg(drawn), F.variance(drawn)).first()
+    assert mean == pytest.approx(rows, rel=0.04) and variance == pytest.approx(rows, rel=0.08)
