@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two anchor patterns; the group is the target. (?U) makes \d and \s follow Unicode.
+# The anchor patterns; the group is the target. (?U) makes \d and \s follow Unicode.
 STRICT_LINK = r'(?U)<a HREF="(\d+\.html)"'
 LENIENT_LINK = r'(?Ui)<a\s+HREF="(\d+\.html)"'
+ANY_LINK = r'(?Ui)<a\s+href="([^"]*)"'
 
 # The second branch takes the text after an unclosed '<' in one step. Without it, each further '<'
 # there would scan to the end of the page again.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.operators import links, reachability, site_health
+from pagetide.operators import crawl, links, reachability, site_health
 from pagetide.operators.pagerank import rank_pages, score_changes
 from pagetide.operators.pages import after_upload, numbered_pages, staged_objects
 from pagetide.plans.site import Site, analyze_links, most_linked_pages
@@ -236,3 +236,8 @@ SELECT substr(object_name, 6) AS page, target,
        ) AS target_exists
 FROM (SELECT object_name, is_new, unnest({STRICT_LINKS_OF}) AS target FROM versions)
 GROUP BY object_name, target HAVING old_links <> new_links"""
+
+
+def pagerank_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank over a crawl's own links, added up for each host."""
+    return crawl.rank_hosts(read_table(spark, data_dir, "crawled_pages", spread=True))

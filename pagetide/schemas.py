@@ -32,6 +32,8 @@ STAGED_FILES = schema_of(file_path=STRING, modified_at=TIMESTAMP, body=STRING)
 
 CRAWLED_PAGES = schema_of(page_id=LONG, url=STRING, html=STRING)
 
+FETCHES = schema_of(fetch_id=LONG, fetched_at=TIMESTAMP, url=STRING, html=STRING)
+
 RAW_REQUESTS = schema_of(
     request_id=LONG,
     received_at=TIMESTAMP,
@@ -95,6 +97,7 @@ TABLES = {
     "site_objects": SITE_OBJECTS,
     "staged_files": STAGED_FILES,
     "pages": CRAWLED_PAGES,
+    "crawled_pages": FETCHES,
     "raw_requests": RAW_REQUESTS,
     "backends": BACKENDS,
     "request_log": REQUEST_LOG,

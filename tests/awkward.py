@@ -112,6 +112,17 @@ CRAWLED_PAGES = [
     (6, "http://empty.example", "123 <b>"),
 ]
 
+FETCHES = [
+    (1, at(9), "HTTP://A.example:80", '<A\u00a0HREF="x/y"> <a href="//b.example:81/"> <a href="">'),
+    (2, at(0), "http://a.example/#older", '<a href="https://c.example">'),
+    (3, at(0), "http://a.example/x/./y", '<a href="https://c.example">'),
+    (4, at(0), "http://a.example/x/y", '<a href="../../.."> <a href=".."> <a href="?absent">'),
+    (5, at(0), "http://b.example:81/", '<a href="HTTP://A.EXAMPLE/x/y#z"> <a href="mailto:x">'),
+    (6, at(0), "https://b.example/", '<a href="http://b.example:81">'),
+    (7, at(0), "https://c.example:443/", None),
+    *[(8 + n, at(0), url, '<a href="http://a.example">') for n, url in enumerate(["", "/x", "ftp://a"])],
+]
+
 _PATHS = [
     *["/", "///", "", "/health", "/health/", "/healthz", "/a/1.html/", "/0.html?x=1", "/15.html"],
     *["/3.html", "/4.html", "/photo.png", "/404.html", "/old/", "/é.html", "/%C3%A9.html"],
@@ -165,6 +176,7 @@ REQUEST_LOG = [
     logged(42, "\uffff", "1.2.3.4\n"),
     logged(43, "Brill", "1234567890.0.0.1"),
     logged(44, "Brill", "١.2.3.4"),
+    *[logged(50 + n, "", "10.3.0.1", second=s) for n, s in enumerate([3600.001, 1800, 0, 3601])],
 ]
 
 ERROR_LOG = [
@@ -231,6 +243,7 @@ TABLES = {
     "site_objects": SITE_OBJECTS,
     "staged_files": STAGED_FILES,
     "pages": CRAWLED_PAGES,
+    "crawled_pages": FETCHES,
     "raw_requests": RAW_REQUESTS,
     "backends": BACKENDS,
     "request_log": REQUEST_LOG,
