@@ -6,11 +6,12 @@ Results may be handed in twice, so every report first keeps one row per probe.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.timestamps import MINUTE, SECOND, floor_time
+from pagetide.functions.timestamps import MINUTE, SECOND, floor_time, utc_date
 from pagetide.operators.repeats import drop_repeats
 
 # Failures this close together are one outage, and a zone that is silent for longer is down.
 GAP_SECONDS = 15
+AVAILABILITY_TARGET = 0.99
 
 
 def run_summary(probes: DataFrame) -> DataFrame:
@@ -47,6 +48,38 @@ def zone_share(probes: DataFrame) -> DataFrame:
     return _attempts_by(probes, label, "zone_label").withColumn("share_percent", share)
 
 
+def error_budget(probes: DataFrame, target: float = AVAILABILITY_TARGET) -> DataFrame:
+    """Per UTC day and zone: the share of failed probes, and that as a share of what is allowed.
+
+    A probe fails with a status of 500 or more, or with no reply. One without a reply names no zone,
+    so it is shared equally among the zones that ever answered its run, or else goes to 'unknown'.
+    """
+    if not 0 <= target < 1:
+        raise ValueError("the target must leave room for some failures")
+    day = utc_date(F.col("started_at")).alias("probe_date")
+    counts = (
+        _once(probes, "started_at", "http_status", "server_zone")
+        .groupBy("run_id", day, _replying_zone().alias("server_zone"))
+        .agg(
+            F.count("http_status").alias("replies"),
+            F.count_if(F.col("http_status") >= 500).alias("server_errors"),
+            F.count_if(_lost()).alias("lost"),
+        )
+    )
+    zones = F.collect_set("server_zone").over(Window.partitionBy("run_id"))
+    share = F.col("lost") / F.greatest(F.size("zones"), F.lit(1))
+    shares = counts.withColumn("zones", zones).where("lost > 0").select(
+        "probe_date", F.explode_outer("zones").alias("server_zone"), share.alias("lost_probes")
+    )
+    entries = counts.where("replies > 0").unionByName(shares, allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in ("replies", "server_errors", "lost_probes"))
+    days = entries.fillna(0).fillna("unknown").groupBy("probe_date", "server_zone").agg(*totals)
+    failure_share = F.expr("(server_errors + lost_probes) / (replies + lost_probes)")
+    return days.withColumns(
+        {"failure_share": failure_share, "budget_used": failure_share / (1 - target)}
+    )
+
+
 def minute_availability(probes: DataFrame, remember: str | None = None) -> DataFrame:
     """Per run and UTC minute: probes, successes, lost probes and zones. Works on a stream too."""
     attempts, successes = F.count("*"), F.count_if(_succeeded())

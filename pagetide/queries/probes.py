@@ -96,3 +96,26 @@ SELECT g.run_id, g.server_zone, g.probe_id AS last_probe_id, g.started_at AS las
        count(s.seq) - count(s.http_status) AS lost_probes, count(s.http_status) AS other_replies
 FROM gaps g LEFT JOIN sequenced s ON s.run_id = g.run_id AND s.seq > g.seq AND s.seq < back_seq
 GROUP BY ALL"""
+
+
+def zone_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's daily share of failed probes, against an availability target of 99%."""
+    return probes.error_budget(_probes(spark, data_dir))
+
+
+ZONE_ERROR_BUDGET_SQL = f"""
+WITH {PROBES},
+zones AS (SELECT DISTINCT run_id, server_zone AS shared_with FROM probes
+          WHERE http_status IS NOT NULL AND server_zone IS NOT NULL),
+parts AS (
+    SELECT started_at, http_status, server_zone AS owner, 0 AS lost
+    FROM probes WHERE http_status IS NOT NULL
+    UNION ALL
+    SELECT started_at, NULL, shared_with, 1 / count(*) OVER (PARTITION BY probe_id)
+    FROM probes LEFT JOIN zones USING (run_id) WHERE http_status IS NULL)
+SELECT (started_at AT TIME ZONE 'UTC')::DATE AS probe_date,
+       coalesce(owner, 'unknown') AS server_zone, count(http_status) AS replies,
+       count(*) FILTER (http_status >= 500) AS server_errors, sum(lost) AS lost_probes,
+       (server_errors + lost_probes) / (replies + lost_probes) AS failure_share,
+       failure_share / (1 - 0.99::DOUBLE) AS budget_used
+FROM parts GROUP BY 1, 2"""
