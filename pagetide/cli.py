@@ -7,6 +7,8 @@ import sys
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import islice
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ log = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
-SHOWN_ROWS = 50
+PRINTED_AT_ONCE = 1000
 
 OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
@@ -49,12 +51,14 @@ OPTIONS = {
     "--seed": {"type": int, "default": 0},
     "--server": {"choices": SERVERS, "default": "standard"},
     "--database": {"required": True, "help": "name of the database in Spark's catalog"},
+    "--as-database": {"help": "keep the log tables readable in SQL under this database name"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--properties": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--interval": {"help": "keep running, with this trigger interval, such as '1 minute'"},
     "--remember": {"help": "forget a request id after this long, such as '7 days'"},
 }
+STORE = ("--logs", "--as-database")
 SITE_SOURCES = {
     "--folder": "folder of HTML files",
     "--bucket": "root of a file tree or object store",
@@ -97,9 +101,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def create_tables(spark: SparkSession, args: Namespace) -> None:
-    """Create the log tables in Spark's catalog and load the stored history into them."""
-    database = LogDatabase(spark, args.database)
-    database.create()
+    """Name a log store's tables in Spark's catalog and load the stored history into them."""
+    database = LogDatabase(spark, args.database, args.logs)
     database.load("requests", read_table(spark, args.data, "request_log"))
     database.load("errors", read_table(spark, args.data, "error_log"))
 
@@ -107,19 +110,19 @@ def create_tables(spark: SparkSession, args: Namespace) -> None:
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a log store from the stored request log, error log and address lookup."""
     names = ("request_log", "error_log", "ip_country")
-    LogStore(spark, args.logs).start_from(*[read_table(spark, args.data, name) for name in names])
+    _store(spark, args).start_from(*[read_table(spark, args.data, name) for name in names])
 
 
 def adopt_database(spark: SparkSession, args: Namespace) -> None:
     """Start a log store from a relational database of either schema version."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = RelationalDatabase(spark, args.url, properties)
-    LogStore(spark, args.logs).start_from(*database.read_logs())
+    _store(spark, args).start_from(*database.read_logs())
 
 
 def classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay a server's decisions over raw requests, and record its audit events and alerts."""
-    server, store = SERVERS[args.server], LogStore(spark, args.logs)
+    server, store = SERVERS[args.server], _store(spark, args)
     backends = read_table(spark, args.data, "backends") if server.tags else None
     return ingest.decide(*_traffic(spark, args), server, store, backends)
 
@@ -127,14 +130,14 @@ def classify(spark: SparkSession, args: Namespace) -> DataFrame:
 def ingest_batch(spark: SparkSession, args: Namespace) -> None:
     """Add raw requests to a log store's logs, alerts, audit events and timings."""
     raw, objects = _traffic(spark, args)
-    ingest.Ingester(LogStore(spark, args.logs), objects).ingest(raw)
+    ingest.Ingester(_store(spark, args), objects).ingest(raw)
 
 
 def ingest_stream(spark: SparkSession, args: Namespace) -> None:
     """Do the same continuously, as files of raw requests arrive."""
-    raw, store = stream_table(spark, args.data, "raw_requests"), LogStore(spark, args.logs)
-    objects = read_table(spark, args.data, "site_objects")
-    finish(requests.ingest_requests(raw, objects, store, _checkpoint(args)))
+    raw, store = stream_table(spark, args.data, "raw_requests"), _store(spark, args)
+    objects = partial(read_table, spark, args.data, "site_objects")
+    finish(requests.ingest_requests(raw, ingest.Ingester(store, objects), _checkpoint(args)))
 
 
 def alert_log(spark: SparkSession, args: Namespace) -> None:
@@ -145,32 +148,32 @@ def alert_log(spark: SparkSession, args: Namespace) -> None:
 
 
 def alert_console(spark: SparkSession, args: Namespace) -> None:
-    """Print a line for each queued alert."""
+    """Print a line for each queued alert, and a notice for each malformed message."""
     messages = stream_table(spark, args.data, "alert_messages")
     finish(alerts.print_alerts(messages, _checkpoint(args)))
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """The six standard reports on a log store's requests."""
-    return chain.report_traffic(LogStore(spark, args.logs))
+    return chain.report_traffic(_store(spark, args))
 
 
 def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move a log store's countries into the address lookup."""
-    store = LogStore(spark, args.logs)
+    store = _store(spark, args)
     migration.migrate(store)
     return migration.table_sizes(store)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Migrate a log store if need be, then train, test and publish both models."""
-    store, out = LogStore(spark, args.logs), Folder(spark, args.out)
+    store, out = _store(spark, args), Folder(spark, args.out)
     return training.overview(training.migrate_and_train(store, out))
 
 
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, log alerts, report, migrate, train and publish, as one restartable run."""
-    store, out = LogStore(spark, args.logs), Folder(spark, args.out)
+    store, out = _store(spark, args), Folder(spark, args.out)
     return training.overview(chain.requests_to_models(*_traffic(spark, args), store, out))
 
 
@@ -189,18 +192,18 @@ OTHER_JOBS: dict[Job, list[str]] = {
     generate: ["--objects", "--prefix", "--pages", "--link-limit", "--seed"],
     upload: ["--source", "--objects", "--prefix"],
     export: ["--objects", "--out"],
-    create_tables: ["--data", "--database"],
-    adopt: ["--data", "--logs"],
-    adopt_database: ["--url", "--properties", "--logs"],
-    classify: ["--data", "--logs", "--server", "--save"],
-    ingest_batch: ["--data", "--logs"],
-    ingest_stream: ["--data", "--logs", "--checkpoint", "--interval", "--remember"],
+    create_tables: ["--data", "--logs", "--database"],
+    adopt: ["--data", *STORE],
+    adopt_database: ["--url", "--properties", *STORE],
+    classify: ["--data", *STORE, "--server", "--save"],
+    ingest_batch: ["--data", *STORE],
+    ingest_stream: ["--data", *STORE, "--checkpoint", "--interval", "--remember"],
     alert_log: ["--data", "--out", "--checkpoint", "--interval"],
     alert_console: ["--data", "--checkpoint", "--interval"],
-    report: ["--logs", "--save"],
-    migrate: ["--logs"],
-    train: ["--logs", "--out"],
-    run_all: ["--data", "--logs", "--out"],
+    report: [*STORE, "--save"],
+    migrate: [*STORE],
+    train: [*STORE, "--out"],
+    run_all: ["--data", *STORE, "--out"],
     query: ["name", "--data", "--save"],
 }
 
@@ -212,11 +215,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("pagetide").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     started = time.monotonic()
+    args.skipped = spark.sparkContext.accumulator(0)
     result = args.job(spark, args)
     if getattr(args, "save", None):
         result.write.parquet(args.save)
     elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+        _print_all(result)
+    if args.skipped.value:
+        log.warning("%d files would not open and were passed over", args.skipped.value)
     log.info("finished in %.1f s", time.monotonic() - started)
 
 
@@ -237,13 +243,30 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Print every row, holding one partition and one screenful at a time."""
+    remaining = rows.toLocalIterator()
+    page = [rows.columns, *islice(remaining, PRINTED_AT_ONCE)]
+    while page:
+        widths = [max(len(str(value)) for value in column) for column in zip(*page, strict=True)]
+        for row in page:
+            print("  ".join(map(str.ljust, map(str, row), widths)).rstrip())
+        page = list(islice(remaining, PRINTED_AT_ONCE))
+
+
+def _store(spark: SparkSession, args: Namespace) -> LogStore:
+    if args.as_database:
+        return LogDatabase(spark, args.as_database, args.logs)
+    return LogStore(spark, args.logs)
+
+
 def _site(spark: SparkSession, args: Namespace) -> site.Site:
     table = None
     if args.objects:
         table = object_store(spark, args.objects).read()
     elif args.data:
         table = read_table(spark, args.data, "site_objects")
-    return site.Site(args.folder, args.bucket, table, args.prefix)
+    return site.Site(args.folder, args.bucket, table, args.prefix, args.skipped)
 
 
 def _traffic(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:

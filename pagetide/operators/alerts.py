@@ -17,6 +17,8 @@ ALERT_DEFAULTS = {"country": "unknown", "file_requested": "(none)", "remote_addr
 ALERT_LINE = "[%s] FORBIDDEN REQUEST %s country=%s, file=%s, remote_addr=%s"
 CONSOLE_DASH = "--"
 LOG_DASH = "—"
+# What the console shows, ahead of the reason, for a message that is no alert.
+NOTICE = "[ERROR] Failed to process message: "
 
 
 def raise_alerts(parsed: DataFrame, server: Server) -> DataFrame:
@@ -43,17 +45,12 @@ def valid_alerts(messages: DataFrame) -> DataFrame:
     """The messages whose payload is one strict JSON object, with its three fields in its place."""
     # Exploding drops the invalid ones without a filter, which Spark would parse them again for.
     decoded = messages.withColumn("alert", F.explode(F.array_compact(F.array(_decoded_payload()))))
-    fields = {key: F.coalesce(f"alert.{key}", F.lit(text)) for key, text in ALERT_DEFAULTS.items()}
-    return decoded.withColumns(fields).drop("alert", "payload")
+    return decoded.withColumns(_fields()).drop("alert", "payload")
 
 
 def rejected_alerts(messages: DataFrame) -> DataFrame:
     """All other messages, untouched, with the ``reason``: not_utf8, not_json or not_object."""
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    reason = (
-        F.when(text.isNull(), "not_utf8").when(is_json(text), "not_object").otherwise("not_json")
-    )
-    return messages.where(_decoded_payload().isNull()).withColumn("reason", reason)
+    return messages.where(_decoded_payload().isNull()).withColumn("reason", _rejection())
 
 
 def with_line(alerts: DataFrame, dash: str, clock: Column | None = None) -> DataFrame:
@@ -63,6 +60,17 @@ def with_line(alerts: DataFrame, dash: str, clock: Column | None = None) -> Data
     return alerts.withColumn("line", line)
 
 
+def console_lines(messages: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Per delivery: the alert's ``line`` and no ``detail``, or a notice and the reason for it."""
+    decoded = messages.withColumn("alert", _decoded_payload()).withColumns(_fields())
+    is_valid = F.col("alert").isNotNull()
+    return with_line(decoded, CONSOLE_DASH, clock).select(
+        "message_id",
+        F.when(is_valid, F.col("line")).otherwise(NOTICE).alias("line"),
+        F.when(is_valid, "").otherwise(_rejection()).alias("detail"),
+    )
+
+
 def hourly_counts(messages: DataFrame, remember: str | None = None) -> DataFrame:
     """Valid alerts per UTC hour and country, counting a redelivered message once."""
     alerts = valid_alerts(messages).select("message_id", "published_at", "country")
@@ -77,3 +85,12 @@ def hourly_counts(messages: DataFrame, remember: str | None = None) -> DataFrame
 def _decoded_payload() -> Column:
     text = F.col("payload").cast("string")
     return F.when(F.is_valid_utf8(text), parse_object(text, list(ALERT_DEFAULTS)))
+
+
+def _fields() -> dict[str, Column]:
+    return {key: F.coalesce(f"alert.{key}", F.lit(text)) for key, text in ALERT_DEFAULTS.items()}
+
+
+def _rejection() -> Column:
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    return F.when(text.isNull(), "not_utf8").when(is_json(text), "not_object").otherwise("not_json")

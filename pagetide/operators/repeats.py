@@ -1,15 +1,15 @@
 """Dropping the copies that at-least-once delivery makes."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How long the first step of a stream remembers a key if the second does so for ever. It is also
+# how far the clock may be set back between two micro-batches.
+THINNING_MEMORY = "6 hours"
+
 
 def drop_repeats(rows: DataFrame, key: str, remember: str | None = None) -> DataFrame:
-    """One row for each value of the numeric ``key``, in a table or stream whose copies are equal.
+    """One row for each value of ``key``, in a table or stream whose copies are equal.
 
     A stream remembers every key, since a copy may come at any time. To bound its state, give a
     time to ``remember`` a key for, such as '7 days'. That counts from a row's arrival, so a late
@@ -18,15 +18,11 @@ def drop_repeats(rows: DataFrame, key: str, remember: str | None = None) -> Data
     if not rows.isStreaming:
         return rows.distinct()
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
     # On a stream, Spark drops nothing ahead of the shuffle, so a flood of copies of one row would
-    # all go to one task. Each task therefore thins out its own rows first.
-    thinned = rows.mapInArrow(thin_out, rows.schema)
+    # all go to one task. The copies from each input partition therefore meet by themselves first.
+    stamps = {"_origin": F.spark_partition_id(), "_seen": F.current_timestamp()}
+    stamped = rows.withColumns(stamps).withWatermark("_seen", remember or THINNING_MEMORY)
+    thinned = stamped.dropDuplicatesWithinWatermark([key, "_origin"])
     if remember is None:
-        return thinned.dropDuplicates([key])
-    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_seen")
+        return thinned.drop(*stamps).dropDuplicates([key])
+    return thinned.dropDuplicatesWithinWatermark([key]).drop(*stamps)

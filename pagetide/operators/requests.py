@@ -11,6 +11,7 @@ from pagetide.functions import http
 from pagetide.functions.timestamps import utc_date
 from pagetide.operators.joins import join_lookup
 from pagetide.operators.pages import SITE_PREFIX, site_files
+from pagetide.runtime.scratch import Snapshot
 from pagetide.servers import STANDARD, Server
 
 # The headers in which clients describe themselves, by the column each becomes.
@@ -53,13 +54,26 @@ def parse(raw: DataFrame, server: Server = STANDARD) -> DataFrame:
     )
 
 
-def classify(parsed: DataFrame, objects: DataFrame, server: Server = STANDARD) -> DataFrame:
-    """Add the server's answer to parsed requests: ``http_status``, ``reason``, ``served_bytes``."""
+def classify(
+    parsed: DataFrame,
+    objects: DataFrame,
+    server: Server = STANDARD,
+    uploads: DataFrame | None = None,
+) -> DataFrame:
+    """Add the server's answer to parsed requests: ``http_status``, ``reason``, ``served_bytes``.
+
+    Each of the ``uploads`` replaces or adds its object from its ``updated_at`` on, and a request
+    sees the store as it was when it was received. Its ``served_version`` says which it got.
+    """
     # Only a serverless handler cares whether an object is text, so only it reads the bodies.
     is_servable = F.col("body").isNotNull() if server.serverless else F.lit(True)
     stored = site_files(objects, server.prefix).select(
         "file_name", "size_bytes", is_servable.alias("is_servable")
     )
+    if uploads is None:
+        found = join_lookup(parsed, stored, "file_name").withColumn("version", F.lit("stored"))
+    else:
+        found = _as_received(parsed, stored, site_files(uploads, server.prefix))
     rules = [
         ("method", 501, ~is_get()),
         ("health", 200, F.col("url_path").isin(*server.health_paths)),
@@ -69,14 +83,18 @@ def classify(parsed: DataFrame, objects: DataFrame, server: Server = STANDARD) -
         ("not_found", 404, F.col("is_servable").isNull()),
         ("ok", 200, F.lit(True)),
     ]
-    answered = join_lookup(parsed, stored, "file_name").withColumns(
+    answered = found.withColumns(
         {
             "http_status": F.coalesce(*[F.when(applies, status) for _, status, applies in rules]),
             "reason": F.coalesce(*[F.when(applies, reason) for reason, _, applies in rules]),
         }
     )
-    served_bytes = F.when(F.col("reason") == "ok", F.col("size_bytes"))
-    return answered.withColumn("served_bytes", served_bytes).drop("size_bytes", "is_servable")
+    is_served = F.col("reason") == "ok"
+    served = {
+        "served_bytes": F.when(is_served, F.col("size_bytes")),
+        "served_version": F.when(is_served, F.col("version")),
+    }
+    return answered.withColumns(served).drop("size_bytes", "is_servable", "version")
 
 
 def with_backend(requests: DataFrame, backends: DataFrame) -> DataFrame:
@@ -109,3 +127,20 @@ def served_volume(classified: DataFrame) -> DataFrame:
         F.count_distinct("file_name").alias("distinct_files"),
         F.sum("served_bytes").alias("served_bytes"),
     )
+
+
+def _as_received(parsed: DataFrame, stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Match each request with its file's latest version at that time.
+
+    A file's versions travel as one short list of times and sizes, so no request is multiplied.
+    """
+    versions = F.collect_list(F.struct("updated_at", "size_bytes")).alias("versions")
+    history = stored.join(uploads.groupBy("file_name").agg(versions), "file_name", "full")
+    latest = F.array_max(F.filter("versions", lambda one: one.updated_at <= F.col("received_at")))
+    is_uploaded = latest.isNotNull()
+    seen = {
+        "size_bytes": F.coalesce(latest.size_bytes, "size_bytes"),
+        "is_servable": F.when(is_uploaded, True).otherwise(F.col("is_servable")),
+        "version": F.when(is_uploaded, "uploaded").otherwise("stored"),
+    }
+    return join_lookup(parsed, Snapshot(history), "file_name").withColumns(seen).drop("versions")

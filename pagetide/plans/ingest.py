@@ -23,10 +23,9 @@ from pagetide.sources.tables import AppendTable
 log = logging.getLogger(__name__)
 
 OUTPUTS = ("requests", "errors", "quarantine", "alerts", "audit", "timings")
-# Request ids that lie this close on average keep their spacing as log ids, which needs no sort.
-MAX_MEAN_ID_GAP = 1 << 16
-# Each task writes a file per output and day, so a small batch is left to few of them.
-MIN_ROWS_PER_WRITER = 50_000
+
+# Reads a table as it is now.
+Current = Callable[[], DataFrame]
 
 
 def decide(
@@ -59,12 +58,17 @@ def decide(
 
 @dataclass
 class Ingester:
-    """Writes what the logging server records about its requests to the store's ``outputs``."""
+    """Writes what the logging server records about its requests to the store's ``outputs``.
+
+    The site's ``objects`` may be given as a function, which is asked anew for every batch. So is
+    ``uploads``, whose objects count only for requests received from their ``updated_at`` on.
+    """
 
     store: LogStore
-    objects: DataFrame
+    objects: DataFrame | Current
     server: Server = LOGGING
     outputs: tuple[str, ...] = OUTPUTS
+    uploads: Current | None = None
 
     def __post_init__(self):
         self._last_id = self.store.last_id()
@@ -90,15 +94,16 @@ class Ingester:
             return self._write(batch, lambda table, rows: table.append(rows, tag))
 
     def _classify(self, parsed: DataFrame) -> DataFrame:
-        return classify(parsed, self.objects, self.server).drop("backend_id", "served_bytes")
+        objects = self.objects if isinstance(self.objects, DataFrame) else self.objects()
+        uploads = self.uploads() if self.uploads else None
+        return classify(parsed, objects, self.server, uploads).drop("backend_id")
 
     def _write(
         self, batch: Snapshot, append: Callable[[AppendTable, DataFrame], int]
     ) -> dict[str, int]:
         if not batch.count:
             return dict.fromkeys(self.outputs, 0)
-        decisions = self._with_ids(batch).coalesce(batch.count // MIN_ROWS_PER_WRITER + 1)
-        outputs = self._records(decisions)
+        outputs = self._records(batch.rows, self._with_ids(batch))
         if "requests" in outputs and self.store.is_migrated:
             # The lookup comes first, so that no logged row is ever without its country.
             self.store.ip_country.append_missing(first_countries(outputs["requests"]))
@@ -109,21 +114,17 @@ class Ingester:
 
     def _with_ids(self, batch: Snapshot) -> DataFrame:
         """Give each request a log ``id`` above all stored ones, in the order of the request ids."""
-        first, start = batch.metrics["first_id"], F.lit(self._last_id).cast("long")
-        span = batch.metrics["last_id"] - first + 1
-        if span <= batch.count * MAX_MEAN_ID_GAP:
-            self._last_id += span
-            return batch.rows.withColumn("id", start + (F.col("request_id") - first + 1))
+        log_id = F.col("place").cast("long") + self._last_id
         self._last_id += batch.count
-        placed = numbered(batch.rows, [], ["request_id"])
-        return placed.withColumn("id", start + F.col("place"))
-
-    def _records(self, decisions: DataFrame) -> dict[str, DataFrame]:
-        logs = {
-            "requests": records.request_rows(decisions, "id", "http_status"),
-            "errors": records.error_rows(decisions, "id", "http_status"),
-        }
-        too_long = [records.quarantined(rows.drop("id"), name) for name, rows in logs.items()]
+        return numbered(batch, [], ["request_id"]).withColumn("id", log_id)
+
+    def _records(self, decisions: DataFrame, with_ids: DataFrame) -> dict[str, DataFrame]:
+        routes = {"requests": records.request_rows, "errors": records.error_rows}
+        logs = {name: route(with_ids, "id") for name, route in routes.items()}
+        too_long = [
+            records.quarantined(route(decisions, "http_status"), name)
+            for name, route in routes.items()
+        ]
         is_fed = F.col("table_name").isin(*self.outputs)
         everything = {
             **{name: rows.where(records.fits_log(rows)) for name, rows in logs.items()},
@@ -131,6 +132,7 @@ class Ingester:
             "alerts": raise_alerts(decisions, self.server),
             "audit": records.audit_records(decisions, self.server),
             "timings": records.timing_records(decisions, "received_at", "http_status"),
+            "responses": decisions,
         }
         return {name: everything[name] for name in self.outputs}
 
@@ -159,12 +161,6 @@ def stored_counts(store: LogStore, *, by_day: bool = False, server: Server = LOG
 
 
 def _snapshot(decisions: DataFrame) -> Snapshot:
-    """Compute the decisions once for all outputs, noting their ranges of ids and days."""
+    """Compute the decisions once for all outputs, noting their range of days."""
     day = utc_date(F.col("received_at"))
-    return Snapshot(
-        decisions,
-        first_id=F.min("request_id"),
-        last_id=F.max("request_id"),
-        first_day=F.min(day),
-        last_day=F.max(day),
-    )
+    return Snapshot(decisions, first_day=F.min(day), last_day=F.max(day))

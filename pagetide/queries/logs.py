@@ -3,9 +3,12 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.operators import site_health, traffic
-from pagetide.queries.shared_sql import LOG_GROUPS, LOGGED_FILE_NAME
+from pagetide.functions.timestamps import utc_date
+from pagetide.operators import site_health, traffic, visits
+from pagetide.plans.ingest import Ingester
+from pagetide.queries.shared_sql import LOG_GROUPS, LOGGED_FILE_NAME, ROUTED
 from pagetide.runtime.scratch import scratch_folder
 from pagetide.sources.database import LOG_TABLES, LogDatabase
 from pagetide.sources.inputs import read_table
@@ -27,13 +30,16 @@ def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "error_log")
 
 
-def create_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a log database, load the history, repeat the setup, and count its rows by day."""
-    database, location = LogDatabase(spark, f"logs_{uuid.uuid4().hex}"), scratch_folder(spark).path
-    database.create(location)
+def _database_with_history(spark: SparkSession, data_dir: str) -> LogDatabase:
+    database = LogDatabase(spark, f"logs_{uuid.uuid4().hex}", scratch_folder(spark).path)
     database.load("requests", _requests(spark, data_dir))
     database.load("errors", _errors(spark, data_dir))
-    database.create(location)
+    return database
+
+
+def create_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a log database, load the history, repeat the setup, and count its rows by day."""
+    database = LogDatabase(spark, _database_with_history(spark, data_dir).name)
     return traffic.daily_extents({name: database.table(name) for name in LOG_TABLES})
 
 
@@ -46,6 +52,59 @@ FROM (SELECT 'requests' AS table_name, id, created_at FROM request_log
 GROUP BY ALL"""
 
 
+def ingest_into_log_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest new traffic into a log database, report on it, and count its rows by day and status."""
+    database = _database_with_history(spark, data_dir)
+    objects = read_table(spark, data_dir, "site_objects")
+    ingester = Ingester(database, objects, outputs=(*LOG_TABLES, "quarantine"))
+    ingester.ingest(read_table(spark, data_dir, "raw_requests"))
+    reports = traffic.standard_reports(database.table("requests"))
+    reports.write.parquet((database.folder / "traffic_report").path)
+
+    served_or_banned = F.when(F.col("is_banned") == 1, 403).otherwise(200)
+    requests, errors = (
+        database.table(name).select(F.lit(name), utc_date(F.col("created_at")), status)
+        for name, status in [("requests", served_or_banned), ("errors", F.col("error_code"))]
+    )
+    logged = requests.union(errors).toDF("table_name", "log_date", "http_status")
+    return logged.groupBy(logged.columns).agg(F.count("*").alias("row_count"))
+
+
+INGEST_INTO_LOG_DATABASE_SQL = f"""
+WITH {ROUTED}
+SELECT destination AS table_name, log_date, http_status, count(*) AS row_count
+FROM (SELECT destination, log_date, http_status FROM routed
+      WHERE destination IN ('requests', 'errors')
+      UNION ALL
+      SELECT 'requests', (created_at AT TIME ZONE 'UTC')::DATE, if(is_banned = 1, 403, 200)
+      FROM request_log
+      UNION ALL
+      SELECT 'errors', (created_at AT TIME ZONE 'UTC')::DATE, error_code FROM error_log)
+GROUP BY ALL"""
+
+
+def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's visits: when it came and left, where, and how much it fetched."""
+    return visits.client_visits(_requests(spark, data_dir))
+
+
+CLIENT_VISITS_SQL = """
+WITH paused AS (
+    SELECT *, epoch_us(created_at) - lag(epoch_us(created_at)) OVER in_order > 1800e6 AS is_new
+    FROM request_log WHERE client_ip <> ''
+    WINDOW in_order AS (PARTITION BY client_ip ORDER BY created_at, id)),
+counted AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY client_ip ORDER BY created_at, id) AS visit
+    FROM paused)
+SELECT client_ip, first(id ORDER BY created_at, id) AS first_id,
+       min(created_at) AS started_at, max(created_at) AS ended_at,
+       first(requested_file ORDER BY created_at, id) AS entry_path,
+       last(requested_file ORDER BY created_at, id) AS exit_path,
+       count(*) AS request_count, count(*) FILTER (is_banned = 1) AS banned_count,
+       count(DISTINCT requested_file) AS distinct_paths
+FROM counted GROUP BY client_ip, visit"""
+
+
 def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six standard reports: outcomes, bans, genders, top countries, top age and top income."""
     return traffic.standard_reports(_requests(spark, data_dir))

@@ -1,42 +1,82 @@
-"""The logs as tables in Spark's catalog, for people who query them by name in SQL."""
+"""A log store whose tables also have names in Spark's catalog, for people who query them in SQL."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from pagetide.functions.timestamps import MILLISECOND, floor_time
-from pagetide.operators.joins import join_lookup
+from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
 from pagetide.schemas import ERROR_LOG, REQUEST_LOG, STRING
+from pagetide.sources.stores import LogStore, as_history
+from pagetide.sources.tables import AppendTable
 
 LOG_TABLES = {"requests": REQUEST_LOG, "errors": ERROR_LOG}
+# These get their names once a migration has filled them.
+MIGRATED_TABLES = ("requests_normalized", "ip_country")
 
 
-class LogDatabase:
-    """A database with the tables ``requests`` and ``errors``."""
+class NamedTable(AppendTable):
+    """A table whose loads become partitions of an external catalog table as they are written."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, name: str, *args, **options):
+        super().__init__(*args, **options)
+        self.name = name
+
+    def register(self) -> None:
+        """Name the table if need be, and bring the catalog up to date with its folder."""
+        self.folder.create()
+        columns = ", ".join(map(_declaration, self.schema))
+        partitions = "load string, log_date date" if self.dated_by else "load string"
+        self._sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({partitions}) LOCATION {_quoted(self.folder.qualified_path())}"
+        )
+        self._sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+
+    def _written(self, load: str) -> None:
+        if not self.folder.spark.catalog.tableExists(self.name):
+            self.register()
+            return
+        specs = [f"load = {_quoted(load.removeprefix('load='))}"]
+        if self.dated_by:
+            days = [day.removeprefix("log_date=") for day in (self.folder / load).names("log_date=*")]
+            specs = [f"{specs[0]}, log_date = {_quoted(day)}" for day in days]
+        if specs:
+            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
+            self._sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+    def _sql(self, statement: str) -> None:
+        self.folder.spark.sql(statement)
+
+
+class LogDatabase(LogStore):
+    """A store for every job that takes a :class:`LogStore`, with the tables ``<name>.requests``
+    and ``<name>.errors``.
+
+    Opening it creates whatever is missing, at ``location`` or in the warehouse. Stored rows stay.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII):
             raise ValueError(f"not a database name: {name!r}")
-        self.spark = spark
         self.name = name
-
-    def create(self, location: str | None = None) -> None:
-        """Create whatever is missing, at ``location`` or in the warehouse. Stored rows stay."""
         place = f" LOCATION {_quoted(location)}" if location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}{place}")
-        for table, schema in LOG_TABLES.items():
-            columns = ", ".join(map(_declaration, schema))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({columns}) USING parquet"
-            )
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{place}")
+        super().__init__(spark, location or unquote(spark.catalog.getDatabase(name).locationUri))
+        for table in (self.original_requests, self.errors):
+            table.register()
+        for table in (self.normalized_requests, self.ip_country):
+            if table.load_count():
+                table.register()
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.name}.{table}")
+        """One of the two logs, read by its name."""
+        return self.spark.table(f"{self.name}.{table}").select(LOG_TABLES[table].names)
 
     def load(self, table: str, history: DataFrame) -> None:
-        """Add each id that is not stored yet, once.
+        """Add each id that is not stored yet, once. Load the history before any new traffic.
 
         Parquet enforces neither keys nor NOT NULL, so the load does: a null becomes its column's
         default, and fails the load if the column has none.
@@ -49,9 +89,14 @@ class LogDatabase:
         # Ids seldom repeat, and shuffling them alone to find out is far cheaper than whole rows.
         if not history.groupBy("id").count().where("count > 1").isEmpty():
             rows = rows.dropDuplicates(["id"])
-        fresh = join_lookup(rows, self.table(table).select("id"), "id", "left_anti")
-        created_at = floor_time(F.col("created_at"), MILLISECOND)
-        fresh.withColumn("created_at", created_at).write.insertInto(f"{self.name}.{table}")
+        target = self.original_requests if table == "requests" else self.errors
+        fresh = join_lookup(rows, target.read().select("id"), "id", "left_anti", hot=NO_HOT_KEYS)
+        target.append(as_history(fresh))
+
+    def _table(self, name: str, schema: StructType, key: list[str], **options) -> AppendTable:
+        if name not in (*LOG_TABLES, *MIGRATED_TABLES):
+            return super()._table(name, schema, key, **options)
+        return NamedTable(f"{self.name}.{name}", self.folder / name, schema, key, **options)
 
 
 def _default(column: StructField) -> str | None:

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagetide import schemas
 from pagetide.functions.timestamps import MILLISECOND, floor_time
@@ -53,6 +54,14 @@ TIMINGS = schema_of(
     insert_ms=DOUBLE,
 )
 
+RESPONSES = schema_of(
+    request_id=LONG,
+    received_at=TIMESTAMP,
+    http_status=INT,
+    served_version=STRING,
+    served_bytes=LONG,
+)
+
 
 def object_store(spark: SparkSession, path: str) -> KeyedTable:
     """The table of a site's objects at ``path``, with one current row per name."""
@@ -68,18 +77,17 @@ class LogStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = root = Folder(spark, path)
-        log = partial(AppendTable, key=["request_id"], dated_by="created_at")
-        self.original_requests = log(root / "requests", STORED_REQUESTS)
-        self.normalized_requests = log(root / "requests_normalized", NORMALIZED_REQUESTS)
-        self.errors = log(root / "errors", STORED_ERRORS)
-        self.audit = log(root / "audit", AUDIT, dated_by="received_at", file_format="json")
-        self.timings = log(root / "timings", TIMINGS, dated_by="received_at")
-        self.quarantine = AppendTable(root / "quarantine", QUARANTINE, ["request_id", "table_name"])
-        self.alerts = AppendTable(
-            root / "alerts", schemas.ALERT_MESSAGES, ["message_id"], dated_by="published_at"
-        )
-        self.ip_country = AppendTable(root / "ip_country", schemas.IP_COUNTRY, ["client_ip"])
+        self.folder = Folder(spark, path)
+        log = partial(self._table, key=["request_id"], dated_by="created_at")
+        self.original_requests = log("requests", STORED_REQUESTS)
+        self.normalized_requests = log("requests_normalized", NORMALIZED_REQUESTS)
+        self.errors = log("errors", STORED_ERRORS)
+        self.audit = log("audit", AUDIT, dated_by="received_at", file_format="json")
+        self.timings = log("timings", TIMINGS, dated_by="received_at")
+        self.responses = log("responses", RESPONSES, dated_by="received_at")
+        self.alerts = log("alerts", schemas.ALERT_MESSAGES, key=["message_id"], dated_by="published_at")
+        self.quarantine = self._table("quarantine", QUARANTINE, ["request_id", "table_name"])
+        self.ip_country = self._table("ip_country", schemas.IP_COUNTRY, ["client_ip"])
 
     @property
     def is_migrated(self) -> bool:
@@ -109,22 +117,26 @@ class LogStore:
         if ip_country is not None:
             self.ip_country.initialize(ip_country)
         if errors is not None:
-            self.errors.initialize(_as_history(errors))
+            self.errors.initialize(as_history(errors))
         if requests is not None:
             if "country" in requests.columns:
-                self.original_requests.initialize(_as_history(requests))
+                self.original_requests.initialize(as_history(requests))
             elif self.ip_country.load_count():
-                self.normalized_requests.initialize(_as_history(requests))
+                self.normalized_requests.initialize(as_history(requests))
             else:
                 raise ValueError("the log has been migrated, so its address lookup is needed too")
         return self
 
+    def _table(self, name: str, schema: StructType, key: list[str], **options) -> AppendTable:
+        return AppendTable(self.folder / name, schema, key, **options)
+
 
 def scratch_log_store(spark: SparkSession) -> LogStore:
     """An empty store that lasts as long as the application, for trial runs."""
     return LogStore(spark, scratch_folder(spark).path)
 
 
-def _as_history(log: DataFrame) -> DataFrame:
+def as_history(log: DataFrame) -> DataFrame:
+    """Rows of a log that was kept elsewhere, as the store holds them."""
     created_at = floor_time(F.col("created_at"), MILLISECOND)
     return log.withColumns({"created_at": created_at, "request_id": F.lit(None).cast(LONG)})

@@ -7,19 +7,20 @@ appears whole or not at all, and nothing is ever overwritten or deleted. A table
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from pagetide.functions.timestamps import utc_date
-from pagetide.operators.joins import join_lookup
+from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
 from pagetide.operators.ranking import top_per_group
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.literals import literal_rows
-from pagetide.schemas import STRING, with_columns
+from pagetide.schemas import INT, STRING, with_columns
 from pagetide.sources.inputs import stream_folder
 
 _BASE_TAG = "base"
+_LOADS = "load=[0-9]*"
 
 
 class AppendTable:
@@ -43,8 +44,11 @@ class AppendTable:
         self.key = list(key)
         self.dated_by = dated_by
         self.file_format = file_format
-        dates = {"log_date": DateType()} if dated_by else {}
-        self._stored_schema = with_columns(schema, load=STRING, **dates)
+        self._partitions: dict[str, Column] = {}
+        self._stored_schema = with_columns(schema, load=STRING)
+        if dated_by:
+            self._partitions["log_date"] = utc_date(F.col(dated_by))
+            self._stored_schema = with_columns(self._stored_schema, log_date=DateType())
 
     def read(self) -> DataFrame:
         """The rows stored now; later loads don't show in the returned DataFrame."""
@@ -60,10 +64,10 @@ class AppendTable:
         return loads.select(self.schema.names)
 
     def load_count(self) -> int:
-        return self.folder.count("load=*")
+        return self.folder.count(_LOADS)
 
     def has_load(self, tag: str) -> bool:
-        return self.folder.count(f"load=*_{tag}") > 0
+        return self.folder.count(f"{_LOADS}_{tag}") > 0
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless it has been filled before."""
@@ -91,21 +95,24 @@ class AppendTable:
         return self.append(rows)
 
     def _write_load(self, rows: DataFrame, tag: str) -> int:
-        written = Observation()
-        rows = rows.select(self.schema.names).observe(written, F.count("*").alias("rows"))
-        if self.dated_by:
-            dated = rows.withColumn("log_date", utc_date(F.col(self.dated_by)))
-            writer = dated.write.partitionBy("log_date")
-        else:
-            writer = rows.write
+        written, partitions = Observation(), list(self._partitions)
+        rows = rows.select(self.schema.names)
+        if partitions:
+            # Otherwise every task would write a small file for each partition that it has rows of.
+            rows = rows.withColumns(self._partitions).hint("rebalance", *partitions)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partitions)
         name = f"load={self._last_number('*') + 1:010d}_{tag}"
         if not self.folder.publish(name, lambda draft: writer.save(draft.path, self.file_format)):
             raise OSError(f"another job is writing to {self.folder.path}")
+        self._written(name)
         return written.get["rows"]
 
+    def _written(self, load: str) -> None:
+        """Called with the folder name of each new load."""
+
     def _last_number(self, tag: str) -> int:
         """The number of the latest load whose tag matches a glob pattern; 0 if there is none."""
-        name = self.folder.last_name(f"load=*_{tag}")
+        name = self.folder.last_name(f"{_LOADS}_{tag}")
         return int(name.removeprefix("load=").partition("_")[0]) if name else 0
 
     def _scan(self) -> DataFrame:
@@ -118,24 +125,35 @@ class KeyedTable(AppendTable):
     """A table with one current row per key, where a later load replaces an earlier one's rows.
 
     An upsert writes only the rows that change; :meth:`read` lays them over the base, which is
-    the first load or the latest compaction.
+    the first load or the latest compaction. Superseded loads are never opened.
+
+    Each load is cut into ``parts`` by the hash of the key, so that :meth:`read_keys` can leave most
+    of the table alone. Choose the number for the size that the table will reach; it cannot change.
     """
 
     # Changes are folded into a new base once this many loads of them have built up.
     COMPACT_AFTER = 64
 
+    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], parts: int = 1):
+        super().__init__(folder, schema, key)
+        self._part = f"part_of_{parts}"
+        if parts > 1:
+            self._partitions[self._part] = F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
+            self._stored_schema = with_columns(self._stored_schema, **{self._part: INT})
+
     def read(self) -> DataFrame:
-        base, last = self._base_number(), self._last_number("*")
-        number = F.substring_index("load", "_", 1).cast("long")
-        stored = self._scan()
-        current, changes = stored.where(number == base), stored.where(number > base)
-        if last > base:
-            # While the changed keys can be broadcast, the base is read without a shuffle.
-            kept = join_lookup(current, changes.select(self.key), self.key, "left_anti")
-            if last > base + 1:
-                changes = top_per_group(changes, 1, self.key, [F.desc("load")]).drop("place")
-            current = kept.unionByName(changes)
-        return current.select(self.schema.names)
+        return self._current("")
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with a key in ``wanted``. Only the parts with such keys are listed."""
+        keys, inside = wanted.select(self.key), ""
+        if self._partitions:
+            touched = keys.agg(F.collect_set(self._partitions[self._part])).first()[0]
+            inside = f"/{self._part}={{{','.join(map(str, touched or [0]))}}}"
+            base = self.folder / f"load={self._base_number():010d}_*"
+            if base.count("part*") != base.count(f"{self._part}=*"):
+                raise ValueError(f"{self.folder.path} was written with another number of parts")
+        return self._current(inside).join(keys.distinct(), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, tag: str = "") -> int:
         """Insert or replace rows, which must be unique on the key, and return their number."""
@@ -148,5 +166,27 @@ class KeyedTable(AppendTable):
         """Write the current rows as a new base. Earlier loads are no longer read."""
         self._write_load(self.read(), _BASE_TAG)
 
+    def _current(self, inside: str) -> DataFrame:
+        """The latest row of each key, from the live loads' entries that match a glob pattern."""
+        live = self.folder.names(_LOADS, start=f"load={self._base_number():010d}")
+        current = self._open(live[:1], inside)
+        if len(live) > 1:
+            changes = self._open(live[1:], inside)
+            # While the changed keys can be broadcast, the base is read without a shuffle.
+            changed = changes.select(self.key)
+            kept = join_lookup(current, changed, self.key, "left_anti", hot=NO_HOT_KEYS)
+            if len(live) > 2:
+                changes = top_per_group(changes, 1, self.key, [F.desc("load")]).drop("place")
+            current = kept.unionByName(changes)
+        return current.select(self.schema.names)
+
+    def _open(self, loads: list[str], inside: str) -> DataFrame:
+        spark = self.folder.spark
+        paths = [path for load in loads for path in self.folder.paths(load + inside)]
+        if not paths:
+            return literal_rows(spark, [], self._stored_schema)
+        reader = spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths)
+
     def _base_number(self) -> int:
         return self._last_number(_BASE_TAG) or 1

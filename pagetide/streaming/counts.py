@@ -10,9 +10,10 @@ from pagetide.operators.pages import SITE_PREFIX, is_numbered
 from pagetide.operators.probes import minute_availability
 from pagetide.operators.traffic import group_counts, merge_group_counts
 from pagetide.runtime.folders import Folder
+from pagetide.runtime.scratch import Snapshot
 from pagetide.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, schema_of
 from pagetide.sources.tables import KeyedTable
-from pagetide.streaming.runner import Checkpoint, write_batches
+from pagetide.streaming.runner import STATE_TABLE_PARTS, Checkpoint, write_batches
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -66,12 +67,12 @@ def watch_availability(
 class LinkCounts:
     """Incoming links per target, with the links of each page so that they can be taken back."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parts: int = STATE_TABLE_PARTS):
         root = Folder(spark, path)
-        self._graph = KeyedTable(root / "graph", schema_of(page=STRING, links=STRINGS), ["page"])
-        self._counts = KeyedTable(
-            root / "counts", schema_of(target=STRING, link_count=LONG), ["target"]
-        )
+        graph = schema_of(page=STRING, links=STRINGS)
+        counts = schema_of(target=STRING, link_count=LONG)
+        self._graph = KeyedTable(root / "graph", graph, ["page"], parts)
+        self._counts = KeyedTable(root / "counts", counts, ["target"], parts)
 
     def start_from(self, objects: DataFrame, prefix: str = SITE_PREFIX) -> "LinkCounts":
         """Count the links of the stored site, unless that has been done."""
@@ -95,10 +96,11 @@ class LinkCounts:
     def _replace(self, versions: DataFrame, tag: str) -> None:
         latest = F.max(F.struct("modified_at", "links"))["links"].alias("links")
         new = versions.groupBy("page").agg(latest)
-        old = self._graph.read().join(versions.select("page"), "page", "left_semi")
+        old = self._graph.read_keys(versions)
         gained, lost = edges(new).withColumn("by", F.lit(1)), edges(old).withColumn("by", F.lit(-1))
-        changes = gained.union(lost).groupBy("target").agg(F.sum("by").alias("by")).where("by != 0")
-        updated = changes.join(self._counts.read(), "target", "left").withColumn(
+        net = gained.union(lost).groupBy("target").agg(F.sum("by").alias("by"))
+        changes = Snapshot(net.where("by != 0")).rows
+        updated = changes.join(self._counts.read_keys(changes), "target", "left").withColumn(
             "link_count", F.coalesce("link_count", F.lit(0)) + F.col("by")
         )
         # The counts go first: a replay needs the old links for as long as they are not counted.

@@ -12,36 +12,31 @@ from pagetide.operators.repeats import drop_repeats
 from pagetide.operators.requests import parse
 from pagetide.plans.ingest import Ingester
 from pagetide.runtime.folders import Folder
+from pagetide.runtime.scratch import Snapshot
 from pagetide.schemas import IP_COUNTRY, LONG, STRING, schema_of, with_columns
-from pagetide.servers import LOGGING, Server
-from pagetide.sources.stores import LogStore
 from pagetide.sources.tables import AppendTable, KeyedTable
-from pagetide.streaming.runner import Checkpoint, write_batches
+from pagetide.streaming.runner import STATE_TABLE_PARTS, Checkpoint, write_batches
 
 
-def ingest_requests(
-    raw: DataFrame,
-    objects: DataFrame,
-    store: LogStore,
-    checkpoint: Checkpoint,
-    server: Server = LOGGING,
-) -> StreamingQuery:
-    """Feed the store's logs, alerts, audit events and timings, with each request once.
+def ingest_requests(raw: DataFrame, ingester: Ingester, checkpoint: Checkpoint) -> StreamingQuery:
+    """Feed the ingester's logs, alerts, audit events and timings, with each request once.
 
-    Requests are matched against ``objects`` as it was read when the stream started. Only repeats
-    within the stream are dropped, so don't give it input that a batch job has ingested.
+    Give it the site as a function, and pages uploaded meanwhile are seen from the next micro-batch
+    on. Only repeats within the stream are dropped, so don't give it input that a batch job had.
     """
-    fresh = drop_repeats(parse(raw, server), "request_id", checkpoint.remember)
-    return write_batches(fresh, Ingester(store, objects, server).ingest_fresh, checkpoint)
+    fresh = drop_repeats(parse(raw, ingester.server), "request_id", checkpoint.remember)
+    return write_batches(fresh, ingester.ingest_fresh, checkpoint)
 
 
-def live_lookup_table(spark: SparkSession, path: str, known: DataFrame | None = None) -> KeyedTable:
+def live_lookup_table(
+    spark: SparkSession, path: str, known: DataFrame | None = None, parts: int = STATE_TABLE_PARTS
+) -> KeyedTable:
     """The address lookup that :func:`complete_lookup` keeps, started from ``known`` if it is new.
 
     ``request_id`` is the request that an entry's country was taken from; null for a known entry.
     """
     schema = with_columns(IP_COUNTRY, request_id=LONG)
-    table = KeyedTable(Folder(spark, path), schema, ["client_ip"])
+    table = KeyedTable(Folder(spark, path), schema, ["client_ip"], parts)
     if known is not None:
         table.initialize(known.withColumn("request_id", F.lit(None).cast(LONG)))
     return table
@@ -54,11 +49,12 @@ def complete_lookup(raw: DataFrame, lookup: KeyedTable, checkpoint: Checkpoint)
     """
 
     def merge(batch: DataFrame, tag: str) -> None:
-        stored = lookup.read().select(
+        offers = Snapshot(first_countries(batch, "request_id").dropna()).rows
+        stored = lookup.read_keys(offers).select(
             "client_ip", F.col("request_id").alias("stored_id"), F.lit(True).alias("is_stored")
         )
-        offers = first_countries(batch, "request_id").dropna().join(stored, "client_ip", "left")
-        lookup.upsert(offers.where("is_stored IS NULL OR request_id < stored_id"), tag)
+        met = offers.join(stored, "client_ip", "left")
+        lookup.upsert(met.where("is_stored IS NULL OR request_id < stored_id"), tag)
 
     sightings = parse(raw).select("request_id", "client_ip", "country")
     # A request without an id is never the first. A filter would search the headers a second time.
@@ -74,9 +70,7 @@ def estimates_table(spark: SparkSession, path: str) -> AppendTable:
 
 def country_model(requests: DataFrame, path: str) -> Model:
     """The country model saved under ``path``, trained on the whole log if there is none yet."""
-    folder = Folder(requests.sparkSession, path)
-    folder.publish("country_model", lambda draft: Model.fit(COUNTRY, model_rows(requests), draft))
-    return Model(COUNTRY, folder / "country_model")
+    return Model.saved(COUNTRY, model_rows(requests), Folder(requests.sparkSession, path))
 
 
 def estimate_countries(

@@ -17,6 +17,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The default number of parts of a table that a stream reads and updates by key.
+STATE_TABLE_PARTS = 32
 _STARTING = threading.Lock()
 
 
@@ -47,12 +49,6 @@ def write_files(
     return _start(rows, rows.writeStream.format(file_format).option("path", path), checkpoint)
 
 
-def write_console(rows: DataFrame, checkpoint: Checkpoint, shown: int = 1000) -> StreamingQuery:
-    """Print up to ``shown`` rows of each micro-batch; Spark says so when there are more."""
-    writer = rows.writeStream.format("console").options(numRows=shown, truncate=False)
-    return _start(rows, writer, checkpoint)
-
-
 def write_batches(
     rows: DataFrame,
     write: Callable[[DataFrame, str], object],

@@ -1,10 +1,12 @@
 """The jobs as a user starts them."""
 
+import uuid
+
 import pytest
 
 from pagetide.cli import main
 from pagetide.queries.logs import BANNED_COUNT_SQL
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, records_of, rows_of
 
 
 @pytest.fixture
@@ -41,3 +43,23 @@ def test_a_generated_site_survives_export_and_upload(spark, run, tmp_path):
 def test_adopted_logs_are_reported_on(run, awkward_dir, tmp_path):
     run("adopt", "--data", awkward_dir, "--logs", tmp_path)
     assert "unsuccessful" in run("report", "--logs", tmp_path)
+
+
+def test_a_long_result_is_printed_in_full(run, sample_dir):
+    printed = run("query", "ip_features", "--data", sample_dir).splitlines()
+    log = records_of(sample_dir, "request_log")
+    assert len(printed) - 1 == sum(bool(row["client_ip"] and row["country"]) for row in log) > 1000
+
+
+def test_ingested_rows_reach_the_named_tables_once(spark, run, awkward_dir, tmp_path):
+    name, places = f"logs_{uuid.uuid4().hex}", ["--data", awkward_dir, "--logs", tmp_path]
+    sizes = []
+    for _ in range(2):
+        run("create-tables", *places, "--database", name)
+        sizes.append(spark.table(f"{name}.requests").count())
+        run("ingest-batch", *places, "--as-database", name)
+        sizes.append(spark.table(f"{name}.requests").count())
+    assert len(records_of(awkward_dir, "request_log")) == sizes[0] < sizes[1] == sizes[2] == sizes[3]
+    run("migrate", "--logs", tmp_path, "--as-database", name)
+    migrated = f"FROM {name}.requests_normalized JOIN {name}.ip_country USING (client_ip)"
+    assert spark.sql(f"SELECT country {migrated}").count() == sizes[3]

@@ -82,6 +82,29 @@ def test_a_keyed_table_shows_the_latest_rows_through_compactions(spark, tmp_path
     assert table.load_count() == 10
 
 
+def test_one_key_opens_one_part_and_no_superseded_load(spark, tmp_path, pairs):
+    table = KeyedTable(Folder(spark, tmp_path), PAIRS, ["key"], parts=8)
+    table.upsert(pairs(*[(key, "first") for key in range(100)]))
+    table.upsert(pairs((5, "second"), (6, "second")))
+    table.compact()
+    table.upsert(pairs((5, "third")))
+    table.upsert(pairs())
+    found = table.read_keys(pairs((5, None)))
+    assert_rows(found, [(5, "third")])
+    loads, parts = zip(*(Path(file).parts[-3:-1] for file in found.inputFiles()), strict=True)
+    assert sorted(loads) == ["load=0000000003_base", "load=0000000004_"] and len(set(parts)) == 1
+    assert_rows(table.read_keys(pairs()), [])
+    assert table.read().count() == 100
+    with pytest.raises(ValueError, match="another number of parts"):
+        KeyedTable(table.folder, PAIRS, ["key"], parts=4).read_keys(pairs((5, None)))
+
+
+def test_a_day_is_not_scattered_over_the_files_of_many_tasks(spark, tmp_path):
+    table = AppendTable(Folder(spark, tmp_path), ERROR_LOG, ["id"], dated_by="created_at")
+    table.append(literal_rows(spark, awkward.ERROR_LOG, ERROR_LOG).repartition(6))
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_a_snapshot_lies_in_the_shared_folder_until_discarded(spark):
     with Snapshot(spark.range(10), total=F.sum("id")) as snapshot:
         assert (snapshot.count, snapshot.metrics) == (10, {"total": 45})
@@ -106,16 +129,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 @pytest.fixture
 def database(spark, tmp_path):
-    database = LogDatabase(spark, f"logs_{uuid.uuid4().hex}")
-    database.create(str(tmp_path / "it's here"))
-    return database
+    return LogDatabase(spark, f"logs_{uuid.uuid4().hex}", str(tmp_path / "it's here"))
 
 
 def test_setup_and_loading_can_be_repeated(spark, database):
     errors = literal_rows(spark, awkward.ERROR_LOG * 2, ERROR_LOG)
     database.load("errors", errors.where("id < 5"))
-    database.create()
-    database.load("errors", errors)
+    LogDatabase(spark, database.name).load("errors", errors)
     assert_rows(database.table("errors"), awkward.ERROR_LOG)
 
 

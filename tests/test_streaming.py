@@ -8,12 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from pagetide.plans.ingest import stored_counts
+from pagetide.operators.pages import staged_objects
+from pagetide.plans import site
+from pagetide.plans.ingest import Ingester, stored_counts
 from pagetide.queries import streams
+from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import STAGED_FILES, TABLES
 from pagetide.sources.inputs import read_table, stream_folder, stream_table
-from pagetide.sources.stores import LogStore
+from pagetide.sources.stores import LogStore, object_store
 from pagetide.streaming import alerts, counts, requests
+from pagetide.streaming.requests import ingest_requests as ingest
 from pagetide.streaming.runner import Checkpoint, finish
 from tests import awkward, brute_force
 from tests.helpers import (
@@ -27,6 +31,8 @@ from tests.helpers import (
     write_table,
 )
 
+NOTICE = "[ERROR] Failed to process message: "
+
 
 def deliveries(data_dir: str, *, valid: bool) -> list[tuple[dict, tuple | str]]:
     messages = records_of(data_dir, "alert_messages")
@@ -61,6 +67,24 @@ def test_parsed_alerts(results, data_dir):
     assert_rows(results["stream_parse_alerts"], expected)
 
 
+@pytest.mark.queries("stream_alert_console")
+def test_the_console_has_a_line_for_every_delivery(results, data_dir):
+    shown = [(m["message_id"], line_of(m, a, "--"), "") for m, a in deliveries(data_dir, valid=True)]
+    notices = [(m["message_id"], NOTICE, why) for m, why in deliveries(data_dir, valid=False)]
+    assert_rows(results["stream_alert_console"], shown + notices)
+
+
+def test_a_large_batch_is_printed_in_full(spark, tmp_path, capsys):
+    payloads = [b'{"country": "%d"}' % n for n in range(1001)] + [b"made up to be no JSON"]
+    messages = [(n, awkward.at(0), payload) for n, payload in enumerate(payloads)]
+    write_table(tmp_path / "inbox" / "1.parquet", messages, TABLES["alert_messages"])
+    queue = stream_folder(spark, str(tmp_path / "inbox"), TABLES["alert_messages"])
+    for _ in range(2):
+        finish(alerts.print_alerts(queue, Checkpoint(str(tmp_path / "progress"))))
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == len(set(printed)) == 1002 and f"{NOTICE}not_json" in printed
+
+
 @pytest.mark.queries("stream_alert_log")
 def test_the_alert_log(results, data_dir):
     assert_rows(results["stream_alert_log"], logged_lines(data_dir))
@@ -130,7 +154,7 @@ def out(tmp_path) -> str:
 
 def test_ingest_restarts(spark, deliver, out, awkward_dir):
     store, objects = LogStore(spark, out), read_table(spark, awkward_dir, "site_objects")
-    deliver("raw_requests", lambda raw, at: requests.ingest_requests(raw, objects, store, at))
+    deliver("raw_requests", lambda raw, at: ingest(raw, Ingester(store, objects), at))
     counted = stored_counts(store, by_day=True)
     assert_matches_sql(counted, awkward_dir, streams.STREAM_INGEST_REQUESTS_SQL)
     assert store.requests.read().groupBy("id").count().where("count > 1").isEmpty()
@@ -145,14 +169,46 @@ def test_ingest_completes_a_batch_that_reached_only_some_outputs(
     checkpoint = Checkpoint(f"{out}-progress")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(store.audit, "append", stop)
-        finish(requests.ingest_requests(raw, objects, store, checkpoint))
-    finish(requests.ingest_requests(raw, objects, store, checkpoint))
+        finish(ingest(raw, Ingester(store, objects), checkpoint))
+    finish(ingest(raw, Ingester(store, objects), checkpoint))
     counted = stored_counts(store, by_day=True)
     assert_matches_sql(counted, awkward_dir, streams.STREAM_INGEST_REQUESTS_SQL)
     assert store.requests.load_count() == 2
     assert store.requests.read().groupBy("id").count().where("count > 1").isEmpty()
 
 
+def test_a_page_uploaded_between_two_batches_is_served(spark, out, tmp_path):
+    store, objects = LogStore(spark, out), object_store(spark, f"{out}-objects")
+    schema, inbox = TABLES["raw_requests"], tmp_path / "inbox"
+    write_table(inbox / "1.parquet", [awkward.request(1, "/new.html")], schema)
+    ingester = Ingester(store, objects.read, outputs=("responses",))
+    checkpoint = Checkpoint(f"{out}-progress", interval="100 milliseconds")
+    query = ingest(stream_folder(spark, str(inbox), schema), ingester, checkpoint)
+    try:
+        query.processAllAvailable()
+        site.upload(literal_rows(spark, [("new.html", awkward.at(0), "")], STAGED_FILES), objects)
+        write_table(tmp_path / "2.parquet", [awkward.request(2, "/new.html")], schema)
+        (inbox / "2.parquet").hardlink_to(tmp_path / "2.parquet")
+        query.processAllAvailable()
+        assert "Arrow" not in query._jsq.explainInternal(False)
+    finally:
+        query.stop()
+    assert_rows(store.responses.read().select("request_id", "http_status"), [(1, 404), (2, 200)])
+
+
+def test_a_late_request_sees_the_version_of_its_own_time(spark, out, awkward_dir, tmp_path):
+    versions = [("new.html", awkward.at(10), "é"), ("new.html", awkward.at(20), "")]
+    uploads = staged_objects(literal_rows(spark, versions, STAGED_FILES))
+    store, objects = LogStore(spark, out), read_table(spark, awkward_dir, "site_objects")
+    asked = [awkward.request(second, "/new.html", second=second) for second in (25, 10, 9)]
+    write_table(tmp_path / "inbox" / "1.parquet", asked, TABLES["raw_requests"])
+    raw = stream_folder(spark, str(tmp_path / "inbox"), TABLES["raw_requests"])
+    ingester = Ingester(store, objects, outputs=("responses",), uploads=lambda: uploads)
+    finish(ingest(raw, ingester, Checkpoint(f"{out}-progress")))
+    expected = [(25, 200, "uploaded", 0), (10, 200, "uploaded", 2), (9, 404, None, None)]
+    assert_rows(store.responses.read().drop("received_at"), expected)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, out, tmp_path):
     schema, table, inbox = TABLES["request_log"], counts.traffic_table(spark, out), tmp_path / "in"
     write_table(inbox / "1.parquet", [awkward.logged(1, "arden")], schema)
