@@ -1,14 +1,18 @@
 import os
+import shutil
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from pagetide.ml.forest import Forest
 from pagetide.queries.registry import all_queries
+from pagetide.runtime.folders import Folder
 from pagetide.runtime.session import build_session
 from pagetide.schemas import TABLES
 from tests import awkward
-from tests.helpers import write_table
+from tests.helpers import rows_of, write_table
 
 
 @pytest.fixture(scope="session")
@@ -75,14 +79,33 @@ def runs_needed(test: pytest.Item) -> list[tuple[str, str]]:
 
 
 @pytest.fixture(scope="session")
-def finished_runs(request, spark):
+def fit_once(tmp_path_factory):
+    """``Forest.fit``, but calls with the same rows and settings get copies of one trained model."""
+    fit, homes, locks = Forest.fit, {}, {}
+
+    def shared_fit(rows, features, settings, folder):
+        key = settings, *sorted(rows_of(rows.select(*features, "label", "weight")))
+        with locks.setdefault(key, threading.Lock()):
+            if key not in homes:
+                home = tmp_path_factory.mktemp("forest")
+                fit(rows, features, settings, Folder(folder.spark, home))
+                homes[key] = home
+        shutil.copytree(homes[key], folder.path, dirs_exist_ok=True)
+        return Forest(folder)
+
+    return shared_fit
+
+
+@pytest.fixture(scope="session")
+def finished_runs(request, spark, fit_once):
     """Run each query that a selected test needs once. Tiny jobs mostly wait, so they overlap."""
 
     def run(name: str, data_dir: str):
         return all_queries()[name](spark, data_dir).toArrow()
 
     needed = dict.fromkeys(run for test in request.session.items for run in runs_needed(test))
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr(Forest, "fit", fit_once)
         return {
             (name, data): pool.submit(run, name, request.getfixturevalue(f"{data}_dir"))
             for name, data in needed

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagetide.schemas import TABLES
-
 
 class Stopped(Exception):
     """Stands for a job that is killed partway."""
@@ -40,10 +38,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
