@@ -41,9 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text and count ``n_chars`` anew. Every row stays."""
-    redacted = SecretScanner.fit(starter_findings(spark)).redact(docs, path="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask the credentials in every text, and count such a text's ``n_chars`` anew.
+
+    Every row stays, and one without a secret, or with a null text, is unchanged.
+    """
+    return SecretScanner.fit(starter_findings(spark)).redact(docs, path="source", length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,10 +77,13 @@ class SecretScanner:
             secrets.alias("secrets"),
         )
 
-    def redact(self, docs: DataFrame, path: str | None = None, mask: str = MASK) -> DataFrame:
+    def redact(
+        self, docs: DataFrame, path: str | None = None, length: str | None = None, mask: str = MASK
+    ) -> DataFrame:
         """All rows and columns, with each secret in ``text`` replaced by ``mask``.
 
-        Every other text stays as it is, and a null one stays null.
+        ``length`` names a column to put the new length of such a text in. Every other row stays as
+        it is, also one with a null text.
         """
         rows = docs.select(F.struct("*").alias("row"), text_hash())
         text, secrets = F.make_valid_utf8(F.col("row.text")), F.col("secrets")
@@ -89,9 +92,12 @@ class SecretScanner:
             F.array_append(secrets.start, F.length(text)),
             lambda start, end: F.substring(text, start + 1, end - start),
         )
-        cleaned = F.when(F.size(secrets) > 0, F.array_join(gaps, mask)).otherwise(F.col("row.text"))
-        found = self._with_secrets(rows, docs, path)
-        return found.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
+        masked = F.array_join(gaps, mask)
+        cleaned = F.col("row").withField("text", masked)
+        if length:
+            cleaned = cleaned.withField(length, F.length(masked).cast(docs.schema[length].dataType))
+        row = F.when(F.size(secrets) > 0, cleaned).otherwise(F.col("row"))
+        return self._with_secrets(rows, docs, path).select(F.inline(F.array(row)))
 
     def _with_secrets(self, rows: DataFrame, docs: DataFrame, path: str | None) -> DataFrame:
         """Only spans are shuffled, and each group is that of one document."""
@@ -102,8 +108,8 @@ class SecretScanner:
             F.size("spans").alias("n_candidates"),
             F.filter("spans", lambda span: span.score >= self.min_score).alias("secrets"),
         )
-        limit = TEXT_JOIN_BROADCAST_BYTES
-        return join_lookup(rows, Snapshot(found), "text_hash", hot=NO_HOT_KEYS, broadcast_bytes=limit)
+        stored, limit = Snapshot(found), TEXT_JOIN_BROADCAST_BYTES
+        return join_lookup(rows, stored, "text_hash", hot=NO_HOT_KEYS, broadcast_bytes=limit)
 
 
 def _vector(dictionary: Sequence[str]) -> Column:

@@ -30,7 +30,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample_
         for line in row["text"].splitlines()
         if row["lang"] == "en" and len(set(line.split())) > 30 and "token" not in line.lower()
     }
-    distinct = list({line[:12]: line for line in {line[-12:]: line for line in lines}.values()}.values())
+    by_ending = {line[-12:]: line for line in lines}
+    distinct = list({line[:12]: line for line in by_ending.values()}.values())
     clean = [(n, line, "en" if n % 2 else None) for n, line in enumerate(distinct[:20])]
     long_text = "\n".join(distinct[22:] * 10)
     rows = [
@@ -62,7 +63,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample_
         assert list(kept[0]) == SCHEMA.names and all(kept[0][own] == own for own in CLASHING_NAMES)
     texts = {doc_id: text and text.replace(TOKEN, "[REDACTED]") for doc_id, text, _ in rows}
     assert all(row["text"] == texts[row["doc_id"]] for row in kept)
-    assert all(row["n_chars"] == len(row["text"]) for row in kept)
+    lengths = {row["doc_id"]: row["n_chars"] for row in kept if row["n_chars"]}
+    assert lengths == {106: len(texts[106])}
     assert {piece["doc_id"] for piece in pieces} == ids
 
     written = files_under(out)
