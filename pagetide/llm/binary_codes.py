@@ -69,7 +69,7 @@ class CodeBook:
 
 
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Rows cut or padded to ``width``, each scaled by a power of two so that no square overflows."""
+    """Rows cut or padded to ``width``, and scaled by powers of two so that no square overflows."""
     lengths = vectors.value_lengths().to_numpy()
     row = np.repeat(np.arange(len(vectors)), lengths)
     column = np.arange(len(row)) - bounds_of(lengths)[row]

@@ -113,7 +113,8 @@ def _retrieved(coded: DataFrame, radius: int) -> DataFrame:
     entries = coded.select("node", "space", "sketch", F.posexplode("keys").alias("table", "key"))
     bucket = F.xxhash64("space", "table", "key").alias("bucket")
     entries = entries.select(bucket, "node", "table", "sketch")
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.min("node").alias("leader"))
+    summary = F.count("*").alias("count"), F.min("node").alias("leader")
+    sizes = entries.groupBy("bucket").agg(*summary)
     shared = KeyCounts(sizes.where("count > 1"))
     entries = join_lookup(entries, shared, "bucket", "inner", hot=shared.hot_keys("bucket"))
 

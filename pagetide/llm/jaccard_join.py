@@ -108,7 +108,8 @@ class JaccardJoin:
         draws = [F.xxhash64(F.lit(seed), "a.doc_id", "b.doc_id") for seed in range(FIRST_PARTNERS)]
         picks = F.array(*(F.min_by("b.doc_id", draw) for draw in draws)).alias("picks")
         picked = likely.groupBy(F.col("a.doc_id").alias("own")).agg(picks)
-        return _distinct_pairs(picked.select("own", F.explode("picks").alias("pick")), "own", "pick")
+        chosen = picked.select("own", F.explode("picks").alias("pick"))
+        return _distinct_pairs(chosen, "own", "pick")
 
     def _candidates(self, components: DataFrame | None) -> DataFrame:
         """All pairs in different components that share a prefix shingle and pass the filters.
@@ -174,7 +175,7 @@ class JaccardJoin:
         by_position = a_before + b_before + F.abs((a_size - a_before) - (b_size - b_before))
         by_suffix = F.col("a.private") + F.col("b.private")
         for word in range(parity_words):
-            by_suffix += F.bit_count(F.col(f"a.parity_{word}").bitwiseXOR(F.col(f"b.parity_{word}")))
+            by_suffix += F.expr(f"bit_count(a.parity_{word} ^ b.parity_{word})")
         bounds = (by_length, by_position, by_suffix)
         return reduce(lambda x, y: x & y, (self._allows(n, a_size + b_size) for n in bounds))
 
@@ -203,7 +204,7 @@ def _parity(words: int) -> dict[str, Column]:
 
 
 def _disputed_shingles(postings: DataFrame) -> DataFrame:
-    """The shingles of several components, with all and early postings in total and of the largest."""
+    """The shingles of several components, with their postings in all and in the ``largest``."""
     per_component = postings.groupBy("shingle", "component").agg(
         F.count("*").alias("count"), F.count_if("is_early").alias("early")
     )
@@ -223,7 +224,9 @@ def _tiled_join(
 ) -> DataFrame:
     """Join postings ``a`` and ``b`` on their shingle, in a grid of tiles sized by its counts."""
 
-    def dealt(side: DataFrame, own: str, own_count: Column, across: str, count: Column) -> DataFrame:
+    def dealt(
+        side: DataFrame, own: str, own_count: Column, across: str, count: Column
+    ) -> DataFrame:
         tile = F.pmod(F.xxhash64("doc_id"), F.greatest(F.ceil(own_count / TILE_SIDE), F.lit(1)))
         tiles = F.explode(F.when(count > 0, F.sequence(F.lit(0), F.ceil(count / TILE_SIDE) - 1)))
         return side.withColumn(own, tile).withColumn(across, tiles)

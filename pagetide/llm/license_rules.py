@@ -89,15 +89,19 @@ COMMONS_TERMS = {
     "cc-by-nc-sa": f" {NON_COMMERCIAL} {SHARE_ALIKE}",
     "cc-by-nc-nd": f" {NON_COMMERCIAL} {NO_DERIVATIVES}",
 }
-COMMONS_NAMES = ("cc by", "creative commons( cc)? (attribution|by)", "creativecommons org licenses by")
+COMMONS_NAMES = (
+    "cc by",
+    "creative commons( cc)? (attribution|by)",
+    "creativecommons org licenses by",
+)
 COMMONS_VERSIONS = "2.0 2.5 3.0 4.0"
 
 SINGLE_RULES = (
     # Sentences from the licences and their standard headers.
     Rule("mit", WORDING, "permission is hereby granted free of charge to any person obtaining"),
     Rule("mit", VARIANT, "permission notice shall be included in all copies or substantial"),
-    Rule("bsl-1.0", WORDING, "permission is hereby granted free of charge to any person or organi.ation"),
-    Rule("isc", WORDING, "permission to use copy modify and( or)? distribute this software for any"),
+    Rule("bsl-1.0", WORDING, "permission is hereby granted free of charge to any person or"),
+    Rule("isc", WORDING, "permission to use copy modify and( or)? distribute this software for"),
     Rule("bsd", WORDING, "redistribution and use in source and binary forms"),
     Rule("bsd-3-clause", WORDING, "endorse or promote products derived from this software"),
     Rule("bsd-4-clause", WORDING, "advertising materials mentioning features or use of this"),
@@ -205,7 +209,8 @@ def _all_rules() -> Iterator[Rule]:
             for version in versions.split():
                 number = version.replace(".0", r"( 0|(?! [1-9]\b))").replace(".", " ")
                 numbered.append(Rule(f"{label}-{version}", VERSION, f"{label}v{number}"))
-            yield from (Rule(f"{r.label}-or-later", VARIANT, r.pattern + OR_LATER) for r in numbered)
+            for rule in numbered:
+                yield Rule(f"{rule.label}-or-later", VARIANT, rule.pattern + OR_LATER)
         yield from numbered
     for label, terms in COMMONS_TERMS.items():
         # Each further term outranks the name without it.

@@ -5,18 +5,18 @@ hundreds of rules cost little more than splitting the text. All work is within a
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.binding import let
 from pagetide.llm.license_rules import RULES, Rule
-from pagetide.llm.tables import text_or_empty
+from pagetide.llm.tables import ascii_lower, text_or_empty
 from pagetide.runtime.literals import literal_value
 
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The most words that one rule can see.
 RULE_WORDS = 32
 
@@ -34,13 +34,12 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Repeated rows and null ids are scanned like any other. Other columns are left out, and an empty
     table gives no rows.
     """
-    lowered = F.translate(text_or_empty(), UPPER_CASE, UPPER_CASE.lower())
 
     def scan(words: Column) -> Column:
-        detections = _once(_detections_by_place(words, rules), _with_suppression)
+        detections = let(_detections_by_place(words, rules), _with_suppression)
         return F.struct(F.size(words).cast("long").alias("n_words"), detections.alias("detections"))
 
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
     scanned = docs.select("doc_id", F.inline_outer(F.transform(F.array(words), scan)))
     standing = F.filter("detections", lambda found: ~found.suppressed & found.label.isNotNull())
     highest = max((rule.priority for rule in rules), default=1)
@@ -84,7 +83,7 @@ def _detections_by_place(words: Column, rules: Sequence[Rule]) -> Column:
     starts = F.transform(words, lambda word, start: F.when(opens_rule(word, start), start))
     return F.transform(
         F.array_compact(starts),
-        lambda start: _once(passage_at(start), lambda passage: detect(start, passage)),
+        lambda start: let(passage_at(start), lambda passage: detect(start, passage)),
     )
 
 
@@ -102,14 +101,9 @@ def _with_suppression(by_place: Column) -> Column:
 
     def resolve(here: Column, place: Column) -> Column:
         first = F.greatest(place - RULE_WORDS, F.lit(0))
-        return _once(
+        return let(
             F.flatten(F.slice(by_place, first + 1, place - first + 1)),
             lambda earlier: F.transform(here, lambda found: marked(found, earlier)),
         )
 
     return F.flatten(F.transform(by_place, resolve))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Work out ``value`` once, where a column would be worked out again inside every lambda."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)

@@ -96,12 +96,13 @@ def join_sequences(placed: DataFrame) -> DataFrame:
     A sequence has at most as many pieces as tokens, so these groups are small.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda head, more: F.concat(head, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

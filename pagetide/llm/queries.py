@@ -77,6 +77,12 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
+EXACT_COPY_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))"""
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among 40 shards, and its shard once another is appended."""
     records = read_corpus_table(spark, data_dir, "documents").select(
@@ -117,6 +123,22 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+PAGE_VERDICTS_SQL = """
+WITH rules (ruling, domain, prefix) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+           ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(ruling, 'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS))

@@ -20,7 +20,8 @@ CANDIDATE = re.compile(
     | ://[^\s:/@]{1,64}+: (?P<url_password> [^\s/@]{4,256}+ ) @
     | [=:]>?[ \t]{0,8}+ ["'] (?P<quoted> [^\s"']{6,}+ ) ["']
     | [=:][ \t]{0,8}+ (?!//) (?P<assigned> [^\s"'=:,;&<>()]{8,}+ ={0,2} )
-    | (?<![\w+/-]) (?=[A-Za-z0-9_+/-]{16}) (?=[A-Za-z_+/-]*+[0-9] | [A-Z_+/-]*+[a-z][a-z_+/-]*+[A-Z])
+    | (?<![\w+/-]) (?=[A-Za-z0-9_+/-]{16})
+      (?=[A-Za-z_+/-]*+[0-9] | [A-Z_+/-]*+[a-z][a-z_+/-]*+[A-Z])
       (?P<bare> [A-Za-z0-9_+/-]++ (?:\.[A-Za-z0-9_-]{16,}+)*+ ={0,2} )
     """,
     re.VERBOSE,
@@ -68,7 +69,8 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
                 rows, *fields = zip(*found, strict=True)
                 kinds = [pa.int32()] * 2 + [pa.string()] * 3
                 owners = batch.drop_columns("text").take(list(rows))
-                yield pa.record_batch([*owners.columns, *map(pa.array, fields, kinds)], schema.names)
+                columns = [*owners.columns, *map(pa.array, fields, kinds)]
+                yield pa.record_batch(columns, schema.names)
 
     limit_batches(docs.sparkSession)
     texts = docs.select(

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagetide.llm.tables import ascii_lower
 from pagetide.operators.joins import KeyCounts, join_lookup
 from pagetide.runtime.literals import literal_rows
 from pagetide.runtime.scratch import Snapshot
@@ -23,7 +24,6 @@ ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = schema_of(verdict=STRING, host=STRING, path=STRING)
 
 ADDRESS = "://([^/?#]*)([^?#]*)"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # UTF-8 never uses this byte, so it sorts after every continuation of a key.
 PAST_ALL = b"\xff"
 
@@ -57,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parsed = pages.select(
         "page_id",
-        _lowered(F.regexp_extract(url, ADDRESS, 1)).alias("host"),
+        ascii_lower(F.regexp_extract(url, ADDRESS, 1)).alias("host"),
         F.regexp_extract(url, ADDRESS, 2).alias("path"),
     )
     address = ["host", "path"]
@@ -74,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 def _canonical(rules: DataFrame) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    target = _lowered(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
+    target = ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     return usable.groupBy(*target).agg(F.max("verdict").alias("verdict"))
 
 
@@ -113,7 +113,8 @@ def _boundaries(rules: DataFrame) -> DataFrame:
 
     nothing = F.from_json(F.lit("{}"), events.schema["own"].dataType)
     top = F.when(F.col("step") == 1, F.col("own")).when(F.col("height") == 0, nothing)
-    return _filled(stacked.select("height", "key", top.alias("top")), "height", "key").drop("height")
+    pushed = stacked.select("height", "key", top.alias("top"))
+    return _filled(pushed, "height", "key").drop("height")
 
 
 def _swept(boundaries: DataFrame, questions: DataFrame) -> DataFrame:
@@ -154,7 +155,3 @@ def _labels(host: str) -> Column:
 
 def _key(labels: Column) -> Column:
     return F.concat(F.array_join(labels, "."), F.lit("/"), "path").cast("binary")
-
-
-def _lowered(text: Column) -> Column:
-    return F.translate(text, UPPER_CASE, UPPER_CASE.lower())

@@ -38,7 +38,8 @@ ODD_TEXTS = [
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of ``(doc_id, text)``, with many other columns that must do no harm."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(named, schema)
     return with_clashes(spark.createDataFrame(table).repartition(partitions))
 
 

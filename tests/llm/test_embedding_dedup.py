@@ -52,7 +52,8 @@ def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(spark, no_broadc
     crowd = draw.standard_normal(64) + 0.1 * draw.standard_normal((400, 64))
     angles = np.arange(12)[:, None] * 0.22
     chain = np.cos(angles) * np.eye(64)[0] + np.sin(angles) * np.eye(64)[1]
-    vectors = np.vstack([crowd, crowd[:5].repeat(30, axis=0), chain, draw.standard_normal((300, 64))])
+    strangers = draw.standard_normal((300, 64))
+    vectors = np.vstack([crowd, crowd[:5].repeat(30, axis=0), chain, strangers])
     ids = draw.permutation(len(vectors)).tolist()
     rows = [(own, vector.tolist(), 0) for own, vector in zip(ids, vectors, strict=True)]
     assert_rows(link_near_vectors(table(spark, rows)), brute_force(rows))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm import exact_dedup, queries
 from pagetide.runtime.scratch import Snapshot
-from tests.helpers import assert_rows, plan_of, records_of
+from tests.helpers import assert_matches_sql, assert_rows, plan_of
 from tests.llm.corpus import documents, odd_rows
 
 HOT_ROWS = [(100 + n, "hot" if n % 3 == 0 else f"text {n % 700}") for n in range(3000)]
@@ -45,6 +45,5 @@ def test_a_small_summary_finds_just_the_heavy_digests_with_exact_counts(spark):
 
 def test_the_sample_is_marked_without_python(spark, sample_dir):
     marks = queries.exact_copy_groups(spark, sample_dir)
-    rows = [(row["doc_id"], row["text"]) for row in records_of(sample_dir, "documents")]
-    assert_rows(marks, expected_marks(rows))
+    assert_matches_sql(marks, sample_dir, queries.EXACT_COPY_GROUPS_SQL)
     assert "Python" not in plan_of(marks) and "Arrow" not in plan_of(marks)

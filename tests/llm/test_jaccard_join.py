@@ -25,7 +25,7 @@ def brute_force(rows, size: int, threshold: float):
     for (a, first), (b, second) in combinations(sorted(sets.items()), 2):
         if first and second and 0.4 < len(first) / len(second) < 2.5:
             overlap = len(first & second)
-            if overlap and (share := Fraction(overlap, len(first) + len(second) - overlap)) >= least:
+            if overlap and (share := Fraction(overlap, len(first | second))) >= least:
                 links[a, b] = float(share)
     component = smallest_linked(sets, links)
     return [(own, len(sets[own]), component[own]) for own, _ in rows if own is not None], links
@@ -39,7 +39,8 @@ def drifting_copies(seed: int) -> list[tuple]:
         edited = list(draw.choice(texts))
         for _ in range(draw.randint(0, 2)):
             place = draw.randint(0, len(edited))
-            edited[place : place + draw.randint(0, 2)] = words(draw.randint(0, 3), draw.random(), 40)
+            inserted = words(draw.randint(0, 3), draw.randrange(1 << 30), vocabulary=40)
+            edited[place : place + draw.randint(0, 2)] = inserted
         texts.append(edited)
     return list(zip(draw.sample(range(100, 9000), len(texts)), map(" ".join, texts), strict=True))
 
@@ -56,7 +57,8 @@ def test_groups_and_links_equal_brute_force(spark, no_broadcast, monkeypatch, si
 
     known = sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0])
     firsts = set({text: doc_id for doc_id, text in known}.values())
-    assert_rows(joined.links(), [(*pair, share) for pair, share in links.items() if {*pair} <= firsts])
+    expected = [(*pair, share) for pair, share in links.items() if {*pair} <= firsts]
+    assert_rows(joined.links(), expected)
 
 
 def test_exactly_the_threshold_links_and_the_smallest_id_stays(spark):

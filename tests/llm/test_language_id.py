@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, odd_rows, records, with_clashes
 # Made up for the test.
 ENGLISH = "the weather is fine and the children are playing in the garden with their friends"
 GERMAN = "das wetter ist schön und die kinder spielen mit ihren freunden im garten"
-LABELLED = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "123", "xx"), (4, None, "yy"), (5, "z", None)]
+LABELLED = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "123", "x"), (4, None, "y"), (5, "z", None)]
 
 
 def labelled(spark, rows):
@@ -39,7 +39,8 @@ def model(spark):
 @given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=60)))
 @example("abcabcab", ["abc" * STRETCH_BYTES, "", "ab"])
 def test_the_automaton_finds_the_longest_matches(known, texts):
-    counted = count_phrases([PhraseTable.of(known.encode())], *raw_bytes(pa.array(texts, pa.string())))
+    data, bounds = raw_bytes(pa.array(texts, pa.string()))
+    counted = count_phrases([PhraseTable.of(known.encode())], data, bounds)
     assert counted[0].tolist() == [greedy_phrases(text, known) for text in texts]
 
 

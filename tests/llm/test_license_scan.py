@@ -43,9 +43,9 @@ def brute_force(text: str | None) -> list[tuple]:
         for match in re.finditer(f"(?<![^ ])(?=((?:{rule.pattern})(?![^ ])))", joined)
         for start in [joined.count(" ", 0, match.start())]
     ]
-    strength = {own: (own[1], own[3] - own[2], -own[0]) for own in found}
+    rank = {own: (own[1], own[3] - own[2], -own[0]) for own in found}
     return sorted(
-        (*own, any(x[2] <= own[2] and x[3] >= own[3] and strength[x] > strength[own] for x in found))
+        (*own, any(x[2] <= own[2] and x[3] >= own[3] and rank[x] > rank[own] for x in found))
         for own in found
     )
 
@@ -66,7 +66,8 @@ def test_the_keyword_gate_and_local_suppression_lose_nothing(spark):
 def test_a_tie_goes_to_the_earlier_rule_and_mere_overlap_suppresses_nothing(spark):
     rules = [Rule("first", 1, "a b"), Rule("second", 1, "a b"), Rule("overlapping", 4, "b c")]
     scanned = scan_licenses(documents(spark, [(1, "a b c"), (2, "a b")]), rules)
-    assert_rows(scanned.select("labels", "score"), [(["first", "overlapping"], 1.0), (["first"], 0.25)])
+    expected = [(["first", "overlapping"], 1.0), (["first"], 0.25)]
+    assert_rows(scanned.select("labels", "score"), expected)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -95,6 +96,7 @@ def test_the_family_names_in_the_sample_are_located_without_python(spark, sample
 
     result = queries.document_licenses(spark, sample_dir)
     rows = result.toArrow()
-    assert_rows(rows.select(range(6)), [located(**row) for row in records_of(sample_dir, "documents")])
+    expected = [located(**row) for row in records_of(sample_dir, "documents")]
+    assert_rows(rows.select(range(6)), expected)
     assert "cc-by,cc-by-nc-4.0" in rows["labels"].to_pylist()
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)

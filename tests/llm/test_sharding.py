@@ -61,7 +61,8 @@ def test_written_shards_hold_every_row(spark, tmp_path):
 def test_the_sample_is_sharded_by_key(spark, sample_dir):
     def placed(doc_id, text, **_):
         data = text.encode()
-        return doc_id, len(data) + 16, zlib.crc32(data), "key", *(shard_of(doc_id, n) for n in (40, 41))
+        shards = shard_of(doc_id, 40), shard_of(doc_id, 41)
+        return doc_id, len(data) + 16, zlib.crc32(data), "key", *shards
 
     result = queries.document_shards(spark, sample_dir).toArrow()
     assert_rows(result.drop("slot"), [placed(**row) for row in records_of(sample_dir, "documents")])

@@ -6,7 +6,7 @@ import pytest
 from pagetide.llm import queries
 from pagetide.llm.url_filter import RULE_SCHEMA, judge_urls, rule_table
 from pagetide.runtime.session import default_settings
-from tests.helpers import assert_rows, plan_of, records_of, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.llm.corpus import with_clashes
 
 ODD_URLS = [
@@ -54,7 +54,8 @@ def test_nested_rules_across_many_ranges_equal_brute_force(spark, no_broadcast):
     rules = [rule for rule in rules if len(rule[1] + rule[2]) > 2]
     urls = [f"http://{host()}{path(7)}" for _ in range(2000)] + ["http://a.b/x"] * 1000
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = judge_urls(pages(spark, enumerate(urls)), spark.createDataFrame(rules, RULE_SCHEMA))
+        listed = spark.createDataFrame(rules, RULE_SCHEMA)
+        result = judge_urls(pages(spark, enumerate(urls)), listed)
     assert_rows(result, [judged(*row, rules) for row in enumerate(urls)])
 
 
@@ -81,8 +82,6 @@ def test_without_rules_everything_is_allowed(spark, rows):
 
 
 def test_the_sample_is_judged_without_python_or_nested_loops(spark, sample_dir):
-    rules = rows_of(rule_table(spark, queries.URL_RULES))
     result = queries.page_verdicts(spark, sample_dir)
-    expected = [judged(row["page_id"], row["url"], rules) for row in records_of(sample_dir, "pages")]
-    assert_rows(result, expected)
+    assert_matches_sql(result, sample_dir, queries.PAGE_VERDICTS_SQL)
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(result))
