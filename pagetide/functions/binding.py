@@ -7,5 +7,5 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Work out ``value`` once for ``use``. Inside a lambda, Spark would repeat it at each mention."""
+    """Work out ``value`` once for ``use``. In a lambda, Spark would do so at each mention."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)

@@ -62,7 +62,8 @@ def _joined(parts: Column) -> Column:
     scheme = F.lower(parts.scheme)
     user, host, port = (F.regexp_extract(parts.authority, AUTHORITY, at) for at in (1, 2, 3))
     is_default = F.concat(scheme, port).isin(*map("".join, DEFAULT_PORTS.items()))
-    origin = F.concat(scheme, F.lit("//"), user, F.lower(host), F.when(is_default, "").otherwise(port))
+    kept_port = F.when(is_default, "").otherwise(port)
+    origin = F.concat(scheme, F.lit("//"), user, F.lower(host), kept_port)
     address = F.concat(origin, _without_dot_segments(parts.path), parts.query)
     return F.when(scheme.isin(*DEFAULT_PORTS) & (host != ""), address)
 

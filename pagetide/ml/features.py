@@ -102,7 +102,8 @@ def save_codes(rows: DataFrame, columns: Sequence[str], folder: Folder) -> DataF
 
 
 def saved_codes(folder: Folder) -> DataFrame:
-    return folder.spark.read.schema("column_name string, value string, code int").parquet(folder.path)
+    schema = "column_name string, value string, code int"
+    return folder.spark.read.schema(schema).parquet(folder.path)
 
 
 def encode(rows: DataFrame, codes: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -74,7 +74,8 @@ class Forest:
         """Learn the text column ``label`` from rows that each stand for ``weight`` examples."""
         spark, features = rows.sparkSession, list(features)
         with scratch_scope(), default_settings(spark, partition_defaults(spark)):
-            counted = Snapshot(rows.groupBy(*features, "label").agg(F.sum("weight").alias("weight")))
+            weight = F.sum("weight").alias("weight")
+            counted = Snapshot(rows.groupBy(*features, "label").agg(weight))
             if not counted.count:
                 raise NoTrainingRows("there are no rows to train on")
             names = counted.rows.select(_label_number(), F.col("label").alias("predicted"))
@@ -84,9 +85,12 @@ class Forest:
                 level.rows.select("node", "label", "feature", "threshold", F.lit(at).alias("level"))
                 for at, level in enumerate(levels)
             )
-            reduce(DataFrame.union, nodes).write.partitionBy("level").parquet((folder / "nodes").path)
+            writer = reduce(DataFrame.union, nodes).write.partitionBy("level")
+            writer.parquet((folder / "nodes").path)
 
-        gains = {name: sum(level.metrics[f"gain_{name}"] or 0 for level in levels) for name in features}
+        gains = {
+            name: sum(level.metrics[f"gain_{name}"] or 0 for level in levels) for name in features
+        }
         total = sum(gains.values()) or 1.0
         description = {
             "features": features,
@@ -100,9 +104,10 @@ class Forest:
     def predict(self, points: Snapshot) -> DataFrame:
         """Add ``predicted`` to distinct rows. A tied vote goes to the smallest label."""
         columns, child = points.rows.columns, Splitter(self.features).child
-        # A row that has reached its leaf keeps a node that no deeper level has.
+        # A row that has reached its leaf gets a node that no deeper level has.
+        nowhere = F.xxhash64("node", *columns)
         step = {
-            "node": F.when(F.col("feature").isNotNull(), child).otherwise(F.xxhash64("node", *columns)),
+            "node": F.when(F.col("feature").isNotNull(), child).otherwise(nowhere),
             "vote": F.coalesce("label", "vote"),
         }
         walks = _at_roots(points, self._settings).withColumn("vote", F.lit(None).cast("long"))
@@ -138,7 +143,8 @@ def _grow(roots: DataFrame, features: list[str], settings: ForestSettings) -> li
         # While nodes are few and large they are broadcast; later, Spark splits any that is skewed.
         splits = levels[-1].select("node", "constant", "feature", "threshold")
         with cells as parents:
-            met = join_lookup(parents.rows.drop("constant"), splits, "node", "inner", hot=NO_HOT_KEYS)
+            inside = parents.rows.drop("constant")
+            met = join_lookup(inside, splits, "node", "inner", hot=NO_HOT_KEYS)
             moved = met.where(F.col("feature").isNotNull()).withColumn("node", splitter.child)
             cells = Snapshot(moved.select(roots.columns))
 
@@ -151,7 +157,11 @@ def _root_cells(counted: Snapshot, features: list[str], settings: ForestSettings
         drawn = _poisson(weight, F.xxhash64("node", "label", *features))
         weight = F.when(F.col("tree") == 0, weight).otherwise(drawn)
     cells = _at_roots(counted, settings).select(
-        "node", F.lit(0).cast("long").alias("constant"), *features, _label_number(), weight.alias("weight")
+        "node",
+        F.lit(0).cast("long").alias("constant"),
+        *features,
+        _label_number(),
+        weight.alias("weight"),
     )
     return cells.where("weight > 0")
 
@@ -169,7 +179,8 @@ def _at_roots(rows: Snapshot, settings: ForestSettings) -> DataFrame:
 
 def _poisson(mean: Column, seed: Column) -> Column:
     """A Poisson draw by the Cornish-Fisher expansion; its probabilities are right to about 0.01."""
-    first, second = ((F.shiftrightunsigned(F.xxhash64(seed, F.lit(n)), 11) + 1) / 2**53 for n in (0, 1))
+    bits = (F.shiftrightunsigned(F.xxhash64(seed, F.lit(draw)), 11) for draw in range(2))
+    first, second = ((drawn + 1) / 2**53 for drawn in bits)
     normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
     return F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)
 

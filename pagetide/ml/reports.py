@@ -34,7 +34,7 @@ class Summary:
 def render(
     spec: ModelSpec, summary: Summary, scores: DataFrame, sample: Sequence[Row]
 ) -> DataFrame:
-    """The report's lines in order, from the summary, the whole class report and some predictions."""
+    """The lines in order, from the summary, the whole class report and some predictions."""
     before, after = _figures(spec, summary), []
     if sample:
         before += ["Scores by class", "", _SCORES_HEADER]

@@ -63,7 +63,7 @@ def _drawn(features: int, wanted: int | None) -> Column:
     last = F.least(*ranks)
     for _ in range(wanted - 1):
         last = F.coalesce(F.least(*(F.when(rank > last, rank) for rank in ranks)), last)
-    return sum(F.when(rank <= last, 1 << feature).otherwise(0) for feature, rank in enumerate(ranks))
+    return sum(F.when(rank <= last, 1 << at).otherwise(0) for at, rank in enumerate(ranks))
 
 
 def _label_sums() -> dict[str, Column]:

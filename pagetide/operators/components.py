@@ -12,7 +12,7 @@ def component_roots(edges: DataFrame) -> Snapshot:
 
     Each pass merges every node into whichever of itself and its neighbours has the smallest hash,
     which removes a constant share of the nodes even on long chains (randomised contraction;
-    Boegeholz, Brand and Todor, ICDE 2020). A hash is used for two passes, which is all a star needs.
+    Boegeholz, Brand and Todor, ICDE 2020). A hash serves two passes, which is all a star needs.
     """
     pairs = Snapshot(edges.select("node", "other").where("node != other"))
     merges = []
@@ -38,7 +38,7 @@ def component_roots(edges: DataFrame) -> Snapshot:
 
 
 def smallest_reachable(edges: DataFrame) -> Snapshot:
-    """Each ``node`` that has an edge to an ``other`` one, with its ``component``'s smallest node."""
+    """Each ``node`` that has an edge to an ``other``, with its ``component``'s smallest node."""
     with component_roots(edges) as roots:
         summary = F.min("node").alias("component"), F.count("*").alias("count")
         with KeyCounts(roots.rows.groupBy("root").agg(*summary)) as names:

@@ -12,7 +12,7 @@ VISIT_GAP = timedelta(minutes=30)
 
 
 def client_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """One row for each run of an address's requests in which none is more than ``gap`` after the last.
+    """One row for each run of an address's requests that has no pause longer than ``gap``.
 
     Time is cut into slots as long as the gap, so that a slot's requests belong to one visit. They
     are summed up first, and only the slots of an address are put in order, however busy it is.
@@ -28,7 +28,8 @@ def client_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         F.count_if(F.col("is_banned") == 1).alias("banned"),
     )
     in_order = Window.partitionBy("client_ip").orderBy("slot")
-    pause = F.unix_micros("first.created_at") - F.lag(F.unix_micros("last.created_at")).over(in_order)
+    left_at = F.lag(F.unix_micros("last.created_at")).over(in_order)
+    pause = F.unix_micros("first.created_at") - left_at
     opening_id = F.when(F.coalesce(pause > micros, F.lit(True)), F.col("first.id"))
     slots = KeyCounts(
         slots.withColumn("first_id", opening_id).withColumn(
@@ -38,7 +39,11 @@ def client_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
     key, visit = ["client_ip", "slot"], ["client_ip", "first_id"]
     fetched = join_lookup(
-        rows.select(*key, "requested_file"), slots.select(*key, "first_id"), key, "inner", hot=slots.hot_keys(*key)
+        rows.select(*key, "requested_file"),
+        slots.select(*key, "first_id"),
+        key,
+        "inner",
+        hot=slots.hot_keys(*key),
     )
     paths = fetched.groupBy(visit).agg(F.count_distinct("requested_file").alias("distinct_paths"))
     first, last = F.min("first"), F.max("last")

@@ -53,7 +53,7 @@ GROUP BY ALL"""
 
 
 def ingest_into_log_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest new traffic into a log database, report on it, and count its rows by day and status."""
+    """Ingest new traffic into a log database, report on it, and count its rows by status."""
     database = _database_with_history(spark, data_dir)
     objects = read_table(spark, data_dir, "site_objects")
     ingester = Ingester(database, objects, outputs=(*LOG_TABLES, "quarantine"))
@@ -94,7 +94,8 @@ WITH paused AS (
     FROM request_log WHERE client_ip <> ''
     WINDOW in_order AS (PARTITION BY client_ip ORDER BY created_at, id)),
 counted AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY client_ip ORDER BY created_at, id) AS visit
+    SELECT *,
+           count(*) FILTER (is_new) OVER (PARTITION BY client_ip ORDER BY created_at, id) AS visit
     FROM paused)
 SELECT client_ip, first(id ORDER BY created_at, id) AS first_id,
        min(created_at) AS started_at, max(created_at) AS ended_at,

@@ -41,7 +41,7 @@ class NamedTable(AppendTable):
             return
         specs = [f"load = {_quoted(load.removeprefix('load='))}"]
         if self.dated_by:
-            days = [day.removeprefix("log_date=") for day in (self.folder / load).names("log_date=*")]
+            days = [name.partition("=")[2] for name in (self.folder / load).names("log_date=*")]
             specs = [f"{specs[0]}, log_date = {_quoted(day)}" for day in days]
         if specs:
             partitions = " ".join(f"PARTITION ({spec})" for spec in specs)

@@ -85,7 +85,9 @@ class LogStore:
         self.audit = log("audit", AUDIT, dated_by="received_at", file_format="json")
         self.timings = log("timings", TIMINGS, dated_by="received_at")
         self.responses = log("responses", RESPONSES, dated_by="received_at")
-        self.alerts = log("alerts", schemas.ALERT_MESSAGES, key=["message_id"], dated_by="published_at")
+        self.alerts = self._table(
+            "alerts", schemas.ALERT_MESSAGES, ["message_id"], dated_by="published_at"
+        )
         self.quarantine = self._table("quarantine", QUARANTINE, ["request_id", "table_name"])
         self.ip_country = self._table("ip_country", schemas.IP_COUNTRY, ["client_ip"])
 

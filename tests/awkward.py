@@ -120,7 +120,8 @@ FETCHES = [
     (5, at(0), "http://b.example:81/", '<a href="HTTP://A.EXAMPLE/x/y#z"> <a href="mailto:x">'),
     (6, at(0), "https://b.example/", '<a href="http://b.example:81">'),
     (7, at(0), "https://c.example:443/", None),
-    *[(8 + n, at(0), url, '<a href="http://a.example">') for n, url in enumerate(["", "/x", "ftp://a"])],
+    (8, at(0), "", '<a href="http://a.example">'),
+    (9, at(0), "ftp://a.example/", '<a href="http://a.example">'),
 ]
 
 _PATHS = [

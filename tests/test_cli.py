@@ -59,7 +59,8 @@ def test_ingested_rows_reach_the_named_tables_once(spark, run, awkward_dir, tmp_
         sizes.append(spark.table(f"{name}.requests").count())
         run("ingest-batch", *places, "--as-database", name)
         sizes.append(spark.table(f"{name}.requests").count())
-    assert len(records_of(awkward_dir, "request_log")) == sizes[0] < sizes[1] == sizes[2] == sizes[3]
+    assert len(records_of(awkward_dir, "request_log")) == sizes[0] < sizes[1]
+    assert sizes[1] == sizes[2] == sizes[3]
     run("migrate", "--logs", tmp_path, "--as-database", name)
     migrated = f"FROM {name}.requests_normalized JOIN {name}.ip_country USING (client_ip)"
     assert spark.sql(f"SELECT country {migrated}").count() == sizes[3]

@@ -84,6 +84,7 @@ def test_hosts_are_ranked_as_by_brute_force(results, data_dir):
     host, own = {page: urlsplit(page).hostname for page in graph}, defaultdict(list)
     for page, score in scores.items():
         own[host[page]].append(score)
-    inbound = Counter(host.get(t) for page in graph for t in graph[page] if host.get(t) != host[page])
+    ends = ((host[page], host.get(target)) for page in graph for target in graph[page])
+    inbound = Counter(target for source, target in ends if source != target)
     expected = [(name, len(own[name]), sum(own[name]), inbound[name], len(trace)) for name in own]
     assert_rows(results["pagerank_by_host"], expected)

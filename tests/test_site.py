@@ -113,7 +113,8 @@ def test_a_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch, lister):
     (tmp_path / "site" / "old").mkdir(parents=True)
     for name in names:
         (tmp_path / name).touch()
-    for prefix, recursive, expected in [("site", True, names), ("site", False, names[:4]), ("no", True, [])]:
+    cases = [("site", True, names), ("site", False, names[:4]), ("nothing", True, [])]
+    for prefix, recursive, expected in cases:
         listing, count = lister(Folder(spark, tmp_path), prefix, recursive)
         assert_rows(listing, zip(expected))
         assert count == len(expected)

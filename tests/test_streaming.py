@@ -69,7 +69,8 @@ def test_parsed_alerts(results, data_dir):
 
 @pytest.mark.queries("stream_alert_console")
 def test_the_console_has_a_line_for_every_delivery(results, data_dir):
-    shown = [(m["message_id"], line_of(m, a, "--"), "") for m, a in deliveries(data_dir, valid=True)]
+    valid = deliveries(data_dir, valid=True)
+    shown = [(m["message_id"], line_of(m, alert, "--"), "") for m, alert in valid]
     notices = [(m["message_id"], NOTICE, why) for m, why in deliveries(data_dir, valid=False)]
     assert_rows(results["stream_alert_console"], shown + notices)
 
