@@ -12,8 +12,9 @@ fill a histogram of all labels by all values at every node, which is slow with m
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,8 @@ class ForestSettings:
         max_depth: the most splits on a path; None for no limit.
         features_per_split: how many features a node tries, drawn at random; None for all.
         bootstrap: whether each tree sees its own resample of the rows.
+        rows_per_tree: with ``bootstrap``, the most rows that a tree draws, on average. Every row
+            has the same chance, and each tree draws anew. None for as many as there are.
         seed: fixes all draws, whatever the order and partitioning of the rows.
     """
 
@@ -53,6 +56,7 @@ class ForestSettings:
     max_depth: int | None = None
     features_per_split: int | None = None
     bootstrap: bool = False
+    rows_per_tree: int | None = None
     seed: int = 0
 
 
@@ -75,7 +79,7 @@ class Forest:
         spark, features = rows.sparkSession, list(features)
         with scratch_scope(), default_settings(spark, partition_defaults(spark)):
             weight = F.sum("weight").alias("weight")
-            counted = Snapshot(rows.groupBy(*features, "label").agg(weight))
+            counted = Snapshot(rows.groupBy(*features, "label").agg(weight), total=F.sum("weight"))
             if not counted.count:
                 raise NoTrainingRows("there are no rows to train on")
             names = counted.rows.select(_label_number(), F.col("label").alias("predicted"))
@@ -127,14 +131,14 @@ class Forest:
         return self._folder.spark.read.schema(schema).parquet((self._folder / name).path)
 
 
-def _grow(roots: DataFrame, features: list[str], settings: ForestSettings) -> list[Snapshot]:
+def _grow(cells: Snapshot, features: list[str], settings: ForestSettings) -> list[Snapshot]:
     """The nodes of each level, each with the ``gain_<feature>`` that its splits brought."""
     splitter = Splitter(features, settings.features_per_split)
     gains = {
         f"gain_{name}": F.sum(F.when(F.col("feature") == number, F.col("gain")))
         for number, name in enumerate(features)
     }
-    levels, cells = [], Snapshot(roots)
+    levels = []
     while True:
         nodes = splitter.nodes(cells.rows, may_split=len(levels) != settings.max_depth)
         levels.append(Snapshot(nodes, splits=F.count("feature"), **gains))
@@ -146,16 +150,15 @@ def _grow(roots: DataFrame, features: list[str], settings: ForestSettings) -> li
             inside = parents.rows.drop("constant")
             met = join_lookup(inside, splits, "node", "inner", hot=NO_HOT_KEYS)
             moved = met.where(F.col("feature").isNotNull()).withColumn("node", splitter.child)
-            cells = Snapshot(moved.select(roots.columns))
+            cells = Snapshot(moved.select(parents.rows.columns))
 
 
-def _root_cells(counted: Snapshot, features: list[str], settings: ForestSettings) -> DataFrame:
+def _root_cells(counted: Snapshot, features: list[str], settings: ForestSettings) -> Snapshot:
     weight = F.col("weight")
     if settings.bootstrap:
-        # A row is drawn Poisson(1) times, so a cell of n rows is drawn Poisson(n) times. The first
-        # tree keeps all rows, so that even a single row leaves the forest with a tree.
-        drawn = _poisson(weight, F.xxhash64("node", "label", *features))
-        weight = F.when(F.col("tree") == 0, weight).otherwise(drawn)
+        # A row is drawn Poisson(rate) times, so a cell of n rows is drawn Poisson(n * rate) times.
+        rate = min(1.0, (settings.rows_per_tree or math.inf) / counted.metrics["total"])
+        weight = _poisson(weight * rate, F.xxhash64("node", "label", *features))
     cells = _at_roots(counted, settings).select(
         "node",
         F.lit(0).cast("long").alias("constant"),
@@ -163,7 +166,10 @@ def _root_cells(counted: Snapshot, features: list[str], settings: ForestSettings
         _label_number(),
         weight.alias("weight"),
     )
-    return cells.where("weight > 0")
+    drawn = Snapshot(cells.where("weight > 0"))
+    if settings.bootstrap and not drawn.count:
+        return _root_cells(counted, features, replace(settings, bootstrap=False))
+    return drawn
 
 
 def _at_roots(rows: Snapshot, settings: ForestSettings) -> DataFrame:
@@ -178,11 +184,17 @@ def _at_roots(rows: Snapshot, settings: ForestSettings) -> DataFrame:
 
 
 def _poisson(mean: Column, seed: Column) -> Column:
-    """A Poisson draw by the Cornish-Fisher expansion; its probabilities are right to about 0.01."""
+    """A Poisson draw: by inversion for a mean up to 1, else by the Cornish-Fisher expansion."""
     bits = (F.shiftrightunsigned(F.xxhash64(seed, F.lit(draw)), 11) for draw in range(2))
     first, second = ((drawn + 1) / 2**53 for drawn in bits)
     normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    return F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)
+    expanded = F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)
+    terms = accumulate(range(1, 7), lambda term, k: term * mean / k, initial=F.lit(1.0))
+    inverted = F.coalesce(
+        *(F.when(first * F.exp(mean) <= total, k) for k, total in enumerate(accumulate(terms))),
+        F.lit(7),
+    )
+    return F.when(mean <= 1, inverted).otherwise(expanded)
 
 
 def _label_number() -> Column:

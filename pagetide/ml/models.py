@@ -65,7 +65,12 @@ INCOME = ModelSpec(
     inputs=(*CODED_FEATURES, "is_banned"),
     features=(*CODED_FEATURES.values(), "is_banned"),
     settings=ForestSettings(
-        trees=100, max_depth=20, features_per_split=2, bootstrap=True, seed=SEED
+        trees=100,
+        max_depth=20,
+        features_per_split=2,
+        bootstrap=True,
+        rows_per_tree=10_000,
+        seed=SEED,
     ),
     target_accuracy=0.40,
     coded=CODED_FEATURES,

@@ -108,6 +108,14 @@ def test_the_trees_of_a_large_forest_choose_their_own_roots(spark):
     assert roots.count() == 12 and set(rows_of(roots)) == {(0, 100), (1, 30), (0, None)}
 
 
+def test_a_bound_on_the_rows_of_a_tree_limits_its_size(spark):
+    x = F.col("id")
+    cells = spark.range(5000).select(x, x * 0, x * 0, x.cast("string"), F.lit(1)).toDF(*CELLS.names)
+    settings = ForestSettings(trees=30, bootstrap=True, rows_per_tree=2)
+    model, answers = fit_and_predict(spark, cells, settings)
+    assert model.levels < 10 and len(answers) == 5000
+
+
 def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark):
     cells = as_table(spark, *random_cells(1))
 
@@ -123,7 +131,7 @@ def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark):
     assert reseeded[0] != pytest.approx(importance)
 
 
-@pytest.mark.parametrize("rows", [1, 7, 1000])
+@pytest.mark.parametrize("rows", [0.05, 1, 2, 1000])
 def test_a_cell_is_resampled_like_the_rows_that_it_stands_for(spark, rows):
     drawn = F.greatest(_poisson(F.lit(rows), F.col("id")), F.lit(0))
     mean, variance = spark.range(200_000).agg(F.avg(drawn), F.variance(drawn)).first()
