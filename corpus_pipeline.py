@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns they were given, extra ones included, and all accept an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagetide.llm.exact_dedup import drop_copies
 from pagetide.llm.jaccard_join import JaccardJoin
@@ -15,6 +16,7 @@ from pagetide.llm.secret_scan import SecretScanner
 from pagetide.llm.tables import read_corpus_table
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.scratch import scratch_folder, scratch_scope
+from pagetide.runtime.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -78,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         folder.publish(name, write)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.out)
+
+
+if __name__ == "__main__":
+    main()
