@@ -58,14 +58,22 @@ def encode_by_word(
     of a block once. A word keeps the white space before it.
     """
     for block in _blocks(batches):
-        words, bounds = _distinct_words(block["text"].chunks)
-        ids = encode_words(words.dictionary)
-        doc_ids = block["doc_id"].combine_chunks()
-        steps = np.flatnonzero(np.diff(bounds[:-1] // GATHERED_WORDS, prepend=-1))
-        for first, end in pairwise([*steps, len(doc_ids)]):
-            indices = words.indices[bounds[first] : bounds[end]]
-            own_bounds = bounds[first : end + 1] - bounds[first]
-            yield doc_ids[first:end], joined_lists(ids, indices, own_bounds)
+        yield from _encode_block(block, encode_words)
+        # Workers outlive their tasks, and Arrow would keep a block's memory for as long.
+        pa.default_memory_pool().release_unused()
+
+
+def _encode_block(
+    block: pa.Table, encode_words: Encoder
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    words, bounds = _distinct_words(block["text"].chunks)
+    ids = encode_words(words.dictionary)
+    doc_ids = block["doc_id"].combine_chunks()
+    steps = np.flatnonzero(np.diff(bounds[:-1] // GATHERED_WORDS, prepend=-1))
+    for first, end in pairwise([*steps, len(doc_ids)]):
+        indices = words.indices[bounds[first] : bounds[end]]
+        own_bounds = bounds[first : end + 1] - bounds[first]
+        yield doc_ids[first:end], joined_lists(ids, indices, own_bounds)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -106,7 +106,7 @@ def encode_words(words: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each word. A match of the pattern that is itself a token needs no merges."""
     split = regex.compile(SPLIT_PATTERN).findall
     kind = pa.list_(pa.binary())
-    steps = (words[start : start + STEP].to_pylist() for start in range(0, len(words), STEP))
+    steps = (words[start : start + STEP].to_numpy(False) for start in range(0, len(words), STEP))
     matches = pa.chunked_array([pa.array(map(split, step), kind) for step in steps], kind)
     matches = matches.combine_chunks()
     distinct = matches.flatten().dictionary_encode()
