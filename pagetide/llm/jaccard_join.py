@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm.exact_dedup import mark_copies
-from pagetide.llm.shingle_sets import PARITY_WORDS, ordered_sets
+from pagetide.llm.shingle_sets import PARITY_WORDS, block_count, ordered_sets
 from pagetide.llm.tables import TEXT_JOIN_BROADCAST_BYTES
 from pagetide.operators.components import smallest_reachable
 from pagetide.operators.joins import NO_HOT_KEYS, HotKeys, KeyCounts, join_lookup
@@ -45,7 +45,8 @@ class JaccardJoin:
         texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
         self._members = Snapshot(mark_copies(texts, F.min).select("doc_id", "keep_id"))
         originals = _without(texts, self._members.rows.where("doc_id != keep_id"))
-        self._sets = Snapshot(ordered_sets(originals, shingle_words, self._threshold)).rows
+        sets = ordered_sets(originals, block_count(texts), shingle_words, self._threshold)
+        self._sets = Snapshot(sets).rows
         self._linkable = self._sets.where(F.size("prefix") > 0)
 
     def groups(self) -> DataFrame:

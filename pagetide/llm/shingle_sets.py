@@ -27,24 +27,29 @@ from pagetide.runtime.sizes import shuffle_partitions
 from pagetide.schemas import LONG, with_columns
 
 BLOCK_BYTES = 6 << 20
+ROW_BYTES = 16
 PARITY_WORDS = 16
 # Frequencies travel as one byte, on a scale with this many steps for each doubling. 0 means once.
 STEPS_PER_DOUBLING = 6
 
 
-def ordered_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+def block_count(docs: DataFrame) -> int:
+    """How many blocks, and buckets, keep each of them small for these texts or any part of them."""
+    text_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 0
+    return max(math.ceil(text_bytes / BLOCK_BYTES), shuffle_partitions(docs.sparkSession))
+
+
+def ordered_sets(docs: DataFrame, count: int, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Per ``doc_id``: the ``size`` of its set, and how many shingles are ``private`` to it.
 
     Private shingles come first in the order and can match nothing, so only the others are listed,
     in ``shared``. ``prefix`` has those of them that are among the first ``size * (1 - threshold)
     + 1`` of the set, and ``parity`` sums them all up (see :func:`parity_bits`). All three are empty
-    for the usual text whose private shingles alone rule out any link.
+    for the usual text whose private shingles alone rule out any link. ``count`` is the
+    :func:`block_count`.
     """
-    spark = docs.sparkSession
-    limit_batches(spark)
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    count = max(math.ceil(text_bytes / BLOCK_BYTES), shuffle_partitions(spark))
 
     def ask(block: pa.Table) -> pa.Table:
         _, shingles, _ = _sets_of(block, shingle_words)
