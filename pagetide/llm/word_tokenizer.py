@@ -1,7 +1,5 @@
 """A ``tokenizers`` model applied to distinct words, which is far less work than whole texts."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +8,11 @@ from tokenizers import Tokenizer
 from pagetide.llm.batches import encode_by_word
 
 WORDS_PER_CALL = 1000
-TRIAL_TEXT = " It's 42,  naïve  Ünïcode...\n\n\tYes, (really). 文字 x.y \r\n"
+# The most words whose ids are remembered from one block of texts to the next.
+REMEMBERED_WORDS = 1_000_000
+TRIAL_TEXT = " It's 42,  naïve  Ünïcode...\n\n\tYes, (really). 文字 x.y \r\n"
+
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class WordTokenizer:
@@ -20,43 +22,67 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        # Such a tokenizer hands a run of letters to its model in lower case and without spaces.
+        self._sees_bare_words = (
+            bool(suffix)
+            and not any(token.content.isalpha() for token in added)
+            and self._encode_each(["\nTokenised"]).equals(self._encode_bare(["tokenised"]))
+        )
 
     def check(self) -> None:
         """Refuse a tokenizer that gives other ids word by word than for a whole text."""
         trial = pa.record_batch({"doc_id": [0], "text": [TRIAL_TEXT]})
         [(_, ids)] = encode_by_word([trial], self.encode)
-        if ids.to_pylist() != self._ids([TRIAL_TEXT]):
+        if not ids.equals(self._encode_each([TRIAL_TEXT])):
             raise ValueError("this tokenizer does not encode each word by itself")
 
     def encode(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word."""
-        is_plain = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(words)).to_numpy(False)
-        is_plain &= self._ends_word.any()
-        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-        parts = [
-            encode(words.take(places[start : start + WORDS_PER_CALL]).to_pylist())
-            for places, encode in ((plain, self._encode_joined), (others, self._encode_each))
-            for start in range(0, len(places), WORDS_PER_CALL)
-        ]
-        ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-        return ids.take(np.argsort(np.concatenate([plain, others])))
+        if self._sees_bare_words:
+            bare = pc.ascii_lower(pc.ascii_ltrim_whitespace(words))
+            words = pc.if_else(pc.utf8_is_alpha(bare), bare, words)
+        # The remembered words come first, so they keep their numbers.
+        known, known_ids = self._known[:REMEMBERED_WORDS], self._known_ids[:REMEMBERED_WORDS]
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        self._known = coded.dictionary
+        self._known_ids = pa.concat_arrays([known_ids, self._encode_new(self._known[len(known) :])])
+        return self._known_ids.take(coded.indices[len(known) :])
+
+    def _encode_new(self, words: pa.StringArray) -> pa.ListArray:
+        """Give each word to the cheapest call that is right for it."""
+        kinds = np.zeros(len(words), np.int8)
+        if self._sees_bare_words:
+            kinds += pc.utf8_is_alpha(words).to_numpy(False)
+            kinds += pc.ascii_is_alpha(words).to_numpy(False)
+        parts = []
+        for kind, encode in enumerate([self._encode_each, self._encode_joined, self._encode_bare]):
+            own = words.filter(kinds == kind)
+            for start in range(0, len(own), WORDS_PER_CALL):
+                parts.append(encode(own[start : start + WORDS_PER_CALL].to_numpy(False).tolist()))
+        ids = pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+        return ids.take(np.argsort(np.argsort(kinds, kind="stable")))
+
+    def _encode_each(self, words: list[str]) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([word.ids for word in encoded], _ID_LISTS)
 
     def _encode_joined(self, words: list[str]) -> pa.ListArray:
-        """Runs of letters take one call for all, as their last tokens show where they end."""
-        ids = np.fromiter(chain(*self._ids([" ".join(map(str.lstrip, words))])), np.int32)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        """Runs of any letters take one call for all, as their last tokens show where they end."""
+        ids = self._encode_each([" ".join(words)]).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
         if len(ends) != len(words):
             return self._encode_each(words)
         return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
 
-    def _encode_each(self, words: list[str]) -> pa.ListArray:
-        return pa.array(self._ids(words), pa.list_(pa.int32()))
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [text.ids for text in encoded]
+    def _encode_bare(self, words: list[str]) -> pa.ListArray:
+        """Runs of a-z need no normalising or splitting."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], _ID_LISTS)
