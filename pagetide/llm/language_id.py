@@ -16,9 +16,12 @@ from pagetide.llm.batches import bounds_of, limit_batches, raw_bytes
 from pagetide.llm.suffix_automaton import PhraseTable
 from pagetide.llm.tables import text_or_empty
 from pagetide.operators.ranking import top_per_group
+from pagetide.runtime.literals import literal_value
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+# About this many times the wanted sample of a language are shuffled for the draw.
+OVERDRAW = 8
 # No phrase crosses a multiple of this many bytes, so a long text is parsed in parallel stretches.
 STRETCH_BYTES = 2048
 
@@ -42,22 +45,26 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from a bounded sample of the rows that have a ``lang`` and a letter in ``text``.
 
-        For each language, ``sample_docs`` documents are drawn by the hash of ``doc_id``. They give
-        equal shares of at most ``sample_chars`` characters, so that no odd one sets the tone.
+        For each language, ``sample_docs`` documents are drawn by hash. They give equal shares of
+        at most ``sample_chars`` characters, so that no odd one sets the tone.
         """
         rows = labelled.select(
             F.col("lang").cast("string"),
             text_or_empty().alias("text"),
-            F.xxhash64("doc_id").alias("draw"),
+            (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"),
         ).where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-        drawn = top_per_group(rows, sample_docs, ["lang"], ["draw", "text"])
+        sizes = rows.groupBy("lang").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"more than {MAX_LANGUAGES} languages; are the labels clean?")
+        cuts = {lang: least + OVERDRAW * sample_docs / count for lang, count, least in sizes}
+        cut = literal_value(cuts, "map<string, double>")[F.col("lang")]
+        contenders = rows.where(F.col("draw") <= cut)
+        drawn = top_per_group(contenders, sample_docs, ["lang"], ["draw", "text"])
         words = drawn.select("lang", _words(_middle(F.col("text"), sample_chars)).alias("words"))
         texts = words.groupBy("lang").agg(F.array_sort(F.collect_set("words")).alias("texts"))
         share = F.greatest(F.floor(sample_chars / F.size("texts")), F.lit(1))
         known = F.array_join(F.transform("texts", lambda text: _middle(text, share)), " ")
-        languages = texts.select("lang", known).limit(MAX_LANGUAGES + 1).collect()
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} languages; are the labels clean?")
+        languages = texts.select("lang", known).collect()
         return cls(labelled.sparkSession, {lang: text.encode() for lang, text in languages})
 
     def identify(self, docs: DataFrame) -> DataFrame:
