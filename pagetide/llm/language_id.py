@@ -110,7 +110,9 @@ class LanguageModel:
         return guess.asNondeterministic()(_words(text_or_empty()))
 
 
-def count_phrases(tables: Sequence[PhraseTable], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def count_phrases(
+    tables: Sequence[PhraseTable], data: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
     """For each automaton, the number of phrases in each text between two ``bounds`` of ``data``."""
     counts = -(-np.diff(bounds) // STRETCH_BYTES)
     owner = np.repeat(np.arange(len(counts)), counts)
