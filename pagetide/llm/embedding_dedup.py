@@ -4,6 +4,9 @@ Only codes go through the tables (Norouzi, Punjani and Fleet, CVPR 2012). The ve
 near code there are gathered under the smallest member of the bucket, so a group that fills a bucket
 in every table is fetched about once. They are reranked in tiles of bounded size, which give back
 counts and one edge for each vector, never the pairs.
+
+A crowd of near copies needs no tiles. Vectors within half the threshold angle of one leader form a
+*ball* and all link with each other, so their links are counted without comparing them.
 """
 
 import math
@@ -53,10 +56,15 @@ def link_near_vectors(
     key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(distinct.count + 1)))
     codes = CodeBook.fit(sample["embedding"].combine_chunks(), key_bits, threshold, recall)
 
-    with Snapshot(_coded(distinct.rows, codes)) as coded:
-        with Snapshot(_retrieved(coded.rows, codes.radius)) as seats:
-            points = distinct.rows.join(coded.rows.drop("space"), "node")
-            found = Snapshot(_reranked(seats.rows, points, codes.radius, threshold)).rows
+    with (
+        Snapshot(_coded(distinct.rows, codes)) as coded,
+        Snapshot(_retrieved(coded.rows, codes.radius)) as seats,
+        Snapshot(_balls(seats.rows, distinct.rows, threshold)) as balls,
+    ):
+        points = distinct.rows.join(coded.rows.drop("space"), "node")
+        tiles = _tiles(seats.rows.join(balls.rows.drop("count"), "node", "left"), points)
+        compared = _reranked(tiles, codes.radius, threshold)
+        found = Snapshot(compared.union(_links_in_balls(balls.rows))).rows
 
     components = smallest_reachable(found.select("node", "other").distinct()).rows
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -137,18 +145,58 @@ def _retrieved(coded: DataFrame, radius: int) -> DataFrame:
     return seats.agg(F.collect_list("table").alias("tables"))
 
 
-def _reranked(seats: DataFrame, points: DataFrame, radius: int, threshold: float) -> DataFrame:
-    """For each tile, every linked ``node`` with its ``links`` there and an ``other`` it reaches."""
-    sizes = KeyCounts(seats.groupBy("leader").count())
+def _balls(seats: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` that is close enough to a crowd's leader, with the first such as ``ball``."""
+
+    @F.arrow_udf("double")
+    def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
+        width = first.value_lengths().to_numpy().max(initial=1)
+        a, b = as_matrix(first, width), as_matrix(second, width)
+        return pa.array(np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b)))
+
+    sizes = seats.groupBy("leader").count().where(F.col("count") > TILE_SIDE)
+    leaders = distinct.selectExpr("node AS leader", "space", "embedding AS centre")
+    crowds = KeyCounts(sizes.join(leaders, "leader"))
+    members = join_lookup(seats, crowds, "leader", "inner", hot=crowds.hot_keys("leader"))
+    # The margin keeps rounding errors from making a false link.
+    is_close = cosine("embedding", "centre") >= math.sqrt((1 + threshold) / 2) + 1e-9
+    judged = members.drop("count").join(distinct, ["node", "space"]).withColumn("close", is_close)
+    ball = F.min(F.when(F.col("close"), F.col("leader"))).alias("ball")
+    return judged.groupBy("node", "count").agg(ball).where(F.col("ball").isNotNull())
+
+
+def _links_in_balls(balls: DataFrame) -> DataFrame:
+    """Each ``node`` of a ball, with its leader as ``other`` and its ``links`` within the ball."""
+    sizes = KeyCounts(balls.groupBy("ball").agg(F.sum("count").alias("count")))
+    members = balls.withColumnRenamed("count", "copies")
+    sized = join_lookup(members, sizes, "ball", "inner", hot=sizes.hot_keys("ball"))
+    return sized.selectExpr("node", "ball AS other", "count - copies AS links")
+
+
+def _tiles(seats: DataFrame, points: DataFrame) -> DataFrame:
+    """Cut each leader's vectors into parts; a tile is two of them, its ``row`` and ``column``.
+
+    The group's largest ball gets the last parts, which meet only the others.
+    """
+    per_ball = seats.groupBy("leader", "ball").count()
+    core = F.max(F.when(F.col("ball").isNotNull(), F.struct("count", "ball"))).alias("core")
+    sizes = KeyCounts(per_ball.groupBy("leader").agg(F.sum("count").alias("count"), core))
     sized = join_lookup(seats, sizes, "leader", "inner", hot=sizes.hot_keys("leader"))
-    sized = sized.withColumn("parts", F.ceil(F.col("count") / TILE_SIDE)).drop("count")
-    dealt = sized.join(points, "node").select(
-        "*",
-        F.pmod(F.xxhash64("node"), "parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("across"),
-    )
+
+    in_core, core_size = F.col("ball") == F.col("core.ball"), F.coalesce("core.count", F.lit(0))
+    outer, inner = (F.ceil(size / TILE_SIDE) for size in (F.col("count") - core_size, core_size))
+    draw = F.xxhash64("node")
+    part = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    meets = F.when(in_core, outer).otherwise(outer + inner)
+    placed = sized.withColumns({"part": part, "meets": meets}).drop("count", "core")
+    dealt = placed.where("meets > 0").join(points, "node")
+    dealt = dealt.withColumn("across", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     corner = {"row": F.least("part", "across"), "column": F.greatest("part", "across")}
-    tiles = dealt.withColumns(corner).drop("digest", "parts", "across")
+    return dealt.withColumns(corner).drop("digest", "meets", "across")
+
+
+def _reranked(tiles: DataFrame, radius: int, threshold: float) -> DataFrame:
+    """For each tile, every linked ``node`` with its ``links`` there and an ``other`` it reaches."""
 
     def rerank(tile: pa.Table) -> pa.Table:
         return _rerank_tile(tile.sort_by("node"), radius, threshold)
@@ -174,6 +222,8 @@ def _rerank_tile(tile: pa.Table, radius: int, threshold: float) -> pa.Table:
     is_candidate = agrees.any(axis=2) & led_here[left[:, None], agrees.argmax(axis=2)]
     distances = np.bitwise_count((sketches[left, None] ^ sketches[right]).view(np.uint64))
     is_candidate &= (distances <= radius) & ((left[:, None] < right) | (row != column))
+    balls, has_ball = tile["ball"].fill_null(0).to_numpy(), tile["ball"].is_valid().to_numpy()
+    is_candidate &= ~((balls[left, None] == balls[right]) & has_ball[left, None] & has_ball[right])
 
     vectors = as_matrix(tile["embedding"].combine_chunks(), len(tile["embedding"][0]))
     norms = np.linalg.norm(vectors, axis=1)

@@ -29,7 +29,7 @@ def brute_force(rows) -> list[tuple]:
     return sorted((own, links, component[own], own == component[own]) for own, links in counts)
 
 
-@pytest.mark.parametrize(("width", "bias"), [(64, 0.0), (200, 0.8)])
+@pytest.mark.parametrize(("width", "bias"), [(64, 0.0), (136, 0.8)])
 def test_pairs_just_over_the_threshold_are_found_and_none_under_it(spark, width, bias):
     draw = np.random.default_rng(0)
     bases = unit(draw.standard_normal((3000, width)) + bias)
@@ -49,7 +49,8 @@ def test_pairs_just_over_the_threshold_are_found_and_none_under_it(spark, width,
 def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 64)
     draw = np.random.default_rng(1)
-    crowd = draw.standard_normal(64) + 0.1 * draw.standard_normal((400, 64))
+    spread = draw.uniform(0.02, 0.16, (400, 1))
+    crowd = draw.standard_normal(64) + spread * draw.standard_normal((400, 64))
     angles = np.arange(12)[:, None] * 0.22
     chain = np.cos(angles) * np.eye(64)[0] + np.sin(angles) * np.eye(64)[1]
     strangers = draw.standard_normal((300, 64))
@@ -59,6 +60,23 @@ def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(spark, no_broadc
     assert_rows(link_near_vectors(table(spark, rows)), brute_force(rows))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    compared, rerank = [], embedding_dedup._reranked
+
+    def counting(tiles, *settings):
+        compared.append(tiles.count())
+        return rerank(tiles, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_reranked", counting)
+    draw = np.random.default_rng(4)
+    crowd = draw.standard_normal(64) + 0.05 * draw.standard_normal((2000, 64))
+    vectors = np.vstack([crowd, draw.standard_normal((4000, 64))])
+    rows = [(own, vector.tolist(), 0) for own, vector in enumerate(vectors)]
+    expected = [(n, 1999, 0, n == 0) if n < 2000 else (n, 0, n, True) for n in range(len(rows))]
+    assert_rows(link_near_vectors(table(spark, rows)), expected)
+    assert compared[0] < 3 * len(crowd)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(vector, 1) for vector in odd * 2] + [([3.0, 4.0], label) for label in (None, None, 2)]
