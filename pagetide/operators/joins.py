@@ -107,12 +107,13 @@ def join_lookup(
     if broadcast_bytes is not None and limit >= 0:
         limit = broadcast_bytes
     if isinstance(lookup, Snapshot):
-        lookup, is_small = lookup.rows, lookup.bytes <= limit
-    elif broadcast_bytes is None and estimated_bytes(lookup) <= limit:
+        if lookup.bytes <= limit:
+            return facts.join(F.broadcast(lookup.rows), keys, how)
+        # Without the hint, Spark might still broadcast it, going by the smaller size of its files.
+        return salted_join(facts, lookup.rows.hint("merge"), keys, how, hot)
+    if broadcast_bytes is None and estimated_bytes(lookup) <= limit:
         return facts.join(lookup, keys, how)
-    else:
-        is_small = fits_in(lookup, limit)
-    if is_small:
+    if fits_in(lookup, limit):
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how, hot)
 
