@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word, limit_batches
-from pagetide.llm.tables import text_or_empty
+from pagetide.llm.tables import SaltedRows, text_or_empty
 from pagetide.llm.word_tokenizer import WordTokenizer
-from pagetide.runtime.scratch import Snapshot
 from pagetide.schemas import BINARY, INT, LONG, with_columns
 
 ID_TYPE = np.dtype("<u4")
@@ -68,9 +67,13 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIE
     Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. All other columns travel
     along, so drop ``ids`` first if only the layout is wanted; columns with the two new names are
     replaced. Pieces of equal length are placed in order of id, so a rerun gives the same layout.
+    Only the twins of a row that floods the table are dealt out anew in each run, over many groups.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    stored = Snapshot(pieces)
+    # Rows without an id are told apart by their content.
+    content = F.when(F.col("doc_id").isNull(), F.to_json(F.struct("*")))
+    key = F.xxhash64("doc_id", "piece", content).alias("key")
+    stored = SaltedRows(pieces.select(F.struct("*").alias("row"), key))
     groups = max(1, math.ceil(stored.count / group_pieces))
 
     def pack(group: pa.Table) -> pa.Table:
@@ -81,12 +84,10 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIE
         placed = group.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
-    # Rows without an id are told apart by their content.
-    content = F.when(F.col("doc_id").isNull(), F.to_json(F.struct("*")))
     # A group is known by the id of its first sequence.
-    group = F.pmod(F.xxhash64("doc_id", "piece", content), F.lit(groups))
-    schema = with_columns(stored.rows.schema, sequence_id=LONG, offset=LONG)
-    dealt = stored.rows.withColumn("sequence_id", group)
+    group = F.pmod(F.xxhash64("key", "_salt"), F.lit(groups))
+    schema = with_columns(stored.rows.select("row.*").schema, sequence_id=LONG, offset=LONG)
+    dealt = stored.rows.select("row.*", group.alias("sequence_id"))
     return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 
 

@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.operators.joins import HotKeys
+from pagetide.runtime.scratch import Snapshot
 from pagetide.runtime.sizes import estimated_bytes
 from pagetide.sources.inputs import SMALLEST_SPLIT_BYTES
 
@@ -14,6 +16,18 @@ from pagetide.sources.inputs import SMALLEST_SPLIT_BYTES
 TEXT_JOIN_BROADCAST_BYTES = 64 << 20
 
 
+class SaltedRows(Snapshot):
+    """Stored rows with a ``_salt`` that splits each hot ``key``, and is 0 for the other keys.
+
+    It follows from a stored row number, so it parts even equal rows, and alike on every read.
+    """
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows.withColumn("_number", F.monotonically_increasing_id()))
+        hot = HotKeys.sampled(self.rows, ["key"])
+        self.rows = hot.salted(self.rows, ["key"], F.hash("_number")).drop("_number")
+
+
 def read_corpus_table(
     spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
 ) -> DataFrame:

@@ -2,7 +2,7 @@ import json
 import math
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -71,6 +71,14 @@ def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     assert_rows(first, second.collect())
 
 
+def test_a_flood_of_one_row_is_packed_in_many_groups(spark):
+    pieces = spark.range(24_000).selectExpr("if(id % 3 = 0, null, id)", "0", "100L")
+    placed = packing.place_pieces(pieces.toDF("doc_id", "piece", "length"), 100, group_pieces=2000)
+    sequence_ids = {piece["sequence_id"] for piece in records(placed)}
+    assert len(sequence_ids) == 24_000
+    assert max(Counter(number % 12 for number in sequence_ids).values()) < 4000
+
+
 def test_the_sample_is_packed_almost_without_waste(spark, sample_dir):
     placed = queries.packed_pieces(spark, sample_dir).toArrow()
     rows = [(row["doc_id"], row["text"]) for row in records_of(sample_dir, "documents")]
