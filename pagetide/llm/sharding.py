@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.llm.tables import SaltedRows
 from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
 from pagetide.runtime.scratch import Snapshot
 from pagetide.runtime.sizes import shuffle_partitions
@@ -50,10 +51,11 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """All rows and columns, with their ``shard`` and their ``slot`` in it, gapless from 0.
 
     Slots follow the hash of the key, which mixes the rows the same way in every run. Rows with the
-    same key, repeated and null ones included, share a shard and get neighbouring slots. Columns
-    with the two new names are replaced, texts play no part, and no rows give no rows.
+    same key, repeated and null ones included, share a shard and come in any order. Columns with
+    the two new names are replaced, texts play no part, and no rows give no rows.
 
-    No task sorts a whole shard: each numbers a range of hashes, from the count of the rows before.
+    No task sorts a whole shard or a hot key: each numbers a range of hashes or a part of such a
+    key, from the count of the rows before.
     """
     rows = rows.drop("shard", "slot")
     cells = CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / shards
@@ -61,15 +63,15 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     keyed = rows.select(
         F.struct("*").alias("row"),
         shard_of(F.col(key), shards).alias("shard"),
-        F.shiftright(_stable_hash(F.col(key)), 64 - cell_bits).alias("cell"),
+        _stable_hash(F.col(key)).alias("key"),
     )
-    stored = Snapshot(keyed).rows
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("cell"))
-    counts = stored.groupBy("shard", "cell").count()
-    starts = Snapshot(counts.select("shard", "cell", (so_far - F.col("count")).alias("start")))
-    own_key = F.col("row")[key]
-    in_cell = Window.partitionBy("shard", "cell").orderBy(_stable_hash(own_key), own_key)
-    return join_lookup(stored, starts, ["shard", "cell"], "inner", hot=NO_HOT_KEYS).select(
+    stored = SaltedRows(keyed).rows.withColumn("range", F.shiftright("key", 64 - cell_bits))
+    cell = ["shard", "range", "_salt"]
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range", "_salt"))
+    counts = stored.groupBy(cell).count()
+    starts = Snapshot(counts.select(*cell, (so_far - F.col("count")).alias("start")))
+    in_cell = Window.partitionBy(cell).orderBy("key", F.col("row")[key])
+    return join_lookup(stored, starts, cell, "inner", hot=NO_HOT_KEYS).select(
         "row.*", "shard", (F.col("start") + F.row_number().over(in_cell) - 1).alias("slot")
     )
 

@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pagetide.llm import queries, sharding
+from pagetide.runtime.session import default_settings
 from tests.helpers import assert_rows, records_of
 from tests.llm.corpus import documents, odd_rows, records
 
@@ -46,6 +48,17 @@ def test_every_row_gets_a_slot_of_its_own(spark, rows):
     assert_gapless(records(assigned))
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
+    rows = spark.range(24_000).selectExpr("if(id % 3 = 0, 0, id) AS source")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = sharding.assign_shards(rows, 4, key="source")
+        found = records(assigned.withColumn("task", F.spark_partition_id()))
+    assert_gapless(found)
+    hot = [row for row in found if row["source"] == 0]
+    assert [row["shard"] for row in hot] == [shard_of(0, 4)] * 8000
+    assert max(Counter(row["task"] for row in hot).values()) < 3000
+
+
 def test_new_shards_take_their_share_and_nothing_else_moves(spark):
     moved = records(sharding.moved_rows(spark.range(20_000), 8, 10, key="id"))
     assert {row["new_shard"] for row in moved} == {8, 9}
