@@ -44,7 +44,7 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
         self._members = Snapshot(mark_copies(texts, F.min).select("doc_id", "keep_id"))
-        originals = _without(texts, self._members.rows.where("doc_id != keep_id"))
+        originals = _originals(texts, self._members.rows)
         sets = ordered_sets(originals, block_count(texts), shingle_words, self._threshold)
         self._sets = Snapshot(sets).rows
         self._linkable = self._sets.where(F.size("prefix") > 0)
@@ -186,6 +186,22 @@ class JaccardJoin:
         return mismatches * (below + above) <= total_size * (below - above)
 
 
+def _originals(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each text once, under its smallest id.
+
+    Repeated rows are merged in their own tasks first, so a flood of them cannot fill one block.
+    """
+    is_copy = F.col("doc_id") != F.col("keep_id")
+    ids = members.groupBy("doc_id").agg(F.max("keep_id").alias("keep_id"), F.count("*").alias("n"))
+    with Snapshot(ids.where(is_copy | (F.col("n") > 1)), repeated=F.count_if(~is_copy)) as surplus:
+        single = _without(texts, surplus.rows)
+        if not surplus.metrics["repeated"]:
+            return single
+        repeated = Snapshot(surplus.rows.where(~is_copy).select("doc_id"))
+    twins = join_lookup(texts, repeated, "doc_id", "left_semi")
+    return single.unionByName(twins.groupBy("doc_id").agg(F.max("text").alias("text")))
+
+
 def _postings(sets: DataFrame, *more: str) -> DataFrame:
     """One row for each prefix ``shingle`` of a set, with its ``position`` in the whole set."""
     listed = F.posexplode("prefix").alias("position", "shingle")

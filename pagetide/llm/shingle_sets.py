@@ -27,6 +27,8 @@ from pagetide.runtime.sizes import shuffle_partitions
 from pagetide.schemas import LONG, with_columns
 
 BLOCK_BYTES = 6 << 20
+# A task works on up to this many blocks or buckets, one after the other.
+BLOCKS_PER_TASK = 64
 ROW_BYTES = 16
 PARITY_WORDS = 16
 # Frequencies travel as one byte, on a scale with this many steps for each doubling. 0 means once.
@@ -46,7 +48,7 @@ def ordered_sets(docs: DataFrame, count: int, shingle_words: int, threshold: Fra
     in ``shared``. ``prefix`` has those of them that are among the first ``size * (1 - threshold)
     + 1`` of the set, and ``parity`` sums them all up (see :func:`parity_bits`). All three are empty
     for the usual text whose private shingles alone rule out any link. ``count`` is the
-    :func:`block_count`.
+    :func:`block_count`, and no id may repeat.
     """
     limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
@@ -80,9 +82,11 @@ def ordered_sets(docs: DataFrame, count: int, shingle_words: int, threshold: Fra
         columns = _rare_first(shingles, levels[counter], bounds, threshold)
         return pa.table({"doc_id": doc_ids} | columns)
 
+    tasks = max(math.ceil(count / BLOCKS_PER_TASK), shuffle_partitions(docs.sparkSession))
+
     # A few packed rows are much work, so they are dealt by number and never coalesced.
     def grouped(rows: DataFrame, number: str):
-        return rows.repartitionById(count, number).groupBy(number)
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     blocks = texts.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(count)))
     asked = grouped(blocks, "block").applyInArrow(
@@ -132,9 +136,6 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sets_of(block: pa.Table, shingle_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    if pc.count_distinct(block["doc_id"]).as_py() < len(block):
-        block = block.group_by("doc_id", use_threads=False).aggregate([("text", "max")])
-        block = block.rename_columns({"text_max": "text"})
     return block["doc_id"], *shingle_hashes(block["text"].combine_chunks(), shingle_words)
 
 

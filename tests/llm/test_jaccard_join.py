@@ -84,6 +84,22 @@ def test_a_large_group_is_connected_without_trying_its_pairs(spark, monkeypatch)
     assert len(set(tried)) == len(tried) <= 1500 * jaccard_join.FIRST_PARTNERS
 
 
+def test_repeats_enter_one_block_once_and_tasks_take_many_blocks(spark, monkeypatch):
+    seen, order = [], jaccard_join.ordered_sets
+
+    def watching(docs, count, *settings):
+        seen.append((docs.count(), count))
+        return order(docs, count, *settings)
+
+    monkeypatch.setattr(jaccard_join, "ordered_sets", watching)
+    monkeypatch.setattr("pagetide.llm.shingle_sets.BLOCK_BYTES", 1000)
+    rows = drifting_copies(seed=7)[:120]
+    rows += [min(rows)] * 60
+    assert_rows(JaccardJoin(documents(spark, rows)).groups(), brute_force(rows, 5, 0.8)[0])
+    [(texts, blocks)] = seen
+    assert texts == len({text for _, text in rows}) and blocks > 16
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]], ids=["empty", "nulls"])
 def test_tables_without_words(spark, rows):
     assert_rows(JaccardJoin(documents(spark, rows)).groups(), [(own, 0, own) for own, _ in rows])
