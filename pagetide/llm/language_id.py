@@ -81,7 +81,13 @@ class LanguageModel:
     def keep(
         self, docs: DataFrame, min_score: float, languages: Sequence[str] | None = None
     ) -> DataFrame:
-        """The rows, with all their columns, found to be in one of ``languages`` (default: any)."""
+        """The rows, with all their columns, found to be in one of ``languages`` (default: any).
+
+        A model that has learned nothing has no ground to tell languages apart, so by default it
+        rejects only texts without a letter.
+        """
+        if not self.known_texts and not languages:
+            return docs.where(_has_letter(text_or_empty()))
         wanted = [lang for lang in languages or self.known_texts if lang != UNDETERMINED]
         judged = docs.select(F.struct("*").alias("row"), self._guess().alias("guess"))
         is_kept = F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score)

@@ -75,3 +75,10 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample_
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["empty", "null"])
 def test_nothing_to_keep_gives_no_pieces(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, store(tmp_path, rows)).collect() == []
+
+
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, tmp_path):
+    data_dir = store(tmp_path, [(1, "plain words", None), (2, "12 34", None), (3, None, None)])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    kept = records(corpus_pipeline.keep_known_languages(spark, docs, data_dir))
+    assert [row["doc_id"] for row in kept] == [1] and list(kept[0]) == SCHEMA.names
