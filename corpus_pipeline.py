@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or fit none of the languages of the labelled ones.
 
     A document needs no label or id of its own to stay, and repeated rows stay or go together.
+    If there is no label to learn from, every text with a letter stays.
     """
     return language_model(docs).keep(docs, MIN_LANGUAGE_SCORE)
 
