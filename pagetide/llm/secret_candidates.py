@@ -4,13 +4,14 @@ import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
-from pagetide.llm.batches import limit_batches
-from pagetide.llm.tables import text_or_empty
-from pagetide.schemas import INT, LONG, STRING, with_columns
+from pagetide.schemas import INT, STRING, schema_of
 
+CANDIDATE_LIST = ArrayType(schema_of(start=INT, end=INT, value=STRING, before=STRING, after=STRING))
 CONTEXT_CHARS = 48
 
 # Loose on purpose: the forest removes the false positives. The named group is the candidate.
@@ -54,34 +55,19 @@ type undefined update url user util value version view with write your
 """.split()
 
 
-def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
-    """One row for each candidate in each ``text``, found in one pass of linear time.
+def find_candidates(text: Column) -> Column:
+    """The list of the candidates in a text, found in one pass of linear time; empty for null.
 
-    Gives ``doc_id``, ``text_hash``, ``path``, the character offsets ``start`` and ``end``, the
-    ``value``, and the text ``before`` and ``after`` it.
+    Each has the character offsets ``start`` and ``end``, the ``value``, and the text ``before``
+    and ``after`` it.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = enumerate(batch["text"].to_pylist())
-            found = [(row, *candidate) for row, text in texts for candidate in candidates_in(text)]
-            if found:
-                rows, *fields = zip(*found, strict=True)
-                kinds = [pa.int32()] * 2 + [pa.string()] * 3
-                owners = batch.drop_columns("text").take(list(rows))
-                columns = [*owners.columns, *map(pa.array, fields, kinds)]
-                yield pa.record_batch(columns, schema.names)
-
-    limit_batches(docs.sparkSession)
-    texts = docs.select(
-        "doc_id",
-        text_hash(),
-        F.coalesce(path.cast("string"), F.lit("")).alias("path"),
-        F.make_valid_utf8(text_or_empty()).alias("text"),
-    )
-    schema = with_columns(texts.schema[:1], text_hash=LONG, path=STRING, start=INT, end=INT)
-    schema = with_columns(schema, value=STRING, before=STRING, after=STRING)
-    return texts.mapInArrow(extract, schema)
+    @F.arrow_udf(CANDIDATE_LIST)
+    def extract(texts: pa.Array) -> pa.Array:
+        found = [list(candidates_in(own or "")) for own in texts.to_pylist()]
+        return pa.array(found, to_arrow_type(CANDIDATE_LIST))
+
+    return extract(F.make_valid_utf8(text.cast("string")))
 
 
 def candidates_in(text: str) -> Iterator[tuple[int, int, str, str, str]]:
@@ -91,15 +77,10 @@ def candidates_in(text: str) -> Iterator[tuple[int, int, str, str, str]]:
         yield start, end, text[start:end], before, after
 
 
-def text_hash() -> Column:
-    """Ties findings to their row, also where ids are null or repeat."""
-    return F.xxhash64("doc_id", text_or_empty()).alias("text_hash")
-
-
-def features(dictionary: Sequence[str]) -> dict[str, Column]:
-    """Numbers that describe a row with ``value``, ``before``, ``after`` and ``path``."""
+def features(found: Column, path: Column, dictionary: Sequence[str]) -> dict[str, Column]:
+    """Numbers that describe a struct with ``value``, ``before`` and ``after``, seen at ``path``."""
     value, before, after, path = (
-        F.coalesce(F.col(name), F.lit("")) for name in ("value", "before", "after", "path")
+        F.coalesce(part, F.lit("")) for part in (found.value, found.before, found.after, path)
     )
     length = F.greatest(F.length(value), F.lit(1))
 

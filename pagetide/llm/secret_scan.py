@@ -2,19 +2,21 @@
 
 The forest learns from labelled findings. It sees a candidate's length, its transitions between
 kinds of characters, how much of it dictionary words cover, its path and its neighbouring words.
+
+Candidates are found, judged and masked within their row, so texts are read once and never shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.secret_candidates import DICTIONARY, features, find_candidates, text_hash
-from pagetide.llm.tables import TEXT_JOIN_BROADCAST_BYTES
-from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
+from pagetide.llm.batches import limit_batches
+from pagetide.llm.inline_forest import InlineForest
+from pagetide.llm.secret_candidates import DICTIONARY, features, find_candidates
 from pagetide.runtime.scratch import Snapshot
 
 MASK = "[REDACTED]"
@@ -24,7 +26,7 @@ MASK = "[REDACTED]"
 class SecretScanner:
     """A candidate is a secret if the forest gives it ``min_score`` or more."""
 
-    forest: RandomForestClassificationModel
+    forest: InlineForest
     dictionary: Sequence[str]
     min_score: float = 0.5
 
@@ -43,22 +45,20 @@ class SecretScanner:
         """
         draw = F.xxhash64("value", "before", "after", "path", "is_secret")
         sample = findings.where(F.col("is_secret").isNotNull()).orderBy(draw).limit(max_findings)
-        rows = sample.select(_vector(dictionary), F.col("is_secret").cast("double").alias("label"))
+        rows = sample.select(
+            array_to_vector(_row_features(dictionary)).alias("features"),
+            F.col("is_secret").cast("double").alias("label"),
+        )
         with Snapshot(rows, share=F.avg("label")) as training:
             if not 0 < (training.metrics["share"] or 0) < 1:
                 raise ValueError("the findings must include both secrets and false positives")
             learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
             forest = learner.fit(training.rows)
-        # The training summary holds the session, which cannot travel to tasks with the forest.
-        forest._java_obj.setSummary(findings.sparkSession._jvm.scala.Option.empty())
-        return cls(forest, dictionary)
+        return cls(InlineForest.of(findings.sparkSession, forest), dictionary)
 
-    def scored(self, candidates: DataFrame) -> DataFrame:
-        """The candidates with the forest's ``score``, from 0 to 1."""
-        described = candidates.select(F.struct("*").alias("row"), _vector(self.dictionary))
-        score = vector_to_array(F.col("probability"))[1]
-        judged = self.forest.transform(described)
-        return judged.select(F.col("row").withField("score", score).alias("row")).select("row.*")
+    def scored(self, findings: DataFrame) -> DataFrame:
+        """Rows like those for :meth:`fit`, with the forest's ``score`` from 0 to 1."""
+        return findings.withColumn("score", self.forest.probability(_row_features(self.dictionary)))
 
     def scan(self, docs: DataFrame, path: str | None = None) -> DataFrame:
         """Per row: ``doc_id``, ``n_candidates``, ``n_secrets`` and the ``secrets`` in text order.
@@ -68,11 +68,11 @@ class SecretScanner:
         scanned; a null or empty one has no candidates, and a null path is empty. Repeated rows and
         null ids are scanned like any other. Other columns are left out, and no rows give no rows.
         """
-        found = self._with_secrets(docs.select("doc_id", text_hash()), docs, path)
-        secrets = F.coalesce("secrets", F.array())
-        return found.select(
+        judged = docs.select("doc_id", self._judged(docs, path).alias("spans"))
+        secrets = self._secrets_among(F.col("spans"))
+        return judged.select(
             "doc_id",
-            F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"),
+            F.size("spans").cast("long").alias("n_candidates"),
             F.size(secrets).cast("long").alias("n_secrets"),
             secrets.alias("secrets"),
         )
@@ -85,7 +85,8 @@ class SecretScanner:
         ``length`` names a column to put the new length of such a text in. Every other row stays as
         it is, also one with a null text.
         """
-        rows = docs.select(F.struct("*").alias("row"), text_hash())
+        found = self._secrets_among(self._judged(docs, path))
+        rows = docs.select(F.struct("*").alias("row"), found.alias("secrets"))
         text, secrets = F.make_valid_utf8(F.col("row.text")), F.col("secrets")
         gaps = F.zip_with(
             F.array_prepend(secrets.end, 0),
@@ -97,20 +98,27 @@ class SecretScanner:
         if length:
             cleaned = cleaned.withField(length, F.length(masked).cast(docs.schema[length].dataType))
         row = F.when(F.size(secrets) > 0, cleaned).otherwise(F.col("row"))
-        return self._with_secrets(rows, docs, path).select(F.inline(F.array(row)))
-
-    def _with_secrets(self, rows: DataFrame, docs: DataFrame, path: str | None) -> DataFrame:
-        """Only spans are shuffled, and each group is that of one document."""
-        scored = self.scored(find_candidates(docs, F.col(path) if path else F.lit("")))
-        spans = F.array_sort(F.collect_set(F.struct("start", "end", "score"))).alias("spans")
-        found = scored.groupBy("text_hash").agg(spans).select(
-            "text_hash",
-            F.size("spans").alias("n_candidates"),
-            F.filter("spans", lambda span: span.score >= self.min_score).alias("secrets"),
-        )
-        stored, limit = Snapshot(found), TEXT_JOIN_BROADCAST_BYTES
-        return join_lookup(rows, stored, "text_hash", hot=NO_HOT_KEYS, broadcast_bytes=limit)
+        return rows.select(F.inline(F.array(row)))
+
+    def _judged(self, docs: DataFrame, path: str | None) -> Column:
+        """The ``start``, ``end`` and ``score`` of each candidate in a row, in text order."""
+        limit_batches(docs.sparkSession)
+        origin = F.col(path).cast("string") if path else F.lit("")
+
+        def judge(found: Column) -> Column:
+            score = self.forest.probability(_feature_list(found, origin, self.dictionary))
+            span = (found[name].alias(name) for name in ("start", "end"))
+            return F.struct(*span, score.alias("score"))
+
+        return F.transform(find_candidates(F.col("text")), judge)
+
+    def _secrets_among(self, spans: Column) -> Column:
+        return F.filter(spans, lambda span: span.score >= self.min_score)
+
+
+def _feature_list(found: Column, path: Column, dictionary: Sequence[str]) -> Column:
+    return F.array(*features(found, path, dictionary).values())
 
 
-def _vector(dictionary: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*features(dictionary).values())).alias("features")
+def _row_features(dictionary: Sequence[str]) -> Column:
+    return _feature_list(F.struct("value", "before", "after"), F.col("path"), dictionary)
