@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word, limit_batches
@@ -35,7 +35,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: in
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    WordTokenizer(definition).check()
+    if not _works_by_word(docs.sparkSession, definition):
+        raise ValueError("this tokenizer does not encode each word by itself")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids in encode_by_word(batches, WordTokenizer(definition).encode):
@@ -61,6 +62,16 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: in
     return texts.mapInArrow(cut, schema)
 
 
+def _works_by_word(spark: SparkSession, definition: str) -> bool:
+    """Tried in a task, because a process keeps some 50 MB once it has loaded a tokenizer."""
+
+    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"works": [WordTokenizer(definition).works_by_word()]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(trial, "works boolean").collect()[0].works
+
+
 def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """The pieces with a ``sequence_id`` and their ``offset`` there, gapless from 0.
 

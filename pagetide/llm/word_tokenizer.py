@@ -37,12 +37,11 @@ class WordTokenizer:
             and self._encode_each(["\nTokenised"]).equals(self._encode_bare(["tokenised"]))
         )
 
-    def check(self) -> None:
-        """Refuse a tokenizer that gives other ids word by word than for a whole text."""
+    def works_by_word(self) -> bool:
+        """Whether a trial text gets the same ids word by word as it does whole."""
         trial = pa.record_batch({"doc_id": [0], "text": [TRIAL_TEXT]})
         [(_, ids)] = encode_by_word([trial], self.encode)
-        if not ids.equals(self._encode_each([TRIAL_TEXT])):
-            raise ValueError("this tokenizer does not encode each word by itself")
+        return ids.equals(self._encode_each([TRIAL_TEXT]))
 
     def encode(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word."""
