@@ -17,10 +17,15 @@ BLOCK_BYTES = 20 << 20
 GATHERED_WORDS = 1 << 19
 
 Encoder = Callable[[pa.StringArray], pa.ListArray]
+# Gives the words of all texts, and their number in each.
+Cutter = Callable[[pa.Array], tuple[pa.StringArray, np.ndarray]]
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Give the session batch sizes that suit long texts, unless it has its own."""
+    """Give the session batch sizes that suit long texts, unless it has its own.
+
+    They stay for all its later queries, so this is left to the caller; no operator does it.
+    """
     for name, value in BATCH_DEFAULTS.items():
         spark.conf.set(name, spark.conf.get(name, value))
 
@@ -57,7 +62,7 @@ def encode_by_word(
     Texts are gathered into blocks and cut into words, and ``encode_words`` sees each distinct word
     of a block once. A word keeps the white space before it.
     """
-    for block in _blocks(batches):
+    for block in blocks_of(batches):
         yield from _encode_block(block, encode_words)
         # Workers outlive their tasks, and Arrow would keep a block's memory for as long.
         pa.default_memory_pool().release_unused()
@@ -66,7 +71,7 @@ def encode_by_word(
 def _encode_block(
     block: pa.Table, encode_words: Encoder
 ) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    words, bounds = _distinct_words(block["text"].chunks)
+    words, bounds = distinct_words(block["text"].chunks, _cut_words)
     ids = encode_words(words.dictionary)
     doc_ids = block["doc_id"].combine_chunks()
     steps = np.flatnonzero(np.diff(bounds[:-1] // GATHERED_WORDS, prepend=-1))
@@ -76,7 +81,8 @@ def _encode_block(
         yield doc_ids[first:end], joined_lists(ids, indices, own_bounds)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches, gathered into tables of about ``BLOCK_BYTES``."""
     held, size = [], 0
     for batch in filter(len, batches):
         held.append(batch)
@@ -88,9 +94,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _distinct_words(texts: list[pa.Array]) -> tuple[pa.DictionaryArray, np.ndarray]:
+def distinct_words(texts: list[pa.Array], cut: Cutter) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words in order, and the offsets between the texts among them."""
-    words, counts = zip(*map(_cut_words, texts), strict=True)
+    words, counts = zip(*map(cut, texts), strict=True)
     coded = pa.chunked_array(words).dictionary_encode()
     indices = pa.chunked_array([part.indices for part in coded.chunks], pa.int32())
     distinct = coded.chunks[-1].dictionary if coded.chunks else pa.array([], pa.string())

@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pagetide.llm.batches import (
-    bounds_of,
-    cut_bytes,
-    encode_by_word,
-    joined_lists,
-    limit_batches,
-    raw_bytes,
-)
+from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word, joined_lists, raw_bytes
 from pagetide.llm.tables import text_or_empty
 from pagetide.schemas import BINARY, INT, with_columns
 
@@ -79,7 +72,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for doc_ids, ids in encode_by_word(batches, lambda words: encode_words(words, vocabulary)):
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
 
-    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(encode_blocks, with_columns(texts.schema[:1], ids=ArrayType(INT)))
 
@@ -97,7 +89,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             bounds = token_bounds[bounds_of(batch["ids"].value_lengths().fill_null(0))]
             yield batch.append_column("decoded", cut_bytes(data, bounds, pa.binary()))
 
-    limit_batches(encoded.sparkSession)
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(decode_batches, with_columns(encoded.schema, decoded=BINARY))
 

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.batches import limit_batches
 from pagetide.llm.binary_codes import CodeBook, as_matrix
 from pagetide.operators.components import smallest_reachable
 from pagetide.operators.joins import KeyCounts, join_lookup
@@ -45,7 +44,6 @@ def link_near_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
-    limit_batches(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding", _space().alias("space"), _digest().alias("digest"))
     distinct = KeyCounts(
         rows.where(F.col("digest").isNotNull())

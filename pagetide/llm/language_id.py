@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm.batches import bounds_of, limit_batches, raw_bytes
+from pagetide.llm.batches import bounds_of, raw_bytes
 from pagetide.llm.suffix_automaton import PhraseTable
 from pagetide.llm.tables import text_or_empty
 from pagetide.operators.ranking import top_per_group
@@ -37,7 +37,6 @@ class LanguageModel:
         self.known_texts = dict(sorted(known_texts.items()))
         tables = [tuple(PhraseTable.of(text)) for text in self.known_texts.values()]
         self._tables = spark.sparkContext.broadcast(tables)
-        limit_batches(spark)
 
     @classmethod
     def fit(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word, limit_batches
+from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word
 from pagetide.llm.tables import SaltedRows, text_or_empty
 from pagetide.llm.word_tokenizer import WordTokenizer
 from pagetide.schemas import BINARY, INT, LONG, with_columns
@@ -56,7 +56,6 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: in
                 }
             )
 
-    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     schema = with_columns(texts.schema[:1], piece=INT, start=LONG, length=LONG, ids=BINARY)
     return texts.mapInArrow(cut, schema)

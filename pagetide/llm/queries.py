@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import byte_bpe, packing, sharding
+from pagetide.llm import byte_bpe, fill_in_middle, packing, sharding
+from pagetide.llm.batches import limit_batches
 from pagetide.llm.embedding_dedup import link_near_vectors
 from pagetide.llm.exact_dedup import mark_copies
 from pagetide.llm.jaccard_join import JaccardJoin
 from pagetide.llm.language_id import LanguageModel
+from pagetide.llm.lexical_search import SearchIndex
 from pagetide.llm.license_rules import FAMILY_RULES, RULES
 from pagetide.llm.license_scan import scan_licenses
+from pagetide.llm.quality import QualityClassifier
 from pagetide.llm.secret_examples import starter_findings
 from pagetide.llm.secret_scan import SecretScanner
 from pagetide.llm.tables import read_corpus_table, text_or_empty, tokenizer_file
@@ -45,6 +48,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of embeddings with the same label that a cosine of 0.93 or more connects."""
+    limit_batches(spark)
     return link_near_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
@@ -62,6 +66,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that a similarity of 0.9 or more on three-word shingles connects."""
+    limit_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents")
     return JaccardJoin(docs, shingle_words=3, threshold=0.9).groups()
 
@@ -151,7 +156,78 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle example, and of the text it restores to."""
+    examples = fill_in_middle.rearrange(_documents(spark, data_dir))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(text, 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+INFILL_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h,
+           list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts
+    FROM documents),
+parts AS (
+    SELECT doc_id, whole, n,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(units[1:cuts[1]], ''), '') AS p,
+           coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS m,
+           coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS s
+    FROM drawn)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(p)) AS prefix_chars,
+       if(form = 'plain', NULL, length(m)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || p || '<S>' || s || '<M>' || m
+                        WHEN 'spm' THEN '<S>' || s || '<P>' || p || '<M>' || m
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts"""
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item, where a leak of it would show."""
+    index = SearchIndex(_documents(spark, data_dir))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"), k=50)
+
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+norms AS (SELECT doc_id, 50 + 50 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term,
+           floor(1000 * ln((SELECT 2 * count(*) + 2 FROM lengths) / (2 * count(*) + 1))) AS w
+    FROM counts GROUP BY term),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} FROM benchmark))
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50"""
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that never saw a label of the ``held_out`` quarter."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scores = QualityClassifier.fit(docs, labels.where(~_is_held_out())).score(docs, threshold=0.7)
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return read_corpus_table(spark, data_dir, "documents", spread=True)
 
 

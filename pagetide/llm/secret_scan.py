@@ -14,7 +14,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.batches import limit_batches
 from pagetide.llm.inline_forest import InlineForest
 from pagetide.llm.secret_candidates import DICTIONARY, features, find_candidates
 from pagetide.runtime.scratch import Snapshot
@@ -102,7 +101,6 @@ class SecretScanner:
 
     def _judged(self, docs: DataFrame, path: str | None) -> Column:
         """The ``start``, ``end`` and ``score`` of each candidate in a row, in text order."""
-        limit_batches(docs.sparkSession)
         origin = F.col(path).cast("string") if path else F.lit("")
 
         def judge(found: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 from xxhash import xxh3_64_intdigest
 
-from pagetide.llm.batches import bounds_of, cut_bytes, limit_batches, raw_bytes
+from pagetide.llm.batches import bounds_of, cut_bytes, raw_bytes
 from pagetide.llm.tables import text_or_empty
 from pagetide.runtime.sizes import shuffle_partitions
 from pagetide.schemas import LONG, with_columns
@@ -50,7 +50,6 @@ def ordered_sets(docs: DataFrame, count: int, shingle_words: int, threshold: Fra
     for the usual text whose private shingles alone rule out any link. ``count`` is the
     :func:`block_count`, and no id may repeat.
     """
-    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
 
     def ask(block: pa.Table) -> pa.Table:
