@@ -6,10 +6,11 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.runtime.folders import Folder, TemporaryFolder
+from pagetide.runtime.metrics import observed
 from pagetide.runtime.session import is_local
 from pagetide.runtime.sizes import total_bytes
 
@@ -50,10 +51,9 @@ class Snapshot:
     def __init__(self, rows: DataFrame, **metrics: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark)
-        observation = Observation()
         metrics |= {"count": F.count("*"), "bytes": total_bytes(rows.schema)}
-        observed = rows.observe(observation, *(metrics[name].alias(name) for name in metrics))
-        observed.write.mode("append").parquet(self._folder.path)
+        watched, observation = observed(rows, metrics)
+        watched.write.mode("append").parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
         self.metrics = observation.get
         self.count: int = self.metrics.pop("count")
