@@ -4,10 +4,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from pagetide.llm.inline_forest import InlineForest
+from pagetide.runtime.scratch import Snapshot
 from tests.helpers import rows_of
 
 
 def test_the_expression_gives_the_probabilities_of_the_trained_model(spark):
+    # Gathering a snapshot's metrics must leave the session fit for MLlib.
+    Snapshot(spark.range(1)).discard()
     values = F.array(F.rand(1), F.rand(2), F.floor(F.rand(3) * 3)).alias("values")
     label = (F.get("values", 0) * F.get("values", 2) > F.rand(4)).cast("double")
     rows = spark.range(600).select("id", values).withColumn("label", label)

@@ -116,6 +116,5 @@ def test_held_out_labels_are_predicted_with_honest_scores(spark, large_dir):
     tested = [row for row in found if row["held_out"] and row["doc_id"] in truth]
     actual = np.array([truth[row["doc_id"]] for row in tested])
     scores, predicted = (np.array([row[name] for row in tested]) for name in ("score", "predicted"))
-    print("held out", np.mean(predicted == actual), np.mean((scores - actual) ** 2), actual.mean())
-    assert len(tested) > 900 and np.mean(predicted == actual) >= 0.93
+    assert len(tested) > 900 and np.mean(predicted == actual) >= 0.97
     assert scores[predicted == 1].mean() == pytest.approx(actual[predicted == 1].mean(), abs=0.03)
