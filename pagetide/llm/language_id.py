@@ -5,66 +5,75 @@ phrase in a known text of n bytes costs log2(n) bits, which evens out languages
 training text. The language that needs the fewest bits wins.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import bounds_of, raw_bytes
 from pagetide.llm.suffix_automaton import PhraseTable
-from pagetide.llm.tables import text_or_empty
+from pagetide.llm.tables import TEXT_JOIN_BROADCAST_BYTES, text_or_empty
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ranking import top_per_group
 from pagetide.runtime.literals import literal_value
+from pagetide.runtime.scratch import Snapshot
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
-# About this many times the wanted sample of a language are shuffled for the draw.
-OVERDRAW = 8
-# No phrase crosses a multiple of this many bytes, so a long text is parsed in parallel stretches.
+# The automata that are broadcast at once. One takes 4 bytes for each state and distinct byte, with
+# up to two states for each byte of known text: about 8 MB for an alphabet at the default sample.
+PASS_BYTES = 64 << 20
+# A long text is parsed in stretches side by side, and the seams between them are then repaired.
 STRETCH_BYTES = 2048
 
+# The best language so far, its bits and phrases, and the odds of all so far against it.
+_GUESS = "lang string, bits double, phrases double, odds double, length double"
+
 
 class LanguageModel:
-    """One suffix automaton for each language, broadcast once.
+    """The ``known`` text of each ``lang``, from which its suffix automaton is built.
 
-    An automaton has at most two states for each byte of known text and takes 4 bytes for each
-    state and distinct byte: about 6 MB for an alphabetic language at the default sample size.
+    There may be any number of languages. Their automata are broadcast in portions of at most
+    ``pass_bytes``, as measured, and each portion takes one pass over the documents.
     """
 
-    def __init__(self, spark: SparkSession, known_texts: Mapping[str, bytes]):
-        self.known_texts = dict(sorted(known_texts.items()))
-        tables = [tuple(PhraseTable.of(text)) for text in self.known_texts.values()]
-        self._tables = spark.sparkContext.broadcast(tables)
+    def __init__(self, known: DataFrame, pass_bytes: int = PASS_BYTES):
+        self.known = Snapshot(known.select("lang", "known"))
+        self.pass_bytes = pass_bytes
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, sample_docs: int = 256, sample_chars: int = 32_000
+        cls,
+        labelled: DataFrame,
+        sample_docs: int = 64,
+        sample_bytes: int = 64 << 10,
+        longest_row: int = 256 << 10,
+        pass_bytes: int = PASS_BYTES,
     ) -> "LanguageModel":
         """Learn from a bounded sample of the rows that have a ``lang`` and a letter in ``text``.
 
-        For each language, ``sample_docs`` documents are drawn by hash. They give equal shares of
-        at most ``sample_chars`` characters, so that no odd one sets the tone.
+        Rows are used whole. A language gets at most ``sample_docs`` different texts, with at most
+        ``sample_bytes`` together. Those within an equal share of that are drawn first, by hash, so
+        that no long one sets the tone; then come the others, shortest first. If not even the
+        shortest fits, it is used alone, provided that it has at most ``longest_row`` bytes.
         """
-        rows = labelled.select(
-            F.col("lang").cast("string"),
-            text_or_empty().alias("text"),
-            (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"),
-        ).where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-        sizes = rows.groupBy("lang").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} languages; are the labels clean?")
-        cuts = {lang: least + OVERDRAW * sample_docs / count for lang, count, least in sizes}
-        cut = literal_value(cuts, "map<string, double>")[F.col("lang")]
-        contenders = rows.where(F.col("draw") <= cut)
-        drawn = top_per_group(contenders, sample_docs, ["lang"], ["draw", "text"])
-        words = drawn.select("lang", _words(_middle(F.col("text"), sample_chars)).alias("words"))
-        texts = words.groupBy("lang").agg(F.array_sort(F.collect_set("words")).alias("texts"))
-        share = F.greatest(F.floor(sample_chars / F.size("texts")), F.lit(1))
-        known = F.array_join(F.transform("texts", lambda text: _middle(text, share)), " ")
-        languages = texts.select("lang", known).collect()
-        return cls(labelled.sparkSession, {lang: text.encode() for lang, text in languages})
+        text = text_or_empty()
+        rows = labelled.where(F.col("lang").isNotNull() & _has_letter(text)).select(
+            F.col("lang").cast("string"), text.alias("text"), F.xxhash64(text).alias("draw")
+        )
+        sizes = rows.select("lang", "draw", F.octet_length("text").alias("size")).distinct()
+        order = [F.greatest("size", F.lit(sample_bytes // sample_docs)), "draw"]
+        so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("place"))
+        budget = F.when(F.col("place") == 1, max(longest_row, sample_bytes)).otherwise(sample_bytes)
+        ranked = top_per_group(sizes, sample_docs, ["lang"], order)
+        with Snapshot(ranked.withColumn("fits", so_far <= budget).where("fits")) as drawn:
+            sample = join_lookup(
+                rows, drawn, ["lang", "draw"], "inner", broadcast_bytes=TEXT_JOIN_BROADCAST_BYTES
+            )
+            known = F.array_join(F.array_sort(F.collect_set(_words(F.col("text")))), "")
+            return cls(sample.groupBy("lang").agg(known.alias("known")), pass_bytes)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang_pred`` and ``score``, from its whole ``text`` alone.
@@ -75,7 +84,8 @@ class LanguageModel:
         0, as is every text if nothing was learned. Repeated rows and null ids are judged like any
         other. Other columns are left out, and an empty table gives no rows.
         """
-        return docs.select("doc_id", self._guess().alias("guess")).select("doc_id", "guess.*")
+        judged = self._judged(docs.select("doc_id", "text"))
+        return judged.select("row.doc_id", "lang_pred", "score")
 
     def keep(
         self, docs: DataFrame, min_score: float, languages: Sequence[str] | None = None
@@ -85,50 +95,91 @@ class LanguageModel:
         A model that has learned nothing has no ground to tell languages apart, so by default it
         rejects only texts without a letter.
         """
-        if not self.known_texts and not languages:
+        if not self.known.count and not languages:
             return docs.where(_has_letter(text_or_empty()))
-        wanted = [lang for lang in languages or self.known_texts if lang != UNDETERMINED]
-        judged = docs.select(F.struct("*").alias("row"), self._guess().alias("guess"))
-        is_kept = F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score)
-        return judged.where(is_kept).select("row.*")
-
-    def _guess(self) -> Column:
-        tables, names = self._tables, np.array([*self.known_texts, UNDETERMINED], object)
-        phrase_bits = np.log2([len(text) + 2 for text in self.known_texts.values()])
-
-        @F.arrow_udf("lang_pred string, score double")
-        def guess(texts: pa.Array) -> pa.Array:
-            data, bounds = raw_bytes(texts)
-            lengths = np.diff(bounds)
-            best, score = np.full(len(texts), -1), np.zeros(len(texts))
-            if tables.value:
-                phrases = count_phrases([PhraseTable(*t) for t in tables.value], data, bounds)
-                bits = phrases * phrase_bits[:, None]
-                best = np.where(lengths > 0, bits.argmin(axis=0), -1)
-                continued = lengths - phrases[best, np.arange(len(texts))]
-                odds = np.exp2(np.maximum(bits.min(axis=0) - bits, -100)).sum(axis=0)
-                score = continued / np.maximum(lengths, 1) / odds
-            columns = [pa.array(names[best], pa.string()), pa.array(score)]
-            return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
-
-        # Marked so that a filter on both of its fields does not parse every text twice.
-        return guess.asNondeterministic()(_words(text_or_empty()))
+        found = self._judged(docs).where(F.col("score") >= min_score)
+        if languages:
+            found = found.where(F.col("lang_pred").isin(*languages))
+        return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+
+    def portions(self) -> Iterator[list[tuple]]:
+        """The languages by name, each with its bits for a phrase and its automaton's arrays.
+
+        An automaton that alone exceeds ``pass_bytes`` is a portion of its own.
+        """
+        portion, size = [], 0
+        for lang, known in self.known.rows.orderBy("lang").toLocalIterator():
+            table = PhraseTable.of(known := known.encode())
+            if portion and size + table.moves.nbytes > self.pass_bytes:
+                yield portion
+                portion, size = [], 0
+            portion.append((lang, np.log2(len(known) + 2), *table))
+            size += table.moves.nbytes
+        if portion:
+            yield portion
+
+    def _judged(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` with its ``lang_pred`` and ``score``. All passes but the last are stored."""
+        nothing = {"lang": UNDETERMINED, "bits": 1e300, "phrases": 0, "odds": 0, "length": 0}
+        rows = docs.select(F.struct("*").alias("row"), literal_value(nothing, _GUESS).alias("best"))
+        words = _words(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
+        stored = automata = None
+        for portion in self.portions():
+            if automata:
+                earlier, stored = stored, Snapshot(rows)
+                rows = stored.rows
+                automata.destroy()
+                if earlier:
+                    earlier.discard()
+            automata = docs.sparkSession.sparkContext.broadcast(portion)
+            rows = rows.withColumn("best", _improved(F.col("best"), words, automata))
+        best = F.col("best")
+        score = (best.length - best.phrases) / F.greatest(best.length * best.odds, F.lit(1))
+        return rows.select("row", best.lang.alias("lang_pred"), score.alias("score"))
 
 
 def count_phrases(
     tables: Sequence[PhraseTable], data: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
+) -> Iterator[np.ndarray]:
     """For each automaton, the number of phrases in each text between two ``bounds`` of ``data``."""
     counts = -(-np.diff(bounds) // STRETCH_BYTES)
     owner = np.repeat(np.arange(len(counts)), counts)
     starts = bounds[owner] + (np.arange(len(owner)) - bounds_of(counts)[owner]) * STRETCH_BYTES
     lengths = np.minimum(bounds[owner + 1] - starts, STRETCH_BYTES)
     order = np.argsort(-lengths)
-    owner, starts = owner[order], starts[order]
     reaching = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    columns = [data[starts[:count] + step] for step, count in enumerate(reaching.tolist())]
-    per_stretch = (table.count_phrases(columns, len(owner)) for table in tables)
-    return np.array([np.bincount(owner, phrases, len(counts)) for phrases in per_stretch])
+    longest_first, in_text_order = starts[order], np.argsort(order)
+    columns = [data[longest_first[:count] + step] for step, count in enumerate(reaching.tolist())]
+    sequels = {
+        stretch: memoryview(data[starts[stretch] :][: lengths[stretch]])
+        for stretch in np.flatnonzero(starts > bounds[owner]).tolist()
+    }
+    for table in tables:
+        phrases, states = (own[in_text_order] for own in table.parse(columns, len(owner)))
+        table.repair(sequels, phrases, states)
+        yield np.bincount(owner, phrases, len(counts))
+
+
+def _improved(best: Column, words: Column, automata: Broadcast) -> Column:
+    """The ``best`` guess once these languages have been tried too."""
+
+    @F.arrow_udf(_GUESS)
+    def improve(guesses: pa.Array, texts: pa.Array) -> pa.Array:
+        lang, bits, phrases, odds, _ = (own.to_numpy(False) for own in guesses.flatten())
+        data, bounds = raw_bytes(texts)
+        lengths = np.diff(bounds).astype(float)
+        counted = count_phrases([PhraseTable(*own[2:]) for own in automata.value], data, bounds)
+        for (name, phrase_bits, *_), own_phrases in zip(automata.value, counted, strict=True):
+            own_bits = own_phrases * phrase_bits
+            wins, least = (own_bits < bits) & (lengths > 0), np.minimum(own_bits, bits)
+            odds = odds * np.exp2(least - bits) + np.exp2(least - own_bits)
+            lang, phrases = np.where(wins, name, lang), np.where(wins, own_phrases, phrases)
+            bits = least
+        columns = [pa.array(lang, pa.string()), bits, phrases, odds, lengths]
+        return pa.StructArray.from_arrays(columns, guesses.type.names)
+
+    # Marked so that a filter on several of its fields does not parse every text again.
+    return improve.asNondeterministic()(best, words)
 
 
 def _has_letter(text: Column) -> Column:
@@ -139,9 +190,3 @@ def _words(text: Column) -> Column:
     """The lower-case words with one space around each; empty if there is no letter."""
     padded = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
     return F.when(_has_letter(text), F.regexp_replace(padded, r"[^\p{L}\p{M}]+", " ")).otherwise("")
-
-
-def _middle(text: Column, chars: Column | int) -> Column:
-    """An excerpt from the middle, away from headers and footers."""
-    skipped = F.greatest(F.floor((F.length(text) - chars) / 2), F.lit(0))
-    return F.substring(text, (skipped + 1).cast("int"), F.lit(chars).cast("int"))

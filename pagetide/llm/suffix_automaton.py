@@ -30,14 +30,37 @@ class PhraseTable(NamedTuple):
         moves = np.where(is_break, rows[1], rows) * (2 * rows.shape[1]) + is_break
         return cls(alphabet, moves.ravel())
 
-    def count_phrases(self, columns: list[np.ndarray], texts: int) -> np.ndarray:
-        """Parse texts side by side, longest first. Column i has byte i of all that reach so far."""
-        state, phrases = np.zeros((2, texts), np.int32)
+    def parse(self, columns: list[np.ndarray], texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases and last states of texts that are parsed side by side, longest first.
+
+        Column i has byte i of all that reach so far.
+        """
+        states, phrases = np.zeros((2, texts), np.int32)
         for column in columns:
-            move = self.moves.take(state[: len(column)] + self.alphabet.take(column))
+            move = self.moves.take(states[: len(column)] + self.alphabet.take(column))
             phrases[: len(column)] += move & 1
-            state = move >> 1
-        return phrases
+            np.right_shift(move, 1, out=states[: len(column)])
+        return phrases, states
+
+    def repair(
+        self, sequels: dict[int, memoryview], phrases: np.ndarray, states: np.ndarray
+    ) -> None:
+        """Correct the result of :meth:`parse` for each text that continues the one before it.
+
+        The true parse runs beside the one that started afresh until both are in the same state,
+        which mostly takes a phrase or two.
+        """
+        moves, alphabet = memoryview(self.moves), self.alphabet.tolist()
+        for number, text in sequels.items():
+            state, fresh, extra = int(states[number - 1]), 0, 0
+            for byte in text:
+                if state == fresh:
+                    break
+                true, guessed = moves[state + alphabet[byte]], moves[fresh + alphabet[byte]]
+                state, fresh, extra = true >> 1, guessed >> 1, extra + (true & 1) - (guessed & 1)
+            else:
+                states[number] = state
+            phrases[number] += extra
 
 
 def _transitions(symbols: list[int]) -> list[dict[int, int]]:

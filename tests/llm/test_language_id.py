@@ -1,13 +1,17 @@
+import math
+from unittest.mock import patch
+
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from pagetide.llm import queries
+from pagetide.llm import language_id, queries
 from pagetide.llm.batches import raw_bytes
 from pagetide.llm.language_id import STRETCH_BYTES, LanguageModel, count_phrases
 from pagetide.llm.suffix_automaton import PhraseTable
-from tests.helpers import assert_rows, records_of
+from tests.helpers import assert_rows, records_of, rows_of
 from tests.llm.corpus import documents, odd_rows, records, with_clashes
 
 # Made up for the test.
@@ -20,11 +24,11 @@ def labelled(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
 
 
-def greedy_phrases(text: str, known: str) -> int:
+def greedy_phrases(text: str | bytes, known: str | bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % STRETCH_BYTES and text[start : end + 1] in known:
+        while end < len(text) and text[start : end + 1] in known:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -36,16 +40,57 @@ def model(spark):
 
 
 @settings(deadline=None)
-@given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=60)))
-@example("abcabcab", ["abc" * STRETCH_BYTES, "", "ab"])
-def test_the_automaton_finds_the_longest_matches(known, texts):
+@given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=60)), st.integers(1, 70))
+@example("abcabcab", ["abc" * STRETCH_BYTES, "", "ab"], STRETCH_BYTES)
+@example("aaa", ["a" * 100], 7)
+def test_the_automaton_finds_the_longest_matches_across_any_seams(known, texts, stretch):
     data, bounds = raw_bytes(pa.array(texts, pa.string()))
-    counted = count_phrases([PhraseTable.of(known.encode())], data, bounds)
-    assert counted[0].tolist() == [greedy_phrases(text, known) for text in texts]
+    with patch.object(language_id, "STRETCH_BYTES", stretch):
+        [counted] = count_phrases([PhraseTable.of(known.encode())], data, bounds)
+    assert counted.tolist() == [greedy_phrases(text, known) for text in texts]
+
+
+def words_of(text: str | None) -> str:
+    has_letter = regex.search(r"\p{L}", text or "")
+    return regex.sub(r"[^\p{L}\p{M}]+", " ", f" {text.lower()} ") if has_letter else ""
+
+
+def brute_force(text: str | None, known: dict[str, str]) -> tuple[str, float]:
+    if not (own := words_of(text).encode()):
+        return "und", 0.0
+    phrases = {lang: greedy_phrases(own, known[lang].encode()) for lang in sorted(known)}
+    bits = {lang: phrases[lang] * math.log2(len(known[lang].encode()) + 2) for lang in phrases}
+    best = min(bits, key=bits.get)
+    return best, (1 - phrases[best] / len(own)) / sum(2 ** (bits[best] - n) for n in bits.values())
 
 
 def test_only_rows_with_a_label_and_letters_are_learned(model):
-    assert list(model.known_texts) == ["de", "en"]
+    assert_rows(model.known.rows, [("de", words_of(GERMAN)), ("en", words_of(ENGLISH))])
+
+
+def test_the_sample_is_bounded_by_whole_rows(spark):
+    rows = [(n, f"{ENGLISH} {'x' * n}", "en") for n in range(1, 30)] * 2 + [(0, GERMAN * 9, "de")]
+    known = dict(rows_of(LanguageModel.fit(labelled(spark, rows), sample_bytes=300).known.rows))
+    assert known["de"] == words_of(GERMAN * 9)
+    assert known["en"] == "".join(words_of(text) for _, text, _ in rows[:3])
+
+
+@pytest.mark.parametrize("pass_bytes", [1, 1 << 20])
+def test_guesses_and_scores_equal_brute_force_in_any_number_of_passes(spark, model, pass_bytes):
+    rows = [*odd_rows(), (50, "the garten"), (51, "mit friends"), (52, f"{GERMAN} and " * 99)]
+    known = dict(rows_of(model.known.rows))
+    found = LanguageModel(model.known.rows, pass_bytes).identify(documents(spark, rows))
+    assert_rows(found, [(doc_id, *brute_force(text, known)) for doc_id, text in rows])
+
+
+def test_hundreds_of_languages_are_broadcast_in_bounded_portions(spark):
+    texts = ("".join(chr(0x4E00 + 5 * n + k) for k in range(5)) * 3 for n in range(300))
+    rows = [(n, text, f"made-up-{n}") for n, text in enumerate(texts)]
+    model = LanguageModel.fit(labelled(spark, rows), pass_bytes=200_000)
+    sizes = [sum(own[-1].nbytes for own in portion) for portion in model.portions()]
+    assert len(sizes) > 2 and max(sizes) <= 200_000
+    found = model.identify(labelled(spark, rows)).drop("score")
+    assert_rows(found, [(doc_id, lang) for doc_id, _, lang in rows])
 
 
 def test_the_whole_text_decides(spark, model):
@@ -90,4 +135,4 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 def test_held_out_labels_are_not_learned(spark):
     # The CRC-32 of '5' leaves 2 when divided by 4, and that of '1' leaves 3.
     model = queries.language_model(labelled(spark, [(1, ENGLISH, "en"), (5, GERMAN, "de")]))
-    assert list(model.known_texts) == ["en"]
+    assert_rows(model.known.rows.select("lang"), [("en",)])
