@@ -11,22 +11,34 @@ from pyspark.sql.types import ArrayType
 
 from pagetide.schemas import INT, STRING, schema_of
 
-CANDIDATE_LIST = ArrayType(schema_of(start=INT, end=INT, value=STRING, before=STRING, after=STRING))
+CANDIDATE_LIST = ArrayType(
+    schema_of(start=INT, end=INT, **dict.fromkeys("value before after gap rest".split(), STRING))
+)
 CONTEXT_CHARS = 48
 
-# Loose on purpose: the forest removes the false positives. The named group is the candidate.
+# Loose on purpose: the forest removes the false positives. The named group is the candidate,
+# except that the path and query of an address are looked at part by part.
+_IS_MIXED = r"(?=[A-Za-z_+/-]*+[0-9] | [A-Z_+/-]*+[a-z][a-z_+/-]*+[A-Z])"
 CANDIDATE = re.compile(
-    r"""
-      PRIVATE\ KEY-----\s*+ (?P<key_block> [A-Za-z0-9+/=]{16,}+ (?:\s++[A-Za-z0-9+/=]++)*+ )
-    | ://[^\s:/@]{1,64}+: (?P<url_password> [^\s/@]{4,256}+ ) @
-    | [=:]>?[ \t]{0,8}+ ["'] (?P<quoted> [^\s"']{6,}+ ) ["']
-    | [=:][ \t]{0,8}+ (?!//) (?P<assigned> [^\s"'=:,;&<>()]{8,}+ ={0,2} )
-    | (?<![\w+/-]) (?=[A-Za-z0-9_+/-]{16})
-      (?=[A-Za-z_+/-]*+[0-9] | [A-Z_+/-]*+[a-z][a-z_+/-]*+[A-Z])
-      (?P<bare> [A-Za-z0-9_+/-]++ (?:\.[A-Za-z0-9_-]{16,}+)*+ ={0,2} )
+    rf"""
+      (?:KEY|CERTIFICATE)-----\s*+
+      (?P<key_block> [A-Za-z0-9+/=]{{16,}}+ (?:\s++[A-Za-z0-9+/=]++)*+ )
+    | ://[^\s:/@]{{0,64}}+: (?P<url_password> [^\s/@]{{4,256}}+ ) @
+    | (?: ://[\w.-]{{0,256}}+ | \.[a-z]{{2,24}}+ ) (?::\d{{1,5}})? (?P<address> [/?][^\s"'<>]*+ )
+    | [Pp] (?i: ass(?:word|wd|phrase) | wd ) ["']? [ \t]{{0,8}}+ [=:]>? [ \t]{{0,8}}+
+      (?: " (?P<phrase> [^"\n]{{3,256}}+ ) " | ' (?P<other_phrase> [^'\n]{{3,256}}+ ) '
+        | (?P<password> [^\s"'=,;&<>()]{{4,}}+ ={{0,2}} ) )
+    | [=:]>?[ \t]{{0,8}}+ ["'] (?P<quoted> [^\s"']{{6,}}+ ) ["']
+    | [=:][ \t]{{0,8}}+ (?!//) (?P<assigned> [^\s"'=:,;&<>()]{{8,}}+ (?!://) ={{0,2}} )
+    | (?<![\w+/-]) (?=[A-Za-z0-9_+/-]{{16}}) {_IS_MIXED}
+      (?P<bare> [A-Za-z0-9_+/-]++ (?:\.[A-Za-z0-9_-]{{16,}}+)*+ ={{0,2}} )
     """,
     re.VERBOSE,
 )
+ADDRESS_START = re.compile(r"[\w+:-]*://|[\w.-]*\.[a-z]{2,24}(?::\d{1,5})?/")
+ADDRESS_PART = re.compile(r"(?<=/)[A-Za-z0-9_-]{16,}+|(?<==)[^&#=]{8,}+")
+# A text without any of these has no candidate, and is not handed to Python.
+HINT = r"[=:/0-9]|-----|[a-z][_+-]*+[A-Z]"
 
 # Words that stand before credentials, before harmless random strings, and around made-up values.
 SECRET_CUES = "token|secret|key|passw|pwd|credential|auth|bearer"
@@ -34,7 +46,9 @@ HARMLESS_CUES = (
     r"commit|sha-?\d|md5|checksum|digest|hash|etag|uuid|revision|integrity|fingerprint|public"
     r"|version|order|serial|(?<![a-z])id(?![a-z])"
 )
-EXAMPLE_CUES = "example|sample|dummy|fake|placeholder|replace|your"
+PASSWORD_CUES = "passw|pwd|passphrase"
+PUBLIC_KEY_CUES = r"(ssh-(rsa|dss|ed25519)|ecdsa-sha2-\w+|(public key|certificate)-----)\s*$"
+EXAMPLE_CUES = r"example(?!\.[a-z])|sample|dummy|fake|placeholder|replace|your"
 
 # Parts of paths that hold settings, and of those that hold tests, documentation or lock files.
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.pem|\.ssh"
@@ -55,28 +69,50 @@ type undefined update url user util value version view with write your
 """.split()
 
 
-def find_candidates(text: Column) -> Column:
+def find_candidates(text: Column, with_gaps: bool = False) -> Column:
     """The list of the candidates in a text, found in one pass of linear time; empty for null.
 
-    Each has the character offsets ``start`` and ``end``, the ``value``, and the text ``before``
-    and ``after`` it.
+    Each has the character offsets ``start`` and ``end``, the ``value``, and the text just
+    ``before`` and ``after`` it. ``with_gaps`` adds the whole ``gap`` since the candidate before
+    and, for the last one, the ``rest`` of the text, so that the parts make up the text again.
     """
 
+    def listed(own: str) -> list[tuple]:
+        found = list(candidates_in(own))
+        if not with_gaps:
+            return [(*one, None, None) for one in found]
+        ends = [0, *(one[1] for one in found)]
+        return [
+            (*one, own[ends[at] : one[0]], own[one[1] :] if one is found[-1] else "")
+            for at, one in enumerate(found)
+        ]
+
     @F.arrow_udf(CANDIDATE_LIST)
     def extract(texts: pa.Array) -> pa.Array:
-        found = [list(candidates_in(own or "")) for own in texts.to_pylist()]
-        return pa.array(found, to_arrow_type(CANDIDATE_LIST))
+        return pa.array(map(listed, texts.to_pylist()), to_arrow_type(CANDIDATE_LIST))
 
-    return extract(F.make_valid_utf8(text.cast("string")))
+    text = text.cast("string")
+    return extract(F.when(text.rlike(HINT), F.make_valid_utf8(text)).otherwise(""))
 
 
 def candidates_in(text: str) -> Iterator[tuple[int, int, str, str, str]]:
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span(match.lastgroup)
+    for start, end in _spans(text):
         before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
         yield start, end, text[start:end], before, after
 
 
+def _spans(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while match := CANDIDATE.search(text, at):
+        span, at = match.span(match.lastgroup), match.end()
+        if match.lastgroup == "address":
+            yield from (part.span() for part in ADDRESS_PART.finditer(text, *span))
+        elif match.lastgroup in ("quoted", "assigned") and ADDRESS_START.match(text, *span):
+            at = span[0]
+        else:
+            yield span
+
+
 def features(found: Column, path: Column, dictionary: Sequence[str]) -> dict[str, Column]:
     """Numbers that describe a struct with ``value``, ``before`` and ``after``, seen at ``path``."""
     value, before, after, path = (
@@ -102,11 +138,16 @@ def features(found: Column, path: Column, dictionary: Sequence[str]) -> dict[str
         "digits": share("[0-9]"),
         "hex_digits": share("[0-9a-fA-F]"),
         "separators": share(r"[-_./{}]"),
+        "spaces": share(" "),
         "dictionary_coverage": share(f"(?i){words}"),
         "settings_path": has(path, SETTINGS_PATHS),
         "harmless_path": has(path, HARMLESS_PATHS),
         "assigned": has(before, r"""[=:]>?\s*["']?$"""),
-        "secret_word_adjoins": has(before, rf"({SECRET_CUES}){adjoining}|://[^\s:/@]+:$"),
+        "secret_word_adjoins": has(before, f"({SECRET_CUES}){adjoining}"),
+        "password_word_adjoins": has(before, rf"({PASSWORD_CUES}){adjoining}|://[^\s:/@]*:$"),
+        "public_key_adjoins": has(before, PUBLIC_KEY_CUES),
+        "in_path": has(before, "/$"),
+        "in_webhook": has(before, r"hook\S*/$"),
         "secret_word_near": has(F.concat_ws(" ", before, after), SECRET_CUES),
         "harmless_word_adjoins": has(before, f"({HARMLESS_CUES}){adjoining}"),
         "example_word_near": has(F.concat_ws(" ", before, value, after), EXAMPLE_CUES),

@@ -22,12 +22,19 @@ ALPHANUMERIC = string.ascii_letters + string.digits
 HEX = "0123456789abcdef"
 
 SECRET_NAMES = "token api_key secret access_token client_secret auth apiKey SECRET_KEY".split()
-PASSWORD_NAMES = "password passwd db_password pwd ADMIN_PASSWORD".split()
+PASSWORD_NAMES = "password passwd db_password pwd ADMIN_PASSWORD passphrase".split()
 HARMLESS_NAMES = "commit sha1 sha256 md5 checksum digest etag revision request_id uuid".split()
 PLAIN_NAMES = "name class host title handler format path date Note email".split()
 ASSIGNMENTS = ('{} = "{}"', "{}='{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}")
 # The public prefixes by which some providers mark their keys.
 KEY_PREFIXES = ("ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_")
+PUBLIC_KEYS = (
+    "ssh-rsa {}",
+    "ssh-ed25519 {}",
+    "key: ecdsa-sha2-nistp256 {}",
+    "-----BEGIN PUBLIC KEY-----\n{}\n-",
+    "-----BEGIN CERTIFICATE-----\n{}\n-",
+)
 SETTINGS_PATHS = (".env", "config/production.yml", "app/settings.py", "deploy/values.yaml")
 HARMLESS_PATHS = ("tests/test_login.py", "docs/setup.md", "README.md", "package-lock.json")
 OTHER_PATHS = ("", "forum", "src/client.js", "blog/2021/notes.html", "paste", "main.go")
@@ -54,15 +61,20 @@ class _Lines(random.Random):
 
     def leak(self) -> tuple[str, str]:
         kind = self.random()
-        if kind < 0.5:
+        if kind < 0.4:
             return self.assigned(SECRET_NAMES, self.choice([self.digest, self.key])())
-        if kind < 0.65:
+        if kind < 0.55:
             return self.assigned(PASSWORD_NAMES, self.password())
+        if kind < 0.6:
+            phrase = " ".join(self.word() for _ in range(self.randint(2, 6)))
+            return phrase, f'{self.choice(PASSWORD_NAMES)} = "{phrase}"'
         value, line = self.choice(
             [
                 (self.key(), "{}"),
                 (self.key(), "{}"),
                 (self.key(), "Authorization: Bearer {}"),
+                (self.key(), f"{self.site()}?{self.choice(SECRET_NAMES)}={{}}&page=2"),
+                (self.chars(ALPHANUMERIC, 20, 60), "https://hooks.chat.invalid/services/T01/{}"),
                 (self.digest(), "the access token is {}"),
                 (self.password(), f"postgres://{self.word()}:{{}}@db.invalid/main"),
                 (self.chars(ALPHANUMERIC + "+/", 64, 1600), "-----BEGIN PRIVATE KEY-----\n{}\n-"),
@@ -73,10 +85,18 @@ class _Lines(random.Random):
     def false_alarm(self) -> tuple[str, str]:
         kind = self.random()
         random_id = self.choice([self.digest(), str(uuid.UUID(int=self.getrandbits(128)))])
-        if kind < 0.15:
+        if kind < 0.12:
             return self.assigned(HARMLESS_NAMES, self.choice([random_id, random_id, self.key()]))
-        if kind < 0.4:
+        if kind < 0.34:
             return self.assigned(SECRET_NAMES + PASSWORD_NAMES, self.placeholder())
+        if kind > 0.93:
+            value = self.choice(["AAAA", "MII"]) + self.chars(ALPHANUMERIC + "+/", 60, 700)
+            return value, self.choice(PUBLIC_KEYS).format(value)
+        if kind > 0.77:
+            shared = self.chars(ALPHANUMERIC + self.choice(["", "-_"]), 11, 44)
+            value = self.choice([shared, shared, random_id, self.identifier()])
+            address = self.site() + self.choice(["/{}", "/{}", "/d/{}/edit", "?v={}", "?id={}&x=1"])
+            return value, self.choice(["{}", "{}", 'href="{}"']).format(address).format(value)
         value = self.choice(
             [
                 random_id,
@@ -88,7 +108,7 @@ class _Lines(random.Random):
                 "-".join(self.chars(string.digits, 2, 4) for _ in range(5)),
             ]
         )
-        if kind < 0.6:
+        if kind < 0.5:
             return self.assigned(PLAIN_NAMES, value)
         return value, f"{self.choice(HARMLESS_NAMES + [''] * 20)} {value}"
 
@@ -111,7 +131,11 @@ class _Lines(random.Random):
 
     def password(self) -> str:
         chosen = f"{self.word().title()}{self.word()}{self.randrange(9999)}{self.choice('!#*')}"
-        return self.choice([chosen, self.chars(ALPHANUMERIC + "!#$%*", 8, 20)])
+        weak = f"{self.word()}{self.choice('nrst')}{self.randrange(self.choice([10, 1000]))}"
+        return self.choice([chosen, weak, self.chars(ALPHANUMERIC + "!#$%*", 6, 20)])
+
+    def site(self) -> str:
+        return f"{self.choice(['https://', 'http://', 'www.'])}{self.word()}.invalid/{self.word()}"
 
     def placeholder(self) -> str:
         name = self.choice(SECRET_NAMES + PASSWORD_NAMES)
@@ -122,6 +146,7 @@ class _Lines(random.Random):
                 f"${{{name.upper()}}}",
                 f"{self.choice(['settings', 'process.env', 'self'])}.{name}",
                 self.choice(["changeme", "required", "undefined", "[REDACTED]"]),
+                self.choice(["null", "None", "true", "false", "string", "****", "TODO"]),
                 self.identifier(),
             ]
         )

@@ -56,7 +56,11 @@ class SecretScanner:
         return cls(InlineForest.of(findings.sparkSession, forest), dictionary)
 
     def scored(self, findings: DataFrame) -> DataFrame:
-        """Rows like those for :meth:`fit`, with the forest's ``score`` from 0 to 1."""
+        """Rows like those for :meth:`fit`, with the forest's ``score`` from 0 to 1.
+
+        Null parts count as empty. Every row stays, repeated or not, with all its columns; one
+        called ``score`` is replaced.
+        """
         return findings.withColumn("score", self.forest.probability(_row_features(self.dictionary)))
 
     def scan(self, docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -67,8 +71,14 @@ class SecretScanner:
         scanned; a null or empty one has no candidates, and a null path is empty. Repeated rows and
         null ids are scanned like any other. Other columns are left out, and no rows give no rows.
         """
-        judged = docs.select("doc_id", self._judged(docs, path).alias("spans"))
-        secrets = self._secrets_among(F.col("spans"))
+
+        def judge(found: Column) -> Column:
+            span = (found[name].alias(name) for name in ("start", "end"))
+            return F.struct(*span, self._score(found, path).alias("score"))
+
+        spans = F.transform(find_candidates(F.col("text")), judge)
+        judged = docs.select("doc_id", spans.alias("spans"))
+        secrets = F.filter("spans", lambda span: span.score >= self.min_score)
         return judged.select(
             "doc_id",
             F.size("spans").cast("long").alias("n_candidates"),
@@ -82,36 +92,29 @@ class SecretScanner:
         """All rows and columns, with each secret in ``text`` replaced by ``mask``.
 
         ``length`` names a column to put the new length of such a text in. Every other row stays as
-        it is, also one with a null text.
+        it is, also one with a null text. The time is linear in a text, however many secrets it has.
+        Repeated rows all stay, other columns may have any names, and no rows give no rows.
         """
-        found = self._secrets_among(self._judged(docs, path))
-        rows = docs.select(F.struct("*").alias("row"), found.alias("secrets"))
-        text, secrets = F.make_valid_utf8(F.col("row.text")), F.col("secrets")
-        gaps = F.zip_with(
-            F.array_prepend(secrets.end, 0),
-            F.array_append(secrets.start, F.length(text)),
-            lambda start, end: F.substring(text, start + 1, end - start),
-        )
-        masked = F.array_join(gaps, mask)
+
+        def part(found: Column) -> Column:
+            is_secret = self._score(found, path) >= self.min_score
+            return found.withField("value", F.when(~is_secret, found.value))
+
+        def text_of(found: Column) -> Column:
+            return F.concat(found.gap, F.coalesce(found.value, F.lit(mask)), found.rest)
+
+        parts = F.transform(find_candidates(F.col("text"), with_gaps=True), part)
+        rows = docs.select(F.struct("*").alias("row"), parts.alias("parts"))
+        masked = F.array_join(F.transform("parts", text_of), "")
         cleaned = F.col("row").withField("text", masked)
         if length:
             cleaned = cleaned.withField(length, F.length(masked).cast(docs.schema[length].dataType))
-        row = F.when(F.size(secrets) > 0, cleaned).otherwise(F.col("row"))
-        return rows.select(F.inline(F.array(row)))
+        has_secret = F.exists("parts", lambda found: found.value.isNull())
+        return rows.select(F.inline(F.array(F.when(has_secret, cleaned).otherwise(F.col("row")))))
 
-    def _judged(self, docs: DataFrame, path: str | None) -> Column:
-        """The ``start``, ``end`` and ``score`` of each candidate in a row, in text order."""
+    def _score(self, found: Column, path: str | None) -> Column:
         origin = F.col(path).cast("string") if path else F.lit("")
-
-        def judge(found: Column) -> Column:
-            score = self.forest.probability(_feature_list(found, origin, self.dictionary))
-            span = (found[name].alias(name) for name in ("start", "end"))
-            return F.struct(*span, score.alias("score"))
-
-        return F.transform(find_candidates(F.col("text")), judge)
-
-    def _secrets_among(self, spans: Column) -> Column:
-        return F.filter(spans, lambda span: span.score >= self.min_score)
+        return self.forest.probability(_feature_list(found, origin, self.dictionary))
 
 
 def _feature_list(found: Column, path: Column, dictionary: Sequence[str]) -> Column:
