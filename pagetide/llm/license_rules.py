@@ -11,6 +11,19 @@ from typing import NamedTuple
 # Priorities, from a passing mention up to words of the licence itself.
 MENTION, NAME, VERSION, VARIANT, WORDING = 40, 60, 80, 90, 100
 
+# The parts of a pattern, by what they do to the number of spaces that it can match.
+_PATTERN_PART = re.compile(
+    r"""
+      \[\^\ \] | \[(?:[\w-]|\\[dw])+\] | \\[bdwS]
+    | (?P<reference> \\[1-9k] )
+    | (?P<space> [ .] | \[(?:\\.|[^]])+\] | \\[pPxN]\{[^}]*\} | \\(?:x..|u....|0[0-7]+|.) )
+    | (?P<endless> [*+] | \{\d+,\} )
+    | \{ (?:\d+,)? (?P<most> \d+ ) \}
+    | .
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+
 
 class Rule(NamedTuple):
     """A detection of ``label``. With no label, it only suppresses what it contains."""
@@ -26,6 +39,22 @@ class Rule(NamedTuple):
             raise ValueError(f"a pattern must begin with a whole word: {self.pattern!r}")
         return first[0]
 
+    @property
+    def reach(self) -> int:
+        """At least as many words as the pattern can look at. One without a bound is refused."""
+        groups, last = [0], 0
+        for part in _PATTERN_PART.finditer(self.pattern):
+            if part["reference"] or (part["endless"] and last):
+                raise ValueError(f"a pattern must span a bounded number of words: {self.pattern!r}")
+            if part[0] == "(":
+                groups.append(0)
+            if part["most"]:
+                groups[-1] += last * (int(part["most"]) - 1)
+            else:
+                last = groups.pop() if part[0] == ")" else int(part["space"] is not None)
+                groups[-1] += last
+        return groups[0] + 1
+
 
 # The plain names of the four most common licence families.
 FAMILY_RULES = (

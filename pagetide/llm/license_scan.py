@@ -1,11 +1,12 @@
 """Finding licence notices with ordered signature rules, in DataFrame functions only.
 
-A rule's regular expression runs only where its keyword stands, on the few words from there, so
-hundreds of rules cost little more than splitting the text. All work is within a row: no shuffle.
+A rule's regular expression runs only where its keyword stands, on as many words as it can reach,
+so hundreds of rules cost little more than splitting the text. All work is within a row: no shuffle.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from pagetide.runtime.literals import literal_value
 
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The most words that one rule can see.
-RULE_WORDS = 32
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -32,11 +31,12 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     The whole ``text`` is scanned. A null or empty one has no words, no labels and score 0.
     Repeated rows and null ids are scanned like any other. Other columns are left out, and an empty
-    table gives no rows.
+    table gives no rows. A rule may be of any length, but one that has no bound is refused.
     """
+    reach = max((rule.reach for rule in rules), default=1)
 
     def scan(words: Column) -> Column:
-        detections = let(_detections_by_place(words, rules), _with_suppression)
+        detections = let(_detections_by_place(words, rules), partial(_with_suppression, reach))
         return F.struct(F.size(words).cast("long").alias("n_words"), detections.alias("detections"))
 
     words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
@@ -59,16 +59,19 @@ def _detections_by_place(words: Column, rules: Sequence[Rule]) -> Column:
         by_keyword[rule.keyword].append(rule._asdict() | anchored)
     kind = "map<string, array<struct<rule: int, label: string, priority: int, pattern: string>>>"
     rules_of = literal_value(by_keyword, kind)
+    reach = {word: max(rules[one["rule"]].reach for one in own) for word, own in by_keyword.items()}
+    longest = max(reach.values(), default=1)
 
-    def passage_at(start: Column) -> Column:
-        return F.array_join(F.slice(words, start + 1, RULE_WORDS), " ")
+    def passage_at(start: Column, length: int) -> Column:
+        return F.array_join(F.slice(words, start + 1, length), " ")
 
     def opens_rule(word: Column, start: Column) -> Column:
         """One compiled expression for each keyword spares a common word the rules one by one."""
         verdict = F.when(~word.isin(*by_keyword), False)
         for keyword, own in by_keyword.items():
             any_rule = "|".join(rule["pattern"].removeprefix("^") for rule in own)
-            verdict = verdict.when(word == keyword, passage_at(start).rlike(f"^(?:{any_rule})"))
+            passage = passage_at(start, reach[keyword])
+            verdict = verdict.when(word == keyword, passage.rlike(f"^(?:{any_rule})"))
         return verdict
 
     def detect(start: Column, passage: Column) -> Column:
@@ -83,12 +86,12 @@ def _detections_by_place(words: Column, rules: Sequence[Rule]) -> Column:
     starts = F.transform(words, lambda word, start: F.when(opens_rule(word, start), start))
     return F.transform(
         F.array_compact(starts),
-        lambda start: let(passage_at(start), lambda passage: detect(start, passage)),
+        lambda start: let(passage_at(start, longest), lambda passage: detect(start, passage)),
     )
 
 
-def _with_suppression(by_place: Column) -> Column:
-    """Only a detection that begins at most ``RULE_WORDS`` places earlier can contain another."""
+def _with_suppression(reach: int, by_place: Column) -> Column:
+    """Only a detection that begins at most ``reach`` places earlier can contain another."""
 
     def strength(found: Column) -> Column:
         return F.array(found.priority, found.end - found.start, -found.rule)
@@ -100,7 +103,7 @@ def _with_suppression(by_place: Column) -> Column:
         return found.withField("suppressed", is_beaten)
 
     def resolve(here: Column, place: Column) -> Column:
-        first = F.greatest(place - RULE_WORDS, F.lit(0))
+        first = F.greatest(place - reach, F.lit(0))
         return let(
             F.flatten(F.slice(by_place, first + 1, place - first + 1)),
             lambda earlier: F.transform(here, lambda found: marked(found, earlier)),

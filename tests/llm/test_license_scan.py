@@ -100,3 +100,16 @@ def test_the_family_names_in_the_sample_are_located_without_python(spark, sample
     assert_rows(rows.select(range(6)), expected)
     assert "cc-by,cc-by-nc-4.0" in rows["labels"].to_pylist()
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
+
+
+def test_a_rule_of_any_length_matches_and_suppresses(spark):
+    text = " ".join(["begin", *["term"] * 60, "end"])
+    rules = [Rule("long", 2, text), Rule("inner", 1, "term"), Rule("gap", 3, r"x( \w+){0,70} y")]
+    scanned = scan_licenses(documents(spark, [(1, text), (2, f"x {text} y")]), rules)
+    assert_rows(scanned.select("doc_id", "labels"), [(1, ["long"]), (2, ["gap"])])
+
+
+@pytest.mark.parametrize("pattern", ["a .* b", r"a( \w+)+", "a [a-z ]{2,}", r"a (b c) \1"])
+def test_a_rule_without_a_bound_is_refused(spark, pattern):
+    with pytest.raises(ValueError, match="bounded"):
+        scan_licenses(documents(spark, []), [Rule("any", 1, pattern)])
