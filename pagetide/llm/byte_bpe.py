@@ -8,13 +8,15 @@ replayed through it in rank order, and each updates only the pairs next to it. N
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from functools import cache
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -47,6 +49,7 @@ class Vocabulary:
         )
         self._pairs, merged = np.array([*merges, (np.iinfo(np.int64).max, NO_RANK)]).T.copy()
         self._merged = merged.astype(np.int32)
+        self._disputed = {kind: ranges for kind in "LN" if (ranges := disputed_characters(kind))}
 
     @classmethod
     def read(cls, path: Path | str) -> "Vocabulary":
@@ -54,12 +57,37 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
+    def split(self, words: pa.StringArray) -> pa.ListArray:
+        """The matches of the split pattern in each word, with tiktoken's letters and numbers."""
+        pattern = SPLIT_PATTERN
+        for kind, ranges in self._disputed.items():
+            # The corrected class is slower, and only rare words need it.
+            if pc.any(pc.match_substring_regex(words, f"[{ranges}]")).as_py():
+                pattern = pattern.replace(rf"\p{{{kind}}}", rf"[\p{{{kind}}}~~[{ranges}]]")
+        matches = map(regex.compile(pattern, regex.VERSION1).findall, words.to_numpy(False))
+        return pa.array(matches, pa.list_(pa.binary()))
+
     def merge_ranks(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         pairs = np.asarray(left, np.int64) << 32 | right
         found = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], NO_RANK)
 
 
+@cache
+def disputed_characters(kind: str) -> str:
+    """As ranges, the characters that only one of ``regex`` and ``tiktoken`` puts in a category.
+
+    They follow different versions of Unicode. What tiktoken's pattern doesn't match, it drops.
+    """
+    every = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    category, as_bytes = rf"\p{{{kind}}}", {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding(kind, pat_str=category, mergeable_ranks=as_bytes, special_tokens={})
+    theirs, ours = probe.decode(probe.encode_ordinary(every)), regex.findall(category, every)
+    numbered = enumerate(sorted(set(theirs) ^ set(ours)))
+    runs = (list(run) for _, run in groupby(numbered, lambda pair: ord(pair[1]) - pair[0]))
+    return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its whole ``text``, without special tokens.
 
@@ -95,11 +123,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_words(words: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each word. A match of the pattern that is itself a token needs no merges."""
-    split = regex.compile(SPLIT_PATTERN).findall
-    kind = pa.list_(pa.binary())
-    steps = (words[start : start + STEP].to_numpy(False) for start in range(0, len(words), STEP))
-    matches = pa.chunked_array([pa.array(map(split, step), kind) for step in steps], kind)
-    matches = matches.combine_chunks()
+    steps = [vocabulary.split(words[start : start + STEP]) for start in range(0, len(words), STEP)]
+    matches = pa.chunked_array(steps, pa.list_(pa.binary())).combine_chunks()
     distinct = matches.flatten().dictionary_encode()
     ids = MergeReplay(distinct.dictionary, vocabulary).run()
     return joined_lists(ids, distinct.indices, matches.offsets.to_numpy())

@@ -82,3 +82,10 @@ def test_the_sample_is_encoded_without_a_shuffle(spark, sample_dir, vocabulary,
     assert_rows(queries.token_round_trips(spark, sample_dir), expected)
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     assert "Exchange" not in plan_of(byte_bpe.encode(docs, vocabulary))
+
+
+def test_every_code_point_is_split_as_by_tiktoken():
+    vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(queries.BYTE_RANKS))
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"a{point}'s " for point in points[n::256]) for n in range(256)]
+    assert encoded(texts, vocabulary) == list(map(library_for(vocabulary), texts))
