@@ -17,7 +17,7 @@ MIN_SAMPLE = 2048
 
 @dataclass(frozen=True)
 class CodeBook:
-    """Hyperplanes through the data's centre, one for each bit of a long code.
+    """Hyperplanes through the centre of vectors of one length, one for each bit of a long code.
 
     The first ``SKETCH_BITS`` are compared by Hamming distance, up to ``radius``. The others form
     ``tables`` keys of ``key_bits`` each, and near vectors agree in at least one key.
@@ -39,7 +39,7 @@ class CodeBook:
         tables as it takes to find ``recall`` of them, with shorter keys if no number is enough.
         """
         random = np.random.default_rng(seed)
-        width = int(np.bincount(sample.value_lengths()).argmax()) if len(sample) else 1
+        width = len(sample[0])
         filling = random.standard_normal((max(0, MIN_SAMPLE - len(sample)), width))
         vectors = random.permutation(_unit(np.vstack([as_matrix(sample, width), filling])))
         training, trial = np.array_split(vectors, 2)
@@ -69,13 +69,12 @@ class CodeBook:
 
 
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Rows cut or padded to ``width``, and scaled by powers of two so that no square overflows."""
+    """Rows padded to ``width``, and scaled by powers of two so that no square overflows."""
     lengths = vectors.value_lengths().to_numpy()
     row = np.repeat(np.arange(len(vectors)), lengths)
     column = np.arange(len(row)) - bounds_of(lengths)[row]
-    fits = column < width
     matrix = np.zeros((len(vectors), width))
-    matrix[row[fits], column[fits]] = vectors.flatten().to_numpy(False)[fits]
+    matrix[row, column] = vectors.flatten().to_numpy(False)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

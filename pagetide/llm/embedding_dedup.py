@@ -10,6 +10,8 @@ A crowd of near copies needs no tiles. Vectors within half the threshold angle o
 """
 
 import math
+import pickle
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,14 @@ from pagetide.llm.binary_codes import CodeBook, as_matrix
 from pagetide.operators.components import smallest_reachable
 from pagetide.operators.joins import KeyCounts, join_lookup
 from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.sizes import shuffle_partitions
 
 MIN_KEY_BITS = 12
 # A bucket up to this size is screened by Hamming distance before any vector is fetched for it.
 SCREENED_BUCKET = 32
 TILE_SIDE = 256
+# Code books are broadcast about this many bytes at a time.
+BOOK_BYTES = 32 << 20
 
 
 def link_near_vectors(
@@ -34,8 +39,9 @@ def link_near_vectors(
 
     Two rows link if their ``label`` is equal and the cosine of their ``embedding``, in double
     precision, is ``threshold`` or more. No link is false, and equal vectors always link. Of the
-    pairs just at the threshold about ``recall`` are found, and more of the closer ones. The codes
-    are learned from ``sample_rows`` distinct vectors; every row is indexed.
+    pairs just at the threshold about ``recall`` are found, and more of the closer ones. Each length
+    of vector has its own codes, learned from at most ``sample_rows`` distinct vectors; every row is
+    indexed, with all its components.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths do not link. An id must stand
@@ -50,18 +56,15 @@ def link_near_vectors(
         .groupBy("digest", "space", "embedding")
         .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("count"))
     )
-    sample = distinct.rows.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
-    key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(distinct.count + 1)))
-    codes = CodeBook.fit(sample["embedding"].combine_chunks(), key_bits, threshold, recall)
-
     with (
-        Snapshot(_coded(distinct.rows, codes)) as coded,
-        Snapshot(_retrieved(coded.rows, codes.radius)) as seats,
+        _code_books(distinct.rows, threshold, recall, sample_rows) as books,
+        Snapshot(_coded(distinct.rows, books)) as coded,
+        Snapshot(_retrieved(coded.rows, radius := books.metrics["radius"] or 0)) as seats,
         Snapshot(_balls(seats.rows, distinct.rows, threshold)) as balls,
     ):
         points = distinct.rows.join(coded.rows.drop("space"), "node")
         tiles = _tiles(seats.rows.join(balls.rows.drop("count"), "node", "left"), points)
-        compared = _reranked(tiles, codes.radius, threshold)
+        compared = _reranked(tiles, radius, threshold)
         found = Snapshot(compared.union(_links_in_balls(balls.rows))).rows
 
     components = smallest_reachable(found.select("node", "other").distinct()).rows
@@ -102,15 +105,58 @@ def _digest() -> Column:
     return F.when(is_known & is_usable, F.concat_ws("-", *halves))
 
 
-def _coded(distinct: DataFrame, codes: CodeBook) -> DataFrame:
-    @F.arrow_udf("sketch long, keys array<long>")
-    def encode(vectors: pa.Array) -> pa.Array:
-        sketches, keys = codes.encode(vectors)
-        bounds = np.arange(0, keys.size + 1, codes.tables, dtype=np.int32)
-        columns = [pa.array(sketches), pa.ListArray.from_arrays(bounds, keys.ravel())]
-        return pa.StructArray.from_arrays(columns, ["sketch", "keys"])
+def _code_books(distinct: DataFrame, threshold: float, recall: float, sample_rows: int) -> Snapshot:
+    """The ``book`` of each ``width`` in which two vectors share a label, fitted in a task.
+
+    Keys are as long as the largest such label needs.
+    """
 
-    coded = distinct.select("node", "space", encode("embedding").alias("code"))
+    def fit(sample: pa.Table) -> pa.Table:
+        key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(sample["largest"][0].as_py())))
+        vectors = sample.sort_by("draw")["embedding"][:sample_rows].combine_chunks()
+        book = CodeBook.fit(vectors, key_bits, threshold, recall)
+        fitted = {"radius": [book.radius], "book": [pickle.dumps(vars(book))]}
+        return pa.table({"width": sample["width"][:1], **fitted})
+
+    draw = (F.xxhash64("digest") / 2.0**64 + 0.5).alias("draw")
+    vectors = distinct.select(F.size("embedding").alias("width"), draw, "space", "embedding")
+    spaces = vectors.groupBy("width", "space").agg(
+        F.count("*").alias("n"), F.min("draw").alias("least")
+    )
+    figures = F.sum("n").alias("count"), F.max("n").alias("largest"), F.min("least").alias("least")
+    with KeyCounts(spaces.groupBy("width").agg(*figures).where("largest > 1")) as widths:
+        sized = join_lookup(vectors, widths, "width", "inner", hot=widths.hot_keys("width"))
+        sample = sized.where(F.col("draw") <= F.col("least") + sample_rows / F.col("count"))
+        tasks = min(widths.count + 1, shuffle_partitions(distinct.sparkSession))
+        books = sample.repartition(tasks, "width").groupBy("width")
+        fitted = books.applyInArrow(fit, "width int, radius long, book binary")
+        return Snapshot(fitted, radius=F.max("radius"))
+
+
+def _coded(distinct: DataFrame, books: Snapshot) -> DataFrame:
+    """The ``sketch`` and ``keys`` of each ``node`` whose length has a code book."""
+    portions = books.bytes // BOOK_BYTES + 1
+
+    def coded_with(portion: int) -> DataFrame:
+        own = books.rows.where(F.pmod(F.hash("width"), F.lit(portions)) == portion)
+        packed = dict(own.select("width", "book").collect())
+        shelf = distinct.sparkSession.sparkContext.broadcast(packed)
+
+        @F.arrow_udf("sketch long, keys array<long>")
+        def encode(vectors: pa.Array) -> pa.Array:
+            widths, parts = vectors.value_lengths().to_numpy(), []
+            for width in np.unique(widths):
+                book = CodeBook(**pickle.loads(shelf.value[width]))
+                sketches, keys = book.encode(vectors.filter(widths == width))
+                bounds = np.arange(0, keys.size + 1, book.tables, dtype=np.int32)
+                columns = [sketches, pa.ListArray.from_arrays(bounds, keys.ravel())]
+                parts.append(pa.StructArray.from_arrays(columns, ["sketch", "keys"]))
+            return pa.concat_arrays(parts).take(np.argsort(np.argsort(widths, kind="stable")))
+
+        known = distinct.where(F.size("embedding").isin(list(packed)))
+        return known.select("node", "space", encode("embedding").alias("code"))
+
+    coded = reduce(DataFrame.union, map(coded_with, range(portions)))
     return coded.select("node", "space", "code.*")
 
 

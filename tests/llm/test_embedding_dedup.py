@@ -46,6 +46,27 @@ def test_pairs_just_over_the_threshold_are_found_and_none_under_it(spark, width,
     assert expected.sum() > 2500 and found.sum() / expected.sum() >= 0.97
 
 
+def test_every_length_has_its_own_codes_over_all_components(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BOOK_BYTES", 300_000)
+    draw, rows = np.random.default_rng(5), []
+    for width, pairs in [(16, 1250), (256, 300)]:
+        bases, away = unit(draw.standard_normal((pairs, width))), np.zeros((pairs, width))
+        away[:, :16] = draw.standard_normal((pairs, 16))
+        away = unit(away - (away * bases).sum(axis=1, keepdims=True) * bases)
+        vectors = np.vstack([bases, 0.94 * bases + math.sqrt(1 - 0.94**2) * away])
+        rows.append([(10_000 * width + n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
+    links = {row[0]: row[1] for row in rows_of(link_near_vectors(table(spark, sum(rows, []))))}
+    for own in rows:
+        found, expected = np.array([(links[row[0]], row[1]) for row in brute_force(own)]).T
+        assert (found <= expected).all() and found.sum() / expected.sum() >= 0.97
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [24.0, 7.0], 0), (3, [24.0, -7.000001], 0)]
+    found = link_near_vectors(table(spark, rows), threshold=24 / 25, recall=0.9999)
+    assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 64)
     draw = np.random.default_rng(1)
