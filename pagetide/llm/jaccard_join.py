@@ -19,7 +19,7 @@ from pagetide.llm.exact_dedup import mark_copies
 from pagetide.llm.shingle_sets import PARITY_WORDS, block_count, ordered_sets
 from pagetide.llm.tables import TEXT_JOIN_BROADCAST_BYTES
 from pagetide.operators.components import smallest_reachable
-from pagetide.operators.joins import NO_HOT_KEYS, HotKeys, KeyCounts, join_lookup
+from pagetide.operators.joins import NO_HOT_KEYS, KeyCounts, join_lookup
 from pagetide.runtime.scratch import Snapshot
 
 # The partners that a document tries in the first round.
@@ -99,7 +99,8 @@ class JaccardJoin:
         """
         postings = _postings(self._linkable.withColumns(_parity(2)), "parity_0", "parity_1")
         draw = F.xxhash64("doc_id", "shingle")
-        salted = HotKeys.sampled(postings, ["shingle"]).salted(postings, ["shingle"], draw)
+        hot = KeyCounts(postings.groupBy("shingle").count().where("count > 1")).hot_keys("shingle")
+        salted = hot.salted(postings, ["shingle"], draw)
         own = F.struct(*(name for name in postings.columns if name != "shingle"))
         listed = Window.partitionBy("shingle", "_salt")
         previous = [F.lag(own).over(listed.orderBy(*order)) for order in ([draw], ["size", draw])]

@@ -5,6 +5,10 @@ into blocks. A block sends its shingle counts to the buckets that own them, pack
 for each bucket, and gets the corpus-wide frequencies back in the same order. However common a
 shingle is, its bucket hears of it once from each block.
 
+With more than ``FAN_OUT`` blocks, those rows would be nearly as many as the shingles. The counts
+then go in hops: a block writes to a few relays, each of which stands for a range of buckets, adds
+up what it gets and passes it on in the same way.
+
 A shingle is its 64-bit hash. It is counted by its bucket and 32 more bits; the few that share a
 counter only seem more common, which changes their order but no result.
 """
@@ -29,11 +33,16 @@ from pagetide.schemas import LONG, with_columns
 BLOCK_BYTES = 6 << 20
 # A task works on up to this many blocks or buckets, one after the other.
 BLOCKS_PER_TASK = 64
+# The most rows that a block or relay sends.
+FAN_OUT = 1024
 ROW_BYTES = 16
 PARITY_WORDS = 16
 # Frequencies travel as one byte, on a scale with this many steps for each doubling. 0 means once.
 STEPS_PER_DOUBLING = 6
 
+_QUESTIONS = "bucket int, asker int, keys binary, levels binary"
+_ANSWERS = "bucket int, asker int, levels binary"
+
 
 def block_count(docs: DataFrame) -> int:
     """How many blocks, and buckets, keep each of them small for these texts or any part of them."""
@@ -52,27 +61,14 @@ def ordered_sets(docs: DataFrame, count: int, shingle_words: int, threshold: Fra
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
 
+    hops = max(1, math.ceil(math.log(count, FAN_OUT)))
+    fan = math.ceil(count ** (1 / hops))
+    count = fan**hops
+
     def ask(block: pa.Table) -> pa.Table:
         _, shingles, _ = _sets_of(block, shingle_words)
         counters, counts = np.unique(_counters(shingles, count), return_counts=True)
-        buckets, starts = np.unique(counters >> 32, return_index=True)
-        bounds = np.append(starts, len(counters))
-        return pa.table(
-            {
-                "bucket": buckets.astype(np.int32),
-                "asker": pa.repeat(block["block"][0], len(buckets)),
-                "keys": cut_bytes(counters.astype(np.uint32), 4 * bounds, pa.binary()),
-                "levels": cut_bytes(_level(counts), bounds, pa.binary()),
-            }
-        )
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        keys, _ = raw_bytes(bucket["keys"].combine_chunks())
-        levels, bounds = raw_bytes(bucket["levels"].combine_chunks())
-        _, counter = np.unique(keys.view(np.uint32), return_inverse=True)
-        totals = _level(np.bincount(counter, np.exp2(levels / STEPS_PER_DOUBLING)))
-        levels = cut_bytes(totals[counter], bounds, pa.binary())
-        return bucket.select(["bucket", "asker"]).append_column("levels", levels)
+        return questions(block["block"][0].as_py(), counters, _level(counts), count // fan)
 
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, shingles, bounds = _sets_of(block, shingle_words)
@@ -87,11 +83,28 @@ def ordered_sets(docs: DataFrame, count: int, shingle_words: int, threshold: Fra
     def grouped(rows: DataFrame, number: str):
         return rows.repartitionById(tasks, number).groupBy(number)
 
+    def answered(asked: DataFrame, span: int) -> DataFrame:
+        """The answers to questions whose receivers each stand for ``span`` buckets."""
+
+        def answer(own: pa.Table) -> pa.Table:
+            _, levels, counter = _added_up(own, span)
+            return _answers(own, levels[counter])
+
+        def pass_on(own: pa.Table) -> pa.Table:
+            return questions(own["bucket"][0].as_py(), *_added_up(own, span)[:2], span // fan)
+
+        def hand_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+            levels, _ = raw_bytes(answers.sort_by("bucket")["levels"].combine_chunks())
+            return _answers(own, levels[_added_up(own, span)[2]])
+
+        receivers = grouped(asked, "bucket")
+        if span == 1:
+            return receivers.applyInArrow(answer, _ANSWERS)
+        onward = answered(receivers.applyInArrow(pass_on, _QUESTIONS), span // fan)
+        return receivers.cogroup(grouped(onward, "asker")).applyInArrow(hand_back, _ANSWERS)
+
     blocks = texts.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(count)))
-    asked = grouped(blocks, "block").applyInArrow(
-        ask, "bucket int, asker int, keys binary, levels binary"
-    )
-    answers = grouped(asked, "bucket").applyInArrow(answer, "bucket int, asker int, levels binary")
+    answers = answered(grouped(blocks, "block").applyInArrow(ask, _QUESTIONS), count // fan)
     longs = ArrayType(LONG)
     schema = with_columns(
         texts.schema[:1], size=LONG, private=LONG, shared=longs, prefix=longs, parity=longs
@@ -99,6 +112,23 @@ def ordered_sets(docs: DataFrame, count: int, shingle_words: int, threshold: Fra
     return grouped(blocks, "block").cogroup(grouped(answers, "asker")).applyInArrow(order, schema)
 
 
+def questions(asker: int, counters: np.ndarray, levels: np.ndarray, span: int) -> pa.Table:
+    """Sorted counters as one row for each range of ``span`` buckets.
+
+    Askers take turns at the relays of a range, which bear the numbers of its buckets.
+    """
+    ranges, starts = np.unique((counters >> 32) // span, return_index=True)
+    keys, bounds = counters.astype(_key_type(span)), np.append(starts, len(counters))
+    return pa.table(
+        {
+            "bucket": (ranges * span + asker % span).astype(np.int32),
+            "asker": np.full(len(ranges), asker, np.int32),
+            "keys": cut_bytes(keys, keys.itemsize * bounds, pa.binary()),
+            "levels": cut_bytes(levels, bounds, pa.binary()),
+        }
+    )
+
+
 def shingle_hashes(texts: pa.StringArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts, end to end, and the offsets between the texts.
 
@@ -134,6 +164,23 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(counts & 1).view(np.uint64)
 
 
+def _added_up(asked: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct counters in some questions, their summed levels, and which one each key is."""
+    keys, levels = (raw_bytes(asked[name].combine_chunks())[0] for name in ("keys", "levels"))
+    counters, counter = np.unique(keys.view(_key_type(span)), return_inverse=True)
+    return counters, _level(np.bincount(counter, np.exp2(levels / STEPS_PER_DOUBLING))), counter
+
+
+def _answers(asked: pa.Table, levels: np.ndarray) -> pa.Table:
+    packed = cut_bytes(levels, raw_bytes(asked["levels"].combine_chunks())[1], pa.binary())
+    return asked.select(["bucket", "asker"]).append_column("levels", packed)
+
+
+def _key_type(span: int) -> type:
+    """A bucket needs only the low half of a counter."""
+    return np.uint64 if span > 1 else np.uint32
+
+
 def _sets_of(block: pa.Table, shingle_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return block["doc_id"], *shingle_hashes(block["text"].combine_chunks(), shingle_words)
 

@@ -3,9 +3,10 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from pagetide.llm import jaccard_join, queries
+from pagetide.llm import jaccard_join, queries, shingle_sets
 from pagetide.llm.jaccard_join import JaccardJoin
 from tests.helpers import assert_rows, records_of
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, smallest_linked, words
@@ -61,6 +62,21 @@ def test_groups_and_links_equal_brute_force(spark, no_broadcast, monkeypatch, si
     assert_rows(joined.links(), expected)
 
 
+def test_counts_that_go_through_relays_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(shingle_sets, "FAN_OUT", 4)
+    rows = drifting_copies(7)
+    assert shingle_sets.block_count(documents(spark, rows)) > 4**2
+    assert_rows(JaccardJoin(documents(spark, rows)).groups(), brute_force(rows, 5, 0.8)[0])
+
+
+def test_a_block_sends_few_rows_however_many_buckets_there_are():
+    counters = np.arange(1_000_000, dtype=np.uint64) << np.uint64(32)
+    sent = [shingle_sets.questions(n, counters, counters.astype("u1"), 1000) for n in (0, 1, 1000)]
+    first, second, later = (set(rows["bucket"].to_pylist()) for rows in sent)
+    assert len(sent[0]) == 1000 and first.isdisjoint(second) and first == later
+
+
 def test_exactly_the_threshold_links_and_the_smallest_id_stays(spark):
     base = words(10, seed=0)
     rows = [(7, base), (3, base[:9]), (9, base[:7]), (None, base), (1, []), (2, [])]
