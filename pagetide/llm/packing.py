@@ -7,18 +7,19 @@ about half a sequence in some thousands, so this is nearly as tight as one globa
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word
+from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word, raw_bytes
 from pagetide.llm.tables import SaltedRows, text_or_empty
 from pagetide.llm.word_tokenizer import WordTokenizer
-from pagetide.schemas import BINARY, INT, LONG, with_columns
+from pagetide.schemas import BINARY, INT, LONG, schema_of, with_columns
 
 ID_TYPE = np.dtype("<u4")
 GROUP_PIECES = 8192
@@ -80,6 +81,45 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIE
     Only the twins of a row that floods the table are dealt out anew in each run, over many groups.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    groups, pack = _packing_groups(pieces, capacity, group_pieces)
+    schema = with_columns(pieces.schema.toNullable(), sequence_id=LONG, offset=LONG)
+    return groups.applyInArrow(pack, schema)
+
+
+def pack_sequences(pieces: DataFrame, capacity: int, group_pieces: int = 2048) -> DataFrame:
+    """The finished sequences of the pieces from :func:`cut_pieces`, whose ids are shuffled once.
+
+    Each has a ``sequence_id``, its ``ids``, and for its pieces in order their ``doc_ids``, their
+    numbers in ``pieces``, their ``offsets`` and the CRC-32 ``checksums`` that their ids had when
+    they were cut. Repeated pieces and null ids are packed like any other. Other columns are left
+    out, and no pieces give no sequences. A task holds about ``group_pieces`` at a time.
+    """
+    pieces = pieces.select("doc_id", "piece", "length", "ids", F.crc32("ids").alias("checksum"))
+    groups, pack = _packing_groups(pieces, capacity, group_pieces)
+    listed = {"doc_id": pieces.schema[0].dataType, "piece": INT, "offset": LONG, "checksum": LONG}
+
+    def assemble(group: pa.Table) -> pa.Table:
+        ids = group["ids"].combine_chunks()
+        placed = pack(group.drop_columns("ids").append_column("row", [np.arange(len(group))]))
+        placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        bounds = np.append(np.flatnonzero(placed["offset"].to_numpy() == 0), len(placed))
+        data, piece_bounds = raw_bytes(ids.take(placed["row"].to_numpy()))
+        sequences = {
+            "sequence_id": placed["sequence_id"].take(bounds[:-1]),
+            "ids": cut_bytes(data, piece_bounds[bounds], pa.binary()),
+        }
+        for name in listed:
+            sequences[f"{name}s"] = pa.ListArray.from_arrays(bounds, placed[name].combine_chunks())
+        return pa.table(sequences)
+
+    lists = {f"{name}s": ArrayType(kind) for name, kind in listed.items()}
+    return groups.applyInArrow(assemble, schema_of(sequence_id=LONG, ids=BINARY, **lists))
+
+
+def _packing_groups(
+    pieces: DataFrame, capacity: int, group_pieces: int
+) -> tuple[GroupedData, Callable[[pa.Table], pa.Table]]:
+    """The pieces in random groups, and the function that places those of one group."""
     # Rows without an id are told apart by their content.
     content = F.when(F.col("doc_id").isNull(), F.to_json(F.struct("*")))
     key = F.xxhash64("doc_id", "piece", content).alias("key")
@@ -96,15 +136,16 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIE
 
     # A group is known by the id of its first sequence.
     group = F.pmod(F.xxhash64("key", "_salt"), F.lit(groups))
-    schema = with_columns(stored.rows.select("row.*").schema, sequence_id=LONG, offset=LONG)
     dealt = stored.rows.select("row.*", group.alias("sequence_id"))
-    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
+    return dealt.groupBy("sequence_id"), pack
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
 
-    A sequence has at most as many pieces as tokens, so these groups are small.
+    This is for a layout that was stored; :func:`pack_sequences` saves a shuffle. A sequence has at
+    most as many pieces as tokens, so these groups are small. A null id is listed as null, other
+    columns are left out, and no pieces give no sequences.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda head, more: F.concat(head, more))

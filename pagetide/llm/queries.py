@@ -34,16 +34,16 @@ URL_RULES = (
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_layout(_documents(spark, data_dir))
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    pieces = training_pieces(_documents(spark, data_dir))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(summed, SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The placed pieces of these documents, each with a checksum in place of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """These documents as pieces of token ids that each fit a training sequence."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(summed, SEQUENCE_TOKENS)
+    return packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

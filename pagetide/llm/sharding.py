@@ -77,13 +77,21 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
-    """Just the rows that another number of shards moves, with ``shard`` and ``new_shard``."""
+    """Just the rows that another number of shards moves, with ``shard`` and ``new_shard``.
+
+    Rows with the same key, repeated and null ones included, move together. Columns with the two
+    new names are replaced, and no rows give no rows.
+    """
     places = {"shard": shard_of(F.col(key), shards), "new_shard": shard_of(F.col(key), new_shards)}
     return rows.withColumns(places).where("shard != new_shard")
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
-    """Write a new folder with Parquet files under ``shard=N``. Large shards get several writers."""
+    """Write a new folder with Parquet files under ``shard=N``. Large shards get several writers.
+
+    Every row is written, also a repeated one or one with a null key. A column called ``shard`` is
+    replaced, and a shard without rows has no folder.
+    """
     sharded = rows.withColumn("shard", shard_of(F.col(key), shards))
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 

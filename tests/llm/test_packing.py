@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from pagetide.llm import packing, queries
 from pagetide.llm.tables import tokenizer_file
-from tests.helpers import assert_rows, records_of
+from tests.helpers import assert_rows, plan_of, records_of
 from tests.llm.corpus import documents, odd_rows, records
 
 
@@ -65,9 +65,21 @@ def test_sequences_give_back_every_piece_across_many_groups(spark):
     assert sorted(cut_again, key=repr) == sorted(expected, key=repr)
 
 
+def test_sequences_packed_in_one_go_equal_those_joined_from_the_layout(spark):
+    tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
+    pieces = packing.cut_pieces(documents(spark, odd_rows()), tokenizer, 512, 1)
+    packed = packing.pack_sequences(pieces.withColumn("row", pieces.piece), 512, group_pieces=50)
+    joined = packing.join_sequences(packing.place_pieces(pieces, 512, group_pieces=50))
+    assert_rows(packed.select(joined.columns), joined.collect())
+    assert plan_of(packed).count("Exchange") == 1
+    assert packing.pack_sequences(pieces.limit(0), 512).collect() == []
+    assert packing.join_sequences(packing.place_pieces(pieces.limit(0), 512)).collect() == []
+
+
 def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     rows = [(number, "same length " * 300) for number in range(40)]
-    first, second = (queries.packing_layout(documents(spark, rows, parts)) for parts in (1, 5))
+    pieces = (queries.training_pieces(documents(spark, rows, parts)) for parts in (1, 5))
+    first, second = (packing.place_pieces(own, 4096) for own in pieces)
     assert_rows(first, second.collect())
 
 

@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 
 import corpus_pipeline
@@ -47,7 +49,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample_
         (106, f'{distinct[21]} token = "{TOKEN}"', "en"),
     ]
     data_dir, out = store(tmp_path / "in", rows), tmp_path / "out"
-    pieces = records(corpus_pipeline.run(spark, data_dir, str(out)))
+    sequences = records(corpus_pipeline.run(spark, data_dir, str(out)))
 
     ids = {row[0] for row in rows}
     for name, dropped in [
@@ -65,15 +67,19 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample_
     assert all(row["text"] == texts[row["doc_id"]] for row in kept)
     lengths = {row["doc_id"]: row["n_chars"] for row in kept if row["n_chars"]}
     assert lengths == {106: len(texts[106])}
-    assert {piece["doc_id"] for piece in pieces} == ids
+    assert {doc_id for sequence in sequences for doc_id in sequence["doc_ids"]} == ids
+    for sequence in sequences:
+        ids, ends = sequence["ids"], [*sequence["offsets"][1:], 4096]
+        parts = (ids[4 * a : 4 * b] for a, b in zip(sequence["offsets"], ends, strict=True))
+        assert [zlib.crc32(part) for part in parts] == sequence["checksums"]
 
     written = files_under(out)
-    assert corpus_pipeline.run(spark, data_dir, str(out)).count() == len(pieces)
+    assert corpus_pipeline.run(spark, data_dir, str(out)).count() == len(sequences)
     assert files_under(out) == written
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["empty", "null"])
-def test_nothing_to_keep_gives_no_pieces(spark, tmp_path, rows):
+def test_nothing_to_keep_gives_no_sequences(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, store(tmp_path, rows)).collect() == []
 
 
@@ -82,3 +88,9 @@ def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, tmp_pat
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     kept = records(corpus_pipeline.keep_known_languages(spark, docs, data_dir))
     assert [row["doc_id"] for row in kept] == [1] and list(kept[0]) == SCHEMA.names
+
+
+def test_every_label_is_learned_from(spark, tmp_path):
+    rows = [(1, "plain words", "en"), (5, "совсем другой язык", "ru"), (6, "другой язык", None)]
+    docs = spark.read.parquet(f"{store(tmp_path, rows)}/documents.parquet")
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 3

@@ -81,3 +81,15 @@ def test_the_sample_is_sharded_by_key(spark, sample_dir):
     assert_rows(result.drop("slot"), [placed(**row) for row in records_of(sample_dir, "documents")])
     assert_gapless(result.to_pylist())
     assert all(row["grown_shard"] in (row["shard"], 40) for row in result.to_pylist())
+
+
+def test_moves_and_files_cope_with_odd_rows_and_with_none(spark, tmp_path):
+    docs = documents(spark, odd_rows()).withColumn("shard", F.lit("clash"))
+    places = docs.select("doc_id", *(sharding.shard_of(F.col("doc_id"), n) for n in (2, 9)))
+    moved = sharding.moved_rows(docs, 2, 9).select("doc_id", "shard", "new_shard")
+    assert_rows(moved, [row for row in places.collect() if row[1] != row[2]])
+    assert sharding.moved_rows(docs.limit(0), 2, 9).collect() == []
+    sharding.write_shards(docs, str(tmp_path / "some"), 3)
+    sharding.write_shards(docs.limit(0), str(tmp_path / "none"), 3)
+    assert spark.read.parquet(str(tmp_path / "some")).count() == len(odd_rows())
+    assert not list((tmp_path / "none").glob("shard=*"))
