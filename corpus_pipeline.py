@@ -2,15 +2,19 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns they were given, extra ones included, and all accept an empty table.
+Every stage reads each text whole, however long it is.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.llm import packing
+from pagetide.llm.batches import limit_batches
 from pagetide.llm.exact_dedup import drop_copies
 from pagetide.llm.jaccard_join import JaccardJoin
-from pagetide.llm.queries import language_model, packing_layout
+from pagetide.llm.language_id import LanguageModel
+from pagetide.llm.queries import SEQUENCE_TOKENS, training_pieces
 from pagetide.llm.secret_examples import starter_findings
 from pagetide.llm.secret_scan import SecretScanner
 from pagetide.llm.tables import read_corpus_table
@@ -27,7 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document needs no label or id of its own to stay, and repeated rows stay or go together.
     If there is no label to learn from, every text with a letter stays.
     """
-    return language_model(docs).keep(docs, MIN_LANGUAGE_SCORE)
+    limit_batches(spark)
+    return LanguageModel.fit(docs).keep(docs, MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,20 +45,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id are in no group, and stay.
     """
+    limit_batches(spark)
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).survivors()
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every text, and count such a text's ``n_chars`` anew.
 
-    Every row stays, and one without a secret, or with a null text, is unchanged.
+    Every row stays, and one without a secret, or with a null text, is unchanged. The ``source``
+    column, which may be null, tells the scanner where a text came from.
     """
+    limit_batches(spark)
     return SecretScanner.fit(starter_findings(spark)).redact(docs, path="source", length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its place in a sequence. A null or empty text is one end token."""
-    return packing_layout(docs)
+    """One row per sequence, with its token ``ids`` and the documents that they come from.
+
+    Only a text longer than a sequence is cut. A null or empty one is a single end token.
+    """
+    limit_batches(spark)
+    return packing.pack_sequences(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
