@@ -96,6 +96,14 @@ def upload_outcomes(before: DataFrame, uploads: DataFrame, after: DataFrame) ->
     )
 
 
+def fetch_outcomes(fetched: DataFrame) -> DataFrame:
+    """Each ``page`` that was tried, with its size and its fault, 'not_text', 'empty' or 'read'."""
+    body = F.col("body")
+    found = F.when(body.isNull(), "not_text").when(body == "", "empty").otherwise("read")
+    page = last_segment(F.col("object_name")).alias("page")
+    return fetched.select(page, F.coalesce("fault", found).alias("outcome"), "size_bytes")
+
+
 def fingerprints(pages: DataFrame) -> DataFrame:
     """Replace ``body`` with its length in characters and its MD5, to compare copies of a site."""
     return pages.withColumns(

@@ -1,29 +1,28 @@
 """A site as whole files in a folder tree or an object store.
 
 Spark's file sources pass over empty files and names that start with '_' or '.', and they hold the
-whole listing on one machine. An empty page is still a page, so here the tasks read and write the
-files through Arrow's file systems (local, HDFS, S3 and GCS), and a listing streams into scratch
-space a page at a time. Paths mean what they mean to Hadoop; a ``file:`` path on a cluster must be
-mounted on every machine.
+whole listing on one machine. An empty page is still a page, so here the tasks list, read and write
+the files themselves. Each keeps several calls under way, since a store is slow to answer any one.
+
+A root is a path, which means what it means to Hadoop, or a :class:`Bucket`. A ``file:`` path on a
+cluster must be mounted on every machine.
 """
 
 import logging
-import os
 import sys
-import time
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagetide.operators.pages import PAGE_SUFFIX, as_folder, is_numbered, site_files
 from pagetide.runtime.folders import Folder
-from pagetide.runtime.scratch import Snapshot, scratch_folder
+from pagetide.sources.buckets import Bucket, bucket_at, overlapped, retried
+from pagetide.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
@@ -31,54 +30,95 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILES_PER_TASK = 5_000
-FOLDERS_PER_TASK = 64
-PAGE_NAMES = 100_000
-# The seconds to wait before each further try at a file, when the store has a passing fault.
-RETRY_PAUSES = (0.2, 1, 5)
+# The calls that each task keeps under way.
+THREADS = 16
 _BATCH_BYTES = 16 << 20
 
 _CONTENTS = pa.schema(
-    {"object_name": pa.string(), "updated_at": pa.timestamp("us", "UTC"), "content": pa.binary()}
+    {
+        "object_name": pa.string(),
+        "updated_at": pa.timestamp("us", "UTC"),
+        "content": pa.binary(),
+        "fault": pa.string(),
+    }
 )
 
 
 def read_html_files(
     spark: SparkSession,
-    root: str,
+    root: str | Bucket,
     prefix: str = "",
     *,
     recursive: bool = False,
     with_times: bool = False,
+    threads: int = THREADS,
 ) -> DataFrame:
     """The ``*.html`` files in ``<root>/<prefix>`` as store objects. A failed read fails the job.
 
     So does a missing root, but a prefix with nothing under it is merely empty. ``updated_at``
     costs a call for each file, and is null unless ``with_times`` is set.
     """
-    names, count = _list_files(spark, root, prefix, recursive)
-    pages = names.where(F.col("object_name").endswith(PAGE_SUFFIX))
-    return _read_files(pages, count, root, with_times=with_times)
+    bucket = _existing(spark, root)
+    names, count = list_files(spark, bucket, as_folder(prefix), recursive)
+    pages = _spread(names.where(F.col("object_name").endswith(PAGE_SUFFIX)), count)
+    return _fetched(pages, bucket, threads, None, with_times).drop("fault")
 
 
 def read_numbered_files(
     spark: SparkSession,
-    root: str,
+    root: str | Bucket,
     prefix: str = "",
     num_files: int | None = None,
     skipped: Accumulator | None = None,
+    *,
+    listed: bool = True,
+    threads: int = THREADS,
 ) -> DataFrame:
     """The files ``<root>/<prefix>/N.html``, for all N or those below ``num_files``.
 
-    The number of absent pages is logged. A listed file that is gone or forbidden is passed over and
-    added to ``skipped`` when the rows are read. Any other fault that lasts fails the job.
+    If they are not ``listed`` first, each number is simply tried. That is the way to a part of a
+    large folder, or to one that may not be listed; a listing is cheaper if most numbers are gaps.
+
+    A file that still cannot be read after some tries, for whatever reason, is passed over and added
+    to ``skipped`` when the rows are read. Only a missing root fails the job.
     """
-    listing, _ = _list_files(spark, root, prefix, recursive=False)
-    is_wanted = is_numbered(F.col("file_name"), num_files)
-    names = site_files(listing, prefix).where(is_wanted).drop("file_name")
-    count = names.count()
-    if num_files is not None and count < num_files:
-        log.info("%d of the %d numbered pages are absent", num_files - count, num_files)
-    return _read_files(names, count, root, skipped=skipped or spark.sparkContext.accumulator(0))
+    skipped = skipped or spark.sparkContext.accumulator(0)
+    if listed:
+        bucket = _existing(spark, root)
+        listing, _ = list_files(spark, bucket, as_folder(prefix))
+        names = site_files(listing, prefix).where(is_numbered(F.col("file_name"), num_files))
+        count = names.count()
+        if num_files is not None and count < num_files:
+            log.info("%d of the %d numbered pages are absent", num_files - count, num_files)
+        files = _fetched(_spread(names, count), bucket, threads, lambda fault: skipped.add(1))
+    elif num_files is None:
+        raise ValueError("without a listing, num_files must say where the numbers end")
+    else:
+        files = fetch_by_number(spark, root, prefix, num_files, skipped, threads)
+    return files.where(F.col("fault").isNull()).drop("fault")
+
+
+def fetch_by_number(
+    spark: SparkSession,
+    root: str | Bucket,
+    prefix: str,
+    num_files: int,
+    skipped: Accumulator | None = None,
+    threads: int = THREADS,
+) -> DataFrame:
+    """One store object for each ``N.html`` below ``num_files``, without any listing or shuffle.
+
+    Its ``fault`` is null, or 'absent', or 'unreadable'; the last are also added to ``skipped``.
+    """
+
+    def note(fault: str) -> None:
+        if skipped and fault == "unreadable":
+            skipped.add(1)
+
+    name = F.concat(F.lit(as_folder(prefix)), F.col("id").cast("string"), F.lit(PAGE_SUFFIX))
+    numbers = spark.range(num_files, numPartitions=_task_count(spark, num_files))
+    names = numbers.select(name.alias("object_name"))
+    return _fetched(names, _existing(spark, root), threads, note)
 
 
 def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,160 +132,95 @@ def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_files(objects: DataFrame, root: str) -> int:
+def write_files(objects: DataFrame, root: str | Bucket, threads: int = THREADS) -> int:
     """Write each ``body``, text or bytes, to ``<root>/<object_name>``; returns the file count.
 
-    A name ending in '/' is a folder and a null body is an empty file. A retried task writes the
-    same bytes to the same names.
+    A name ending in '/' is a folder and a null body is an empty file. A write that keeps failing
+    fails the job. A retried task writes the same bytes to the same names.
     """
+    if not isinstance(root, Bucket):
+        root = bucket_at(Folder(objects.sparkSession, root).qualified_path())
     content = F.coalesce(F.col("body").cast("binary"), F.lit(b"")).alias("content")
     files = objects.select("object_name", content)
-    root = Folder(objects.sparkSession, root).qualified_path()
-    written = files.mapInArrow(partial(_write_batches, root), "files long")
+    written = files.mapInArrow(partial(_write_batches, root, threads), "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _list_files(
-    spark: SparkSession, root: str, prefix: str, recursive: bool
-) -> tuple[DataFrame, int]:
-    """The files' names below the root, and their number."""
+def _existing(spark: SparkSession, root: str | Bucket) -> Bucket:
+    if isinstance(root, Bucket):
+        return root
     top = Folder(spark, root)
     if not top.exists():
         raise FileNotFoundError(f"there is no folder {top.qualified_path()}")
-    is_mounted = top.qualified_path().startswith("file:")
-    return (_list_mounted if is_mounted else _list_remote)(top, prefix, recursive)
-
-
-def _list_remote(top: Folder, prefix: str, recursive: bool) -> tuple[DataFrame, int]:
-    """A store hands out each page of names only after the last, so they are saved as they come."""
-    spark, folder = top.spark, top / prefix
-    listing, count = scratch_folder(spark), 0
-    names = folder.files(recursive) if folder.exists() else iter(())
-    while page := [as_folder(prefix) + name for name in islice(names, PAGE_NAMES)]:
-        spark.createDataFrame(pa.table({"object_name": page})).write.parquet(listing.path, "append")
-        count += len(page)
-    return spark.read.schema("object_name string").parquet(listing.path), count
-
-
-def _list_mounted(top: Folder, prefix: str, recursive: bool) -> tuple[DataFrame, int]:
-    """Tasks stream the entries of the folders. Each depth of the tree is one job."""
-    spark, root = top.spark, top.qualified_path()
-    folders = spark.range(1, numPartitions=1).select(F.lit(as_folder(prefix)).alias("object_name"))
-    levels = []
-    while True:
-        entries = folders.mapInArrow(
-            partial(_list_batches, root), "object_name string, is_folder boolean"
-        )
-        levels.append(Snapshot(entries, folders=F.count_if("is_folder")))
-        found = levels[-1].metrics["folders"]
-        if not (recursive and found):
-            break
-        tasks = found // FOLDERS_PER_TASK + 1
-        folders = levels[-1].rows.where("is_folder").repartition(tasks, "object_name")
-    listing = reduce(DataFrame.union, [level.rows for level in levels])
-    count = sum(level.count - level.metrics["folders"] for level in levels)
-    return listing.where("NOT is_folder").select("object_name"), count
-
-
-def _read_files(
-    names: DataFrame,
-    count: int,
-    root: str,
-    *,
-    skipped: Accumulator | None = None,
-    with_times: bool = False,
-) -> DataFrame:
-    spark = names.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
-    contents = names.repartition(tasks, "object_name").mapInArrow(
-        partial(_read_batches, Folder(spark, root).qualified_path(), skipped, with_times),
-        "object_name string, updated_at timestamp, content binary",
-    )
-    return contents.select(
-        "object_name",
-        F.octet_length("content").cast("long").alias("size_bytes"),
-        "updated_at",
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a qualified ``root``, and the path there, ending in '/'."""
-    if root.startswith("file:"):
-        files, path = fs.LocalFileSystem(), os.path.normpath(root.removeprefix("file:"))
-    else:
-        files, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    return files, path.rstrip("/") + "/"
+    return bucket_at(top.qualified_path())
 
 
-def _names(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        yield from batch["object_name"].to_pylist()
+def _task_count(spark: SparkSession, files: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, files // FILES_PER_TASK)
 
 
-def _entries(path: str) -> Iterator[os.DirEntry]:
-    if os.path.lexists(path):
-        with os.scandir(path) as entries:
-            yield from entries
+def _spread(names: DataFrame, count: int) -> DataFrame:
+    tasks = _task_count(names.sparkSession, count)
+    return names.select("object_name").repartition(tasks, "object_name")
 
 
-def _list_batches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    _, base = _open(root)
-    found = (
-        {"object_name": folder + entry.name + "/" * entry.is_dir(), "is_folder": entry.is_dir()}
-        for folder in _names(batches)
-        for entry in _entries(base + folder)
-    )
-    while rows := list(islice(found, PAGE_NAMES)):
-        yield pa.RecordBatch.from_pylist(rows)
-
+def _fetched(
+    names: DataFrame,
+    bucket: Bucket,
+    threads: int,
+    tolerate: Callable[[str], None] | None,
+    with_times: bool = False,
+) -> DataFrame:
+    """The named objects. A fault fails the job, unless there is a function to ``tolerate`` it."""
 
-def _read_whole(files: fs.FileSystem, path: str) -> bytes:
-    for pause in (*RETRY_PAUSES, None):
+    def fetch(name: str) -> dict:
         try:
-            with files.open_input_file(path) as source:
-                return source.read()
+            updated_at = retried(bucket.written_at, name) if with_times else None
+            content = retried(bucket.read, name)
         except OSError as fault:
-            if pause is None or isinstance(fault, FileNotFoundError | PermissionError):
+            if tolerate is None:
                 raise
-            time.sleep(pause)
+            is_absent = isinstance(fault, FileNotFoundError | IsADirectoryError)
+            return {"object_name": name, "fault": "absent" if is_absent else "unreadable"}
+        return {"object_name": name, "updated_at": updated_at, "content": content}
+
+    def fetch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (name for batch in batches for name in batch["object_name"].to_pylist())
+        rows, size = [], 0
+        for row in overlapped(fetch, wanted, threads):
+            if "fault" in row:
+                tolerate(row["fault"])
+            rows.append(row)
+            size += len(row.get("content", b""))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+
+    return names.mapInArrow(fetch_all, from_arrow_schema(_CONTENTS)).select(
+        "object_name",
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        "updated_at",
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        "fault",
+    )
 
 
-def _read_batches(
-    root: str, skipped: Accumulator | None, with_times: bool, batches: Iterable[pa.RecordBatch]
+def _write_batches(
+    bucket: Bucket, threads: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, base = _open(root)
-    rows, size = [], 0
-    for name in _names(batches):
-        try:
-            content = _read_whole(files, base + name)
-        except (FileNotFoundError, PermissionError):
-            if skipped is None:
-                raise
-            skipped.add(1)
-            continue
-        updated_at = files.get_file_info(base + name).mtime if with_times else None
-        rows.append({"object_name": name, "updated_at": updated_at, "content": content})
-        size += len(content)
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
-            rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
-
-
-def _write_batches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = _open(root)
-    folders, written = set(), 0
-    for batch in batches:
-        for name, content in zip(batch["object_name"].to_pylist(), batch["content"], strict=True):
-            if ".." in name.split("/"):
-                raise ValueError(f"the name {name!r} could lead out of {root}")
-            folder, _, file_name = name.rpartition("/")
-            if folder not in folders:
-                files.create_dir(base + folder)
-                folders.add(folder)
-            if file_name:
-                with files.open_output_stream(base + name, compression=None) as target:
-                    target.write(content.as_buffer())
-                written += 1
-    yield pa.record_batch({"files": [written]})
+    def files() -> Iterator[tuple[str, pa.Buffer]]:
+        folders = set()
+        for batch in batches:
+            for name, content in zip(batch[0].to_pylist(), batch[1], strict=True):
+                if ".." in name.split("/"):
+                    raise ValueError(f"the name {name!r} could lead out of {bucket.root}")
+                folder, _, file_name = name.rpartition("/")
+                if folder not in folders:
+                    retried(bucket.make_folder, folder)
+                    folders.add(folder)
+                if file_name:
+                    yield name, content.as_buffer()
+
+    written = overlapped(lambda file: retried(bucket.write, *file), files(), threads)
+    yield pa.record_batch({"files": [sum(1 for _ in written)]})

@@ -1,9 +1,7 @@
 """Reading a site from files, uploading to it and generating it."""
 
-import io
 import math
 import os
-from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
@@ -15,7 +13,7 @@ from pagetide.queries.pages import generate_corpus
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import SITE_OBJECTS
-from pagetide.sources import files
+from pagetide.sources import buckets, files
 from pagetide.sources.inputs import read_table
 from pagetide.sources.stores import object_store
 from tests import awkward
@@ -88,15 +86,14 @@ def test_a_missing_root_is_an_error(spark, tmp_path, read):
 
 
 def test_a_passing_fault_is_tried_again_and_a_lasting_one_is_raised(monkeypatch):
-    monkeypatch.setattr(files, "RETRY_PAUSES", (0, 0))
+    monkeypatch.setattr(buckets, "RETRY_PAUSES", (0, 0))
 
-    def store(faults: int):
-        outcomes = [*[OSError("slow down")] * faults, io.BytesIO(b"page")]
-        return SimpleNamespace(open_input_file=Mock(side_effect=outcomes))
+    def read(faults: int):
+        return Mock(side_effect=[*[OSError("slow down")] * faults, b"page"])
 
-    assert files._read_whole(store(faults=2), "0.html") == b"page"
+    assert buckets.retried(read(faults=2), "0.html") == b"page"
     with pytest.raises(OSError, match="slow down"):
-        files._read_whole(store(faults=3), "0.html")
+        buckets.retried(read(faults=3), "0.html")
 
 
 def test_tasks_get_the_path_as_hadoop_resolves_it(spark, tree):
@@ -106,20 +103,6 @@ def test_tasks_get_the_path_as_hadoop_resolves_it(spark, tree):
     assert bodies_of(files.read_html_files(spark, relative)) == {"1.html": BODIES["1.html"]}
 
 
-@pytest.mark.parametrize("lister", [files._list_mounted, files._list_remote])
-def test_a_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch, lister):
-    monkeypatch.setattr(files, "PAGE_NAMES", 2)
-    names = [*(f"site/{n}.html" for n in range(4)), "site/old/_ 1%.html"]
-    (tmp_path / "site" / "old").mkdir(parents=True)
-    for name in names:
-        (tmp_path / name).touch()
-    cases = [("site", True, names), ("site", False, names[:4]), ("nothing", True, [])]
-    for prefix, recursive, expected in cases:
-        listing, count = lister(Folder(spark, tmp_path), prefix, recursive)
-        assert_rows(listing, zip(expected))
-        assert count == len(expected)
-
-
 def test_written_files_hold_the_bodies_exactly(spark, awkward_dir, tmp_path):
     objects = read_table(spark, awkward_dir, "site_objects")
     assert files.write_files(objects, f"file:{tmp_path}") == len(BODIES)
