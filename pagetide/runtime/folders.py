@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -28,44 +28,40 @@ class Folder:
         """The path with the scheme and authority that make it the same place on every machine."""
         return self._files.makeQualified(self._location).toString()
 
-    def names(self, pattern: str, start: str = "") -> list[str]:
-        """In order, the names from ``start`` on of the entries that match a glob pattern."""
-        entries, names = self._matches(pattern), []
-        for at in reversed(range(len(entries))):
-            if (name := entries[at].getPath().getName()) < start:
-                break
-            names.append(name)
-        return names[::-1]
-
-    def paths(self, pattern: str) -> list[str]:
-        """The paths of the entries that match a glob pattern."""
-        return [entry.getPath().toString() for entry in self._matches(pattern)]
-
-    def files(self, recursive: bool) -> Iterator[str]:
-        """The files' paths inside this folder. Hadoop fetches them a page at a time."""
-        inside = self.qualified_path().rstrip("/") + "/"
-        entries = self._files.listFiles(self._location, recursive)
-        while entries.hasNext():
-            yield entries.next().getPath().toString().removeprefix(inside)
-
-    def count(self, pattern: str) -> int:
-        """The number of entries whose names match a glob pattern."""
-        return len(self._matches(pattern))
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name among the entries that match a glob pattern."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
-
-    def publish(self, name: str, write: Callable[["Folder"], object]) -> bool:
-        """Create the entry ``name`` whole or not at all, unless it exists. Says if it was created.
+    def names(self, pattern: str) -> list[str]:
+        """In order, the names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def data_sizes(self) -> dict[str, tuple[int, int]]:
+        """The number and bytes of the data files in each partition that Spark wrote here.
+
+        Without partitions, they are listed under ''.
+        """
+        sizes = {}
+        for entry in self._matches("[^_.]*"):
+            if entry.isDirectory():
+                summary = self._files.getContentSummary(path := entry.getPath())
+                sizes[path.getName()] = summary.getFileCount(), summary.getLength()
+            else:
+                count, size = sizes.get("", (0, 0))
+                sizes[""] = count + 1, size + entry.getLen()
+        return sizes
+
+    def version(self) -> str:
+        """Changes when the file is written again, or when the folder gains or loses files."""
+        summary = self._files.getContentSummary(self._location)
+        written_at = self._files.getFileStatus(self._location).getModificationTime()
+        return f"{written_at}-{summary.getFileCount()}-{summary.getLength()}"
+
+    def publish(self, name: str, write: Callable[["Folder"], object]) -> "OwnFolder | None":
+        """Create the entry ``name`` whole or not at all, and return it; None if it exists.
 
         ``write`` fills a draft that Spark's readers pass over, which is then renamed. Like a
         streaming checkpoint, this needs a file system that renames atomically, and one writer.
         """
         target = self / name
         if target.exists():
-            return False
+            return None
         draft = self / f"_drafts/{uuid.uuid4().hex}"
         try:
             write(draft)
@@ -73,11 +69,7 @@ class Folder:
                 raise OSError(f"could not publish {target.path}; is another job writing there?")
         finally:
             self._files.delete(draft._location, True)
-        return True
-
-    def publish_text(self, name: str, text: str) -> bool:
-        """Publish a small UTF-8 file."""
-        return self.publish(name, lambda draft: draft.write_text(text))
+        return OwnFolder(self.spark, target.path)
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file at this path. Fails if one is there."""
@@ -100,7 +92,15 @@ class Folder:
         return self._files.globStatus((self / pattern)._location) or []
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder that this run has made, and so may remove."""
+
+    def remove(self, inside: str = "") -> None:
+        """Remove it, or just the entry ``inside``."""
+        self._files.delete((self / inside)._location, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder of unique name inside ``parent``, removed at the latest when Spark exits."""
 
     def __init__(self, parent: Folder):
@@ -108,6 +108,7 @@ class TemporaryFolder(Folder):
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        self._files.cancelDeleteOnExit(self._location)
-        self._files.delete(self._location, True)
+    def remove(self, inside: str = "") -> None:
+        if not inside:
+            self._files.cancelDeleteOnExit(self._location)
+        super().remove(inside)

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructField, StructType
 
 from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
 from pagetide.schemas import ERROR_LOG, REQUEST_LOG, STRING
+from pagetide.sources.loads import Part
 from pagetide.sources.stores import LogStore, as_history
-from pagetide.sources.tables import AppendTable
+from pagetide.sources.tables import NULL_PARTITION, TARGET_FILE_BYTES, AppendTable
 
 LOG_TABLES = {"requests": REQUEST_LOG, "errors": ERROR_LOG}
 # These get their names once a migration has filled them.
@@ -18,12 +19,23 @@ MIGRATED_TABLES = ("requests_normalized", "ip_country")
 
 
 class NamedTable(AppendTable):
-    """A table whose loads become partitions of an external catalog table as they are written."""
+    """A table whose loads become partitions of an external catalog table as they are written.
+
+    A catalog cannot swap partitions in one step, so its loads are never merged.
+    """
 
     def __init__(self, name: str, *args, **options):
-        super().__init__(*args, **options)
+        super().__init__(*args, **options | {"merges": False})
         self.name = name
 
+    def parts(self) -> list[Part]:
+        """With the rows that were inserted by SQL, which belong to no load."""
+        inserted = Part(f"load={NULL_PARTITION}", "", files=0, bytes=0, siblings=1)
+        return super().parts() + [inserted] * (self.folder / inserted.load).exists()
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        raise ValueError(f"readers of {self.name} would see rows twice while it is compacted")
+
     def register(self) -> None:
         """Name the table if need be, and bring the catalog up to date with its folder."""
         self.folder.create()
@@ -31,7 +43,7 @@ class NamedTable(AppendTable):
         partitions = "load string, log_date date" if self.dated_by else "load string"
         self._sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            f"PARTITIONED BY ({partitions}) LOCATION {_quoted(self.folder.qualified_path())}"
+            f"PARTITIONED BY ({partitions}) LOCATION {quoted(self.folder.qualified_path())}"
         )
         self._sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
@@ -39,10 +51,10 @@ class NamedTable(AppendTable):
         if not self.folder.spark.catalog.tableExists(self.name):
             self.register()
             return
-        specs = [f"load = {_quoted(load.removeprefix('load='))}"]
+        specs = [f"load = {quoted(load.removeprefix('load='))}"]
         if self.dated_by:
             days = [name.partition("=")[2] for name in (self.folder / load).names("log_date=*")]
-            specs = [f"{specs[0]}, log_date = {_quoted(day)}" for day in days]
+            specs = [f"{specs[0]}, log_date = {quoted(day)}" for day in days]
         if specs:
             partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
             self._sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
@@ -62,7 +74,7 @@ class LogDatabase(LogStore):
         if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII):
             raise ValueError(f"not a database name: {name!r}")
         self.name = name
-        place = f" LOCATION {_quoted(location)}" if location else ""
+        place = f" LOCATION {quoted(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{place}")
         super().__init__(spark, location or unquote(spark.catalog.getDatabase(name).locationUri))
         for table in (self.original_requests, self.errors):
@@ -111,5 +123,6 @@ def _declaration(column: StructField) -> str:
     return f"{declared} DEFAULT {default}" if default else declared
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """The text as a literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

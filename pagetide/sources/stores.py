@@ -10,8 +10,9 @@ from pagetide import schemas
 from pagetide.functions.timestamps import MILLISECOND, floor_time
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.scratch import scratch_folder
+from pagetide.runtime.session import run_together
 from pagetide.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
-from pagetide.sources.tables import AppendTable, KeyedTable
+from pagetide.sources.tables import TARGET_FILE_BYTES, AppendTable, KeyedTable
 
 # A logged row also says which raw request it came from; history from elsewhere has null there.
 STORED_REQUESTS = schemas.with_columns(schemas.REQUEST_LOG, request_id=LONG)
@@ -78,18 +79,20 @@ class LogStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        log = partial(self._table, key=["request_id"], dated_by="created_at")
+        log = partial(self._table, key=["request_id"], dated_by="created_at", merges=True)
         self.original_requests = log("requests", STORED_REQUESTS)
         self.normalized_requests = log("requests_normalized", NORMALIZED_REQUESTS)
         self.errors = log("errors", STORED_ERRORS)
         self.audit = log("audit", AUDIT, dated_by="received_at", file_format="json")
         self.timings = log("timings", TIMINGS, dated_by="received_at")
         self.responses = log("responses", RESPONSES, dated_by="received_at")
+        # The alerts are a queue that streams read, so their loads stay as they are.
         self.alerts = self._table(
             "alerts", schemas.ALERT_MESSAGES, ["message_id"], dated_by="published_at"
         )
-        self.quarantine = self._table("quarantine", QUARANTINE, ["request_id", "table_name"])
-        self.ip_country = self._table("ip_country", schemas.IP_COUNTRY, ["client_ip"])
+        side_table = partial(self._table, merges=True)
+        self.quarantine = side_table("quarantine", QUARANTINE, ["request_id", "table_name"])
+        self.ip_country = side_table("ip_country", schemas.IP_COUNTRY, ["client_ip"])
 
     @property
     def is_migrated(self) -> bool:
@@ -99,6 +102,12 @@ class LogStore:
     def requests(self) -> AppendTable:
         return self.normalized_requests if self.is_migrated else self.original_requests
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge the small files of all tables that allow it, and list the paths no longer read."""
+        tables = [own for own in vars(self).values() if isinstance(own, AppendTable) and own.merges]
+        run_together(self.spark, *(partial(table.compact, target_bytes) for table in tables))
+        return [path for table in tables for path in table.superseded()]
+
     def last_id(self) -> int:
         """The greatest id in either log; 0 if both are empty."""
         if not (self.requests.load_count() or self.errors.load_count()):

@@ -1,26 +1,34 @@
 """Output tables that grow by whole loads.
 
-A table is a folder of ``load=<number>_<tag>`` partitions, so ``spark.read`` can open it. A load
-appears whole or not at all, and nothing is ever overwritten or deleted. A table has one writer.
+A table is a folder of ``load=<number>_<tag>`` partitions, with a journal of those that count. A
+load appears whole or not at all, and nothing is ever overwritten. A table has one writer. While
+none of its parts is :meth:`~AppendTable.superseded`, plain ``spark.read`` can open it too.
 """
 
+import time
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from pagetide.functions.timestamps import utc_date
 from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
 from pagetide.operators.ranking import top_per_group
-from pagetide.runtime.folders import Folder
-from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.folders import Folder, OwnFolder
+from pagetide.runtime.literals import literal_rows, literal_value
+from pagetide.runtime.metrics import observed
 from pagetide.schemas import INT, STRING, with_columns
 from pagetide.sources.inputs import stream_folder
+from pagetide.sources.loads import LoadLog, Part, files_needed, paths_of, worth_merging
 
-_BASE_TAG = "base"
-_LOADS = "load=[0-9]*"
+TARGET_FILE_BYTES = 128 << 20
+# How long the files that a merge replaced are kept for the readers that have begun with them.
+READING_TIME = timedelta(hours=6)
+# How Spark writes null as the value of a partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class AppendTable:
@@ -28,6 +36,9 @@ class AppendTable:
 
     ``key`` identifies a row for :meth:`append_missing`. With ``dated_by``, a timestamp column,
     each load is also partitioned by that column's UTC date, as ``log_date``.
+
+    A table that ``merges`` keeps its files few by itself: after an append, it merges each tier of
+    small parts that has filled up. It cannot be read as a stream.
     """
 
     def __init__(
@@ -38,12 +49,17 @@ class AppendTable:
         *,
         dated_by: str | None = None,
         file_format: str = "parquet",
+        merges: bool = False,
     ):
         self.folder = folder
         self.schema = schema
         self.key = list(key)
         self.dated_by = dated_by
         self.file_format = file_format
+        self.merges = merges
+        self._log = LoadLog(folder)
+        self._made: dict[str, OwnFolder] = {}
+        self._replaced: dict[Part, float] = {}
         self._partitions: dict[str, Column] = {}
         self._stored_schema = with_columns(schema, load=STRING)
         if dated_by:
@@ -52,22 +68,36 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; later loads don't show in the returned DataFrame."""
-        return self._scan().select(self.schema.names)
+        return self.read_parts(self.parts())
+
+    def parts(self) -> list[Part]:
+        """What the table is made of now, oldest first."""
+        return self._log.parts()
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows stored in some of its :meth:`parts`."""
+        return self._scan(parts).select(self.schema.names)
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The rows of a dated table from ``first`` to ``last``; other days' files stay closed."""
-        return self._scan().where(F.col("log_date").between(first, last)).select(self.schema.names)
+        start, end = (f"log_date={day.isoformat()}" for day in (first, last))
+        listed = [part for part in self.parts() if start <= part.partition <= end]
+        days = self._scan(listed).where(F.col("log_date").between(first, last))
+        return days.select(self.schema.names)
 
     def read_stream(self) -> DataFrame:
-        """The rows of a Parquet table as a stream, load by load."""
+        """The rows of a Parquet table as a stream, load by load. Never compact such a table."""
+        if self.merges:
+            raise ValueError(f"a stream of {self.folder.path} would see merged rows again")
         loads = stream_folder(self.folder.spark, self.folder.path, self._stored_schema)
         return loads.select(self.schema.names)
 
     def load_count(self) -> int:
-        return self.folder.count(_LOADS)
+        """The number of the latest load, merged ones included; 0 for a new table."""
+        return self._log.last()["number"]
 
     def has_load(self, tag: str) -> bool:
-        return self.folder.count(f"{_LOADS}_{tag}") > 0
+        return self._log.has(tag)
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless it has been filled before."""
@@ -77,12 +107,15 @@ class AppendTable:
     def append(self, rows: DataFrame, tag: str = "") -> int:
         """Add the rows as one load and return their number.
 
-        A ``tag`` of letters, digits and hyphens names the load, and a load whose name is already
-        there is skipped. That is what makes a replayed micro-batch harmless.
+        A ``tag`` of letters, digits and hyphens names the load, and a load whose name was ever
+        added is skipped. That is what makes a replayed micro-batch harmless.
         """
         if tag and self.has_load(tag):
             return 0
-        return self._write_load(rows, tag)
+        added = self._write_load(self._arranged(rows), tag)
+        if self.merges and self._merge(TARGET_FILE_BYTES, by_tier=True):
+            self.remove_replaced()
+        return added
 
     def append_missing(self, rows: DataFrame, days: tuple[date, date] | None = None) -> int:
         """Add the rows whose key is not stored yet and return their number.
@@ -94,31 +127,78 @@ class AppendTable:
             rows = join_lookup(rows, stored.select(self.key), self.key, "left_anti")
         return self.append(rows)
 
-    def _write_load(self, rows: DataFrame, tag: str) -> int:
-        written, partitions = Observation(), list(self._partitions)
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite each day's small files into as few as there can be of about ``target_bytes``.
+
+        Readers get the old files or the new ones, whenever it stops. The old ones stay in the
+        folder until :meth:`remove_replaced`.
+        """
+        self._merge(target_bytes, by_tier=False)
+
+    def remove_replaced(self, after: timedelta = READING_TIME) -> None:
+        """Delete the parts that were replaced at least so long ago, if this object wrote them.
+
+        Files from earlier runs are never deleted; :meth:`superseded` lists them for their owner.
+        """
+        deadline = time.monotonic() - after.total_seconds()
+        due = [part for part, replaced_at in self._replaced.items() if replaced_at <= deadline]
+        for part in due:
+            self._made[part.load].remove(part.partition)
+            del self._replaced[part]
+        needed = {part.load for part in (*self.parts(), *self._replaced)}
+        for load in {part.load for part in due} - needed:
+            self._made.pop(load).remove()
+
+    def superseded(self) -> list[str]:
+        """The paths in the folder that hold data which is no longer read."""
+        last, current = self._log.last().get("load", ""), {part.path for part in self.parts()}
+        loads = [load for load in self.folder.names("load=[0-9]*") if load <= last]
+        stored = (f"{load}/{own}" for load in loads for own in (self.folder / load).data_sizes())
+        return [(self.folder / path).path for path in stored if path.rstrip("/") not in current]
+
+    def _merge(self, target_bytes: int, *, by_tier: bool) -> bool:
+        if parts := worth_merging(self.parts(), target_bytes, by_tier=by_tier):
+            rows = self._in_files(self.read_parts(parts), files_needed(parts, target_bytes))
+            self._write_load(rows, "_merged", parts)
+        return bool(parts)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """New rows with their partition columns, in tasks that each write few files."""
         rows = rows.select(self.schema.names)
-        if partitions:
-            # Otherwise every task would write a small file for each partition that it has rows of.
-            rows = rows.withColumns(self._partitions).hint("rebalance", *partitions)
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partitions)
-        name = f"load={self._last_number('*') + 1:010d}_{tag}"
-        if not self.folder.publish(name, lambda draft: writer.save(draft.path, self.file_format)):
-            raise OSError(f"another job is writing to {self.folder.path}")
-        self._written(name)
+        if not self._partitions:
+            return rows
+        return rows.withColumns(self._partitions).hint("rebalance", *self._partitions)
+
+    def _in_files(self, rows: DataFrame, files: dict[str, int]) -> DataFrame:
+        """Stored rows with their partition columns, in one task for each of a partition's files."""
+        starts = accumulate(files.values(), initial=0)
+        spans = {name.partition("=")[2]: [next(starts), count] for name, count in files.items()}
+        values = (F.col(name).cast("string") for name in self._partitions)
+        partition = F.coalesce(*values, F.lit(NULL_PARTITION if self._partitions else ""))
+        span = literal_value(spans, "map<string, array<int>>")[partition]
+        rows = rows.withColumns(self._partitions)
+        task = span[0] + F.pmod(F.hash(*self.schema.names), span[1])
+        return rows.withColumn("_task", task).repartitionById(next(starts), "_task").drop("_task")
+
+    def _write_load(self, rows: DataFrame, tag: str, replaced: Sequence[Part] = ()) -> int:
+        rows, written = observed(rows, {"rows": F.count("*")})
+        writer = rows.write.partitionBy(list(self._partitions))
+        load, self._made[load] = self._log.add(
+            tag, lambda draft: writer.save(draft.path, self.file_format), replaced
+        )
+        self._replaced |= {part: time.monotonic() for part in replaced if part.load in self._made}
+        self._written(load)
         return written.get["rows"]
 
     def _written(self, load: str) -> None:
         """Called with the folder name of each new load."""
 
-    def _last_number(self, tag: str) -> int:
-        """The number of the latest load whose tag matches a glob pattern; 0 if there is none."""
-        name = self.folder.last_name(f"{_LOADS}_{tag}")
-        return int(name.removeprefix("load=").partition("_")[0]) if name else 0
-
-    def _scan(self) -> DataFrame:
-        if not self.load_count():
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
             return literal_rows(self.folder.spark, [], self._stored_schema)
-        return self.folder.spark.read.load(self.folder.path, self.file_format, self._stored_schema)
+        paths = [f"{self.folder.path}/{path}" for path in paths_of(parts)]
+        reader = self.folder.spark.read.option("basePath", self.folder.path)
+        return reader.load(paths, self.file_format, self._stored_schema)
 
 
 class KeyedTable(AppendTable):
@@ -142,51 +222,42 @@ class KeyedTable(AppendTable):
             self._stored_schema = with_columns(self._stored_schema, **{self._part: INT})
 
     def read(self) -> DataFrame:
-        return self._current("")
+        return self._current(self.parts())
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows with a key in ``wanted``. Only the parts with such keys are listed."""
-        keys, inside = wanted.select(self.key), ""
+        keys, parts = wanted.select(self.key), self.parts()
         if self._partitions:
-            touched = keys.agg(F.collect_set(self._partitions[self._part])).first()[0]
-            inside = f"/{self._part}={{{','.join(map(str, touched or [0]))}}}"
-            base = self.folder / f"load={self._base_number():010d}_*"
-            if base.count("part*") != base.count(f"{self._part}=*"):
+            if not all(part.partition.startswith(f"{self._part}=") for part in parts):
                 raise ValueError(f"{self.folder.path} was written with another number of parts")
-        return self._current(inside).join(keys.distinct(), self.key, "left_semi")
+            numbers = keys.agg(F.collect_set(self._partitions[self._part])).first()[0]
+            touched = {f"{self._part}={number}" for number in numbers}
+            parts = [part for part in parts if part.partition in touched]
+        return self._current(parts).join(keys.distinct(), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, tag: str = "") -> int:
         """Insert or replace rows, which must be unique on the key, and return their number."""
         written = self.append(rows, tag)
-        if self._last_number("*") - self._base_number() >= self.COMPACT_AFTER:
+        if len({part.load for part in self.parts()}) > self.COMPACT_AFTER:
             self.compact()
         return written
 
-    def compact(self) -> None:
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Write the current rows as a new base. Earlier loads are no longer read."""
-        self._write_load(self.read(), _BASE_TAG)
-
-    def _current(self, inside: str) -> DataFrame:
-        """The latest row of each key, from the live loads' entries that match a glob pattern."""
-        live = self.folder.names(_LOADS, start=f"load={self._base_number():010d}")
-        current = self._open(live[:1], inside)
-        if len(live) > 1:
-            changes = self._open(live[1:], inside)
+        if parts := self.parts():
+            rows = self._in_files(self._current(parts), files_needed(parts, target_bytes))
+            self._write_load(rows, "base", parts)
+            self.remove_replaced()
+
+    def _current(self, parts: list[Part]) -> DataFrame:
+        """The latest row of each key in these parts."""
+        current = self._scan([part for part in parts if part.load == parts[0].load])
+        if later := [part for part in parts if part.load != parts[0].load]:
+            changes = self._scan(later)
             # While the changed keys can be broadcast, the base is read without a shuffle.
             changed = changes.select(self.key)
             kept = join_lookup(current, changed, self.key, "left_anti", hot=NO_HOT_KEYS)
-            if len(live) > 2:
+            if later[0].load != later[-1].load:
                 changes = top_per_group(changes, 1, self.key, [F.desc("load")]).drop("place")
             current = kept.unionByName(changes)
         return current.select(self.schema.names)
-
-    def _open(self, loads: list[str], inside: str) -> DataFrame:
-        spark = self.folder.spark
-        paths = [path for load in loads for path in self.folder.paths(load + inside)]
-        if not paths:
-            return literal_rows(spark, [], self._stored_schema)
-        reader = spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths)
-
-    def _base_number(self) -> int:
-        return self._last_number(_BASE_TAG) or 1
