@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pagetide.ml.features import (
 from pagetide.ml.forest import Forest, ForestSettings
 from pagetide.operators.joins import join_lookup
 from pagetide.runtime.folders import Folder
+from pagetide.runtime.journal import Editions
 from pagetide.runtime.scratch import Snapshot
 
 
@@ -106,9 +108,8 @@ class Model:
     @classmethod
     def saved(cls, spec: ModelSpec, rows: DataFrame, parent: Folder) -> "Model":
         """The model saved under ``parent``, trained on all eligible rows if there is none yet."""
-        name = f"{spec.label}_model"
-        parent.publish(name, lambda draft: cls.fit(spec, spec.eligible(rows), draft))
-        return cls(spec, parent / name)
+        editions = Editions(parent / f"{spec.label}_model")
+        return cls(spec, editions.publish_once(partial(cls.fit, spec, spec.eligible(rows))))
 
     @property
     def importances(self) -> dict[str, float]:

@@ -10,6 +10,7 @@ from pagetide.operators.traffic import standard_reports
 from pagetide.plans.ingest import Ingester
 from pagetide.plans.training import COMPLETION_MARKER, MODELS, PublishedModel, migrate_and_train
 from pagetide.runtime.folders import Folder
+from pagetide.runtime.journal import Editions
 from pagetide.sources.stores import LogStore
 from pagetide.streaming.alerts import log_alerts
 from pagetide.streaming.runner import Checkpoint, finish
@@ -30,7 +31,8 @@ def requests_to_models(
     if not (out / COMPLETION_MARKER).exists():
         Ingester(store, objects).ingest(raw)
         _log_new_alerts(store)
-        out.publish("traffic_report", lambda draft: report_traffic(store).write.parquet(draft.path))
+        report = Editions(out / "traffic_report")
+        report.publish_once(lambda draft: report_traffic(store).write.parquet(draft.path))
     return migrate_and_train(store, out, specs)
 
 

@@ -11,8 +11,10 @@ from pagetide.operators import links, words
 from pagetide.operators.corpus import generate_pages
 from pagetide.operators.pagerank import DAMPING, THRESHOLD, PageRank, rank_nodes
 from pagetide.operators.pages import SITE_PREFIX, numbered_pages, staged_objects
+from pagetide.runtime.folders import Folder
+from pagetide.runtime.journal import Editions
 from pagetide.runtime.session import run_together
-from pagetide.sources.files import read_html_files, read_numbered_files
+from pagetide.sources.files import read_html_files, read_numbered_files, write_files
 from pagetide.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,7 @@ class Site:
         bucket: the root of a file tree or object store that holds the site under ``prefix``.
         table: a table of store objects that holds the site under ``prefix``.
         skipped: counts the numbered files that were passed over because they would not open.
+        listed: whether numbered files are found by a listing, or else by trying each number.
     """
 
     folder: str | None = None
@@ -34,6 +37,7 @@ class Site:
     table: DataFrame | None = None
     prefix: str = SITE_PREFIX
     skipped: Accumulator | None = None
+    listed: bool = True
 
     def __post_init__(self):
         if sum(source is not None for source in (self.folder, self.bucket, self.table)) != 1:
@@ -53,7 +57,9 @@ class Site:
         if self.table is not None:
             return self.table
         root = self.folder or self.bucket
-        return read_numbered_files(spark, root, self.prefix, num_files, self.skipped)
+        return read_numbered_files(
+            spark, root, self.prefix, num_files, self.skipped, listed=self.listed
+        )
 
 
 @dataclass(frozen=True)
@@ -110,6 +116,19 @@ def upload(staged: DataFrame, store: KeyedTable, prefix: str = SITE_PREFIX) -> i
     return uploaded
 
 
+def export_edition(objects: DataFrame, out: Folder) -> Folder:
+    """Write the objects as a new tree of files to be served, and return its root.
+
+    ``Editions(out).current()`` names the earlier tree until every file of this one is written.
+    """
+
+    def write(draft: Folder) -> None:
+        draft.create()
+        log.info("exported %d files to %s", write_files(objects, draft.path), draft.path)
+
+    return Editions(out).publish(write)
+
+
 def generate_site(
     store: KeyedTable,
     page_count: int,

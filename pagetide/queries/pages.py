@@ -1,13 +1,19 @@
-"""The site's objects: listing, uploading, exporting and generating them."""
+"""The site's objects: listing, uploading, publishing, exporting and generating them."""
+
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide.operators import corpus, pages
-from pagetide.plans.site import generate_site, upload
+from pagetide.plans.site import export_edition, generate_site, upload
 from pagetide.queries.shared_sql import UPLOADS
-from pagetide.runtime.scratch import scratch_folder
-from pagetide.sources.files import read_html_files, write_files
+from pagetide.runtime.journal import Editions
+from pagetide.runtime.scratch import Snapshot, scratch_folder
+from pagetide.sources.files import read_html_files
 from pagetide.sources.inputs import read_table
+from pagetide.sources.releases import ReleaseStore
 from pagetide.sources.stores import object_store
 
 
@@ -44,8 +50,9 @@ FROM site_objects s FULL JOIN uploads u USING (object_name)"""
 
 def export_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the staged pages to a tree of files that can be served, and fingerprint the copies."""
-    root = scratch_folder(spark).path
-    write_files(pages.staged_objects(read_table(spark, data_dir, "staged_files")), root)
+    out = scratch_folder(spark)
+    export_edition(pages.staged_objects(read_table(spark, data_dir, "staged_files")), out)
+    root = Editions(out).current().path
     copies = pages.fingerprints(read_html_files(spark, root, recursive=True))
     return copies.select("object_name", "size_bytes", "body_md5")
 
@@ -55,6 +62,44 @@ WITH {UPLOADS}
 SELECT object_name, strlen(body) AS size_bytes, md5(body) AS body_md5 FROM uploads"""
 
 
+def publish_to_object_store(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Publish the site and then its staged pages, rehearsing a stop in the second release.
+
+    Lists what a new reader of the store's ``location`` sees after each of the three stages.
+    """
+    location = location or scratch_folder(spark).path
+    store, stages = ReleaseStore(spark, location), []
+    uploads = pages.staged_objects(read_table(spark, data_dir, "staged_files"))
+
+    def look(stage: str) -> None:
+        seen = pages.fingerprints(ReleaseStore(spark, location).read())
+        columns = F.lit(stage).alias("stage"), "object_name", "release_number", "body_md5"
+        stages.append(Snapshot(seen.select(*columns)).rows)
+
+    store.publish(1, read_table(spark, data_dir, "site_objects"))
+    look("published")
+    if store.current_number() == 1:
+        with suppress(InterruptedError), store.drafting(2) as draft:
+            draft.put(uploads)
+            raise InterruptedError("stopped after the data was written")
+    look("interrupted")
+    store.publish(2, uploads)
+    look("resumed")
+    return reduce(DataFrame.union, stages)
+
+
+PUBLISH_TO_OBJECT_STORE_SQL = f"""
+WITH {UPLOADS}
+SELECT unnest(['published', 'interrupted']) AS stage, object_name, 1 AS release_number,
+       md5(body) AS body_md5
+FROM site_objects
+UNION ALL
+SELECT 'resumed', object_name, 2, md5(coalesce(u.body, s.body))
+FROM site_objects s FULL JOIN uploads u USING (object_name)"""
+
+
 def generate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate and store a site with as many pages as the store has objects, and describe it."""
     store = object_store(spark, scratch_folder(spark).path)

@@ -16,6 +16,7 @@ from pagetide.plans import chain, training
 from pagetide.queries import models, streams
 from pagetide.queries.shared_sql import CLASSIFIED, PARSED
 from pagetide.runtime.folders import Folder
+from pagetide.runtime.journal import Editions
 from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import LOG_WIDTHS, REQUEST_LOG, STRING, schema_of
 from pagetide.sources.inputs import read_table
@@ -312,12 +313,36 @@ def test_the_whole_chain_finishes_after_a_stop_and_then_rests(spark, awkward_dir
     summaries = rows_of(training.overview(run([COUNTRY, INCOME])))
 
     files = files_under(tmp_path)
-    assert files[tmp_path / "out/_SUCCESS"] >= files[tmp_path / "out/income/report/_SUCCESS"]
+    income = training.PublishedModel(INCOME, out).folder.path
+    assert files[tmp_path / "out/_SUCCESS"] >= files[tmp_path / income / "report/_SUCCESS"]
     assert_rows(training.overview(run([COUNTRY, INCOME])), summaries)
     assert files_under(tmp_path) == files
 
     banned = len(run_sql(awkward_dir, streams.STREAM_PUBLISH_ALERTS_SQL))
     assert read_alert_log(spark, f"{store.folder.path}/alert_log").count() == banned
-    report = spark.read.parquet(f"{out.path}/traffic_report").where("report = 'gender'")
+    reports = spark.read.parquet(Editions(out / "traffic_report").current().path)
+    report = reports.where("report = 'gender'")
     assert report.agg(F.sum("request_count")).first()[0] == store.requests.read().count()
     assert store.requests.read().groupBy("id").count().where("count > 1").isEmpty()
+
+
+def test_a_model_that_is_trained_again_replaces_the_old_one_only_when_whole(
+    spark, tmp_path, monkeypatch
+):
+    def publish(country: str, **options) -> None:
+        log = literal_rows(spark, [logged(n, country) for n in range(20)], REQUEST_LOG)
+        training.publish_model(COUNTRY, log, Folder(spark, tmp_path), **options)
+
+    def answers() -> set:
+        current = training.PublishedModel(COUNTRY, Folder(spark, tmp_path))
+        assert current.report().count() > 10
+        return {row.predicted for row in current.predictions().collect()}
+
+    publish("Arden")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(training, "render", stop)
+        publish("Brill", again=True)
+    publish("Brill")
+    assert answers() == {"Arden"}
+    publish("Brill", again=True)
+    assert answers() == {"Brill"}
