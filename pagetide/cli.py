@@ -7,23 +7,24 @@ import sys
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 from itertools import islice
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators.pagerank import DAMPING, THRESHOLD
-from pagetide.operators.pages import SITE_PREFIX
+from pagetide.operators.pages import SITE_PREFIX, staged_objects
 from pagetide.plans import chain, ingest, migration, site, training
 from pagetide.queries.registry import all_queries
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.session import build_session
 from pagetide.servers import SERVERS
+from pagetide.sources.catalog import Catalog
 from pagetide.sources.database import LogDatabase
 from pagetide.sources.files import read_staged_files, write_files
 from pagetide.sources.inputs import read_table, stream_table
 from pagetide.sources.jdbc import RelationalDatabase
+from pagetide.sources.releases import ReleaseStore
 from pagetide.sources.stores import LogStore, object_store
 from pagetide.streaming import alerts, requests
 from pagetide.streaming.runner import Checkpoint, finish
@@ -46,6 +47,11 @@ OPTIONS = {
     "--damping": {"type": float, "default": DAMPING},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "relative change to stop at"},
     "--num-files": {"type": int, "help": "take only the pages numbered below this"},
+    "--unlisted": {"action": "store_true", "help": "try each page number instead of listing"},
+    "--edition": {"action": "store_true", "help": "write a new tree, current only once whole"},
+    "--release": {"required": True, "type": int, "help": "number of the release, from 1"},
+    "--file-mb": {"type": int, "default": 128, "help": "size that merged files should have"},
+    "--buckets": {"type": int, "help": "also publish both tables in so many buckets by address"},
     "--pages": {"type": int, "default": 10_000},
     "--link-limit": {"type": int, "default": 250, "help": "a page has fewer links than this"},
     "--seed": {"type": int, "default": 0},
@@ -96,8 +102,24 @@ def upload(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write an object store table out as files."""
-    written = write_files(object_store(spark, args.objects).read(), args.out)
-    print(f"wrote {written} files to {args.out}")
+    objects = object_store(spark, args.objects).read()
+    if args.edition:
+        print(f"now serving {site.export_edition(objects, Folder(spark, args.out)).path}")
+    else:
+        print(f"wrote {write_files(objects, args.out)} files to {args.out}")
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Publish a folder's HTML files as the next release, in a store that need not rename."""
+    changes = staged_objects(read_staged_files(spark, args.source), args.prefix)
+    is_new = ReleaseStore(spark, args.out).publish(args.release, changes)
+    print(f"release {args.release} {'is now current' if is_new else 'was published before'}")
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a log store's small files, and print the paths that are no longer read."""
+    for path in _store(spark, args).compact(args.file_mb << 20):
+        print(path)
 
 
 def create_tables(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +158,7 @@ def ingest_batch(spark: SparkSession, args: Namespace) -> None:
 def ingest_stream(spark: SparkSession, args: Namespace) -> None:
     """Do the same continuously, as files of raw requests arrive."""
     raw, store = stream_table(spark, args.data, "raw_requests"), _store(spark, args)
-    objects = partial(read_table, spark, args.data, "site_objects")
+    objects = Catalog.of_table(args.data, store.folder / "catalog")
     finish(requests.ingest_requests(raw, ingest.Ingester(store, objects), _checkpoint(args)))
 
 
@@ -162,6 +184,8 @@ def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move a log store's countries into the address lookup."""
     store = _store(spark, args)
     migration.migrate(store)
+    if args.buckets:
+        migration.migrate_to_buckets(store, args.buckets)
     return migration.table_sizes(store)
 
 
@@ -185,13 +209,15 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 # The jobs and their options. Those that analyse a site also take one of SITE_SOURCES.
 SITE_JOBS: dict[Job, list[str]] = {
     link_report: ["--prefix", "--damping", "--threshold", "--save"],
-    top_links: ["--prefix", "--num-files", "--save"],
-    top_bigrams: ["--prefix", "--num-files", "--save"],
+    top_links: ["--prefix", "--num-files", "--unlisted", "--save"],
+    top_bigrams: ["--prefix", "--num-files", "--unlisted", "--save"],
 }
 OTHER_JOBS: dict[Job, list[str]] = {
     generate: ["--objects", "--prefix", "--pages", "--link-limit", "--seed"],
     upload: ["--source", "--objects", "--prefix"],
-    export: ["--objects", "--out"],
+    export: ["--objects", "--out", "--edition"],
+    release: ["--source", "--out", "--release", "--prefix"],
+    compact: [*STORE, "--file-mb"],
     create_tables: ["--data", "--logs", "--database"],
     adopt: ["--data", *STORE],
     adopt_database: ["--url", "--properties", *STORE],
@@ -201,7 +227,7 @@ OTHER_JOBS: dict[Job, list[str]] = {
     alert_log: ["--data", "--out", "--checkpoint", "--interval"],
     alert_console: ["--data", "--checkpoint", "--interval"],
     report: [*STORE, "--save"],
-    migrate: [*STORE],
+    migrate: [*STORE, "--buckets"],
     train: [*STORE, "--out"],
     run_all: ["--data", *STORE, "--out"],
     query: ["name", "--data", "--save"],
@@ -266,7 +292,8 @@ def _site(spark: SparkSession, args: Namespace) -> site.Site:
         table = object_store(spark, args.objects).read()
     elif args.data:
         table = read_table(spark, args.data, "site_objects")
-    return site.Site(args.folder, args.bucket, table, args.prefix, args.skipped)
+    listed = not getattr(args, "unlisted", False)
+    return site.Site(args.folder, args.bucket, table, args.prefix, args.skipped, listed)
 
 
 def _traffic(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:

@@ -12,11 +12,14 @@ from pagetide.functions.timestamps import utc_date
 from pagetide.operators import records
 from pagetide.operators.addresses import first_countries
 from pagetide.operators.alerts import raise_alerts
+from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
+from pagetide.operators.pages import as_folder
 from pagetide.operators.ranking import numbered
 from pagetide.operators.requests import classify, once, parse, with_backend
 from pagetide.runtime.scratch import Snapshot, scratch_scope
 from pagetide.runtime.session import run_together
 from pagetide.servers import LOGGING, Server
+from pagetide.sources.catalog import Catalog
 from pagetide.sources.stores import LogStore
 from pagetide.sources.tables import AppendTable
 
@@ -62,10 +65,11 @@ class Ingester:
 
     The site's ``objects`` may be given as a function, which is asked anew for every batch. So is
     ``uploads``, whose objects count only for requests received from their ``updated_at`` on.
+    Give a large site as a :class:`Catalog`, and a batch reads only the part that it asks for.
     """
 
     store: LogStore
-    objects: DataFrame | Current
+    objects: DataFrame | Current | Catalog
     server: Server = LOGGING
     outputs: tuple[str, ...] = OUTPUTS
     uploads: Current | None = None
@@ -94,8 +98,19 @@ class Ingester:
             return self._write(batch, lambda table, rows: table.append(rows, tag))
 
     def _classify(self, parsed: DataFrame) -> DataFrame:
-        objects = self.objects if isinstance(self.objects, DataFrame) else self.objects()
-        uploads = self.uploads() if self.uploads else None
+        name = F.concat(F.lit(as_folder(self.server.prefix)), "file_name").alias("object_name")
+        if isinstance(self.objects, Catalog):
+            objects = self.objects.covering(parsed.select(name))
+        else:
+            objects = self.objects if isinstance(self.objects, DataFrame) else self.objects()
+        uploads = None
+        if self.uploads:
+            # The two are joined with each other, so they are first cut to the names asked for.
+            asked = Snapshot(parsed.select(name).distinct())
+            objects, uploads = (
+                join_lookup(own, asked, "object_name", "left_semi", hot=NO_HOT_KEYS)
+                for own in (objects, self.uploads())
+            )
         return classify(parsed, objects, self.server, uploads).drop("backend_id")
 
     def _write(

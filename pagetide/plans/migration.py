@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.addresses import first_countries
+from pagetide.sources.bucketed import BucketedLog
 from pagetide.sources.stores import LogStore
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,17 @@ def migrate(store: LogStore) -> bool:
     return True
 
 
+def migrate_to_buckets(store: LogStore, buckets: int | None = None) -> BucketedLog:
+    """Migrate if need be, and publish both tables as they are now, bucketed by address.
+
+    That costs one shuffle of the log, and saves one in every later join with a lookup that is too
+    large to broadcast. Call it again to take in the requests that have come since.
+    """
+    migrate(store)
+    requests, lookup = store.requests.read(), store.ip_country.read()
+    return BucketedLog.publish(requests, lookup, store.folder / "bucketed", buckets)
+
+
 def table_sizes(store: LogStore) -> DataFrame:
     """The number of rows in the request log and in the lookup."""
     requests, lookup = (

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators import addresses
-from pagetide.plans.migration import merge_addresses, migrate, table_sizes
+from pagetide.plans.migration import merge_addresses, migrate, migrate_to_buckets, table_sizes
 from pagetide.queries.shared_sql import BANNED_NAMES
+from pagetide.runtime.scratch import scratch_folder
+from pagetide.schemas import REQUEST_LOG
+from pagetide.sources.bucketed import BucketedLog
 from pagetide.sources.inputs import read_table
 from pagetide.sources.stores import scratch_log_store
 
@@ -75,6 +78,25 @@ SELECT id, created_at, ip_country.country, client_ip, gender, age, income, is_ba
 FROM request_log JOIN ip_country USING (client_ip)"""
 
 
+def normalize_into_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate a copy of the log into tables bucketed by address, and count each one's requests."""
+    store = scratch_log_store(spark).start_from(requests=_requests(spark, data_dir))
+    return migrate_to_buckets(store).address_counts()
+
+
+NORMALIZE_INTO_BUCKETS_SQL = NORMALIZE_REQUESTS_SQL
+
+
+def denormalize_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log and the lookup bucketed by address, and join them without a shuffle."""
+    requests, lookup = _requests(spark, data_dir), _lookup(spark, data_dir)
+    stored = BucketedLog.publish(requests, lookup, scratch_folder(spark))
+    return stored.denormalized().select(REQUEST_LOG.names)
+
+
+DENORMALIZE_FROM_BUCKETS_SQL = DENORMALIZE_REQUESTS_SQL
+
+
 def ip_country_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's pairs of address and country, which show the addresses that have several."""
     return addresses.country_pairs(_requests(spark, data_dir))

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import servers
+from pagetide.functions.http import path_file_name
 from pagetide.operators import latency, records, requests
+from pagetide.operators.pages import SITE_PREFIX
 from pagetide.operators.requests import CLIENT_HEADERS, once
 from pagetide.plans.ingest import Ingester, decide, stored_counts
 from pagetide.queries.shared_sql import CLASSIFIED, PARSED, ROUTED
+from pagetide.runtime.scratch import scratch_folder
 from pagetide.schemas import ERROR_LOG, REQUEST_LOG
+from pagetide.sources.catalog import Catalog
 from pagetide.sources.inputs import read_table
 from pagetide.sources.stores import scratch_log_store
 
@@ -54,6 +58,18 @@ FROM parsed LEFT JOIN site_objects ON object_name = 'site/' || file_name
 WHERE http_method = 'GET' AND file_name <> '' GROUP BY ALL"""
 
 
+def lookup_indexed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same through a sorted catalog, of which only the files with such names are opened."""
+    raw, catalog = _raw(spark, data_dir), scratch_folder(spark)
+    name = F.concat(F.lit(f"{SITE_PREFIX}/"), path_file_name(F.col("url_path")))
+    asked = raw.select(name.alias("object_name"))
+    objects = Catalog.of_table(data_dir, catalog, scanned_bytes=0).covering(asked)
+    return requests.requested_objects(raw, objects)
+
+
+LOOKUP_INDEXED_OBJECTS_SQL = LOOKUP_OBJECTS_SQL
+
+
 def classify_standard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain file server's answer to each request."""
     decisions = _decisions(spark, data_dir, servers.STANDARD)

@@ -8,7 +8,6 @@ from pagetide.ml.features import model_rows
 from pagetide.ml.models import COUNTRY, Model
 from pagetide.operators.addresses import first_countries
 from pagetide.operators.records import fits_log
-from pagetide.operators.repeats import drop_repeats
 from pagetide.operators.requests import parse
 from pagetide.plans.ingest import Ingester
 from pagetide.runtime.folders import Folder
@@ -16,16 +15,17 @@ from pagetide.runtime.scratch import Snapshot
 from pagetide.schemas import IP_COUNTRY, LONG, STRING, schema_of, with_columns
 from pagetide.sources.tables import AppendTable, KeyedTable
 from pagetide.streaming.runner import STATE_TABLE_PARTS, Checkpoint, write_batches
+from pagetide.streaming.seen import write_first_copies
 
 
 def ingest_requests(raw: DataFrame, ingester: Ingester, checkpoint: Checkpoint) -> StreamingQuery:
     """Feed the ingester's logs, alerts, audit events and timings, with each request once.
 
-    Give it the site as a function, and pages uploaded meanwhile are seen from the next micro-batch
-    on. Only repeats within the stream are dropped, so don't give it input that a batch job had.
+    Give it the site as a catalog or a function, and uploaded pages are seen from the next batch on.
+    Only repeats within the stream are dropped, so don't give it input that a batch job had.
     """
-    fresh = drop_repeats(parse(raw, ingester.server), "request_id", checkpoint.remember)
-    return write_batches(fresh, ingester.ingest_fresh, checkpoint)
+    parsed = parse(raw, ingester.server)
+    return write_first_copies(parsed, "request_id", ingester.ingest_fresh, checkpoint)
 
 
 def live_lookup_table(
@@ -78,8 +78,9 @@ def estimate_countries(
 ) -> StreamingQuery:
     """Predict the country of each arriving request that has an address but names no country."""
     unplaced = parse(raw).where("country = '' AND client_ip != ''")
-    return write_batches(
-        drop_repeats(unplaced.select("request_id", "client_ip"), "request_id", checkpoint.remember),
+    return write_first_copies(
+        unplaced.select("request_id", "client_ip"),
+        "request_id",
         lambda batch, tag: estimates.append(model.predict(batch), tag),
         checkpoint,
     )
