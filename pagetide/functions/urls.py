@@ -53,6 +53,12 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.regexp_extract(url, PARTS, 2), AUTHORITY, 2)
 
 
+def is_fetchable(url: Column) -> Column:
+    """Whether a client could connect: the port is a number, and no '[' of the host is unclosed."""
+    port = F.regexp_extract(F.regexp_extract(url, PARTS, 2), AUTHORITY, 3)
+    return port.rlike(r"\A(:[0-9]*)?\z") & ~host_of(url).rlike(r"\[[^\]]*\z")
+
+
 def _parts(reference: Column) -> Column:
     groups = enumerate(PART_NAMES, start=1)
     return F.struct(*(F.regexp_extract(reference, PARTS, at).alias(name) for at, name in groups))

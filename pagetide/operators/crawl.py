@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.html import ANY_LINK, link_targets
-from pagetide.functions.urls import host_of, normalized, resolved
+from pagetide.functions.urls import host_of, is_fetchable, normalized, resolved
 from pagetide.operators.links import edges
 from pagetide.operators.pagerank import DAMPING, THRESHOLD, rank_pages
+from pagetide.operators.ranking import numbered
 
 
 def crawl_graph(fetches: DataFrame) -> DataFrame:
@@ -42,3 +43,25 @@ def rank_hosts(
             F.lit(len(ranks.iterations)).alias("rounds"),
         )
     )
+
+
+def frontier(
+    fetches: DataFrame, damping: float = DAMPING, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Every fetchable ``target_url`` that is linked but not crawled, in the order to fetch them.
+
+    Its ``priority`` is the summed PageRank of the ``source_pages`` that link to it, each once.
+    ``place`` counts from 1 for the highest, and no task numbers more than a block of them.
+    """
+    ranks = rank_pages(crawl_graph(fetches), damping, threshold)
+    targets = F.explode(F.array_distinct("links")).alias("target_url")
+    linked = (
+        ranks.graph.join(ranks.scores, "page")
+        .select(targets, "score")
+        .groupBy("target_url")
+        .agg(F.count("*").alias("source_pages"), F.sum("score").alias("priority"))
+    )
+    crawled = ranks.graph.select(F.col("page").alias("target_url"))
+    due = linked.join(crawled, "target_url", "left_anti").where(is_fetchable(F.col("target_url")))
+    in_order = numbered(due, [], [F.desc("priority"), "target_url"])
+    return in_order.withColumn("place", F.col("place").cast("long"))

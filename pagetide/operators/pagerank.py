@@ -2,12 +2,14 @@
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators.joins import KeyCounts, join_lookup
 from pagetide.operators.links import node_edges, with_nodes
 from pagetide.operators.ranking import top
 from pagetide.runtime.literals import literal_rows
@@ -23,6 +25,8 @@ THRESHOLD = 0.005
 ITERATIONS_PER_SNAPSHOT = 5
 # The iterations before the first snapshot, which is all that an evenly linked site needs.
 FIRST_ITERATIONS = 3
+# About the most links of a page that are gathered into one row, when they come as a row each.
+ROW_LINKS = 100_000
 
 
 class Iteration(NamedTuple):
@@ -75,23 +79,20 @@ def rank_pages(
 
 def rank_nodes(pages: Snapshot, damping: float, threshold: float) -> PageRank:
     """:func:`rank_pages` for a graph that ``with_nodes`` has stored already."""
-    if not (0 <= damping < 1 and threshold > 0):
-        raise ValueError("the scores only settle with 0 <= damping < 1 and a positive threshold")
-    spark, stored = pages.rows.sparkSession, pages.rows.drop("node")
-    if not pages.count:
-        return PageRank(stored, 0, stored.select("page", F.lit(0.0).alias("score")), [])
-    with default_settings(spark, partition_defaults(spark)):
-        adjacency = _adjacency(pages.rows).persist()
-        try:
-            # Filling the cache first tells the planner how it is partitioned.
-            adjacency.count()
-            scores, iterations = _iterate(adjacency, pages.count, damping, threshold)
-        finally:
-            adjacency.unpersist()
+    stored = pages.rows.drop("node")
+    scores, iterations = _settle(lambda: _adjacency(pages.rows), pages, damping, threshold)
     named = pages.rows.join(scores, "node").select("page", "score")
     return PageRank(stored, pages.count, named, iterations)
 
 
+def rank_links(pages: Snapshot, links: DataFrame, damping: float, threshold: float) -> DataFrame:
+    """The ``score`` of each ``node`` of ``pages``, from a stored row for each link to an ``other``.
+
+    A page may have any share of the links; those of a very large one stay in several parts.
+    """
+    return _settle(lambda: _parted_adjacency(pages.rows, links), pages, damping, threshold)[0]
+
+
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each page of the graph ``after`` with its ``old_score``, if it had one, and ``new_score``."""
     spark = before.sparkSession
@@ -104,6 +105,44 @@ def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, "page", "right")
 
 
+def _settle(
+    gather: Callable[[], DataFrame], pages: Snapshot, damping: float, threshold: float
+) -> tuple[DataFrame, list[Iteration]]:
+    """Iterate over the adjacency that ``gather`` gives."""
+    if not (0 <= damping < 1 and threshold > 0):
+        raise ValueError("the scores only settle with 0 <= damping < 1 and a positive threshold")
+    spark = pages.rows.sparkSession
+    if not pages.count:
+        return pages.rows.select("node", F.lit(0.0).alias("score")), []
+    with default_settings(spark, partition_defaults(spark)):
+        adjacency = gather().persist()
+        try:
+            # Filling the cache first tells the planner how it is partitioned.
+            adjacency.count()
+            return _iterate(adjacency, pages.count, damping, threshold)
+        finally:
+            adjacency.unpersist()
+
+
+def _parted_adjacency(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Like :func:`_adjacency`, but with a row for each ``part`` of a node's ``parts``."""
+    degrees = KeyCounts(links.groupBy("node").count())
+    own = pages.select("node").join(degrees.rows, "node", "left").fillna(0)
+    # Stored rows have the same numbers in a retried task, and those tell even equal links apart.
+    numbered = links.select("node", "other", F.monotonically_increasing_id().alias("number"))
+    counted = join_lookup(numbered, degrees, "node", hot=degrees.hot_keys("node"))
+    parts = F.greatest(F.ceil(F.col("count") / ROW_LINKS), F.lit(1))
+    draw = F.when(F.col("number").isNotNull(), F.xxhash64("number")).otherwise(0)
+    return (
+        counted.unionByName(own, allowMissingColumns=True)
+        .withColumns({"parts": parts, "part": F.pmod(draw, parts)})
+        .repartition("node", "part")
+        .groupBy("node", "part", "parts", F.col("count").alias("link_count"))
+        .agg(F.collect_list("other").alias("others"))
+        .sortWithinPartitions("node", "part")
+    )
+
+
 def _adjacency(pages: DataFrame) -> DataFrame:
     """Every ``node`` with the ``others`` that its links lead to, and its ``link_count``.
 
@@ -122,7 +161,8 @@ def _adjacency(pages: DataFrame) -> DataFrame:
 def _iterate(
     adjacency: DataFrame, page_count: int, damping: float, threshold: float
 ) -> tuple[DataFrame, list[Iteration]]:
-    scores = adjacency.select("node", F.lit(1 / page_count).alias("score"))
+    nodes = adjacency.where("part = 0") if "part" in adjacency.columns else adjacency
+    scores = nodes.select("node", F.lit(1 / page_count).alias("score"))
     iterations: list[Iteration] = []
     total = 1.0
     previous = None
@@ -152,18 +192,26 @@ def _advance(
 
     An iteration is one shuffle, of sums that are already combined per receiver. They come out
     partitioned like the links, which stay where they are, so a merge join moves nothing more.
-    What a node sends to itself first is no share, but its earlier scores.
+    What a node sends to itself first is no share, but its earlier scores. If the links are in
+    parts, a second shuffle takes a node's scores to each of them.
     """
     history = scores.withColumnRenamed("score", "score_0")
+    key = [name for name in ("node", "part") if name in adjacency.columns]
     is_self = F.col("at") == 0
     receivers = F.posexplode(F.concat(F.array("node"), "others")).alias("at", "receiver")
     carried, metrics = [], {}
+    if "part" in key:
+        history = history.join(adjacency.where("part = 0").select("node", "parts"), "node")
+        carried.append(F.max(F.when(is_self, F.col("parts"))).alias("parts"))
     for step in range(1, steps + 1):
+        if "part" in key:
+            each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+            history = history.withColumn("part", each_part).drop("parts")
         old, new = f"score_{step - 1}", f"score_{step}"
         carried.append(F.max(F.when(is_self, F.col(old))).alias(old))
         received = F.sum(F.when(is_self, 0.0).otherwise(F.col(old) / F.col("link_count")))
         history = (
-            adjacency.join(history.hint("merge"), "node")
+            adjacency.join(history.hint("merge"), key)
             .select("*", receivers)
             .groupBy(F.col("receiver").alias("node"))
             .agg(*carried, (floor + damping * received).alias(new))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.operators import crawl, links, reachability, site_health
+from pagetide.operators import crawl, journeys, link_farms, links, reachability, site_health
 from pagetide.operators.pagerank import rank_pages, score_changes
 from pagetide.operators.pages import after_upload, numbered_pages, staged_objects
 from pagetide.plans.site import Site, analyze_links, most_linked_pages
@@ -241,3 +241,37 @@ GROUP BY object_name, target HAVING old_links <> new_links"""
 def pagerank_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over a crawl's own links, added up for each host."""
     return crawl.rank_hosts(read_table(spark, data_dir, "crawled_pages", spread=True))
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a crawl should fetch next: its uncrawled targets, by the PageRank that leads to them."""
+    return crawl.frontier(read_table(spark, data_dir, "crawled_pages", spread=True))
+
+
+def host_link_farms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts that link mostly to each other, with their PageRank with and without that."""
+    return link_farms.farm_hosts(read_table(spark, data_dir, "crawl_links", spread=True))
+
+
+def link_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which links visitors follow, which they never use, and where they jump without one."""
+    views = read_table(spark, data_dir, "browse_log")
+    return journeys.click_through(_strict_graph(spark, data_dir), views)
+
+
+LINK_CLICK_THROUGH_SQL = f"""
+WITH {STRICT_GRAPH},
+views AS (
+    SELECT lag({LOGGED_FILE_NAME}) OVER in_order AS page, {LOGGED_FILE_NAME} AS target,
+           epoch_us(created_at) - lag(epoch_us(created_at)) OVER in_order AS pause
+    FROM browse_log WHERE is_banned = 0 AND client_ip <> ''
+    WINDOW in_order AS (PARTITION BY client_ip ORDER BY created_at, id)),
+pairs AS (
+    SELECT page AS source_page, target AS target_page,
+           count(*) FILTER (is_link) AS link_count, count(*) FILTER (NOT is_link) AS move_count
+    FROM (SELECT page, target, true AS is_link FROM links
+          UNION ALL SELECT page, target, false FROM views WHERE pause <= 1800e6)
+    WHERE page <> target AND page IN (SELECT page FROM graph) AND target IN (SELECT page FROM graph)
+    GROUP BY ALL)
+SELECT *, move_count / nullif(sum(move_count) OVER (PARTITION BY source_page), 0) AS move_share
+FROM pairs"""

@@ -1,17 +1,21 @@
 """Reports on the stored request and error logs."""
 
 import uuid
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.timestamps import utc_date
-from pagetide.operators import site_health, traffic, visits
+from pagetide.operators import journeys, site_health, traffic, visits
 from pagetide.plans.ingest import Ingester
 from pagetide.queries.shared_sql import LOG_GROUPS, LOGGED_FILE_NAME, ROUTED
 from pagetide.runtime.scratch import scratch_folder
+from pagetide.runtime.session import run_together
 from pagetide.sources.database import LOG_TABLES, LogDatabase
 from pagetide.sources.inputs import read_table
+from pagetide.sources.tables import TARGET_FILE_BYTES, AppendTable
 
 _RANKED_GROUPS = f"""{LOG_GROUPS},
 ranked AS (
@@ -106,6 +110,78 @@ SELECT client_ip, first(id ORDER BY created_at, id) AS first_id,
 FROM counted GROUP BY client_ip, visit"""
 
 
+def visit_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that several visits took, ranked among those with the same entry and exit."""
+    return journeys.common_routes(read_table(spark, data_dir, "browse_log"))
+
+
+VISIT_FUNNELS_SQL = """
+WITH paused AS (
+    SELECT *, requested_file = lag(requested_file) OVER in_order AS is_reload,
+           coalesce(epoch_us(created_at) - lag(epoch_us(created_at)) OVER in_order > 1800e6, true)
+               AS is_new
+    FROM browse_log WHERE client_ip <> ''
+    WINDOW in_order AS (PARTITION BY client_ip ORDER BY created_at, id)),
+steps AS (
+    SELECT *,
+           count(*) FILTER (is_new) OVER (PARTITION BY client_ip ORDER BY created_at, id) AS visit
+    FROM paused WHERE is_new OR NOT is_reload),
+visits AS (
+    SELECT list(requested_file ORDER BY created_at, id) AS paths,
+           first(id ORDER BY created_at, id) AS first_id
+    FROM steps GROUP BY client_ip, visit),
+routes AS (
+    SELECT paths, count(*) AS visit_count, min(first_id) AS first_id FROM visits GROUP BY paths)
+SELECT paths[1] AS entry_path, paths[-1] AS exit_path,
+       row_number() OVER (same_ends ORDER BY visit_count DESC, first_id) AS place,
+       array_to_string(paths, ' > ') AS route, len(paths) AS step_count, visit_count,
+       visit_count / sum(visit_count) OVER same_ends AS share, first_id
+FROM routes WINDOW same_ends AS (PARTITION BY paths[1], paths[-1]) QUALIFY visit_count >= 2"""
+
+
+def compact_log_tables(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Fill both logs in eight loads, two of them replayed, compact them, and count a day's files.
+
+    The loads come in two overlapping deliveries, and each delivery ends with a compaction.
+    """
+    root, day = scratch_folder(spark), utc_date(F.col("created_at")).alias("log_date")
+
+    def filled(name: str, rows: DataFrame) -> DataFrame:
+        table = AppendTable(root / name, LOG_TABLES[name], ["id"], dated_by="created_at")
+        for delivery in (range(6), range(4, 8)):
+            for load in delivery:
+                table.append(rows.where(F.pmod("id", F.lit(8)) == load), tag=f"part-{load}")
+            table.compact(target_bytes)
+            table.remove_replaced(after=timedelta(0))
+        stored = table.read().withColumn("file", F.input_file_name())
+        return stored.groupBy(F.lit(name).alias("table_name"), day).agg(
+            F.count("*").alias("row_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.sum(F.length("requested_file")).alias("path_chars"),
+            F.count_distinct("file").alias("file_count"),
+        )
+
+    requests, errors = run_together(
+        spark,
+        partial(filled, "requests", _requests(spark, data_dir)),
+        partial(filled, "errors", _errors(spark, data_dir)),
+    )
+    return requests.union(errors)
+
+
+# For logs of which a day fits the target size.
+COMPACT_LOG_TABLES_SQL = """
+SELECT table_name, (created_at AT TIME ZONE 'UTC')::DATE AS log_date, count(*) AS row_count,
+       min(id) AS min_id, max(id) AS max_id, sum(length(requested_file))::BIGINT AS path_chars,
+       1::BIGINT AS file_count
+FROM (SELECT 'requests' AS table_name, id, created_at, requested_file FROM request_log
+      UNION ALL SELECT 'errors', id, created_at, requested_file FROM error_log)
+GROUP BY ALL"""
+
+
 def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six standard reports: outcomes, bans, genders, top countries, top age and top income."""
     return traffic.standard_reports(_requests(spark, data_dir))

@@ -93,6 +93,12 @@ PROBE_RESULTS = schema_of(
     error_text=STRING,
 )
 
+BROWSE_LOG = schema_of(
+    id=LONG, created_at=TIMESTAMP, client_ip=STRING, is_banned=INT, requested_file=STRING
+)
+
+CRAWL_LINKS = schema_of(link_id=LONG, source_url=STRING, target_url=STRING, found_at=TIMESTAMP)
+
 TABLES = {
     "site_objects": SITE_OBJECTS,
     "staged_files": STAGED_FILES,
@@ -105,4 +111,6 @@ TABLES = {
     "ip_country": IP_COUNTRY,
     "alert_messages": ALERT_MESSAGES,
     "probe_results": PROBE_RESULTS,
+    "browse_log": BROWSE_LOG,
+    "crawl_links": CRAWL_LINKS,
 }

@@ -120,6 +120,8 @@ FETCHES = [
     (5, at(0), "http://b.example:81/", '<a href="HTTP://A.EXAMPLE/x/y#z"> <a href="mailto:x">'),
     (6, at(0), "https://b.example/", '<a href="http://b.example:81">'),
     (7, at(0), "https://c.example:443/", None),
+    (10, at(0), "http://d.example", '<a href="//[::1/"> <a href="//[::1]:8/"> <a href="//e:x">'),
+    (11, at(0), "http://d.example/2", '<a href="//e:"> <a href="//[::1]:8"> <a href="//[::1]:8#">'),
     (8, at(0), "", '<a href="http://a.example">'),
     (9, at(0), "ftp://a.example/", '<a href="http://a.example">'),
 ]
@@ -240,6 +242,31 @@ def _probes() -> list[tuple]:
     return rows + rows[::9]
 
 
+def _views() -> list[tuple]:
+    """Steps in time that are often zero or within a millisecond of 30 minutes, and a gateway."""
+    draw = random.Random(2)
+    ids = iter(draw.sample(range(-500, 500), 400))
+    paths = ["/0.html", "/0.html", "/1.html", "/a/2.html/", "/3.html", "/404.html", ""]
+    rows = []
+    for address in ["gateway", "10.0.0.1", "10.0.0.1 ", ""]:
+        second = 0.0
+        for _ in range(100):
+            second += draw.choice([0, 1, 1800, *[1800.001] * 2 * (address != "gateway")])
+            is_banned = int(draw.random() < 0.1)
+            rows.append((next(ids), at(second), address, is_banned, draw.choice(paths)))
+    return rows
+
+
+_LINKS = [
+    *[("http://a.test/", "https://B.TEST:8/x"), ("https://B.TEST:8/x", "http://a.test/")] * 3,
+    *[("http://a.test/", f"http://{host}.test") for host in "aac"],
+    *[("http://c.test", "x://d.test?u=http://a.test"), ("http://d.test#", "http://c.test")],
+    *[(f"http://{host}.test", "http://a.test/") for host in "cd"],
+    *[(f"http://{one}.test", f"http://{other}.test") for one, other in ["eé", "ég", "ge", "gh"]],
+    *[("http://a.test/", odd) for odd in (None, "", "mailto:a", "https:///lost")],
+    ("about:blank", "http://e.test"),
+]
+
 TABLES = {
     "site_objects": SITE_OBJECTS,
     "staged_files": STAGED_FILES,
@@ -252,4 +279,6 @@ TABLES = {
     "ip_country": IP_COUNTRY,
     "alert_messages": ALERT_MESSAGES,
     "probe_results": _probes(),
+    "browse_log": _views(),
+    "crawl_links": [(link_id, *link, at(0)) for link_id, link in enumerate(_LINKS)],
 }

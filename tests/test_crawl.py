@@ -1,4 +1,4 @@
-"""Addresses in a crawl, and the PageRank of its hosts."""
+"""Addresses in a crawl, the PageRank of its hosts, and what to fetch next."""
 
 import re
 from collections import Counter, defaultdict
@@ -71,15 +71,33 @@ def resolved(reference: str, page: str) -> str | None:
     return normalized(urljoin(page, reference))
 
 
-@pytest.mark.queries("pagerank_by_host")
-def test_hosts_are_ranked_as_by_brute_force(results, data_dir):
+def crawl_graph(data_dir: str) -> brute_force.Graph:
     fetches = records_of(data_dir, "crawled_pages")
     fetches.sort(key=lambda row: (row["fetched_at"], row["fetch_id"]))
-    graph = {
+    return {
         page: [resolved(link, page) for link in re.findall(r'(?i)<a\s+href="([^"]*)"', html or "")]
         for page, html in ((normalized(row["url"]), row["html"]) for row in fetches)
         if page
     }
+
+
+@pytest.mark.queries("crawl_frontier")
+def test_the_frontier_is_ranked_as_by_brute_force(results, data_dir):
+    graph, sources = crawl_graph(data_dir), defaultdict(list)
+    for page, score in brute_force.pagerank(graph)[0].items():
+        for target in set(graph[page]) - graph.keys() - {None}:
+            if re.match(r"https?://(\[[^]/]*\]|[^[:/]*)(:[0-9]*)?/", target):
+                sources[target].append(score)
+    found = results["crawl_frontier"].sort_by("place")
+    expected = [(target, len(scores), sum(scores)) for target, scores in sources.items()]
+    assert_rows(found.drop_columns("place"), expected)
+    assert found["place"].to_pylist() == list(range(1, len(found) + 1))
+    assert found["priority"].to_pylist() == sorted(found["priority"].to_pylist(), reverse=True)
+
+
+@pytest.mark.queries("pagerank_by_host")
+def test_hosts_are_ranked_as_by_brute_force(results, data_dir):
+    graph = crawl_graph(data_dir)
     scores, trace = brute_force.pagerank(graph)
     host, own = {page: urlsplit(page).hostname for page in graph}, defaultdict(list)
     for page, score in scores.items():
