@@ -1,9 +1,10 @@
 """Decision trees and random forests whose data and model both stay distributed.
 
 Training rows are counted into cells, one for each distinct features and label, and every tree gets
-its own resample of them. All trees then grow together, a level at a time: aggregations choose each
-node's split, and a join sends the cells on to the children. The model is a table of nodes, and
-scoring is a join for each level. It is all DataFrame code, and the same at every size.
+its own resample of them. All trees then grow together, up to ``PAGE_LEVELS`` levels in a pass,
+from histograms that are merged across tasks. The model is a table of pages, each the subtree that
+one pass grew below a node. Scoring takes one join for each tier of pages, and walks a page inside
+the row. The steps are the same at every size.
 
 MLlib's trees don't fit this work: they stop at depth 30, keep the whole model on one machine, and
 fill a histogram of all labels by all values at every node, which is slow with many labels.
@@ -13,24 +14,28 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import accumulate
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import LongType, StructType
 
-from pagetide.ml.splits import Splitter
-from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
+from pagetide.ml.growth import MAX_FEATURES, NODE_NUMBERS, PAGE, Growth
 from pagetide.runtime.folders import Folder
+from pagetide.runtime.metrics import observed
 from pagetide.runtime.scratch import Snapshot, scratch_scope
-from pagetide.runtime.session import default_settings, partition_defaults
-from pagetide.runtime.sizes import shuffle_partitions
+from pagetide.runtime.session import default_settings, partition_defaults, run_together
+from pagetide.runtime.sizes import broadcast_limit, shuffle_partitions
 
-# Scoring stores its progress after this many levels, which keeps the plan of a deep tree short.
-LEVELS_PER_SNAPSHOT = 32
+PAGE_LEVELS = 10
+# The most cells in a block, which bounds the memory of a task, and the fewest blocks.
+BLOCK_CELLS = 250_000
+MIN_BLOCKS = 4
 MIN_ROWS_PER_TASK = 20_000
 
-_NODES = "node long, label long, feature int, threshold long"
+_PAGE_BYTES, _NODE_BYTES = 160, 29
 _LABELS = "label long, predicted string"
 
 
@@ -67,7 +72,7 @@ class Forest:
         stored = json.loads((folder / "forest.json").read_text())
         self.features: list[str] = stored["features"]
         self.importances: dict[str, float] = stored["importances"]
-        self.levels: int = stored["levels"]
+        self.tiers: list[dict[str, int]] = stored["tiers"]
         self._settings = ForestSettings(**stored["settings"])
         self._folder = folder
 
@@ -75,126 +80,159 @@ class Forest:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], settings: ForestSettings, folder: Folder
     ) -> "Forest":
-        """Learn the text column ``label`` from rows that each stand for ``weight`` examples."""
+        """Learn the text column ``label`` from rows that each stand for ``weight`` examples.
+
+        No feature may be null. One task holds a feature's distinct pairs of value and label.
+        """
         spark, features = rows.sparkSession, list(features)
+        if len(features) >= MAX_FEATURES:
+            raise ValueError(f"there must be fewer than {MAX_FEATURES} features")
         with scratch_scope(), default_settings(spark, partition_defaults(spark)):
             weight = F.sum("weight").alias("weight")
             counted = Snapshot(rows.groupBy(*features, "label").agg(weight), total=F.sum("weight"))
-            if not counted.count:
+            if not counted.metrics["total"]:
                 raise NoTrainingRows("there are no rows to train on")
-            names = counted.rows.select(_label_number(), F.col("label").alias("predicted"))
-            names.distinct().write.parquet((folder / "labels").path)
-            levels = _grow(_root_cells(counted, features, settings), features, settings)
-            nodes = (
-                level.rows.select("node", "label", "feature", "threshold", F.lit(at).alias("level"))
-                for at, level in enumerate(levels)
-            )
-            writer = reduce(DataFrame.union, nodes).write.partitionBy("level")
-            writer.parquet((folder / "nodes").path)
-
-        gains = {
-            name: sum(level.metrics[f"gain_{name}"] or 0 for level in levels) for name in features
-        }
-        total = sum(gains.values()) or 1.0
+            tiers, gains = _grow(counted, features, settings, folder)
+
         description = {
             "features": features,
-            "importances": {name: gain / total for name, gain in gains.items()},
-            "levels": len(levels),
+            "importances": dict(zip(features, gains / (gains.sum() or 1), strict=True)),
+            "tiers": tiers,
             "settings": vars(settings),
         }
         (folder / "forest.json").write_text(json.dumps(description))
         return cls(folder)
 
+    def pages(self, tier: int) -> DataFrame:
+        """The pages of one tier; those of tier 0 begin at the roots."""
+        return self._read(f"pages/tier={tier}", from_arrow_schema(PAGE))
+
     def predict(self, points: Snapshot) -> DataFrame:
         """Add ``predicted`` to distinct rows. A tied vote goes to the smallest label."""
-        columns, child = points.rows.columns, Splitter(self.features).child
-        # A row that has reached its leaf gets a node that no deeper level has.
-        nowhere = F.xxhash64("node", *columns)
-        step = {
-            "node": F.when(F.col("feature").isNotNull(), child).otherwise(nowhere),
-            "vote": F.coalesce("label", "vote"),
-        }
-        walks = _at_roots(points, self._settings).withColumn("vote", F.lit(None).cast("long"))
-        for level in range(self.levels):
-            nodes = self._read(f"nodes/level={level}", _NODES)
-            joined = join_lookup(walks, nodes, "node", hot=NO_HOT_KEYS)
-            walks = joined.select(*columns, *(value.alias(name) for name, value in step.items()))
-            if (level + 1) % LEVELS_PER_SNAPSHOT == 0:
-                walks = Snapshot(walks).rows
-
-        tally = walks.groupBy(*columns, F.col("vote").alias("label")).count()
+        columns, trees = points.rows.columns, self._settings.trees
+        each_tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
+        walks = _spread(points, self._settings).withColumn("tree", each_tree).withColumns(
+            {
+                "page": F.col("tree") * (NODE_NUMBERS // trees),
+                "_values": F.array(*self.features),
+                # Never null, or Spark would test for that by working out every walk again.
+                "_vote": F.lit(0).cast("long"),
+            }
+        )
+        for number, tier in enumerate(self.tiers):
+            size = tier["pages"] * _PAGE_BYTES + tier["nodes"] * _NODE_BYTES
+            fits = size <= broadcast_limit(walks.sparkSession)
+            pages = self.pages(number).hint("broadcast" if fits else "merge")
+            walks = _walked(walks.join(pages, "page", "left"), tier["levels"], columns)
+            # This merges no partitions. It ends the generated method, as the JVM would only
+            # interpret one that walks several tiers.
+            walks = walks.coalesce(2**30)
+
+        tally = walks.groupBy(*columns, F.col("_vote").alias("label")).count()
         named = tally.join(self._read("labels", _LABELS), "label")
         winner = F.min(F.struct(-F.col("count"), "predicted"))["predicted"]
         return named.groupBy(columns).agg(winner.alias("predicted"))
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self._folder.spark.read.schema(schema).parquet((self._folder / name).path)
 
 
-def _grow(cells: Snapshot, features: list[str], settings: ForestSettings) -> list[Snapshot]:
-    """The nodes of each level, each with the ``gain_<feature>`` that its splits brought."""
-    splitter = Splitter(features, settings.features_per_split)
-    gains = {
-        f"gain_{name}": F.sum(F.when(F.col("feature") == number, F.col("gain")))
-        for number, name in enumerate(features)
+def _grow(
+    counted: Snapshot, features: list[str], settings: ForestSettings, folder: Folder
+) -> tuple[list[dict[str, int]], np.ndarray]:
+    """Store the labels and pages. Gives each tier's size, and the impurity each feature removed."""
+    spark = counted.rows.sparkSession
+    is_wide = any(counted.rows.schema[name].dataType == LongType() for name in features)
+    growth = Growth(
+        features=len(features),
+        value_type="i8" if is_wide else "i4",
+        blocks=_block_count(counted, settings),
+        depth=0,
+        levels=_levels_ahead(0, settings.max_depth),
+        features_per_split=settings.features_per_split or len(features),
+        max_depth=settings.max_depth,
+        seed=settings.seed,
+    )
+    kind = F.col("kind")
+    metrics = {
+        "open_blocks": F.count_if(kind == "cells"),
+        "gains": F.collect_list(F.when(kind == "gains", F.col("records"))),
     }
-    levels = []
+    rows = _cells(counted, features, settings)
+    rate = min(1.0, (settings.rows_per_tree or math.inf) / counted.metrics["total"])
+
+    def grow(growth: Growth, parcels: DataFrame) -> Snapshot:
+        grown = Snapshot(growth.run(parcels), **metrics)
+        # If no tree has drawn any row, they all get every row.
+        return grown if grown.count else grow(growth, growth.start(rows, settings.trees))
+
+    # The result of a pass is stored while the next one runs.
+    names = counted.rows.select(_label_number(), F.col("label").alias("predicted")).distinct()
+    store, stored, gains = partial(names.write.parquet, (folder / "labels").path), [], []
+    parcels = growth.start(rows, settings.trees, rate if settings.bootstrap else None)
     while True:
-        nodes = splitter.nodes(cells.rows, may_split=len(levels) != settings.max_depth)
-        levels.append(Snapshot(nodes, splits=F.count("feature"), **gains))
-        if not levels[-1].metrics["splits"]:
-            return levels
-        # While nodes are few and large they are broadcast; later, Spark splits any that is skewed.
-        splits = levels[-1].select("node", "constant", "feature", "threshold")
-        with cells as parents:
-            inside = parents.rows.drop("constant")
-            met = join_lookup(inside, splits, "node", "inner", hot=NO_HOT_KEYS)
-            moved = met.where(F.col("feature").isNotNull()).withColumn("node", splitter.child)
-            cells = Snapshot(moved.select(parents.rows.columns))
-
-
-def _root_cells(counted: Snapshot, features: list[str], settings: ForestSettings) -> Snapshot:
-    weight = F.col("weight")
-    if settings.bootstrap:
-        # A row is drawn Poisson(rate) times, so a cell of n rows is drawn Poisson(n * rate) times.
-        rate = min(1.0, (settings.rows_per_tree or math.inf) / counted.metrics["total"])
-        weight = _poisson(weight * rate, F.xxhash64("node", "label", *features))
-    cells = _at_roots(counted, settings).select(
-        "node",
-        F.lit(0).cast("long").alias("constant"),
-        *features,
-        _label_number(),
-        weight.alias("weight"),
-    )
-    drawn = Snapshot(cells.where("weight > 0"))
-    if settings.bootstrap and not drawn.count:
-        return _root_cells(counted, features, replace(settings, bootstrap=False))
-    return drawn
-
-
-def _at_roots(rows: Snapshot, settings: ForestSettings) -> DataFrame:
-    """Each row once for each ``tree``, at its root ``node``, in enough tasks for the copies."""
-    spread = rows.rows
-    if settings.trees > 1:
-        wanted = math.ceil((rows.count * settings.trees + 1) / MIN_ROWS_PER_TASK)
-        tasks = min(wanted, shuffle_partitions(spread.sparkSession))
-        spread = spread.repartition(tasks, *spread.columns)
-    copies = spread.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
-    return copies.withColumn("node", F.xxhash64(F.lit(settings.seed), "tree"))
-
-
-def _poisson(mean: Column, seed: Column) -> Column:
-    """A Poisson draw: by inversion for a mean up to 1, else by the Cornish-Fisher expansion."""
-    bits = (F.shiftrightunsigned(F.xxhash64(seed, F.lit(draw)), 11) for draw in range(2))
-    first, second = ((drawn + 1) / 2**53 for drawn in bits)
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    expanded = F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)
-    terms = accumulate(range(1, 7), lambda term, k: term * mean / k, initial=F.lit(1.0))
-    inverted = F.coalesce(
-        *(F.when(first * F.exp(mean) <= total, k) for k, total in enumerate(accumulate(terms))),
-        F.lit(7),
+        grown, size = run_together(spark, partial(grow, growth, parcels), store)
+        stored.append(size)
+        gains += map(np.frombuffer, sorted(grown.metrics["gains"]))
+        parcels, depth = grown.rows, growth.depth + growth.levels
+        store = partial(_store_tier, growth, parcels, folder / f"pages/tier={len(stored) - 1}")
+        if not grown.metrics["open_blocks"]:
+            return [*stored[1:], store()], np.sum(gains, axis=0)
+        growth = replace(growth, depth=depth, levels=_levels_ahead(depth, settings.max_depth))
+
+
+def _levels_ahead(depth: int, max_depth: int | None) -> int:
+    """The levels of the next pass. Those that are left are shared out evenly."""
+    left_over = PAGE_LEVELS if max_depth is None else max_depth + 1 - depth
+    return math.ceil(left_over / math.ceil(left_over / PAGE_LEVELS))
+
+
+def _block_count(counted: Snapshot, settings: ForestSettings) -> int:
+    drawn = settings.rows_per_tree if settings.bootstrap else None
+    cells = settings.trees * min(counted.count, drawn or math.inf)
+    worthwhile = min(cells // MIN_ROWS_PER_TASK, shuffle_partitions(counted.rows.sparkSession))
+    return max(MIN_BLOCKS, worthwhile, math.ceil(cells / BLOCK_CELLS))
+
+
+def _cells(counted: Snapshot, features: list[str], settings: ForestSettings) -> DataFrame:
+    key = F.xxhash64(F.lit(settings.seed), "label", *features).alias("key")
+    weight = F.col("weight").cast("long")
+    return _spread(counted, settings).select(key, _label_number(), weight, *features)
+
+
+def _store_tier(growth: Growth, grown: DataFrame, folder: Folder) -> dict[str, int]:
+    metrics = {"pages": F.count("*"), "nodes": F.sum(F.size("moves"))}
+    pages, sizes = observed(growth.pages(grown), metrics)
+    pages.write.parquet(folder.path)
+    return {"levels": growth.levels, **sizes.get}
+
+
+def _walked(walks: DataFrame, steps: int, columns: list[str]) -> DataFrame:
+    """Take each row down the page that it has been joined with, to a leaf or the next page."""
+    move = F.get("moves", "_at")
+    goes_right = F.get("_values", move.bitwiseAND(MAX_FEATURES - 1)) > F.get("thresholds", "_at")
+    step = F.shiftright(move, MAX_FEATURES.bit_length() - 1) + goes_right.cast("int")
+    walks = walks.withColumn("_at", F.lit(0))
+    for _ in range(steps):
+        walks = walks.withColumn("_at", step)
+    # A row that has reached its leaf gets a page that no tier has, and no other row either.
+    nowhere = F.xxhash64("tree", *columns).bitwiseOR(F.lit(-(2**63)))
+    return walks.select(
+        *columns,
+        "tree",
+        "_values",
+        F.coalesce(F.expr("exits[_at]"), nowhere).alias("page"),
+        F.expr("coalesce(labels[_at], _vote) AS _vote"),
     )
-    return F.when(mean <= 1, inverted).otherwise(expanded)
+
+
+def _spread(rows: Snapshot, settings: ForestSettings) -> DataFrame:
+    """The rows, in enough tasks for a copy of each for every tree."""
+    if settings.trees == 1:
+        return rows.rows
+    wanted = math.ceil((rows.count * settings.trees + 1) / MIN_ROWS_PER_TASK)
+    tasks = min(wanted, shuffle_partitions(rows.rows.sparkSession))
+    return rows.rows.repartition(tasks, *rows.rows.columns)
 
 
 def _label_number() -> Column:

@@ -1,5 +1,6 @@
 """Starting and tuning a Spark session, and running independent jobs side by side in one."""
 
+import os
 import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,16 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine tasks are short, and these take away much of what each of them costs to start.
+LOCAL_SETTINGS = {
+    # Every sort and aggregation clears a page first, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Over TCP, a short exchange with a Python worker can stall for 40 ms.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    # A worker keeps the memory of its arrays for the next task instead of faulting it in again.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 << 20),
+}
 # These give way to the cluster's own settings.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,7 +47,8 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("pagetide")
-    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    builder = builder.config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in (SQL_DEFAULTS | partition_defaults(spark)).items():
         spark.conf.set(name, spark.conf.get(name, value))

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.ml.forest import Forest, ForestSettings, _poisson
-from pagetide.ml.splits import Splitter
+from pagetide.ml.forest import Forest, ForestSettings
+from pagetide.ml.growth import MAX_FEATURES, NO_THRESHOLD, Growth
+from pagetide.ml.histograms import BIN, best_cuts, label_boundaries, merged
+from pagetide.ml.resampling import poisson
 from pagetide.runtime.literals import literal_rows
 from pagetide.runtime.scratch import Snapshot, scratch_folder
 from pagetide.runtime.session import run_together
@@ -60,21 +62,56 @@ def fit_and_predict(spark, cells, settings, asked=None) -> tuple[Forest, dict]:
     return model, {row[:3]: row[3] for row in rows_of(model.predict(Snapshot(points)))}
 
 
-def test_every_node_gets_the_best_split_that_it_has_without_python(spark):
-    nodes = [random_cells(seed, count=3 + 10 * seed) for seed in range(20)]
-    rows = [
-        (*point, label, weight, node, 0)
-        for node, cells in enumerate(nodes)
-        for point, label, weight in zip(*(part.tolist() for part in cells), strict=True)
+def bins_of(node: int, points, labels, weights) -> np.ndarray:
+    bins = [
+        (node * MAX_FEATURES + feature, value, label, weight)
+        for point, label, weight in zip(points, labels, weights, strict=True)
+        for feature, value in enumerate(point)
     ]
-    schema = schema_of(x=INT, y=INT, z=INT, label=LONG, weight=LONG, node=LONG, constant=LONG)
-    found = Splitter(FEATURES).nodes(literal_rows(spark, rows, schema), may_split=True)
-    gains = [gain or 0 for _, gain in sorted(rows_of(found.select("node", "gain")))]
+    return np.array(bins, BIN)
+
+
+@pytest.mark.parametrize("scale", [1, 10**5], ids=["millions of rows", "trillions of rows"])
+def test_every_node_gets_the_best_split_that_it_has(scale):
+    nodes = [random_cells(seed, count=3 + 10 * seed) for seed in range(20)]
+    bins = np.concatenate([bins_of(node, *cells) for node, cells in enumerate(nodes)])
+    bins["weight"] *= scale
+    gains = best_cuts(merged(bins))["gain"].reshape(len(nodes), -1).max(axis=1).clip(0) / scale
     assert gains == pytest.approx([exhaustive_tree(*cells, depth=1)[1] for cells in nodes])
-    assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
 
 
-def test_a_tree_equals_that_of_exhaustive_search(spark):
+def test_a_parent_less_one_child_is_the_other_child():
+    bins = bins_of(0, *random_cells(0))
+    gone = merged(bins[:90])
+    gone["weight"] *= -1
+    assert merged(np.concatenate([gone, merged(bins)])).tolist() == merged(bins[90:]).tolist()
+
+
+def test_cuts_are_tried_only_where_the_label_changes():
+    labels = {0: [1], 1: [1], 2: [1], 3: [2], 4: [2], 5: [1, 2], 6: [2]}
+    bins = np.array([(0, value, label, 1) for value in labels for label in labels[value]], BIN)
+    assert bins["value"][label_boundaries(bins)].tolist() == [2, 4, 5]
+
+
+def test_the_histograms_of_a_node_go_to_different_tasks():
+    growth = Growth(4, "i4", blocks=4, depth=0, levels=1, features_per_split=4)
+    assert sorted(growth.task_of(np.arange(4))) == [0, 1, 2, 3]
+
+
+def test_a_tree_of_depth_twenty_is_scored_with_three_joins_and_no_python(spark):
+    # Each cut takes off just the heaviest cell.
+    cells = literal_rows(spark, [(x, 0, 0, str(x % 2), 3**x) for x in range(21)], CELLS)
+    model = Forest.fit(cells, FEATURES, ForestSettings(max_depth=20), scratch_folder(spark))
+    answers = model.predict(Snapshot(cells.select(FEATURES)))
+    plan = plan_of(answers)
+    assert plan.count("Join [page") == 3 and "Python" not in plan and "Arrow" not in plan
+    assert sorted(rows_of(answers)) == [(x, 0, 0, str(x % 2)) for x in range(21)]
+
+
+@pytest.mark.parametrize(("page_levels", "block_cells"), [(8, 1000), (3, 20)])
+def test_a_tree_equals_that_of_exhaustive_search(spark, monkeypatch, page_levels, block_cells):
+    monkeypatch.setattr("pagetide.ml.forest.PAGE_LEVELS", page_levels)
+    monkeypatch.setattr("pagetide.ml.forest.BLOCK_CELLS", block_cells)
     cells = random_cells(0)
     model, answers = fit_and_predict(spark, as_table(spark, *cells), ForestSettings(max_depth=4))
     expected, _ = exhaustive_tree(*cells, depth=4)
@@ -83,7 +120,7 @@ def test_a_tree_equals_that_of_exhaustive_search(spark):
 
 
 def test_an_unpruned_tree_goes_on_past_cuts_that_gain_nothing(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr("pagetide.ml.forest.LEVELS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr("pagetide.ml.forest.PAGE_LEVELS", 2)
     far = 2_000_000_000
     corners = [(x, y, 0, str((x > 0) ^ (y > 0)), 1) for x in (-far, far) for y in (0, far)]
     _, answers = fit_and_predict(spark, literal_rows(spark, corners, CELLS), ForestSettings())
@@ -102,10 +139,9 @@ def test_the_trees_of_a_large_forest_choose_their_own_roots(spark):
     label = F.concat((x > 100).cast("string"), (y > 30).cast("string"))
     cells = spark.range(60_000).select(x, y, x * 0, label, F.lit(1)).toDF(*CELLS.names)
     settings = ForestSettings(trees=12, max_depth=1, features_per_split=1, bootstrap=True)
-    folder = scratch_folder(spark)
-    Forest.fit(cells, FEATURES, settings, folder)
-    roots = spark.read.parquet((folder / "nodes/level=0").path).select("feature", "threshold")
-    assert roots.count() == 12 and set(rows_of(roots)) == {(0, 100), (1, 30), (0, None)}
+    pages = Forest.fit(cells, FEATURES, settings, scratch_folder(spark)).pages(0)
+    roots = rows_of(pages.select(F.get("moves", 0) % MAX_FEATURES, F.get("thresholds", 0)))
+    assert len(roots) == 12 and set(roots) == {(0, 100), (1, 30), (0, NO_THRESHOLD)}
 
 
 def test_a_bound_on_the_rows_of_a_tree_limits_its_size(spark):
@@ -113,10 +149,10 @@ def test_a_bound_on_the_rows_of_a_tree_limits_its_size(spark):
     cells = spark.range(5000).select(x, x * 0, x * 0, x.cast("string"), F.lit(1)).toDF(*CELLS.names)
     settings = ForestSettings(trees=30, bootstrap=True, rows_per_tree=2)
     model, answers = fit_and_predict(spark, cells, settings)
-    assert model.levels < 10 and len(answers) == 5000
+    assert len(model.tiers) == 1 and model.tiers[0]["nodes"] < 200 and len(answers) == 5000
 
 
-def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark):
+def test_a_forest_depends_on_its_seed_but_not_on_row_order_or_blocks(spark, monkeypatch):
     cells = as_table(spark, *random_cells(1))
 
     def trained(rows, seed):
@@ -129,10 +165,12 @@ def test_a_forest_depends_on_its_seed_but_not_on_row_order(spark):
     (importance, answers), reordered, reseeded = run_together(spark, *runs)
     assert reordered == (pytest.approx(importance), answers)
     assert reseeded[0] != pytest.approx(importance)
+    monkeypatch.setattr("pagetide.ml.forest.MIN_BLOCKS", 13)
+    assert trained(cells, 1) == (pytest.approx(importance), answers)
 
 
-@pytest.mark.parametrize("rows", [0.05, 1, 2, 1000])
-def test_a_cell_is_resampled_like_the_rows_that_it_stands_for(spark, rows):
-    drawn = F.greatest(_poisson(F.lit(rows), F.col("id")), F.lit(0))
-    mean, variance = spark.range(200_000).agg(F.avg(drawn), F.variance(drawn)).first()
+@pytest.mark.parametrize("rows", [0.05, 1, 2, 17, 1000])
+def test_a_cell_is_resampled_like_the_rows_that_it_stands_for(rows):
+    drawn = poisson(np.full(200_000, float(rows)), np.arange(200_000))
+    mean, variance = drawn.mean(), drawn.var()
     assert mean == pytest.approx(rows, rel=0.04) and variance == pytest.approx(rows, rel=0.08)
