@@ -69,7 +69,8 @@ def test_sequences_packed_in_one_go_equal_those_joined_from_the_layout(spark):
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     pieces = packing.cut_pieces(documents(spark, odd_rows()), tokenizer, 512, 1)
     packed = packing.pack_sequences(pieces.withColumn("row", pieces.piece), 512, group_pieces=50)
-    joined = packing.join_sequences(packing.place_pieces(pieces, 512, group_pieces=50))
+    summed = pieces.selectExpr("*", "crc32(ids) AS checksum")
+    joined = packing.join_sequences(packing.place_pieces(summed, 512, group_pieces=50))
     assert_rows(packed.select(joined.columns), joined.collect())
     assert plan_of(packed).count("Exchange") == 1
     assert packing.pack_sequences(pieces.limit(0), 512).collect() == []
@@ -101,7 +102,7 @@ def test_the_sample_is_packed_almost_without_waste(spark, sample_dir):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert queries.packing_layout(documents(spark, [])).collect() == []
+    assert packing.place_pieces(queries.training_pieces(documents(spark, [])), 9).collect() == []
 
 
 def test_a_tokenizer_that_depends_on_context_is_refused(spark, tmp_path):
