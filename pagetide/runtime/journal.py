@@ -54,7 +54,7 @@ class Journal:
         self._file(number).write_text(json.dumps(record))
 
     def _file(self, number: int) -> Folder:
-        return self._folder / f"{number:010d}.json"
+        return self._folder / f"{number:010d}.commit"
 
 
 class Editions:

@@ -29,7 +29,7 @@ Layers = Mapping[str, Callable[[], DataFrame]]
 
 
 class Catalog:
-    """Looks objects up by name. Its indexes are kept in ``folder``, and serve later runs too.
+    """Looks objects up by name. Its indexes are kept in a ``folder`` of its own for later runs.
 
     A layer of at most ``scanned_bytes`` is read as it is; by default, one that could be broadcast.
     """

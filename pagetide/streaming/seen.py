@@ -55,9 +55,9 @@ def write_first_copies(
 ) -> StreamingQuery:
     """Like ``write_batches``, but with each id only once, however late a copy of its row comes.
 
-    The ids of a batch are noted last. Until then a replay finds the same new rows, and ``write``
-    skips by its tag what it has written already. A checkpoint that has a time to ``remember`` uses
-    Spark's own state instead, which expires.
+    No id may be null, and rows with the same id must be equal. The ids of a batch are noted last.
+    Until then a replay finds the same new rows, and ``write`` skips by its tag what it has written
+    already. A checkpoint with a time to ``remember`` uses Spark's own state instead, which expires.
     """
     if checkpoint.remember:
         return write_batches(drop_repeats(rows, key, checkpoint.remember), write, checkpoint)

@@ -6,6 +6,10 @@ import pytest
 
 from pagetide.cli import main
 from pagetide.queries.logs import BANNED_COUNT_SQL
+from pagetide.sources.bucketed import BucketedLog
+from pagetide.sources.inputs import read_table
+from pagetide.sources.releases import ReleaseStore
+from pagetide.sources.stores import LogStore, as_history
 from tests.helpers import assert_matches_sql, assert_rows, records_of, rows_of
 
 
@@ -64,3 +68,24 @@ def test_ingested_rows_reach_the_named_tables_once(spark, run, awkward_dir, tmp_
     run("migrate", "--logs", tmp_path, "--as-database", name)
     migrated = f"FROM {name}.requests_normalized JOIN {name}.ip_country USING (client_ip)"
     assert spark.sql(f"SELECT country {migrated}").count() == sizes[3]
+
+
+def test_pages_are_fetched_by_number_exported_as_an_edition_and_released(spark, run, tmp_path):
+    run("generate", "--objects", tmp_path / "objects", "--pages", 6, "--link-limit", 4)
+    printed = run("export", "--objects", tmp_path / "objects", "--out", tmp_path, "--edition")
+    tree = printed.removeprefix("now serving ").strip()
+    options = ["top-bigrams", "--bucket", tree, "--num-files", 9]
+    assert run(*options, "--unlisted") == run(*options)
+    release = ["release", "--source", f"{tree}/site", "--out", tmp_path / "store", "--release", 1]
+    assert "now current" in run(*release) and "before" in run(*release)
+    assert ReleaseStore(spark, tmp_path / "store").read().count() == 6
+
+
+def test_a_store_is_compacted_and_bucketed(spark, run, awkward_dir, tmp_path):
+    store = LogStore(spark, tmp_path)
+    log = as_history(read_table(spark, awkward_dir, "request_log"))
+    for half in ("id < 20", "id >= 20"):
+        store.requests.append(log.where(half))
+    assert len(run("compact", "--logs", tmp_path).splitlines()) == 4
+    run("migrate", "--logs", tmp_path, "--buckets", 3)
+    assert BucketedLog(store.folder / "bucketed").denormalized().count() == log.count()

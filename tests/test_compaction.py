@@ -47,6 +47,10 @@ def test_the_thousandth_load_takes_as_few_calls_as_the_third():
         def exists(self) -> bool:
             return self.path in texts
 
+        def names(self, pattern: str) -> list[str]:
+            assert not texts, "only a new table is ever listed"
+            return []
+
         def read_text(self) -> str:
             return texts[self.path]
 
@@ -128,3 +132,9 @@ def test_merged_files_have_about_the_target_size(spark, tmp_path):
     sizes = [Path(file.removeprefix("file:")).stat().st_size for file in table.read().inputFiles()]
     assert len(sizes) == 4 and max(sizes) <= 100_000 and table.load_count() == 2
     assert table.read().distinct().count() == 40_000
+
+
+def test_loads_without_a_journal_are_not_taken_for_an_empty_table(table, tmp_path):
+    (tmp_path / "load=0000000001_").mkdir()
+    with pytest.raises(ValueError, match="no journal"):
+        table().read()

@@ -52,7 +52,7 @@ def test_a_release_survives_every_kind_of_stop(spark, tmp_path, objects, monkeyp
     assert_release(spark, tmp_path, 1, a=None, b="old")
 
     assert store.publish(2, changes)
-    manifest = tmp_path / "manifests" / "0000000002.json"
+    manifest = tmp_path / "manifests" / "0000000002.commit"
     manifest.write_text(manifest.read_text()[:-2])
     assert_release(spark, tmp_path, 1, a=None, b="old")
 
