@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagetide.llm.batches import blocks_of, bounds_of, cut_bytes, distinct_words, raw_bytes
-from pagetide.llm.tables import ascii_lower, text_or_empty
+from pagetide.llm.tables import TEXT_JOIN_BROADCAST_BYTES, ascii_lower, text_or_empty
 from pagetide.operators.joins import NO_HOT_KEYS, join_lookup
 from pagetide.operators.ranking import top_per_group
 from pagetide.runtime.scratch import Snapshot
@@ -80,7 +80,7 @@ class SearchIndex:
         )
         self.documents: int = stored.metrics["documents"] or 0
         self.length: int = stored.metrics["length"] or 0
-        self._postings = stored.rows
+        self._rows = stored.rows
 
     def search(
         self, queries: DataFrame, k: int = 50, saturation: int = 20, length_percent: int = 50
@@ -105,12 +105,11 @@ class SearchIndex:
             doc_ids = lists["doc_ids"][0].values
             return _segment_hits(lists[1:], doc_ids, saturation * norms.astype(np.int64), k)
 
-        segments = self._postings.where("term = ''").count()
+        segments = self._rows.where("term = ''").count()
         tasks = max(
             shuffle_partitions(queries.sparkSession), segments * batches // SEGMENTS_PER_TASK
         )
-        # A term has one row for each segment, so none is a hot key.
-        lists = join_lookup(self._postings, asked, "term", "inner", hot=NO_HOT_KEYS)
+        lists = self._lists(asked, "inner")
         searched = lists.repartition(tasks, "segment", "batch").groupBy("segment", "batch")
         hits = searched.applyInArrow(search_segment, from_arrow_schema(_HITS))
 
@@ -121,10 +120,16 @@ class SearchIndex:
         leaders = top_per_group(finalists, k, ["item_id"], order)
         return leaders.select("item_id", F.col("place").alias("rank"), "doc_id", "score")
 
+    def _lists(self, terms: Snapshot, how: str) -> DataFrame:
+        """The rows of some terms. Each has one for a segment, so none is a hot key."""
+        limit = TEXT_JOIN_BROADCAST_BYTES
+        return join_lookup(self._rows, terms, "term", how, hot=NO_HOT_KEYS, broadcast_bytes=limit)
+
     def _weighted_terms(self, queries: DataFrame) -> tuple[Snapshot, int]:
-        """Per ``batch`` and indexed ``term``: its ``items``, ``df`` and ``weight``; and the batches.
+        """Per ``batch`` and indexed ``term``: its ``items``, ``df`` and ``weight``.
 
-        Every batch also asks for the empty term, which comes first by its ``df`` of 0.
+        Every batch also asks for the empty term, which comes first by its ``df`` of 0. With the
+        rows comes the number of batches.
         """
         item = F.col("item_id").cast("long")
         batches = max(1, math.ceil(queries.select(item).distinct().count() / BATCH_QUERIES))
@@ -136,8 +141,7 @@ class SearchIndex:
         )
         items = F.collect_set("item")["id"].alias("items")
         with Snapshot(terms.groupBy("batch", "term").agg(items)) as asked:
-            wanted = asked.select("term")
-            lists = join_lookup(self._postings, wanted, "term", "left_semi", hot=NO_HOT_KEYS)
+            lists = self._lists(asked.select("term"), "left_semi")
             df = F.sum(F.when(F.col("term") != "", F.col("documents")).otherwise(0))
             weight = F.floor(1000 * F.ln(F.lit(2.0 * self.documents + 2) / (2 * df + 1)))
             weights = lists.groupBy("term").agg(df.alias("df"), weight.alias("weight"))
