@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.network import Network
 from pagetide.llm.random_indexing import DIMENSIONS, SLOTS, pooled, word_vectors
-from pagetide.llm.tables import text_or_empty
+from pagetide.llm.tables import TEXT_JOIN_BROADCAST_BYTES, text_or_empty
 from pagetide.operators.joins import join_lookup
 from pagetide.runtime.scratch import Snapshot
 
@@ -55,8 +55,9 @@ class QualityClassifier:
         targets = labels.groupBy("doc_id").agg(F.avg(F.col(label).cast("double")).alias("target"))
         present = targets.dropna().join(docs.select("doc_id").distinct(), "doc_id")
         with Snapshot(present.orderBy(F.xxhash64("doc_id")).limit(sample_rows)) as drawn:
+            texts, limit = docs.select("doc_id", _text()), TEXT_JOIN_BROADCAST_BYTES
             sample = (
-                join_lookup(docs.select("doc_id", _text()), drawn, "doc_id", "inner")
+                join_lookup(texts, drawn, "doc_id", "inner", broadcast_bytes=limit)
                 .select("doc_id", "target", features("text").alias("features"))
                 .groupBy("doc_id", "target")
                 .agg(F.min("features").alias("features"))
