@@ -63,12 +63,15 @@ class LanguageModel:
         rows = labelled.where(F.col("lang").isNotNull() & _has_letter(text)).select(
             F.col("lang").cast("string"), text.alias("text"), F.xxhash64(text).alias("draw")
         )
-        sizes = rows.select("lang", "draw", F.octet_length("text").alias("size")).distinct()
-        order = [F.greatest("size", F.lit(sample_bytes // sample_docs)), "draw"]
+        size = F.octet_length("text")
+        turn = F.struct(F.greatest(size, F.lit(sample_bytes // sample_docs)), "draw")
+        turns = rows.select("lang", "draw", size.alias("size"), turn.alias("turn"))
         so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("place"))
         budget = F.when(F.col("place") == 1, max(longest_row, sample_bytes)).otherwise(sample_bytes)
-        ranked = top_per_group(sizes, sample_docs, ["lang"], order)
-        with Snapshot(ranked.withColumn("fits", so_far <= budget).where("fits")) as drawn:
+        with Snapshot(turns) as stored:
+            ranked = _first_turns(stored.rows, sample_docs).withColumn("fits", so_far <= budget)
+            drawn = Snapshot(ranked.where("fits").select("lang", "draw"))
+        with drawn:
             sample = join_lookup(
                 rows, drawn, ["lang", "draw"], "inner", broadcast_bytes=TEXT_JOIN_BROADCAST_BYTES
             )
@@ -160,6 +163,19 @@ def count_phrases(
         yield np.bincount(owner, phrases, len(counts))
 
 
+def _first_turns(turns: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` distinct rows with the least ``turn``, and their ``place``.
+
+    Rows are dealt into as many heats. If every heat has a winner, no row after the last of them
+    can be wanted, so only a few rows of even the commonest language are brought together.
+    """
+    heats = turns.groupBy("lang", F.pmod("draw", F.lit(count))).agg(F.min("turn").alias("turn"))
+    bars = heats.groupBy("lang").agg(F.when(F.count("*") == count, F.max("turn")).alias("bar"))
+    met = join_lookup(turns, Snapshot(bars), "lang", broadcast_bytes=TEXT_JOIN_BROADCAST_BYTES)
+    contenders = met.where("bar IS NULL OR turn <= bar").distinct()
+    return top_per_group(contenders, count, ["lang"], ["turn"])
+
+
 def _improved(best: Column, words: Column, automata: Broadcast) -> Column:
     """The ``best`` guess once these languages have been tried too."""
 

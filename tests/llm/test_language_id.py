@@ -72,6 +72,8 @@ def test_the_sample_is_bounded_by_whole_rows(spark):
     rows = [(n, f"{ENGLISH} {'x' * n}", "en") for n in range(1, 30)] * 2 + [(0, GERMAN * 9, "de")]
     known = dict(rows_of(LanguageModel.fit(labelled(spark, rows), sample_bytes=300).known.rows))
     assert known["de"] == words_of(GERMAN * 9)
+    few = LanguageModel.fit(labelled(spark, rows), sample_docs=3, sample_bytes=251).known.rows
+    assert dict(rows_of(few))["en"] == "".join(words_of(text) for _, text, _ in rows[:2])
     assert known["en"] == "".join(words_of(text) for _, text, _ in rows[:3])
 
 
