@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: learned binary codes, multi-index Hamming tables, exact reranking.
 
 Only codes go through the tables (Norouzi, Punjani and Fleet, CVPR 2012). The vectors that meet a
-near code there are gathered under the smallest member of the bucket, so a group that fills a bucket
+near code there are gathered under one of the bucket's first members, so a group that fills a bucket
 in every table is fetched about once. They are reranked in tiles of bounded size, which give back
 counts and one edge for each vector, never the pairs.
 
@@ -19,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.binary_codes import CodeBook, as_matrix
+from pagetide.llm.tables import TEXT_JOIN_BROADCAST_BYTES
 from pagetide.operators.components import smallest_reachable
-from pagetide.operators.joins import KeyCounts, join_lookup
+from pagetide.operators.joins import NO_HOT_KEYS, KeyCounts, join_lookup
 from pagetide.runtime.scratch import Snapshot
 from pagetide.runtime.sizes import shuffle_partitions
 
-MIN_KEY_BITS = 12
-# A bucket up to this size is screened by Hamming distance before any vector is fetched for it.
-SCREENED_BUCKET = 32
+MIN_KEY_BITS = 10
+# Keys are so long that a bucket of the largest label gets at most this many vectors by chance.
+BUCKET_VECTORS = 4
+# A bucket up to about this size is screened by Hamming distance before any vector is fetched.
+SCREENED_BUCKET = 48
+# One vector in this many is counted to tell the larger buckets. Either way leads to the same links.
+COUNTED_PARTS = 8
 TILE_SIDE = 256
 # Code books are broadcast about this many bytes at a time.
 BOOK_BYTES = 32 << 20
@@ -60,10 +65,10 @@ def link_near_vectors(
         _code_books(distinct.rows, threshold, recall, sample_rows) as books,
         Snapshot(_coded(distinct.rows, books)) as coded,
         Snapshot(_retrieved(coded.rows, radius := books.metrics["radius"] or 0)) as seats,
-        Snapshot(_balls(seats.rows, distinct.rows, threshold)) as balls,
+        _fetched(seats.rows, coded.rows) as points,
+        Snapshot(_balls(seats.rows, points.rows, threshold)) as balls,
     ):
-        points = distinct.rows.join(coded.rows.drop("space"), "node")
-        tiles = _tiles(seats.rows.join(balls.rows.drop("count"), "node", "left"), points)
+        tiles = _tiles(seats.rows.join(balls.rows.drop("count"), "node", "left"), points.rows)
         compared = _reranked(tiles, radius, threshold)
         found = Snapshot(compared.union(_links_in_balls(balls.rows))).rows
 
@@ -112,7 +117,8 @@ def _code_books(distinct: DataFrame, threshold: float, recall: float, sample_row
     """
 
     def fit(sample: pa.Table) -> pa.Table:
-        key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(sample["largest"][0].as_py())))
+        buckets = sample["largest"][0].as_py() / BUCKET_VECTORS
+        key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(buckets)))
         vectors = sample.sort_by("draw")["embedding"][:sample_rows].combine_chunks()
         book = CodeBook.fit(vectors, key_bits, threshold, recall)
         fitted = {"radius": [book.radius], "book": [pickle.dumps(vars(book))]}
@@ -134,7 +140,7 @@ def _code_books(distinct: DataFrame, threshold: float, recall: float, sample_row
 
 
 def _coded(distinct: DataFrame, books: Snapshot) -> DataFrame:
-    """The ``sketch`` and ``keys`` of each ``node`` whose length has a code book."""
+    """The vectors whose length has a code book, each with its ``sketch`` and ``keys``."""
     portions = books.bytes // BOOK_BYTES + 1
 
     def coded_with(portion: int) -> DataFrame:
@@ -154,10 +160,10 @@ def _coded(distinct: DataFrame, books: Snapshot) -> DataFrame:
             return pa.concat_arrays(parts).take(np.argsort(np.argsort(widths, kind="stable")))
 
         known = distinct.where(F.size("embedding").isin(list(packed)))
-        return known.select("node", "space", encode("embedding").alias("code"))
+        return known.withColumn("code", encode("embedding"))
 
     coded = reduce(DataFrame.union, map(coded_with, range(portions)))
-    return coded.select("node", "space", "code.*")
+    return coded.select("node", "space", "count", "embedding", "code.*")
 
 
 def _retrieved(coded: DataFrame, radius: int) -> DataFrame:
@@ -165,10 +171,12 @@ def _retrieved(coded: DataFrame, radius: int) -> DataFrame:
     entries = coded.select("node", "space", "sketch", F.posexplode("keys").alias("table", "key"))
     bucket = F.xxhash64("space", "table", "key").alias("bucket")
     entries = entries.select(bucket, "node", "table", "sketch")
-    summary = F.count("*").alias("count"), F.min("node").alias("leader")
-    sizes = entries.groupBy("bucket").agg(*summary)
-    shared = KeyCounts(sizes.where("count > 1"))
-    entries = join_lookup(entries, shared, "bucket", "inner", hot=shared.hot_keys("bucket"))
+    counted = entries.where(F.pmod(F.xxhash64("node"), F.lit(COUNTED_PARTS)) == 0)
+    summary = (F.count("*") * COUNTED_PARTS).alias("count"), F.min("node").alias("leader")
+    sizes = counted.groupBy("bucket").agg(*summary)
+    crowds = KeyCounts(sizes.where(F.col("count") > SCREENED_BUCKET))
+    hot, limit = crowds.hot_keys("bucket"), TEXT_JOIN_BROADCAST_BYTES
+    entries = join_lookup(entries, crowds, "bucket", hot=hot, broadcast_bytes=limit)
 
     def has_near_code(own: Column) -> Column:
         return F.exists(
@@ -178,17 +186,27 @@ def _retrieved(coded: DataFrame, radius: int) -> DataFrame:
         )
 
     screened = (
-        entries.where(F.col("count") <= SCREENED_BUCKET)
+        entries.where(F.col("leader").isNull())
+        .repartition("bucket")
         .groupBy("bucket")
         .agg(F.collect_list(F.struct("node", "table", "sketch")).alias("members"))
         .select(F.filter("members", has_near_code).alias("near"))
         .select(F.array_min("near.node").alias("leader"), F.inline("near"))
     )
-    crowded = entries.where(F.col("count") > SCREENED_BUCKET).select(screened.columns)
+    crowded = entries.where(F.col("leader").isNotNull()).select(screened.columns)
     seats = screened.union(crowded).groupBy("leader", "node")
     return seats.agg(F.collect_list("table").alias("tables"))
 
 
+def _fetched(seats: DataFrame, coded: DataFrame) -> Snapshot:
+    """The vectors that have a seat. While their ids can be broadcast, no other one is moved."""
+    with Snapshot(seats.select("node").distinct()) as seated:
+        limit = TEXT_JOIN_BROADCAST_BYTES
+        return Snapshot(
+            join_lookup(coded, seated, "node", "left_semi", hot=NO_HOT_KEYS, broadcast_bytes=limit)
+        )
+
+
 def _balls(seats: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` that is close enough to a crowd's leader, with the first such as ``ball``."""
 
@@ -236,7 +254,7 @@ def _tiles(seats: DataFrame, points: DataFrame) -> DataFrame:
     dealt = placed.where("meets > 0").join(points, "node")
     dealt = dealt.withColumn("across", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     corner = {"row": F.least("part", "across"), "column": F.greatest("part", "across")}
-    return dealt.withColumns(corner).drop("digest", "meets", "across")
+    return dealt.withColumns(corner).drop("meets", "across")
 
 
 def _reranked(tiles: DataFrame, radius: int, threshold: float) -> DataFrame:
