@@ -8,7 +8,6 @@ replayed through it in rank order, and each updates only the pairs next to it. N
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from functools import cache
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -32,6 +31,9 @@ NO_RANK = np.iinfo(np.int32).max
 # Positions are indexed, and words are split, this many at a time.
 STEP = 1 << 16
 
+# Worked out once. Unlike a cached function, a plain dictionary can travel with the tasks.
+_DISPUTED: dict[str, str] = {}
+
 
 class Vocabulary:
     """Tokens by rank, which is also their id, and the rank that each pair of them merges into."""
@@ -49,7 +51,9 @@ class Vocabulary:
         )
         self._pairs, merged = np.array([*merges, (np.iinfo(np.int64).max, NO_RANK)]).T.copy()
         self._merged = merged.astype(np.int32)
-        self._disputed = {kind: ranges for kind in "LN" if (ranges := disputed_characters(kind))}
+        if not _DISPUTED:
+            _DISPUTED.update({kind: disputed_characters(kind) for kind in "LN"})
+        self._disputed = {kind: ranges for kind, ranges in _DISPUTED.items() if ranges}
 
     @classmethod
     def read(cls, path: Path | str) -> "Vocabulary":
@@ -73,7 +77,6 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._merged[found], NO_RANK)
 
 
-@cache
 def disputed_characters(kind: str) -> str:
     """As ranges, the characters that only one of ``regex`` and ``tiktoken`` puts in a category.
 
