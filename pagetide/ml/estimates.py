@@ -35,9 +35,12 @@ class HoldOut:
         self.rows = spec.eligible(rows)
         self.model = try_fit(spec, self.rows, ~is_held_out(), folder)
 
-    def predictions(self) -> DataFrame:
-        """Per test row: ``id``, any ``octets``, ``actual``, ``predicted`` and ``correct``."""
-        scored = _predict(self.model, self.rows.where(is_held_out()))
+    def predictions(self, tests: DataFrame | None = None) -> DataFrame:
+        """Per test row: ``id``, any ``octets``, ``actual``, ``predicted`` and ``correct``.
+
+        ``tests`` may be a stored copy of the held-out rows, which saves finding them again.
+        """
+        scored = _predict(self.model, self.rows.where(is_held_out()) if tests is None else tests)
         shown = [F.concat_ws(".", *OCTETS).alias("octets")] if self.spec.features == OCTETS else []
         actual = F.col(self.spec.label).alias("actual")
         return with_verdict(self.spec.derive(scored).select("id", *shown, actual, "predicted"))

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
 from pagetide.ml.growth import MAX_FEATURES, NODE_NUMBERS, PAGE, Growth
+from pagetide.ml.parcels import unpacked
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.metrics import observed
 from pagetide.runtime.scratch import Snapshot, scratch_scope
@@ -173,7 +174,7 @@ def _grow(
     while True:
         grown, size = run_together(spark, partial(grow, growth, parcels), store)
         stored.append(size)
-        gains += map(np.frombuffer, sorted(grown.metrics["gains"]))
+        gains += [unpacked(own, np.float64) for own in sorted(grown.metrics["gains"])]
         parcels, depth = grown.rows, growth.depth + growth.levels
         store = partial(_store_tier, growth, parcels, folder / f"pages/tier={len(stored) - 1}")
         if not grown.metrics["open_blocks"]:

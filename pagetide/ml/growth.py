@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagetide.ml.histograms import BIN, CUT, NO_GAIN, Runs, best_cuts, merged
+from pagetide.ml.parcels import PARCEL, by_sender, contents, kept, sent
 from pagetide.ml.resampling import poisson
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,9 +70,6 @@ _NODE = np.dtype(
 )
 # A cut for a block. Of the blocks that share a node, just one is told that it ``is_mine``.
 _ANSWER = np.dtype([("cut", CUT), ("is_mine", "?")], align=True)
-_PARCEL = pa.schema(
-    {"sender": pa.int32(), "receiver": pa.int32(), "kind": pa.string(), "records": pa.binary()}
-)
 
 
 @dataclass(frozen=True)
@@ -102,7 +100,7 @@ class Growth:
         The key is a hash of the row. With a ``rate``, each tree draws an example Poisson(rate)
         times, and so a cell of n examples Poisson(n * rate) times.
         """
-        schema, steps = from_arrow_schema(_PARCEL), cloudpickle.dumps(self)
+        schema, steps = from_arrow_schema(PARCEL), cloudpickle.dumps(self)
         drawn = rows.mapInArrow(
             lambda batches: cloudpickle.loads(steps)._deal(batches, trees, rate), schema
         )
@@ -116,7 +114,7 @@ class Growth:
         come the 'nodes' that were grown, for :meth:`pages`, and each block's 'gains' by feature.
         """
         # Pickled once, rather than with the function of every step.
-        schema, steps = from_arrow_schema(_PARCEL), cloudpickle.dumps(self)
+        schema, steps = from_arrow_schema(PARCEL), cloudpickle.dumps(self)
         blocks = self._dealt(stored.where("kind IN ('cells', 'roots')")).groupBy("receiver")
 
         def answered(parcels: DataFrame):
@@ -177,30 +175,30 @@ class Growth:
                 own["cell"]["root"], own["cell"]["weight"] = tree, drawn[drawn > 0]
             rows = np.frombuffer(b"".join(own.tobytes() for own in resamples), self._drawn)
             place = rows["cell"]["root"] * np.int64(self.blocks) + rows["key"] % self.blocks
-            yield from _parcels(-1, place // trees, "drawn", rows).to_batches()
+            yield from sent(-1, place // trees, "drawn", rows).to_batches()
 
     def _plant(self, parcels: pa.Table, trees: int) -> pa.Table:
         """A block's cells, in an order that is the same if a lost task has to make them again."""
-        rows = _records(parcels, "drawn", self._drawn)
+        rows = contents(parcels, "drawn", self._drawn)
         cells = rows.take(np.lexsort([rows["key"], rows["cell"]["root"]]))["cell"].copy()
         own_trees, cells["root"] = np.unique(cells["root"], return_inverse=True)
         roots = _roots(own_trees * np.int64(NODE_NUMBERS // trees), constant=0)
-        return _own_parcels(parcels["receiver"][0].as_py(), cells=cells, roots=roots)
+        return kept(parcels["receiver"][0].as_py(), cells=cells, roots=roots)
 
     def _step(self, own: pa.Table, received: pa.Table, level: int) -> pa.Table:
         """Take a block's cells down to a level. Count them there, or end the pass."""
-        inherited = received.filter(pc.equal(received["kind"], "bins")).cast(_PARCEL)
+        inherited = received.filter(pc.equal(received["kind"], "bins")).cast(PARCEL)
         if not len(own):
             return inherited if level < self.levels else inherited[:0]
-        block, cells = own["receiver"][0].as_py(), _records(own, "cells", self._cell)
+        block, cells = own["receiver"][0].as_py(), contents(own, "cells", self._cell)
         if level:
-            nodes, at = _records(received, "nodes", _NODE), _records(received, "places", np.int32)
-            if len(answers := _records(received, "answers", _ANSWER)):
+            nodes, at = contents(received, "nodes", _NODE), contents(received, "places", np.int32)
+            if len(answers := contents(received, "answers", _ANSWER)):
                 nodes = self._split(nodes.copy(), answers, level - 1)
             values = cells["values"][np.arange(len(cells)), nodes["feature"].take(at)]
             at = nodes["left"].take(at) + (values > nodes["threshold"].take(at))
         else:
-            nodes, at = _records(own, "roots", _NODE), cells["root"]
+            nodes, at = contents(own, "roots", _NODE), cells["root"]
         is_open = (np.bincount(at, minlength=len(nodes)) > 0) & (nodes["position"] >> level > 0)
         if level == self.levels:
             return self._finish(block, cells, nodes, at, is_open)
@@ -211,9 +209,9 @@ class Growth:
         asks = nodes["node"][place] * MAX_FEATURES + feature
         bins = self._count(cells, nodes, at, is_tried)
         outgoing = [
-            _parcels(block, self.task_of(bins["histogram"]), "bins", bins),
-            _parcels(block, self.task_of(asks), "asks", asks),
-            _own_parcels(block, nodes=nodes, places=at),
+            sent(block, self.task_of(bins["histogram"]), "bins", bins),
+            sent(block, self.task_of(asks), "asks", asks),
+            kept(block, nodes=nodes, places=at),
         ]
         return pa.concat_tables([inherited, *outgoing])
 
@@ -244,20 +242,19 @@ class Growth:
         for batch in filter(len, batches):
             task = batch["receiver"][0].as_py()
             yield batch.filter(pc.is_in(batch["kind"], pa.array(["nodes", "places"])))
-            asking = batch.filter(pc.equal(batch["kind"], "asks"))
-            asks.append(_records(asking, "asks", np.int64))
-            sizes = pc.binary_length(asking["records"]).to_numpy() // asks[-1].itemsize
-            askers.append(np.repeat(asking["sender"].to_numpy(), sizes))
-            bins.append(_records(batch, "bins", BIN))
+            for asker, own in by_sender(batch, "asks", np.int64):
+                asks.append(own)
+                askers.append(np.full(len(own), asker))
+            bins.append(contents(batch, "bins", BIN))
             if sum(map(len, bins[1:])) > max(PENDING_BINS, len(bins[0])):
                 bins = [merged(np.concatenate(bins))]
-        if not any(map(len, asks)):
+        if not asks:
             return
         asks, askers, bins = map(np.concatenate, (asks, askers, bins))
         bins = merged(bins)
         if self._subtracts:
             bins = bins.compress(np.isin(bins["histogram"], asks))
-            yield from _own_parcels(task, bins=bins).to_batches()
+            yield from kept(task, bins=bins).to_batches()
 
         cuts = best_cuts(bins)
         found = np.searchsorted(cuts["histogram"], asks)
@@ -265,7 +262,7 @@ class Growth:
         np.minimum.at(first_asker, found, askers)
         answers = np.zeros(len(asks), _ANSWER)
         answers["cut"], answers["is_mine"] = cuts.take(found), askers == first_asker[found]
-        yield from _parcels(task, askers, "answers", answers).to_batches()
+        yield from sent(task, askers, "answers", answers).to_batches()
 
     def _split(self, nodes: np.ndarray, answers: np.ndarray, level: int) -> np.ndarray:
         """Give each node of a level the best of its cuts, and append the children."""
@@ -326,18 +323,18 @@ class Growth:
         mine = nodes.compress(nodes["is_mine"])
         gains = np.bincount(mine["feature"], mine["gain"], self.features).astype(np.float64)
         parcels = [
-            _parcels(block, self.task_of(mine["page"] * MAX_FEATURES), "nodes", mine),
-            _own_parcels(block, gains=gains),
+            sent(block, self.task_of(mine["page"] * MAX_FEATURES), "nodes", mine),
+            kept(block, gains=gains),
         ]
         if is_open.any():
             moved = cells.compress(is_open[at])
             moved["root"] = (np.cumsum(is_open) - 1)[at[is_open[at]]]
             roots = _roots(nodes["node"][is_open], nodes["constant"][is_open])
-            parcels.append(_own_parcels(block, cells=moved, roots=roots))
+            parcels.append(kept(block, cells=moved, roots=roots))
         return pa.concat_tables(parcels)
 
     def _bind(self, parcels: pa.Table) -> pa.Table:
-        nodes = _records(parcels, "nodes", _NODE)
+        nodes = contents(parcels, "nodes", _NODE)
         nodes = nodes.take(np.lexsort([nodes["position"], nodes["page"]]))
         pages, children = Runs(nodes["page"]), nodes["children"].astype(np.int64)
         own_place = np.arange(len(nodes)) - pages.first[pages.of_row]
@@ -366,25 +363,3 @@ def _roots(pages: np.ndarray, constant: np.ndarray | int) -> np.ndarray:
     nodes["node"] = nodes["page"] = pages
     nodes["constant"], nodes["parent"], nodes["position"] = constant, -1, 1
     return nodes
-
-
-def _parcels(sender: int, receivers: np.ndarray, kind: str, records: np.ndarray) -> pa.Table:
-    """One parcel for each receiver of some of the records."""
-    sizes = np.bincount(receivers)
-    narrow = receivers.astype(np.min_scalar_type(len(sizes)))
-    in_order, receivers = records.take(np.argsort(narrow, kind="stable")), np.flatnonzero(sizes)
-    parts = [part.tobytes() for part in np.split(in_order, np.cumsum(sizes[receivers]))[:-1]]
-    return pa.table([[sender] * len(parts), receivers, [kind] * len(parts), parts], schema=_PARCEL)
-
-
-def _own_parcels(task: int, **kinds: np.ndarray) -> pa.Table:
-    """What a block or task leaves for itself."""
-    ends, parts = [task] * len(kinds), [records.tobytes() for records in kinds.values()]
-    return pa.table([ends, ends, list(kinds), parts], schema=_PARCEL)
-
-
-def _records(parcels: pa.Table | pa.RecordBatch, kind: str, record: np.dtype) -> np.ndarray:
-    """The contents of all parcels of a kind, end to end."""
-    labelled = zip(parcels["kind"].to_pylist(), parcels["records"], strict=True)
-    parts = [content.as_buffer() for own_kind, content in labelled if own_kind == kind]
-    return np.frombuffer(b"".join(parts), record)
