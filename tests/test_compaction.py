@@ -48,7 +48,7 @@ def test_the_thousandth_load_takes_as_few_calls_as_the_third():
             return self.path in texts
 
         def names(self, pattern: str) -> list[str]:
-            assert not texts, "only a new table is ever listed"
+            assert load == 1, "only a new table is ever listed"
             return []
 
         def read_text(self) -> str:
