@@ -69,7 +69,7 @@ def test_sequences_packed_in_one_go_equal_those_joined_from_the_layout(spark):
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     pieces = packing.cut_pieces(documents(spark, odd_rows()), tokenizer, 512, 1)
     packed = packing.pack_sequences(pieces.withColumn("row", pieces.piece), 512, group_pieces=50)
-    summed = pieces.selectExpr("*", "crc32(ids) AS checksum")
+    summed = pieces.drop("start").selectExpr("*", "crc32(ids) AS checksum")
     joined = packing.join_sequences(packing.place_pieces(summed, 512, group_pieces=50))
     assert_rows(packed.select(joined.columns), joined.collect())
     assert plan_of(packed).count("Exchange") == 1
