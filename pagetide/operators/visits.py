@@ -1,11 +1,11 @@
-"""Turning the request log into visits."""
+"""Turning the request log into visits, and telling how many visitors come back."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.timestamps import floor_time
+from pagetide.functions.timestamps import floor_time, utc_date
 from pagetide.operators.joins import KeyCounts, join_lookup
 
 VISIT_GAP = timedelta(minutes=30)
@@ -56,3 +56,21 @@ def client_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         F.sum("banned").alias("banned_count"),
     )
     return visits.join(paths, visit)
+
+
+def weekly_retention(requests: DataFrame) -> DataFrame:
+    """Of the addresses first served in each week, how many were served so many ``weeks_later``.
+
+    Weeks begin on Monday in UTC. Week 0 has the whole cohort, and a week in which none of it came
+    has no row. Banned requests and those without an address are left out. Each task reduces an
+    address to its set of weeks, so a gateway is no larger in the shuffle than any other address.
+    """
+    week = F.trunc(utc_date(F.col("created_at")), "week")
+    served = requests.where("is_banned = 0 AND client_ip != ''")
+    clients = served.groupBy("client_ip").agg(F.collect_set(week).alias("weeks"))
+    seen = clients.select(F.array_min("weeks"), F.explode("weeks")).toDF("first_week", "week")
+    weeks_later = (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    counts = seen.groupBy("first_week", weeks_later).agg(F.count("*").alias("client_count"))
+    cohort_size = F.max("client_count").over(Window.partitionBy("first_week"))
+    sized = counts.withColumn("cohort_size", cohort_size)
+    return sized.withColumn("return_share", F.col("client_count") / F.col("cohort_size"))

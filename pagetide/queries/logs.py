@@ -110,6 +110,23 @@ SELECT client_ip, first(id ORDER BY created_at, id) AS first_id,
 FROM counted GROUP BY client_ip, visit"""
 
 
+def return_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new addresses come back in each later week."""
+    return visits.weekly_retention(read_table(spark, data_dir, "browse_log"))
+
+
+RETURN_VISITORS_SQL = """
+WITH seen AS (
+    SELECT client_ip, date_trunc('week', created_at)::DATE AS seen_week,
+           date_trunc('week', min(created_at) OVER (PARTITION BY client_ip))::DATE AS first_week
+    FROM browse_log WHERE is_banned = 0 AND client_ip <> ''),
+cohorts AS (SELECT first_week, count(DISTINCT client_ip) AS cohort_size FROM seen GROUP BY ALL)
+SELECT first_week, ((seen_week - first_week) // 7)::INT AS weeks_later,
+       count(DISTINCT client_ip) AS client_count, cohort_size,
+       client_count / cohort_size AS return_share
+FROM seen JOIN cohorts USING (first_week) GROUP BY first_week, weeks_later, cohort_size"""
+
+
 def visit_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that several visits took, ranked among those with the same entry and exit."""
     return journeys.common_routes(read_table(spark, data_dir, "browse_log"))

@@ -1,10 +1,10 @@
 """Routes and moves of visitors, also where one address spans many blocks."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from pagetide.operators import journeys
+from pagetide.operators import journeys, visits
 from pagetide.queries import links, logs
 from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import BROWSE_LOG, STRING, STRINGS, schema_of
@@ -36,3 +36,20 @@ def test_the_gap_and_the_least_number_of_visits_can_be_chosen(spark):
     graph = literal_rows(spark, [("a", []), ("b", ["a"])], schema_of(page=STRING, links=STRINGS))
     moves = journeys.click_through(graph, log, pause=timedelta(minutes=1))
     assert_rows(moves, [("a", "b", 0, 1, 1.0), ("b", "a", 1, 0, None)])
+
+
+def test_a_cohort_begins_with_the_utc_week_of_its_first_served_request(spark):
+    monday, week = datetime(2025, 3, 3, tzinfo=UTC), timedelta(weeks=1)
+    views = [
+        (monday + week - timedelta(milliseconds=1), "10.0.0.1", 0),
+        (monday + week, "10.0.0.1", 0),
+        *[(monday + 3 * week, "10.0.0.2", 0)] * 2,
+        (monday, "10.0.0.2", 0),
+        (monday, "10.0.0.3", 1),
+        (monday + week, "10.0.0.3", 0),
+        (monday, "", 0),
+    ]
+    log = literal_rows(spark, [(n, *view, "/") for n, view in enumerate(views)], BROWSE_LOG)
+    first, second = monday.date(), (monday + week).date()
+    expected = [(first, 0, 2, 2, 1.0), (first, 1, 1, 2, 0.5), (first, 3, 1, 2, 0.5)]
+    assert_rows(visits.weekly_retention(log), [*expected, (second, 0, 1, 1, 1.0)])

@@ -32,6 +32,7 @@ SHUFFLES = {
     "run_summary": 2,
     "country_audience": 3,
     "outage_episodes": 3,
+    "return_visitors": 3,
     "zone_failover_gaps": 3,
 }
 
