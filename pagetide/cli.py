@@ -116,6 +116,11 @@ def release(spark: SparkSession, args: Namespace) -> None:
     print(f"release {args.release} {'is now current' if is_new else 'was published before'}")
 
 
+def purge_list(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the objects that a cache of a release must forget to serve the current one."""
+    return ReleaseStore(spark, args.out).differences(args.release)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a log store's small files, and print the paths that are no longer read."""
     for path in _store(spark, args).compact(args.file_mb << 20):
@@ -217,6 +222,7 @@ OTHER_JOBS: dict[Job, list[str]] = {
     upload: ["--source", "--objects", "--prefix"],
     export: ["--objects", "--out", "--edition"],
     release: ["--source", "--out", "--release", "--prefix"],
+    purge_list: ["--out", "--release", "--save"],
     compact: [*STORE, "--file-mb"],
     create_tables: ["--data", "--logs", "--database"],
     adopt: ["--data", *STORE],

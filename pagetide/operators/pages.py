@@ -96,6 +96,32 @@ def upload_outcomes(before: DataFrame, uploads: DataFrame, after: DataFrame) ->
     )
 
 
+def content_changes(versions: DataFrame) -> DataFrame:
+    """Each object whose ``change`` is 'added', 'changed' or 'removed', with its old and new size.
+
+    A version of an object has a place in the ``old`` state of the store and one in the ``new``, or
+    null where it has none. In each state, the version with the greatest place counts.
+
+    Texts are compared by SHA-256, so none is shuffled, and one that was only written again has not
+    changed. An object that is no text has changed if its size or its time of writing has.
+    """
+    digest = F.coalesce(F.sha2("body", 256), F.unix_micros("updated_at").cast("string"))
+    size = F.when(F.isnull("body"), F.col("size_bytes"))
+    version = F.struct(F.concat_ws("+", digest, size).alias("mark"), "size_bytes").alias("version")
+    states = (
+        versions.select("object_name", "old", "new", version)
+        .groupBy("object_name")
+        .agg(*(F.max_by("version", state).alias(state) for state in ("old", "new")))
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    return states.where("old.mark IS DISTINCT FROM new.mark").select(
+        "object_name",
+        change.alias("change"),
+        F.col("old.size_bytes").alias("old_bytes"),
+        F.col("new.size_bytes").alias("new_bytes"),
+    )
+
+
 def fetch_outcomes(fetched: DataFrame) -> DataFrame:
     """Each ``page`` that was tried, with its size and its fault, 'not_text', 'empty' or 'read'."""
     body = F.col("body")

@@ -100,6 +100,22 @@ SELECT 'resumed', object_name, 2, md5(coalesce(u.body, s.body))
 FROM site_objects s FULL JOIN uploads u USING (object_name)"""
 
 
+def release_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the site and then its staged pages, and list the objects that caches must forget."""
+    store = ReleaseStore(spark, scratch_folder(spark).path)
+    store.publish(1, read_table(spark, data_dir, "site_objects"))
+    store.publish(2, pages.staged_objects(read_table(spark, data_dir, "staged_files")))
+    return store.differences(1, 2)
+
+
+RELEASE_DIFFERENCES_SQL = f"""
+WITH {UPLOADS}
+SELECT object_name, if(s.size_bytes IS NULL, 'added', 'changed') AS change,
+       s.size_bytes AS old_bytes, strlen(u.body) AS new_bytes
+FROM uploads u LEFT JOIN site_objects s USING (object_name)
+WHERE u.body IS DISTINCT FROM s.body"""
+
+
 def generate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate and store a site with as many pages as the store has objects, and describe it."""
     store = object_store(spark, scratch_folder(spark).path)

@@ -19,11 +19,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.pages import after_upload
+from pagetide.operators.pages import after_upload, content_changes
 from pagetide.operators.ranking import top_per_group
 from pagetide.runtime.folders import Folder
 from pagetide.runtime.journal import Journal
 from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.sizes import broadcast_limit
 from pagetide.schemas import SITE_OBJECTS
 from pagetide.sources.buckets import Bucket, bucket_at, retried
 
@@ -67,6 +69,32 @@ class ReleaseStore:
         objects = self._laid_over(manifest["layers"])
         return objects.withColumn("release_number", F.lit(manifest["release"]))
 
+    def differences(self, old: int, new: int | None = None) -> DataFrame:
+        """What a cache of release ``old`` must forget to serve ``new``, by default the current one.
+
+        Either may be the earlier, and 0 is the empty site. Only an object named in a layer that the
+        two don't share can differ. While those names can be broadcast, no other object is hashed.
+        """
+        states = {"old": self._manifest(old)["layers"], "new": self._manifest(new)["layers"]}
+        shared = [layer for layer in states["old"] if layer in states["new"]]
+        unshared = [layer for layers in states.values() for layer in layers if layer not in shared]
+
+        def placed(layer: list[str]) -> DataFrame:
+            places = {
+                state: F.lit(layers.index(layer) if layer in layers else None).cast("int")
+                for state, layers in states.items()
+            }
+            return self._laid_over([layer] if layer else []).withColumns(places)
+
+        versions = reduce(DataFrame.union, map(placed, unshared or [[]]))
+        if shared and unshared:
+            earlier = reduce(DataFrame.union, map(placed, shared))
+            touched = Snapshot(versions.select("object_name"))
+            if touched.bytes <= broadcast_limit(self.folder.spark):
+                earlier = earlier.join(F.broadcast(touched.rows), "object_name", "left_semi")
+            versions = versions.unionByName(earlier)
+        return content_changes(versions)
+
     def publish(self, number: int, changes: DataFrame) -> bool:
         """Make release ``number`` from the one before and the changed objects, unless it exists.
 

@@ -89,3 +89,14 @@ def test_a_store_is_compacted_and_bucketed(spark, run, awkward_dir, tmp_path):
     assert len(run("compact", "--logs", tmp_path).splitlines()) == 4
     run("migrate", "--logs", tmp_path, "--buckets", 3)
     assert BucketedLog(store.folder / "bucketed").denormalized().count() == log.count()
+
+
+def test_the_purge_list_names_only_the_pages_that_a_release_changed(run, tmp_path):
+    source, store = tmp_path / "staged", tmp_path / "releases"
+    source.mkdir()
+    for number in (1, 2):
+        (source / "same.html").write_text("as ever")
+        (source / "news.html").write_text(f"issue {number}")
+        run("release", "--source", source, "--out", store, "--release", number)
+    printed = run("purge-list", "--out", store, "--release", 1)
+    assert "site/news.html" in printed and "same.html" not in printed

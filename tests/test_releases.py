@@ -15,8 +15,8 @@ from pagetide.schemas import SITE_OBJECTS
 from pagetide.sources import releases
 from pagetide.sources.buckets import MountedBucket
 from pagetide.sources.releases import ReleaseStore
-from tests.awkward import stored
-from tests.helpers import Stopped, assert_rows, files_under, stop
+from tests.awkward import at, stored
+from tests.helpers import Stopped, assert_rows, files_under, plan_of, stop
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -86,6 +86,39 @@ def test_layers_are_folded_and_a_release_can_come_back(spark, tmp_path, objects,
         store.publish(7, objects())
 
 
+@pytest.mark.parametrize("max_layers", [2, 32], ids=["folded", "layered"])
+def test_any_two_releases_can_be_compared(spark, tmp_path, no_broadcast, monkeypatch, max_layers):
+    def objects(**bodies: str | None):
+        rows = [(name, len(body or ""), at(0), body) for name, body in bodies.items()]
+        return literal_rows(spark, rows, SITE_OBJECTS)
+
+    monkeypatch.setattr(releases, "MAX_LAYERS", max_layers)
+    store = ReleaseStore(spark, tmp_path)
+    store.publish(1, objects(a="1", b="1", image=None))
+    store.publish(2, objects(a="1", b="22", c=""))
+    store.publish(3, objects(b="1", d="333"))
+    with store.drafting(4, based_on=1) as draft:
+        draft.put(objects(a="4"))
+
+    assert_rows(store.differences(1, 2), [("b", "changed", 1, 2), ("c", "added", None, 0)])
+    assert_rows(store.differences(1, 3), [("c", "added", None, 0), ("d", "added", None, 3)])
+    gone = [("c", "removed", 0, None), ("d", "removed", 3, None)]
+    assert_rows(store.differences(3), [("a", "changed", 1, 1), *gone])
+    assert_rows(store.differences(0, 1).select("change"), [("added",)] * 3)
+    assert_rows(store.differences(4), [])
+    plan = plan_of(store.differences(1, 3))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_an_object_that_is_no_text_is_compared_by_size_and_time(spark, tmp_path):
+    before = [(name, 5, at(0), None) for name in ("same", "grown", "rewritten")]
+    after = [("same", 5, at(0), None), ("grown", 6, at(0), None), ("rewritten", 5, at(1), None)]
+    store = ReleaseStore(spark, tmp_path)
+    for number, rows in enumerate([before, after], 1):
+        store.publish(number, literal_rows(spark, rows, SITE_OBJECTS))
+    assert_rows(store.differences(1), [("grown", "changed", 5, 6), ("rewritten", "changed", 5, 5)])
+
+
 def test_of_two_publishers_the_later_one_fails(spark, tmp_path, objects):
     with pytest.raises(OSError, match="another job"), ReleaseStore(spark, tmp_path).drafting(1):
         ReleaseStore(spark, tmp_path).publish(1, objects(a="first"))
