@@ -8,7 +8,7 @@ import pytest
 
 from pagetide.llm import jaccard_join, queries, shingle_sets
 from pagetide.llm.jaccard_join import JaccardJoin
-from tests.helpers import assert_rows, records_of
+from tests.helpers import assert_rows, records_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, smallest_linked, words
 
 
@@ -124,3 +124,15 @@ def test_tables_without_words(spark, rows):
 def test_the_sample_equals_brute_force(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in records_of(sample_dir, "documents")]
     assert_rows(queries.near_copy_groups(spark, sample_dir), brute_force(rows, 3, 0.9)[0])
+
+
+def test_the_parity_filter_prunes_candidates_but_no_link(
+    spark, large_dir, monkeypatch, record_property
+):
+    join = JaccardJoin(spark.read.parquet(f"{large_dir}/documents.parquet"))
+    passed, may_link = set(rows_of(join._candidates(None))), join._may_link
+    monkeypatch.setattr(join, "_may_link", lambda parity_words: may_link(0))
+    offered = set(rows_of(join._candidates(None)))
+    links = {link[:2] for link in rows_of(join.links())}
+    record_property("offered, passed, linked", [len(offered), len(passed), len(links)])
+    assert links and links <= passed < offered
