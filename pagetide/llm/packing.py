@@ -12,13 +12,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pagetide.llm.batches import bounds_of, cut_bytes, encode_by_word, raw_bytes
 from pagetide.llm.tables import SaltedRows, text_or_empty
-from pagetide.llm.word_tokenizer import WordTokenizer
+from pagetide.llm.word_tokenizer import LoadedOnArrival, WordTokenizer
 from pagetide.schemas import BINARY, INT, LONG, schema_of, with_columns
 
 ID_TYPE = np.dtype("<u4")
@@ -36,11 +37,12 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: in
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    if not _works_by_word(docs.sparkSession, definition):
+    shared = docs.sparkSession.sparkContext.broadcast(LoadedOnArrival(definition))
+    if not _works_by_word(docs.sparkSession, shared):
         raise ValueError("this tokenizer does not encode each word by itself")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids in encode_by_word(batches, WordTokenizer(definition).encode):
+        for doc_ids, ids in encode_by_word(batches, WordTokenizer(shared.value).encode):
             ended = np.insert(ids.values.to_numpy().astype(ID_TYPE), ids.offsets[1:], end_id)
             sizes = ids.value_lengths().to_numpy().astype(np.int64) + 1
             counts = -(-sizes // capacity)
@@ -62,12 +64,12 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: in
     return texts.mapInArrow(cut, schema)
 
 
-def _works_by_word(spark: SparkSession, definition: str) -> bool:
+def _works_by_word(spark: SparkSession, shared: Broadcast) -> bool:
     """Tried in a task, because a process keeps some 50 MB once it has loaded a tokenizer."""
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            yield pa.record_batch({"works": [WordTokenizer(definition).works_by_word()]})
+            yield pa.record_batch({"works": [WordTokenizer(shared.value).works_by_word()]})
 
     return spark.range(1, numPartitions=1).mapInArrow(trial, "works boolean").collect()[0].works
 

@@ -1,5 +1,9 @@
 """A ``tokenizers`` model applied to distinct words, which is far less work than whole texts."""
 
+import os
+from dataclasses import dataclass
+from operator import methodcaller
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,11 +19,27 @@ TRIAL_TEXT = " It's 42,  naïve  Ünïcode...\n\n\tYes, (really). 文字 x.y \r\
 _ID_LISTS = pa.list_(pa.int32())
 
 
+@dataclass(frozen=True)
+class LoadedOnArrival:
+    """A definition that is unpickled as its ``Tokenizer``, so the sender never has to load it.
+
+    Broadcast it: a worker then loads it once for all its tasks. A process does not get back all
+    the memory of a tokenizer that it has used, so one for each task would make it grow for ever.
+    """
+
+    definition: str
+
+    def __reduce__(self) -> tuple:
+        return methodcaller("from_str", self.definition), (Tokenizer,)
+
+
 class WordTokenizer:
     """For tokenizers that never join across white space and add nothing before a text."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, but the library would start a thread, with a cache, for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
