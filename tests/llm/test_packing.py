@@ -1,9 +1,11 @@
 import json
 import math
+import os
 import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 
 from pagetide.llm import packing, queries
 from pagetide.llm.tables import tokenizer_file
+from pagetide.llm.word_tokenizer import LoadedOnArrival
 from tests.helpers import assert_rows, plan_of, records_of
 from tests.llm.corpus import documents, odd_rows, records
 
@@ -49,6 +52,20 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert_rows(pieces, expected_pieces(odd_rows(), 100, name))
 
 
+def test_a_worker_loads_the_tokenizer_once_for_all_its_tasks(spark):
+    definition = tokenizer_file(queries.PACKING_TOKENIZER).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast(LoadedOnArrival(definition))
+
+    def add_a_token(batches):
+        for _ in batches:
+            added = shared.value.add_tokens(["<made-up>"])
+            yield pa.record_batch({"worker": [os.getpid()], "added": [added]})
+
+    tasks = spark.range(64, numPartitions=64).mapInArrow(add_a_token, "worker long, added long")
+    workers, added = zip(*tasks.collect(), strict=True)
+    assert sum(added) == len(set(workers)) < len(workers)
+
+
 def test_sequences_give_back_every_piece_across_many_groups(spark):
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     pieces = packing.cut_pieces(documents(spark, odd_rows()), tokenizer, 512, 1)
