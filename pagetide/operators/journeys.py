@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.http import path_file_name
 from pagetide.operators.joins import KeyCounts, join_lookup
-from pagetide.operators.links import edges
+from pagetide.operators.links import edges, with_nodes
+from pagetide.operators.pagerank import DAMPING, THRESHOLD, rank_links
 from pagetide.operators.ranking import numbered
 from pagetide.operators.timelines import in_runs, with_previous
 from pagetide.operators.visits import VISIT_GAP
 from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.session import default_settings, partition_defaults, run_together
 
 STEP_SEPARATOR = " > "
 _ORDER = ("client_ip", "created_at", "id")
@@ -81,11 +83,9 @@ def click_through(graph: DataFrame, requests: DataFrame, pause: timedelta = VISI
     is the pair's part of the moves from its source; null if there are none.
     """
     pair, graph = ["source_page", "target_page"], Snapshot(graph).rows
-    page = path_file_name(F.col("requested_file")).alias("page")
-    views = requests.where("is_banned = 0 AND client_ip != ''").select(*_ORDER, page)
-    moves = with_previous(views, _ORDER).where(_follows_within(pause))
+    moves = _moves(requests, pause).select("*", F.lit(False))
     links = edges(graph).select("page", "target", F.lit(True))
-    either = links.union(moves.select("previous.page", "page", F.lit(False))).toDF(*pair, "is_link")
+    either = links.union(moves).toDF(*pair, "is_link")
     counts = (
         either.where("source_page != target_page")
         .groupBy(pair)
@@ -105,6 +105,56 @@ def click_through(graph: DataFrame, requests: DataFrame, pause: timedelta = VISI
     return totalled.select(*pair, "link_count", "move_count", share)
 
 
+def rank_by_clicks(
+    graph: DataFrame,
+    requests: DataFrame,
+    pause: timedelta = VISIT_GAP,
+    damping: float = DAMPING,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Each ``page`` with its plain PageRank as ``link_score``, and its ``click_score``.
+
+    For the latter, a link counts once and once more for each click on it, so a page passes its
+    score where its visitors go, and evenly if it has none. A click is a move to another page that
+    a link leads to; reloads and jumps are none. ``click_count`` counts those that led to the page.
+    """
+    spark, pages = graph.sparkSession, with_nodes(graph)
+    pair, ends = ["source_page", "target_page"], ["node", "other"]
+    anchors = pages.rows.selectExpr("node", "page AS source_page", "explode(links) AS target_page")
+    targets = pages.rows.selectExpr("page AS target_page", "node AS other")
+    with Snapshot(join_lookup(anchors, targets, "target_page", "inner")) as links:
+        with (
+            Snapshot(_moves(requests, pause).where("source_page != target_page")) as moves,
+            Snapshot(links.rows.distinct()) as linked,
+        ):
+            clicks = Snapshot(join_lookup(moves.rows, linked, pair, "inner").select(ends)).rows
+        with (
+            Snapshot(links.rows.select(ends).union(clicks)) as weighted,
+            default_settings(spark, partition_defaults(spark)),
+        ):
+            plain, clicked = run_together(
+                spark,
+                lambda: rank_links(pages, links.rows, damping, threshold),
+                lambda: rank_links(pages, weighted.rows, damping, threshold),
+            )
+    arrivals = clicks.groupBy("other").count().toDF("node", "click_count")
+    return (
+        pages.rows.join(arrivals, "node", "left")
+        .join(plain.withColumnRenamed("score", "link_score"), "node")
+        .join(clicked.withColumnRenamed("score", "click_score"), "node")
+        .select("page", "click_count", "link_score", "click_score")
+        .fillna({"click_count": 0})
+    )
+
+
+def _moves(requests: DataFrame, pause: timedelta) -> DataFrame:
+    """The file names of each two served requests that follow each other from one address."""
+    page = path_file_name(F.col("requested_file")).alias("page")
+    views = requests.where("is_banned = 0 AND client_ip != ''").select(*_ORDER, page)
+    moves = with_previous(views, _ORDER).where(_follows_within(pause))
+    return moves.selectExpr("previous.page AS source_page", "page AS target_page")
+
+
 def _follows_within(gap: timedelta) -> Column:
     """Whether the ``previous`` request came from the same address, at most ``gap`` earlier."""
     pause = F.unix_micros("created_at") - F.unix_micros("previous.created_at")

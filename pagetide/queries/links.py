@@ -253,6 +253,12 @@ def host_link_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_farms.farm_hosts(read_table(spark, data_dir, "crawl_links", spread=True))
 
 
+def pagerank_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's PageRank by its links alone, and with each link weighted by its clicks."""
+    views = read_table(spark, data_dir, "browse_log")
+    return journeys.rank_by_clicks(_strict_graph(spark, data_dir), views)
+
+
 def link_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which links visitors follow, which they never use, and where they jump without one."""
     views = read_table(spark, data_dir, "browse_log")

@@ -8,8 +8,9 @@ from pagetide.operators import journeys, visits
 from pagetide.queries import links, logs
 from pagetide.runtime.literals import literal_rows
 from pagetide.schemas import BROWSE_LOG, STRING, STRINGS, schema_of
+from tests import brute_force
 from tests.awkward import at
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, records_of, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -38,6 +39,35 @@ def test_the_gap_and_the_least_number_of_visits_can_be_chosen(spark):
     assert_rows(moves, [("a", "b", 0, 1, 1.0), ("b", "a", 1, 0, None)])
 
 
+@pytest.mark.queries("pagerank_by_clicks")
+def test_pagerank_by_clicks(results, data_dir):
+    bodies = {row["object_name"]: row["body"] for row in records_of(data_dir, "site_objects")}
+    graph = brute_force.site_graph(bodies)
+    clicked, arrivals = {page: list(own) for page, own in graph.items()}, dict.fromkeys(graph, 0)
+    pairs = rows_of(run_sql(data_dir, links.LINK_CLICK_THROUGH_SQL))
+    for source, target, link_count, move_count, _ in pairs:
+        if link_count:
+            clicked[source] += [target] * move_count
+            arrivals[target] += move_count
+    plain, weighted = (brute_force.pagerank(own)[0] for own in (graph, clicked))
+    expected = [(page, arrivals[page], plain[page], weighted[page]) for page in graph]
+    assert_rows(results["pagerank_by_clicks"], expected)
+
+
+def test_clicks_of_a_busy_page_count_in_parts_but_reloads_and_jumps_do_not(
+    spark, no_broadcast, monkeypatch
+):
+    monkeypatch.setattr("pagetide.operators.pagerank.ROW_LINKS", 4)
+    graph = {"a": ["a", "b", "b", "c", "gone"], "b": [], "c": ["a"]}
+    views = [(s, at(s), "10.0.0.1", 0, f"/{page}") for s, page in enumerate("aab" * 20)]
+    pages = literal_rows(spark, list(graph.items()), schema_of(page=STRING, links=STRINGS))
+    ranked = journeys.rank_by_clicks(pages, literal_rows(spark, views, BROWSE_LOG), damping=0.5)
+
+    clicked = graph | {"a": graph["a"] + ["b"] * 20}
+    plain, weighted = (brute_force.pagerank(own, damping=0.5)[0] for own in (graph, clicked))
+    assert_rows(ranked, [(page, 20 * (page == "b"), plain[page], weighted[page]) for page in graph])
+
+
 def test_a_cohort_begins_with_the_utc_week_of_its_first_served_request(spark):
     monday, week = datetime(2025, 3, 3, tzinfo=UTC), timedelta(weeks=1)
     views = [
