@@ -8,6 +8,7 @@ A release is a base and layers of changes, and shares all but its last layer wit
 """
 
 import sys
+import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -31,8 +32,9 @@ from pagetide.sources.buckets import Bucket, bucket_at, retried
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The content of a pack, which a task holds in memory until it is written.
+# The content of a pack, and the part of it that a task holds in memory at a time.
 PACK_BYTES = 128 << 20
+ROW_GROUP_BYTES = 4 << 20
 # A release with this many layers is folded into one base when the next is drafted.
 MAX_LAYERS = 32
 
@@ -148,19 +150,29 @@ class ReleaseStore:
 def _write_packs(
     bucket: Bucket, folder: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        name, content = f"{folder}/{uuid.uuid4().hex}.parquet", pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_batches(held), content, compression="zstd")
-        retried(bucket.make_folder, folder)
-        retried(bucket.write, name, content.getvalue())
-        return pa.record_batch({"pack": [name]})
-
+    """Build each pack on the task's own disk, from where a failed write can be tried again."""
+    groups = _row_groups(batches)
+    for group in groups:
+        name, size = f"{folder}/{uuid.uuid4().hex}.parquet", 0
+        with tempfile.NamedTemporaryFile() as spool:
+            with pq.ParquetWriter(spool.name, group.schema, compression="zstd") as writer:
+                while group is not None:
+                    writer.write_table(group)
+                    size += group.nbytes
+                    group = next(groups, None) if size < PACK_BYTES else None
+            with pa.memory_map(spool.name) as content:
+                retried(bucket.make_folder, folder)
+                retried(bucket.write, name, content.read_buffer())
+        yield pa.record_batch({"pack": [name]})
+
+
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in filter(len, batches):
         held.append(batch)
         size += batch.nbytes
-        if size >= PACK_BYTES:
-            yield packed(held)
+        if size >= ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:
-        yield packed(held)
+        yield pa.Table.from_batches(held)

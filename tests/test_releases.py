@@ -3,6 +3,8 @@
 import sys
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
@@ -72,6 +74,23 @@ def test_every_file_is_written_where_it_stays(spark, tmp_path, objects):
     assert drafted and {path.parent.name for path in added} == {"manifests"}
 
 
+def test_a_task_holds_only_a_small_part_of_a_pack_in_memory(tmp_path):
+    names, held = [f"{number}.html" for number in range(150)], []
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for name in names:
+            yield pa.record_batch({"object_name": [name], "body": [name.ljust(1 << 20)]})
+            held.append(pa.total_allocated_bytes() - before)
+
+    written = releases._write_packs(MountedBucket(f"file:{tmp_path}"), "packs", batches())
+    packs = [tmp_path / batch["pack"][0].as_py() for batch in written]
+    assert len(packs) == 2 and max(held) < 16 << 20
+    rows = [row for pack in packs for row in pq.read_table(pack).to_pylist()]
+    assert [row["object_name"] for row in rows] == names
+    assert all(row["body"] == row["object_name"].ljust(1 << 20) for row in rows)
+
+
 def test_layers_are_folded_and_a_release_can_come_back(spark, tmp_path, objects, monkeypatch):
     monkeypatch.setattr(releases, "MAX_LAYERS", 3)
     store = ReleaseStore(spark, tmp_path)
