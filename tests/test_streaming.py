@@ -1,5 +1,6 @@
 """Streams give the same result in any batches, and survive being stopped at the worst moment."""
 
+import pickle
 import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
@@ -86,6 +87,30 @@ def test_a_large_batch_is_printed_in_full(spark, tmp_path, capsys):
     assert len(printed) == len(set(printed)) == 1002 and f"{NOTICE}not_json" in printed
 
 
+def test_far_less_is_fetched_for_the_console_than_is_printed(spark, tmp_path, capsys, monkeypatch):
+    frame, fetched = type(spark.range(0)), []
+
+    def counted(rows, fetch=frame.toLocalIterator):
+        for row in fetch(rows):
+            fetched.append(len(pickle.dumps(tuple(row))))
+            yield row
+
+    monkeypatch.setattr(frame, "toLocalIterator", counted)
+    # These alerts are made up for the test, and are enough to fill several blocks.
+    payloads = [f'{{"country": "É\\n{n}"}}'.encode() for n in range(25_000)]
+    messages = [(n, awkward.at(0), payload) for n, payload in enumerate(payloads)]
+    write_table(tmp_path / "inbox" / "1.parquet", messages, TABLES["alert_messages"])
+    queue = stream_folder(spark, str(tmp_path / "inbox"), TABLES["alert_messages"])
+    clock = F.timestamp_seconds(F.lit(0))
+    finish(alerts.print_alerts(queue, Checkpoint(str(tmp_path / "progress")), clock))
+
+    printed = capsys.readouterr().out
+    start = "[1970-01-01T00:00:00.000000+00:00] FORBIDDEN REQUEST -- country=É\\x0a"
+    expected = [f"{start}{n}, file=(none), remote_addr=unknown" for n in range(len(payloads))]
+    assert printed.splitlines() == expected
+    assert 0 < sum(fetched) < len(printed) / 10
+
+
 @pytest.mark.queries("stream_alert_log")
 def test_the_alert_log(results, data_dir):
     assert_rows(results["stream_alert_log"], logged_lines(data_dir))
