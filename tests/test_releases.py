@@ -129,6 +129,25 @@ def test_any_two_releases_can_be_compared(spark, tmp_path, no_broadcast, monkeyp
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_releases_that_were_written_piece_by_piece_are_compared_in_full(spark, tmp_path):
+    def pages(step: int, size: int):
+        return spark.range(0, 40_000, step, numPartitions=1).selectExpr(
+            "string(id) AS object_name",
+            f"{size}L AS size_bytes",
+            "timestamp_seconds(0) AS updated_at",
+            f"rpad(string(id), {size}, 'x') AS body",
+        )
+
+    store = ReleaseStore(spark, tmp_path)
+    store.publish(1, pages(step=1, size=1000))
+    (pack,) = map(pq.read_metadata, tmp_path.glob("packs/*/*.parquet"))
+    pieces = [pack.row_group(number).total_byte_size for number in range(pack.num_row_groups)]
+    assert pack.num_rows == 40_000 and max(pieces) < 16 << 20
+    store.publish(2, pages(step=13_333, size=9))
+    changed = [(str(number), "changed", 1000, 9) for number in (0, 13_333, 26_666, 39_999)]
+    assert_rows(store.differences(1, 2), changed)
+
+
 def test_an_object_that_is_no_text_is_compared_by_size_and_time(spark, tmp_path):
     before = [(name, 5, at(0), None) for name in ("same", "grown", "rewritten")]
     after = [("same", 5, at(0), None), ("grown", 6, at(0), None), ("rewritten", 5, at(1), None)]
