@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.operators import joins, quantiles, ranking
 from pagetide.runtime.literals import literal_rows
+from pagetide.runtime.scratch import Snapshot
 from pagetide.schemas import DOUBLE, LONG, STRING, schema_of
 from tests.helpers import assert_rows, plan_of, rows_of
 
@@ -63,6 +64,24 @@ def test_numbering_in_blocks_equals_sorting(spark, monkeypatch, groups):
     assert_rows(ranking.numbered(table, groups, [F.desc("value")]), expected)
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None], [7], [None, -(2**63), *range(300), 2**60, 2**60 + 1, 2**63 - 1]],
+    ids=["no key", "a null key", "one key", "uneven keys"],
+)
+def test_one_shuffle_drops_copies_and_numbers_the_rest(spark, monkeypatch, keys):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 40)
+    rows = [(key, str(key)) for key in keys]
+    copies = random.Random(0).sample(rows * 2, 2 * len(rows))
+    table = literal_rows(spark, copies, schema_of(key=LONG, text=STRING))
+    blocks = ranking.KeyBlocks(table, "key")
+    distinct = blocks.distinct(table)
+    placed = blocks.numbered(Snapshot(distinct).rows)
+    assert_rows(placed, [(*row, place) for place, row in enumerate(rows, 1)])
+    assert len(keys) < 2 or plan_of(distinct).count("Exchange") == 1
+    assert "Exchange" not in plan_of(placed)
+
+
 def test_percentiles_equal_numpys(spark):
     draw = np.random.default_rng(0)
     samples = {

@@ -24,7 +24,16 @@ from pagetide.sources.stores import LogStore
 from pagetide.streaming.alerts import read_alert_log
 from tests.awkward import logged
 from tests.brute_force import is_held_out, octets
-from tests.helpers import Stopped, assert_rows, files_under, records_of, rows_of, run_sql, stop
+from tests.helpers import (
+    Stopped,
+    assert_rows,
+    files_under,
+    plan_of,
+    records_of,
+    rows_of,
+    run_sql,
+    stop,
+)
 
 
 def usable_rows(data_dir: str) -> list[dict]:
@@ -299,6 +308,17 @@ def test_the_income_model_is_skipped_if_nobody_gave_an_income(spark, tmp_path):
     assert sizes == {"requests": 20, "ip_country": 1}
 
 
+def test_a_large_lookup_is_joined_once_for_all_models(spark, tmp_path, no_broadcast, monkeypatch):
+    def describe(rows, *others):
+        return plan_of(rows), sorted(rows_of(rows.select("id", "country")))
+
+    monkeypatch.setattr(training, "publish_models", describe)
+    log = literal_rows(spark, [logged(n, "Arden") for n in range(20)], REQUEST_LOG)
+    store = LogStore(spark, tmp_path / "store").start_from(requests=log)
+    plan, rows = training.migrate_and_train(store, Folder(spark, tmp_path / "out"))
+    assert "Join" not in plan and rows == [(n, "Arden") for n in range(20)]
+
+
 def test_the_whole_chain_finishes_after_a_stop_and_then_rests(spark, awkward_dir, tmp_path):
     names = ["raw_requests", "site_objects", "request_log", "error_log", "ip_country"]
     raw, objects, *history = (read_table(spark, awkward_dir, name) for name in names)
