@@ -26,6 +26,7 @@ from pagetide.runtime.folders import Folder
 from pagetide.runtime.journal import Journal
 from pagetide.runtime.literals import literal_rows
 from pagetide.runtime.scratch import Snapshot
+from pagetide.runtime.session import default_settings
 from pagetide.runtime.sizes import broadcast_limit
 from pagetide.schemas import SITE_OBJECTS
 from pagetide.sources.buckets import Bucket, bucket_at, retried
@@ -49,7 +50,10 @@ class Draft:
     def put(self, objects: DataFrame) -> None:
         """Add objects, or replace those of the same name. No name may come twice in one call."""
         write = partial(_write_packs, self._bucket, f"packs/{uuid.uuid4().hex}")
-        packs = objects.select(SITE_OBJECTS.names).mapInArrow(write, "pack string").collect()
+        # By default, Spark hands a task as much as 64 MB of pages at a time.
+        batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ROW_GROUP_BYTES)}
+        with default_settings(objects.sparkSession, batches):
+            packs = objects.select(SITE_OBJECTS.names).mapInArrow(write, "pack string").collect()
         self.layers.append(sorted(row.pack for row in packs))
 
 

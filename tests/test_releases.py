@@ -148,6 +148,22 @@ def test_releases_that_were_written_piece_by_piece_are_compared_in_full(spark, t
     assert_rows(store.differences(1, 2), changed)
 
 
+def test_large_pages_reach_a_task_a_few_at_a_time(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    pages = session.range(400, numPartitions=1).selectExpr(
+        "string(id) AS object_name",
+        "100000L AS size_bytes",
+        "timestamp_seconds(0) AS updated_at",
+        "rpad(string(id), 100000, 'x') AS body",
+    )
+    store = ReleaseStore(session, tmp_path)
+    store.publish(1, pages)
+    (pack,) = map(pq.read_metadata, tmp_path.glob("packs/*/*.parquet"))
+    pieces = [pack.row_group(number).num_rows for number in range(pack.num_row_groups)]
+    assert max(pieces) < 100 and session.conf.get(setting, None) is None
+    assert_rows(store.differences(0), [(str(n), "added", None, 100_000) for n in range(400)])
+
+
 def test_an_object_that_is_no_text_is_compared_by_size_and_time(spark, tmp_path):
     before = [(name, 5, at(0), None) for name in ("same", "grown", "rewritten")]
     after = [("same", 5, at(0), None), ("grown", 6, at(0), None), ("rewritten", 5, at(1), None)]
