@@ -118,34 +118,44 @@ class JaccardJoin:
 
         Under each shingle, the members of the largest component never meet each other.
         """
-        sets = self._linkable.withColumn("component", F.col("doc_id"))
-        if components is not None:
-            known = sets.join(components.toDF("doc_id", "known"), "doc_id", "left")
-            sets = known.withColumn("component", F.coalesce("known", "component"))
-        # The smaller set of a pair has the first common shingle in a still shorter prefix.
-        is_early = self._allows(2 * F.col("position"), 2 * F.col("size"))
-        postings = _postings(sets, "component").withColumn("is_early", is_early)
-        disputed = KeyCounts(_disputed_shingles(postings))
-        met = join_lookup(postings, disputed, "shingle", "inner", hot=disputed.hot_keys("shingle"))
-        parity = self._linkable.select("doc_id", "parity")
-        met = met.join(parity, "doc_id").withColumns(_parity(PARITY_WORDS)).drop("parity")
-
-        is_inside = F.col("component") == F.col("largest.component")
+        met = self._disputed_postings(components).rows
+        # A shingle has two grids. In one, early postings inside its largest component meet those
+        # outside it. In the other, early postings outside it meet all.
+        is_inside, from_inside = F.col("component") == F.col("largest.component"), F.col("grid")
+        grids = F.when(is_inside, F.lit([False])).otherwise(F.lit([False, True]))
+        smaller = met.where("is_early").withColumn("grid", is_inside)
+        larger = met.withColumn("grid", F.explode(grids))
         count, inside = F.col("count"), F.col("largest.count")
         early, early_inside = F.col("early"), F.col("largest.early")
+        smaller_count = F.when(from_inside, early_inside).otherwise(early - early_inside)
+        larger_count = F.when(from_inside, count - inside).otherwise(count)
         wanted = (
             (F.col("a.component") != F.col("b.component"))
             & (F.struct("a.size", "a.doc_id") < F.struct("b.size", "b.doc_id"))
             & self._may_link(PARITY_WORDS)
         )
-        smaller = met.where("is_early")
-        sides = [
-            (smaller.where(~is_inside), early - early_inside, met, count),
-            (smaller.where(is_inside), early_inside, met.where(~is_inside), count - inside),
-        ]
-        pairs = reduce(DataFrame.union, (_tiled_join(*side, wanted) for side in sides))
+        pairs = _tiled_join(smaller, smaller_count, larger, larger_count, wanted)
         return _distinct_pairs(pairs, "smaller", "larger")
 
+    def _disputed_postings(self, components: DataFrame | None) -> Snapshot:
+        """The postings of shingles that several components share, with counts and parity bits.
+
+        They are stored, or else each side of their self-join would repeat all these joins. The
+        driver's memory grows with the size of a plan times the number of its tasks.
+        """
+        sets = self._linkable.withColumn("component", F.col("doc_id"))
+        if components is not None:
+            known = sets.join(components.toDF("doc_id", "known"), "doc_id", "left")
+            sets = known.withColumn("component", F.coalesce("known", "component"))
+        # The smaller set of a pair has the first common shingle in a still shorter prefix.
+        is_early = self._allows(2 * F.col("position"), 2 * F.col("size"))
+        postings = _postings(sets, "component").withColumn("is_early", is_early)
+        with KeyCounts(_disputed_shingles(postings)) as disputed:
+            hot = disputed.hot_keys("shingle")
+            met = join_lookup(postings, disputed, "shingle", "inner", hot=hot)
+            met = met.join(self._linkable.select("doc_id", "parity"), "doc_id")
+            return Snapshot(met.withColumns(_parity(PARITY_WORDS)).drop("parity"))
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that truly link, with their ``similarity``."""
         for end in ("node", "other"):
@@ -240,7 +250,7 @@ def _disputed_shingles(postings: DataFrame) -> DataFrame:
 def _tiled_join(
     left: DataFrame, left_count: Column, right: DataFrame, right_count: Column, wanted: Column
 ) -> DataFrame:
-    """Join postings ``a`` and ``b`` on their shingle, in a grid of tiles sized by its counts."""
+    """Join postings ``a`` and ``b`` on their shingle and ``grid``, in tiles sized by counts."""
 
     def dealt(
         side: DataFrame, own: str, own_count: Column, across: str, count: Column
@@ -251,7 +261,7 @@ def _tiled_join(
 
     a = dealt(left, "row", left_count, "column", right_count).alias("a")
     b = dealt(right, "column", right_count, "row", left_count).alias("b")
-    joined = a.join(b, ["shingle", "row", "column"]).where(wanted)
+    joined = a.join(b, ["shingle", "grid", "row", "column"]).where(wanted)
     return joined.select(F.col("a.doc_id").alias("smaller"), F.col("b.doc_id").alias("larger"))
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from pagetide.llm import jaccard_join, queries, shingle_sets
 from pagetide.llm.jaccard_join import JaccardJoin
-from tests.helpers import assert_rows, records_of, rows_of
+from tests.helpers import assert_rows, plan_of, records_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, smallest_linked, words
 
 
@@ -100,6 +100,17 @@ def test_a_large_group_is_connected_without_trying_its_pairs(spark, monkeypatch)
     assert len(set(tried)) == len(tried) <= 1500 * jaccard_join.FIRST_PARTNERS
 
 
+def test_candidates_come_from_one_join_of_stored_postings(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SIDE", 4)
+    base = " ".join(words(100, seed=0))
+    join = JaccardJoin(documents(spark, [(n, f"{base} own{n}") for n in range(30)]))
+    known = spark.range(20).selectExpr("id AS node", "0L AS component")
+    candidates = join._candidates(known)
+    plan = plan_of(candidates)
+    assert [plan.count(step) for step in ("FileScan", "Join", "Exchange")] == [2, 1, 3]
+    assert_rows(candidates, [(a, b) for a, b in combinations(range(30), 2) if b >= 20])
+
+
 def test_repeats_enter_one_block_once_and_tasks_take_many_blocks(spark, monkeypatch):
     seen, order = [], jaccard_join.ordered_sets
 
